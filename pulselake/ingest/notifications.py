@@ -15,6 +15,7 @@ from pulselake.functions.time import DAY_MS, to_millis
 from pulselake.ingest.loader import load_new_archives
 from pulselake.ingest.snapshots import NOT_A_ZIP, check_archives, is_archive, newest
 from pulselake.ingest.warehouse import Warehouse
+from pulselake.operators.skew import as_lookup
 from pulselake.sources.scratch import Scratch, materialize
 from pulselake.sources.store import append_new, write_parquet
 
@@ -79,7 +80,7 @@ def delivery_outcomes(deliveries: DataFrame, checked: DataFrame, bucket: str) ->
     )
     status = F.coalesce("status", F.when(~is_archive(), "ignored").when(F.col("is_sound"), "success").otherwise("error"))
     return (
-        deliveries.join(archives.hint("rebalance"), ["bucket", "object_name"], "left")
+        deliveries.join(as_lookup(archives), ["bucket", "object_name"], "left")
         .withColumns({"status": status, "reason": reason, "tables_processed": F.array_size("processed_tables")})
         .drop("processed_tables", "is_sound")
     )

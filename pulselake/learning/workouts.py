@@ -16,29 +16,38 @@ from pulselake.analytics.workouts import children_per_workout, energy_during, pu
 from pulselake.functions.time import HOUR_MS, duration_hours, duration_ms, to_millis
 from pulselake.learning.supervised import classify, feature_vector, is_real_pulse
 from pulselake.operators.ordered import as_of_join
+from pulselake.operators.skew import as_lookup
 from pulselake.sources.scratch import materialize
 
 # A longer workout was left running, and its energy says nothing about exercise.
 MAX_WORKOUT_MS = 6 * HOUR_MS
 MAX_WORKOUT_KCAL = 1e9
 TYPICAL_WEIGHT_KG = 75.0
+CALM_BELOW_BPM = 85
 FOREST = {"numTrees": 12, "maxDepth": 7, "minInstancesPerNode": 3, "featureSubsetStrategy": "0.7", "seed": 0}
 
 
 def classify_exercise_type(
     workouts: DataFrame, samples: DataFrame, points: DataFrame, segments: DataFrame, cutoff: date
 ) -> DataFrame:
-    """A ``predicted_type`` for each workout from ``cutoff`` on: a random forest over length, pulse, route and sets."""
-    workouts = workouts.where(duration_ms() > 0)
+    """A ``predicted_type`` for each workout from ``cutoff`` on: a random forest over length, pulse, route and sets.
+
+    Pulse is taken relative to the subject's own calm pulse, since the same effort shows differently in each person.
+    """
+    workouts, samples = workouts.where(duration_ms() > 0), samples.where(is_real_pulse())
+    pulse = F.col("beats_per_minute")
+    calm = samples.where(pulse < CALM_BELOW_BPM).groupBy("subject_id").agg(F.avg(pulse).alias("calm_bpm"))
+    effort, surge = F.col("avg_bpm") - F.col("calm_bpm"), F.col("peak_bpm") - F.col("avg_bpm")
     examples = (
-        workouts.join(pulse_during(samples.where(is_real_pulse()), workouts), RECORD_KEY, "left")
+        workouts.join(as_lookup(calm), "subject_id", "left")
+        .join(pulse_during(samples, workouts), RECORD_KEY, "left")
         .join(route_distance(points).withColumnRenamed("parent_key", "row_id"), RECORD_KEY, "left")
         .join(children_per_workout(segments, "sets"), RECORD_KEY, "left")
         .select(
             *RECORD_KEY,
             "exercise_type",
             (F.col("start_time") < to_millis(cutoff)).alias("is_past"),
-            feature_vector(duration_hours(), "avg_bpm", "peak_bpm", "meters", "avg_speed", "sets"),
+            feature_vector(duration_hours(), effort, surge, "meters", "avg_speed", "sets"),
         )
     )
     predictions = classify(materialize(examples), "exercise_type", "predicted_type", RandomForestClassifier(**FOREST))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import HOUR_MS, time_slot
+from pulselake.operators.skew import as_lookup
 
 # An aggregate that can be applied again to its own results (F.sum, F.min or F.max), and the value to aggregate.
 Measure = tuple[Callable[[Column | str], Column], Column]
@@ -85,7 +86,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     counts = rows.where(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("copies"))
     log_scale = F.floor(F.signum(value) * F.log1p(F.abs(value)) * MEDIAN_SLICES)
     ranked = with_preceding(counts, keys, [column], log_scale, smaller=(F.sum, F.col("copies")))
-    totals = counts.groupBy(*keys).agg(F.sum("copies").alias("total")).hint("rebalance")
+    totals = as_lookup(counts.groupBy(*keys).agg(F.sum("copies").alias("total")))
 
     smaller = F.coalesce("smaller", F.lit(0))
     is_middle = F.col("total").between(2 * smaller, 2 * (smaller + F.col("copies")))

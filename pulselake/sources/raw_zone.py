@@ -12,7 +12,7 @@ from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.sources.files import TaskFiles, make_folder, qualified
+from pulselake.sources.files import TaskFiles, exists, make_folder, qualified
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING_SCHEMA = "path string, changed_ms bigint, length bigint, is_file boolean"
@@ -81,6 +81,8 @@ def list_exports(spark: SparkSession, raw_root: str) -> DataFrame:
     Executors do the listing. A job can filter, join and spread these small rows freely, and only the files that
     are left get read.
     """
+    if not exists(spark, raw_root):
+        raise ValueError(f"the raw zone {raw_root} does not exist")
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = TaskFiles()

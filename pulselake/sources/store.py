@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import WEEK_MS, time_slot
+from pulselake.operators.skew import as_lookup
 from pulselake.sources.files import child_names, exists
 
 
@@ -138,8 +139,7 @@ class StoredTable:
 
     def _other_rows(self, keys: DataFrame, numbers: set[int]) -> DataFrame:
         same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in keys.columns]
-        # The hint ends the key side with a shuffle of its own; only then can Spark split a hot key on the other side.
-        changed = keys.distinct().hint("rebalance").alias("changed")
+        changed = as_lookup(keys.distinct()).alias("changed")
         return self.read_partitions(numbers).alias("stored").join(changed, same_key, "left_anti")
 
     def _write(self, rows: DataFrame, overwrite_mode: str, **inner_partitions: Column) -> None:

@@ -11,6 +11,7 @@ from pulselake.ingest.notifications import decode_notifications, has_failed
 from pulselake.ingest.receiver import filter_change_events, is_update
 from pulselake.ingest.snapshots import is_archive
 from pulselake.ingest.warehouse import Warehouse
+from pulselake.operators.skew import as_lookup
 from pulselake.sources.store import StoredTable, cached
 from pulselake.sources.tables import SCHEMAS
 from pulselake.streaming.job import StreamJob
@@ -45,9 +46,8 @@ def change_events_job(events: DataFrame, folder: str) -> StreamJob:
         with cached(routed):
             tallies.add_batch(routed.groupBy(*key, "subject_id").agg(F.count("*").alias("events")), batch_id)
             accepted.add_batch(routed.where(is_update()), batch_id)
-            # A few outcomes for each hour of the batch.
             touched = routed.select(*key).distinct()
-            hours = tallies.read_partitions(tallies.partitions_of(touched)).join(touched.hint("rebalance"), key, "left_semi")
+            hours = tallies.read_partitions(tallies.partitions_of(touched)).join(as_lookup(touched), key, "left_semi")
             totals = hours.groupBy(*key).agg(F.sum("events").alias("events"), F.count_distinct("subject_id").alias("subjects"))
             counts.upsert(totals, key)
 

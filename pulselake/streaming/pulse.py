@@ -13,6 +13,7 @@ from pulselake.analytics.daily import pulse_range
 from pulselake.analytics.joins import RECORD_KEY
 from pulselake.analytics.workouts import pulse_during
 from pulselake.functions.time import MINUTE_MS, WEEK_MS, duration_ms, hour_start, time_slot
+from pulselake.operators.skew import as_lookup
 from pulselake.sources.scratch import Scratch
 from pulselake.sources.store import StoredTable
 from pulselake.sources.tables import stack
@@ -44,7 +45,7 @@ def heart_rate_windows_job(samples: DataFrame, folder: str) -> StreamJob:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("*", window_start)
         earlier = log.read_partitions(log.partitions_of(batch)).select("*", window_start)
-        known = earlier.join(arrived.select(*key).distinct().hint("rebalance"), key, "left_semi").unionByName(arrived)
+        known = earlier.join(as_lookup(arrived.select(*key).distinct()), key, "left_semi").unionByName(arrived)
         windows.upsert(known.distinct().groupBy(*key).agg(F.count("*").alias("samples"), *pulse_range()), key)
         log.add_batch(batch, batch_id)
 

@@ -4,10 +4,27 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timezone
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame
 
 
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view for every table of a data folder."""
+    connection = duckdb.connect()
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
+    return connection
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    with duck(data_dir) as connection:
+        expected = connection.sql(sql)
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())
+
+
 def plain_rows(result) -> list[tuple]:
     """Tuples of Python values, with instants as naive UTC, whatever the machine's time zone."""
     if isinstance(result, DataFrame):
