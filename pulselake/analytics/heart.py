@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.analytics.daily import pulse_range
 from pulselake.analytics.joins import heart_rate_samples
 from pulselake.functions.time import SECOND_MS, hour_of_day, millis_to_day
-
-# The rank of an approximate percentile is off by at most one part in this many.
-PERCENTILE_ACCURACY = 1_000
+from pulselake.operators.ordered import ranked_values
 
 
 def resting_hr_spikes(
@@ -44,14 +44,22 @@ def local_hour_heart_rate(records: DataFrame, samples: DataFrame) -> DataFrame:
     return zoned.groupBy("subject_id", local_hour.alias("local_hour")).agg(F.count("*").alias("samples"), *pulse_range())
 
 
-def heart_rate_percentiles(samples: DataFrame) -> DataFrame:
-    """Approximate 5th, 50th and 95th percentile per subject, and for everyone together under a null subject.
+def heart_rate_percentiles(samples: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
+    """Percentiles of each subject's pulse, and of everyone's together under a null subject.
 
-    Tasks build small mergeable sketches, so no sample is shuffled.
+    Pulses are whole numbers, so a histogram is a smaller and faster sketch than ``percentile_approx`` builds, and has
+    no error. A percentile is the least pulse that at least that share of the samples do not exceed.
     """
-    percentiles = F.percentile_approx("beats_per_minute", [0.05, 0.5, 0.95], PERCENTILE_ACCURACY)
-    return (
-        samples.where(F.col("beats_per_minute").isNotNull())
-        .rollup("subject_id")
-        .agg(F.count("*").alias("samples"), *(percentiles[at].alias(name) for at, name in enumerate(["p05", "p50", "p95"])))
+    pulse = F.col("beats_per_minute")
+    histograms = (
+        samples.where(pulse.isNotNull())
+        .groupBy("subject_id", pulse)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("subject_id", F.explode(F.array("subject_id", F.lit(None))))
+        .groupBy("subject_id", pulse)
+        .agg(F.sum("copies").alias("copies"))
     )
+    reached = 100 * (F.col("smaller") + F.col("copies"))
+    percentiles = [F.min(F.when(reached >= percent * F.col("total"), pulse)).alias(f"p{percent:02}") for percent in percents]
+    ranked = ranked_values(histograms, ["subject_id"], "beats_per_minute")
+    return ranked.groupBy("subject_id").agg(F.sum("copies").alias("samples"), *percentiles)

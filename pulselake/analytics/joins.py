@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pulselake.functions.sleep import sleep_stage_label
 from pulselake.functions.time import duration_hours
 from pulselake.operators.intervals import join_points_to_intervals, without_overlap
+from pulselake.sources.scratch import materialize
 
 RECORD_KEY = ["subject_id", "row_id"]
 
@@ -53,6 +54,6 @@ def samples_in_workouts(samples: DataFrame, workouts: DataFrame, how: str = "inn
             *RECORD_KEY, "exercise_type", "epoch_millis", "beats_per_minute"
         )
     if how == "left_semi":
-        exercising = without_overlap(workouts, ["subject_id"])
+        exercising = materialize(without_overlap(workouts, ["subject_id"]))
         return join_points_to_intervals(samples, exercising, "epoch_millis").select(*samples.columns)
     raise ValueError(f"how must be 'inner' or 'left_semi', not {how!r}")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from pulselake.analytics.calendar import this_month, this_week
 from pulselake.analytics.daily import daily_resting_heart_rate, daily_steps
-from pulselake.analytics.joins import samples_in_workouts
 from pulselake.analytics.steps import step_totals
 from pulselake.functions.sleep import DEEP
 from pulselake.functions.time import Period, total_hours
+from pulselake.operators.intervals import aggregate_in_intervals
 from pulselake.registry import RESTING_PULSE, STEPS, TOTAL_CALORIES
 
 
@@ -66,8 +66,9 @@ def avg_sleep_hours(sessions: DataFrame) -> DataFrame:
 
 def peak_workout_heart_rate(samples: DataFrame, workouts: DataFrame) -> DataFrame:
     """The highest pulse during any workout."""
-    inside = samples_in_workouts(samples.where(F.col("beats_per_minute").isNotNull()), workouts, "left_semi")
-    return inside.groupBy("subject_id").agg(F.max("beats_per_minute").alias("peak_bpm"))
+    pulse = F.col("beats_per_minute")
+    measured = samples.where(pulse.isNotNull())
+    return aggregate_in_intervals(measured, workouts, "epoch_millis", ["subject_id"], peak_bpm=(F.max, pulse))
 
 
 def calories_this_week(total_calories: DataFrame, today: date | None = None) -> DataFrame:

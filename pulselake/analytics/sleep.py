@@ -9,7 +9,7 @@ from pulselake.analytics.joins import RECORD_KEY
 from pulselake.analytics.steps import step_totals
 from pulselake.functions.sleep import DEEP, OTHER_STAGE, STAGE_LABELS, sleep_stage_label
 from pulselake.functions.time import HOUR_MS, duration_hours, duration_ms, millis_to_day
-from pulselake.operators.intervals import join_points_to_intervals, without_overlap
+from pulselake.operators.intervals import aggregate_in_intervals
 from pulselake.operators.ordered import with_previous
 
 STAGE_SPAN = ("stage_start_time", "stage_end_time")
@@ -76,11 +76,17 @@ def heart_rate_by_sleep_stage(samples: DataFrame, stages: DataFrame) -> DataFram
     """Least and mean pulse per named stage. A sample counts once for a name, however many such stages cover it."""
     named = as_closed_intervals(stages).withColumn("stage", sleep_stage_label())
     pulse = F.col("beats_per_minute")
-    return (
-        join_points_to_intervals(samples.where(pulse > 0), without_overlap(named, ["subject_id", "stage"]), "epoch_millis")
-        .groupBy("subject_id", "stage")
-        .agg(F.count("*").alias("samples"), F.min(pulse).alias("min_bpm"), F.avg(pulse).alias("avg_bpm"))
+    totals = aggregate_in_intervals(
+        samples.where(pulse > 0),
+        named,
+        "epoch_millis",
+        ["subject_id", "stage"],
+        once=True,
+        samples=(F.sum, F.lit(1)),
+        min_bpm=(F.min, pulse),
+        total_bpm=(F.sum, pulse),
     )
+    return totals.withColumn("avg_bpm", F.col("total_bpm") / F.col("samples")).drop("total_bpm")
 
 
 def steps_sleep_correlation(steps: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.analytics.joins import RECORD_KEY
+from pulselake.analytics.joins import RECORD_KEY, samples_in_workouts
 from pulselake.functions.time import HOUR_MS, MINUTE_MS, duration_hours, millis_to_day, time_slot
 from pulselake.operators.intervals import aggregate_in_intervals
 from pulselake.operators.ordered import with_preceding
+from pulselake.sources.scratch import materialize
 
 # The pulse at which zones 2, 3, 4 and 5 begin.
 ZONE_FLOORS_BPM = (100, 120, 140, 160)
@@ -67,8 +68,8 @@ def heart_rate_zones(workouts: DataFrame, samples: DataFrame, floors_bpm: Sequen
     """
     zones = range(1, len(floors_bpm) + 2)
     at, zone = F.col("epoch_millis"), F.col("zone")
-    moments = (
-        samples.where(at.isNotNull() & (F.col("beats_per_minute") > 0))
+    moments = materialize(
+        samples_in_workouts(samples.where(F.col("beats_per_minute") > 0), workouts, "left_semi")
         .groupBy("subject_id", "epoch_millis")
         .agg(sum(((F.max("beats_per_minute") >= floor).cast("int") for floor in floors_bpm), F.lit(1)).alias("zone"))
     )

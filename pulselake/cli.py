@@ -64,7 +64,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("parameters", nargs="*", metavar="name=value", help="such as today=2024-02-15 or output_dir=PATH")
 
     ingest = command("ingest", _ingest, "raw_zone", "output_dir")
-    ingest.add_argument("--database", default=DEFAULT_DATABASE)
     ingest.add_argument("--buckets", type=int, help="partitions of a new table; one per core by default")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often: '1 minute'")
 
@@ -72,12 +71,15 @@ def _parser() -> argparse.ArgumentParser:
     status.add_argument("--now", type=datetime.fromisoformat, help="the clock by default")
     status.add_argument("--threshold-hours", type=int, default=STALE_AFTER_HOURS)
 
-    command("sql", _sql, "data_dir", "query")
+    sql = command("sql", _sql, "data_dir", "query")
 
     ask = command("ask", _ask, "data_dir", "questions", "output_dir")
     ask.add_argument("--model", type=pkgutil.resolve_name, required=True, metavar="MODULE:CALLABLE")
     ask.add_argument("--today", type=date.fromisoformat, help="the clock by default")
     ask.add_argument("--calls-per-task", type=int, default=1)
+
+    for uses_catalog in (ingest, sql, ask):
+        uses_catalog.add_argument("--database", default=DEFAULT_DATABASE)
     return parser
 
 
@@ -120,11 +122,17 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one read-only SQL query over the health tables."""
-    return run_sql(spark, args.data_dir, args.query)
+    return run_sql(spark, args.data_dir, args.query, args.database)
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a Parquet table of questions (question_id, subject_id, question) with your own language model."""
-    prompt = sql_prompt(register_views(spark, args.data_dir), today=args.today)
-    questions = spark.read.parquet(args.questions)
-    return answer_questions(questions, args.model, args.model, args.output_dir, prompt=prompt, calls_per_task=args.calls_per_task)
+    return answer_questions(
+        spark.read.parquet(args.questions),
+        sql_model=args.model,
+        answer_model=args.model,
+        output_dir=args.output_dir,
+        database=args.database,
+        prompt=sql_prompt(register_views(spark, args.data_dir, args.database), args.database, args.today),
+        calls_per_task=args.calls_per_task,
+    )

@@ -64,4 +64,4 @@ def _snapshot_chain(exports: DataFrame, table: SourceTable) -> DataFrame:
 def merge_changes(changes: DataFrame, stored: StoredTable) -> None:
     """Apply changes to a table keyed by subject and ``row_id``. Each row's last change decides, so replays are safe."""
     with cached(newest(changes, *ROW_KEY)) as last:
-        stored.replace(last.select(*ROW_KEY), last.where(F.col("change") != "delete"), may_delete=True)
+        stored.replace(last.select(*ROW_KEY), last.where(F.col("change") != "delete"))

@@ -58,12 +58,12 @@ def load_new_archives(exports: DataFrame, warehouse: Warehouse) -> None:
         suppliers = snapshots.latest_snapshot(snapshots.table_offers(checked), loaded, ["subject_id", "table_name"])
         listed = scratch.keep(snapshots.reading_list(suppliers))
 
-        changed = {row.name for row in listed.select(F.explode("supplies").alias("name")).distinct().collect()}
-        if tables := [table for table in TABLES if table.name in changed]:
+        changed = listed.agg(F.bit_or("supplies")).first()[0] or 0
+        if tables := [table for table in TABLES if table.bit & changed]:
             decoded = scratch.keep(snapshots.read_listed(exports, listed, tables))
 
             def publish(table: SourceTable) -> None:
-                subjects = listed.where(F.array_contains("supplies", table.name))
+                subjects = listed.where(F.col("supplies").bitwiseAND(table.bit) != 0)
                 warehouse.replace_table(decoded_rows(decoded, table, "subject_id"), table, subjects)
 
             run_concurrently(spark, publish, tables)

@@ -41,11 +41,13 @@ def validate_envelopes(notifications: DataFrame) -> DataFrame:
 
 def decode_notifications(notifications: DataFrame) -> DataFrame:
     """Add the announced ``bucket`` and ``object_name``, or else a ``status`` (rejected or error) and a ``reason``."""
-    bucket, name = (json_string(F.col("_payload"), path) for path in ("$.bucket", "$.name"))
+    names = F.array(*(json_string(F.col("_payload"), path) for path in ("$.bucket", "$.name")))
+    bucket, name = F.col("_names")[0], F.col("_names")[1]
     is_decoded = bucket.isNotNull() & name.isNotNull()
     return (
         validate_envelopes(notifications)
         .withColumn("_payload", _computed_once(decode_base64_json(F.col("data"))))
+        .withColumn("_names", _computed_once(names))
         .withColumns(
             {
                 "bucket": F.when(is_decoded, bucket),
@@ -54,7 +56,7 @@ def decode_notifications(notifications: DataFrame) -> DataFrame:
                 "reason": F.coalesce("reason", F.when(~is_decoded, "bad payload")),
             }
         )
-        .drop("_payload", "data")
+        .drop("data", "_payload", "_names")
     )
 
 

@@ -12,8 +12,6 @@ from pulselake.operators.ordered import as_of_join
 from pulselake.sources.raw_zone import land_archives, list_exports
 from pulselake.sources.scratch import Scratch, materialize
 
-CALL = ["subject_id", "received_ms"]
-
 
 def is_update() -> Column:
     return F.col("resource_state").eqNullSafe("update")
@@ -44,10 +42,12 @@ def land_changed_exports(events: DataFrame, exports: DataFrame, raw_root: str) -
     landed = materialize(land_archives(chosen, raw_root))
 
     calls = events.select("event_id", "subject_id", "received_at", "resource_state").distinct()
+    # The status is part of the key so that only updates match, while all calls still spread by their time.
+    files = matched.join(landed, ["subject_id", *VERSION]).withColumn("status", F.lit("accepted"))
     outcomes = (
         filter_change_events(calls)
-        .withColumn("received_ms", F.when(is_update(), F.unix_millis("received_at")))
-        .join(matched.join(landed, ["subject_id", *VERSION]), CALL, "left")
+        .withColumn("received_ms", F.unix_millis("received_at"))
+        .join(files, ["subject_id", "received_ms", "status"], "left")
     )
     no_export = is_update() & F.col("object_name").isNull()
     return outcomes.select(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.registry import SourceTable
+from pulselake.registry import TABLES, SourceTable
 from pulselake.sources.scratch import materialize
 from pulselake.sources.sqlite import decode_archives, inspect_archives
 from pulselake.sources.tables import is_table
@@ -65,7 +65,8 @@ def table_offers(checked: DataFrame) -> DataFrame:
 
 def reading_list(suppliers: DataFrame) -> DataFrame:
     """One row per archive with the tables that it ``supplies``, so that it is opened once for all of them."""
-    return suppliers.groupBy("subject_id", *VERSION).agg(F.collect_list("table_name").alias("supplies"))
+    bits = F.map_from_arrays(F.lit([table.name for table in TABLES]), F.lit([table.bit for table in TABLES]))
+    return suppliers.groupBy("subject_id", *VERSION).agg(F.bit_or(bits[F.col("table_name")]).alias("supplies"))
 
 
 def read_listed(exports: DataFrame, listed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import HOUR_MS
 from pulselake.operators.intervals import split_at_hours
 
+HOUR = ["subject_id", "hour"]
+
 
 def accumulate_highest_rate(spans: DataFrame) -> DataFrame:
     """Per subject and clock ``hour``: the ``amount`` if only the highest rate counts at any moment, and ``covered_ms``.
@@ -22,45 +25,49 @@ def accumulate_highest_rate(spans: DataFrame) -> DataFrame:
     """
     return (
         split_at_hours(spans)
-        .groupBy("subject_id", "hour", "start_time", "end_time")
+        .groupBy(*HOUR, "start_time", "end_time")
         .agg(F.max("rate").alias("rate"))
-        .repartition("subject_id", "hour")
-        .sortWithinPartitions("subject_id", "hour")
-        .mapInPandas(_hour_totals, "subject_id string, hour bigint, amount double, covered_ms bigint")
+        .repartition(*HOUR)
+        .sortWithinPartitions(*HOUR)
+        .mapInArrow(_hour_totals, "subject_id string, hour bigint, amount double, covered_ms bigint")
     )
 
 
-def _hour_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hour_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An hour may go on in the next batch. Its envelope so far, one piece per millisecond at most, goes with it."""
-    unfinished = None
+    unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        pieces = _envelope(pd.concat([unfinished, batch], ignore_index=True))
-        in_last_hour = (pieces.subject_id == pieces.subject_id.iat[-1]) & (pieces.hour == pieces.hour.iat[-1])
-        unfinished = pieces[in_last_hour]
-        yield _add_up(pieces[~in_last_hour])
-    if unfinished is not None:
-        yield _add_up(unfinished)
-
-
-def _add_up(pieces: pd.DataFrame) -> pd.DataFrame:
-    length = pieces.end_time - pieces.start_time
-    parts = pieces[["subject_id", "hour"]].assign(amount=pieces.rate * length, covered_ms=length)
-    return parts.groupby(["subject_id", "hour"], as_index=False, sort=False).sum()
-
-
-def _envelope(spans: pd.DataFrame) -> pd.DataFrame:
-    """Disjoint pieces with the highest rate. All hours of the batch are laid end to end on one axis."""
-    hours = spans[["subject_id", "hour"]].drop_duplicates()
-    lane = spans.groupby(["subject_id", "hour"], sort=False).ngroup()
-    shift = (lane - spans.hour) * HOUR_MS
-    edges, places = np.unique(np.concatenate([spans.start_time + shift, spans.end_time + shift]), return_inverse=True)
-    rates = _cover_maximum(*np.split(places, 2), spans.rate.to_numpy(), len(edges))
+        pieces, lanes = _envelope(pa.Table.from_batches([*unfinished, batch]))
+        last_hour = np.searchsorted(lanes, lanes[-1])
+        unfinished = pieces[last_hour:].cast(batch.schema).to_batches()
+        yield from _add_up(pieces[:last_hour])
+    if unfinished:
+        yield from _add_up(pa.Table.from_batches(unfinished))
+
+
+def _add_up(pieces: pa.Table) -> list[pa.RecordBatch]:
+    length = pc.subtract(pieces["end_time"], pieces["start_time"])
+    parts = pieces.append_column("amount", pc.multiply(pieces["rate"], length)).append_column("length", length)
+    totals = parts.group_by(HOUR, use_threads=False).aggregate([("amount", "sum"), ("length", "sum")])
+    columns = [totals[name] for name in (*HOUR, "amount_sum", "length_sum")]
+    return pa.table(columns, names=[*HOUR, "amount", "covered_ms"]).to_batches()
+
+
+def _envelope(spans: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Disjoint pieces with the highest rate, and their lanes: the batch's hours are laid end to end on one axis."""
+    differs = [pc.not_equal(spans[name][1:], spans[name][:-1]).to_numpy() for name in HOUR]
+    opens_lane = np.concatenate([[True], np.logical_or(*differs)])
+    first_rows = np.flatnonzero(opens_lane)
+    shift = (np.cumsum(opens_lane) - 1 - spans["hour"].to_numpy()) * HOUR_MS
+    ends = np.concatenate([spans[name].to_numpy() + shift for name in ("start_time", "end_time")])
+    edges, places = np.unique(ends, return_inverse=True)
+    rates = _cover_maximum(*np.split(places, 2), spans["rate"].to_numpy(), len(edges))
 
     covered = np.flatnonzero(rates > 0)
     lanes = edges[covered] // HOUR_MS
-    pieces = hours.iloc[lanes].reset_index(drop=True)
-    back = (pieces.hour - lanes) * HOUR_MS
-    return pieces.assign(start_time=edges[covered] + back, end_time=edges[covered + 1] + back, rate=rates[covered])
+    hours, back = spans.select(HOUR).take(first_rows[lanes]), shift[first_rows[lanes]]
+    columns = [*hours.columns, edges[covered] - back, edges[covered + 1] - back, rates[covered]]
+    return pa.table(columns, names=spans.column_names), lanes
 
 
 def _cover_maximum(starts: np.ndarray, ends: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.sources.scratch import materialize
 
-TILE_CELLS = 512
-TILE_GROWTH = 16
+TILE_CELLS = 2048
+TILE_GROWTH = 64
 # Half of a cell's eight neighbours; the other four links are found from their other end.
 FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -20,11 +20,12 @@ def connected_areas(cells: DataFrame, extent: int, tile_cells: int = TILE_CELLS)
 
     Cells are linked if they touch, corners included. Both coordinates lie between ``-extent`` and ``extent``.
 
-    Areas are first found inside small tiles. Each further pass takes tiles 16 times as wide and looks only at the
-    links that cross the borders of the previous tiles, with their ends replaced by the areas found so far. So the
-    size of a task's group is bounded by the geometry of a tile, not by the data.
+    Areas are first found inside square tiles. Each further pass takes much wider tiles, and looks only at which areas
+    touch across the borders of the previous ones. So a task's group is bounded by the geometry of a tile, not by the
+    data.
     """
     span = 2 * extent + 3
+    steps = [east * span + north for east, north in FORWARD_STEPS]
 
     def coordinates(number: str) -> tuple[Column, Column]:
         return F.floor(F.col(number) / span), F.col(number) % span
@@ -33,44 +34,44 @@ def connected_areas(cells: DataFrame, extent: int, tile_cells: int = TILE_CELLS)
         column, row = coordinates(number)
         return F.floor(column / side) * span + F.floor(row / side)
 
+    def areas_in_tile(inside: pa.Table) -> pa.Table:
+        numbers = inside["cell"].to_numpy()
+        pairs = [(numbers[np.isin(numbers + step, numbers)], step) for step in (0, *steps)]
+        return _least_linked(np.hstack([a for a, _ in pairs]), np.hstack([a + step for a, step in pairs]))
+
+    def areas_across_borders(links: pa.Table) -> pa.Table:
+        return _least_linked(links["left"].to_numpy(), links["right"].to_numpy())
+
     # Numbers order like (x, y), and the empty margin keeps a step from wrapping into the next column.
-    number = (F.col("cell_x") + extent + 1) * span + F.col("cell_y") + extent + 1
-    labels = materialize(cells.select(number.alias("cell"), number.alias("area")))
-    neighbours = F.array(*(F.col("cell") + east * span + north for east, north in FORWARD_STEPS))
-    links = labels.select(F.col("cell").alias("a"), F.explode(neighbours).alias("b")).join(
-        labels.select(F.col("cell").alias("b")), "b", "left_semi"
-    )
-
-    side = tile_cells
-    while True:
-        in_one_tile = tile("a", side) == tile("b", side)
+    numbered = cells.select(((F.col("cell_x") + extent + 1) * span + F.col("cell_y") + extent + 1).alias("cell"))
+    side, schema = tile_cells, "cell bigint, area bigint"
+    labels = materialize(numbered.groupBy(tile("cell", side)).applyInArrow(areas_in_tile, schema))
+    while side < span:
+        wider = side * TILE_GROWTH
         merges = (
-            links.where(in_one_tile)
-            .join(labels.toDF("a", "left"), "a")
-            .join(labels.toDF("b", "right"), "b")
-            .select(tile("a", side).alias("tile"), "left", "right")
+            labels.select("cell", F.col("area").alias("left"), F.explode(F.lit(steps)).alias("step"))
+            .withColumn("neighbour", F.col("cell") + F.col("step"))
+            .where((tile("cell", side) != tile("neighbour", side)) & (tile("cell", wider) == tile("neighbour", wider)))
+            .join(labels.toDF("neighbour", "right"), "neighbour")
+            .select("left", "right")
             .distinct()
-            .groupBy("tile")
-            .applyInPandas(_least_linked, "area bigint, merged bigint")
-        )
-        labels = materialize(
-            labels.join(merges, "area", "left").select("cell", F.coalesce("merged", "area").alias("area"))
+            .groupBy(tile("left", wider))
+            .applyInArrow(areas_across_borders, schema)
         )
-        if side >= span:
-            break
-        links, side = links.where(~in_one_tile), side * TILE_GROWTH
+        relabelled = labels.join(materialize(merges).toDF("area", "merged"), "area", "left")
+        labels, side = relabelled.select("cell", F.coalesce("merged", "area").alias("area")), wider
 
     shifted = [axis - extent - 1 for name in ("cell", "area") for axis in coordinates(name)]
     return labels.select(*shifted).toDF("cell_x", "cell_y", "area_x", "area_y")
 
 
-def _least_linked(links: pd.DataFrame) -> pd.DataFrame:
+def _least_linked(left_cells: np.ndarray, right_cells: np.ndarray) -> pa.Table:
     """Union-find over one tile's links: hook the greater root under the lesser, then shorten all paths."""
-    areas, ends = np.unique(np.concatenate([links.left, links.right]), return_inverse=True)
+    cells, ends = np.unique(np.concatenate([left_cells, right_cells]), return_inverse=True)
     left, right = np.split(ends, 2)
-    root = np.arange(len(areas))
+    root = np.arange(len(cells))
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"area": areas, "merged": areas[root]})
+    return pa.table({"cell": cells, "area": cells[root]})

@@ -11,99 +11,135 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS, duration_ms, time_slot
+from pulselake.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, WEEK_MS, duration_ms, time_slot
 from pulselake.operators.ordered import Measure, with_preceding
 
 JOIN_SLOT_MS = 15 * MINUTE_MS
-SUMMARY_WIDTHS_MS = (MINUTE_MS, HOUR_MS, DAY_MS)
+# Only a wrong clock or a forgotten session lasts longer, and such an interval may span decades.
+LONG_MS = WEEK_MS
+# A subject is crowded if more of its intervals than this touch one hour.
+CROWDED_INTERVALS = 32
+# Up to this many crowded subjects are named in a filter; beyond that, everyone is treated as crowded.
+NAMED_SUBJECTS = 1_000
+SUMMARY_WIDTHS_MS = (1, SECOND_MS, MINUTE_MS, HOUR_MS, DAY_MS)
 
 
-def join_points_to_intervals(points: DataFrame, intervals: DataFrame, time: str) -> DataFrame:
-    """One row for each point and each interval of its subject that contains it.
+def _slots(width_ms: int) -> Column:
+    return F.explode(F.sequence(time_slot("start_time", width_ms), time_slot("end_time", width_ms)))
 
-    An interval is copied to the time slots that it spans, and points are shuffled once, by subject and slot.
-    A wrong clock can stretch an interval over decades, so a long one goes only to slots that hold points.
-    """
-    first, last = time_slot("start_time", JOIN_SLOT_MS), time_slot("end_time", JOIN_SLOT_MS)
-    slotted = points.where(F.col(time).isNotNull()).withColumn("_slot", time_slot(time, JOIN_SLOT_MS))
-
-    short = intervals.where(duration_ms().between(0, WEEK_MS)).withColumn("_slot", F.explode(F.sequence(first, last)))
-    long = (
-        intervals.where(duration_ms() > WEEK_MS)
-        .join(slotted.select("subject_id", "_slot").distinct(), "subject_id")
-        .where(F.col("_slot").between(first, last))
-    )
+
+def _join_by_slot(points: DataFrame, slotted_intervals: DataFrame, time: str) -> DataFrame:
     return (
-        slotted.join(short.unionByName(long), ["subject_id", "_slot"])
+        points.withColumn("_slot", time_slot(time, JOIN_SLOT_MS))
+        .join(slotted_intervals, ["subject_id", "_slot"])
         .where(F.col(time).between(F.col("start_time"), F.col("end_time")))
         .drop("_slot")
     )
 
 
+def join_points_to_intervals(points: DataFrame, intervals: DataFrame, time: str) -> DataFrame:
+    """One row for each point and each interval of its subject that contains it.
+
+    An interval is copied to the time slots that it spans, and points are shuffled once, by subject and slot. Long
+    intervals, if a first pass over ``intervals`` finds any, are copied only to the slots that hold points.
+    """
+    slotted = intervals.where(duration_ms().between(0, LONG_MS)).withColumn("_slot", _slots(JOIN_SLOT_MS))
+    long = intervals.where(duration_ms() > LONG_MS)
+    if long.count():
+        occupied = points.select("subject_id", time_slot(time, JOIN_SLOT_MS).alias("_slot")).distinct()
+        is_spanned = F.col("_slot").between(time_slot("start_time", JOIN_SLOT_MS), time_slot("end_time", JOIN_SLOT_MS))
+        slotted = slotted.unionByName(long.join(occupied, "subject_id").where(is_spanned))
+    return _join_by_slot(points, slotted, time)
+
+
 def without_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key's intervals so that they still cover the same moments, but each moment only once."""
     spans = intervals.where(duration_ms() >= 0).groupBy(*keys, "start_time").agg(F.max("end_time").alias("end_time"))
     reached = with_preceding(
         spans, keys, ["start_time"], time_slot("start_time", DAY_MS), covered_to=(F.max, F.col("end_time"))
     )
+    return _uncovered_parts(reached, keys)
+
+
+def _uncovered_parts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     start = F.greatest("start_time", F.col("covered_to") + 1)
-    return reached.select(*keys, start.alias("start_time"), "end_time").where(duration_ms() >= 0)
+    return spans.select(*keys, start.alias("start_time"), "end_time").where(duration_ms() >= 0)
 
 
 def aggregate_in_intervals(
-    points: DataFrame,
-    intervals: DataFrame,
-    time: str,
-    keys: Sequence[str],
-    widths_ms: Sequence[int] = SUMMARY_WIDTHS_MS,
-    **measures: Measure,
+    points: DataFrame, intervals: DataFrame, time: str, keys: Sequence[str], once: bool = False, **measures: Measure
 ) -> DataFrame:
-    """Aggregate the points inside each interval, exactly, without pairing the interval with all of them.
+    """Aggregate the points inside intervals, giving one row for each value of the intervals' ``keys`` that has any.
 
-    Points are first summarised per minute, hour and day (``widths_ms``, each a multiple of the one before). An
-    interval reads the widest summaries that fit inside it, and single points only in its first and last minute. Its
-    cost hardly depends on its length. Gives one row per value of ``keys`` whose interval holds a point.
+    A point counts for every interval around it, or with ``once`` a single time for each value of ``keys``.
+
+    A first pass over ``intervals`` finds the crowded subjects, whose intervals are long or overlap deeply. For all
+    others, a join by time slot meets each point a bounded number of times. Crowded subjects are answered from
+    summaries of their points instead, so the work stays linear for them too. Both ways are exact.
     """
     values = points.where(F.col(time).isNotNull()).select(
         "subject_id", F.col(time).alias("_at"), *(value.alias(name) for name, (_, value) in measures.items())
     )
+    spans = intervals.where(duration_ms() >= 0)
     combined = [combine(name).alias(name) for name, (combine, _) in measures.items()]
-    levels = range(len(widths_ms) + 1)
 
-    def cell(level: int, ms: str) -> Column:
-        return time_slot(ms, widths_ms[level - 1]) if level else F.col(ms)
+    crowded = _crowded_subjects(spans)
+    is_crowded = F.col("subject_id").isin(crowded) if len(crowded) <= NAMED_SUBJECTS else F.lit(True)
+    ordinary = spans.where(~is_crowded)
+    if once:
+        # An ordinary subject has a bounded number of intervals per hour, so the calendar bounds this window.
+        earlier = Window.partitionBy(*keys).orderBy("start_time").rowsBetween(Window.unboundedPreceding, -1)
+        ordinary = _uncovered_parts(ordinary.withColumn("covered_to", F.max("end_time").over(earlier)), keys)
+    matches = _join_by_slot(values.where(~is_crowded), ordinary.withColumn("_slot", _slots(JOIN_SLOT_MS)), "_at")
+    if crowded:
+        others = without_overlap(spans.where(is_crowded), keys) if once else spans.where(is_crowded)
+        summaries = _summaries_inside(values.where(is_crowded), others, list(measures), combined)
+        matches = matches.unionByName(summaries, allowMissingColumns=True)
+    return matches.groupBy(*keys).agg(*combined)
+
+
+def _crowded_subjects(spans: DataFrame) -> list[str]:
+    """The crowded subjects, or one more than ``NAMED_SUBJECTS`` of them to show that there are too many to name."""
+    is_long = duration_ms() > LONG_MS
+    weighted = spans.withColumns(
+        {
+            "weight": F.when(is_long, CROWDED_INTERVALS + 1).otherwise(1),
+            "end_time": F.when(is_long, F.col("start_time")).otherwise(F.col("end_time")),
+        }
+    )
+    hours = weighted.withColumn("hour", _slots(HOUR_MS)).groupBy("subject_id", "hour").agg(F.sum("weight").alias("weight"))
+    subjects = hours.where(F.col("weight") > CROWDED_INTERVALS).select("subject_id").distinct()
+    return [row.subject_id for row in subjects.take(NAMED_SUBJECTS + 1)]
+
 
-    def block(level: int, ms: str) -> Column:
-        """The cell of the next wider level, which serves as the join key."""
-        return (cell(level + 1, ms) if level < len(widths_ms) else F.lit(0).cast("long")).alias("_block")
+def _summaries_inside(values: DataFrame, spans: DataFrame, names: list[str], combined: list[Column]) -> DataFrame:
+    """Summarise points per millisecond, second, minute, hour and day, and give each span the cells that tile it.
 
-    def address(level: int) -> list[Column]:
-        return [F.lit(level).alias("_level"), block(level, "_at"), cell(level, "_at").alias("_cell")]
+    On each level, a span takes the cells strictly between its two end cells, as far as no wider cell covers them. They
+    lie in the two wider cells at its ends, which are the join key. So a span meets two seconds' worth of
+    milliseconds, two minutes' worth of seconds, and so on, however many points it holds.
+    """
+    levels = range(len(SUMMARY_WIDTHS_MS))
+
+    def cell(level: int, ms: str) -> Column:
+        return time_slot(ms, SUMMARY_WIDTHS_MS[level]) if level in levels else F.lit(0).cast("long")
+
+    def address(level: int, ms: str) -> list[Column]:
+        return [F.lit(level).alias("_level"), cell(level + 1, ms).alias("_wider")]
 
     def lookups(level: int) -> list[Column]:
-        """The cells strictly between the interval's two end cells, found in the blocks at either end."""
         margin = min(level, 1)
-        low, high = cell(level, "start_time") + margin, cell(level, "end_time") - margin
-        head, tail = block(level, "start_time"), block(level, "end_time")
-        fields = [F.lit(level).alias("_level"), low.alias("_low"), high.alias("_high")]
-        return [F.struct(*fields, head), F.when(tail != head, F.struct(*fields, tail))]
-
-    summaries = (
-        values.select("subject_id", F.inline(F.array(*(F.struct(*address(level)) for level in levels[1:]))), *measures)
-        .groupBy("subject_id", "_level", "_block", "_cell")
-        .agg(*combined)
-    )
-    cells = values.select("subject_id", *address(0), *measures).unionByName(summaries)
-    wanted = (
-        intervals.where(duration_ms() >= 0)
-        .select("*", F.inline(F.array(*(lookup for level in levels for lookup in lookups(level)))))
-        .where(F.col("_low") <= F.col("_high"))
-    )
+        bounds = (cell(level, "start_time") + margin).alias("_low"), (cell(level, "end_time") - margin).alias("_high")
+        head, tail = (F.struct(*address(level, end), *bounds) for end in ("start_time", "end_time"))
+        return [head, F.when(cell(level + 1, "start_time") != cell(level + 1, "end_time"), tail)]
+
+    homes = F.array(*(F.struct(*address(level, "_at"), cell(level, "_at").alias("_cell")) for level in levels))
+    cells = values.select("subject_id", F.inline(homes), *names).groupBy("subject_id", "_level", "_wider", "_cell")
+    wanted = spans.select("*", F.inline(F.array(*(lookup for level in levels for lookup in lookups(level)))))
     return (
-        cells.join(wanted, ["subject_id", "_level", "_block"])
-        .where(F.col("_cell").between(F.col("_low"), F.col("_high")))
-        .groupBy(*keys)
-        .agg(*combined)
+        cells.agg(*combined)
+        .join(wanted.where("_low <= _high"), ["subject_id", "_level", "_wider"])
+        .where("_cell BETWEEN _low AND _high")
     )
 
 

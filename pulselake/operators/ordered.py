@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import HOUR_MS, time_slot
-from pulselake.operators.skew import as_lookup
 
 # An aggregate that can be applied again to its own results (F.sum, F.min or F.max), and the value to aggregate.
 Measure = tuple[Callable[[Column | str], Column], Column]
 
-# Slices for each step of 1 on the logarithmic scale along which ``exact_median`` cuts values.
-MEDIAN_SLICES = 1024
+# Slices for each step of 1 on the logarithmic scale along which ``ranked_values`` cuts values.
+VALUE_SLICES = 256
 
 
 def with_preceding(
@@ -77,17 +76,33 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time:
     return matched.where("_asks").select(*rows.columns, "_version.*")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The exact ``median`` of each key's non-null values; the mean of the middle two if their number is even.
+def ranked_values(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Rank each key's distinct values, given their ``copies``: add how many values are ``smaller``, and the ``total``.
 
-    Spark's own ``median`` gathers all of a key's values in one task. ``rows`` is read more than once.
+    Any exact quantile follows from these. Spark's own gather all of a key's values in one task.
     """
     value = F.col(column)
-    counts = rows.where(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("copies"))
-    log_scale = F.floor(F.signum(value) * F.log1p(F.abs(value)) * MEDIAN_SLICES)
-    ranked = with_preceding(counts, keys, [column], log_scale, smaller=(F.sum, F.col("copies")))
-    totals = as_lookup(counts.groupBy(*keys).agg(F.sum("copies").alias("total")))
-
-    smaller = F.coalesce("smaller", F.lit(0))
-    is_middle = F.col("total").between(2 * smaller, 2 * (smaller + F.col("copies")))
-    return ranked.join(totals, list(keys)).where(is_middle).groupBy(*keys).agg(F.avg(value).alias("median"))
+    log_scale = F.floor(F.signum(value) * F.log1p(F.abs(value)) * VALUE_SLICES)
+    sliced = counts.withColumn("_slice", log_scale)
+    whole, within = Window.partitionBy(*keys), Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(column))
+    # Each slice is led by a row without a value that stands for all earlier slices.
+    leaders = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.sum("copies").alias("copies"))
+        .withColumns(
+            {"copies": F.sum("copies").over(whole.orderBy("_slice")) - F.col("copies"), "total": F.sum("copies").over(whole)}
+        )
+    )
+    return (
+        sliced.unionByName(leaders, allowMissingColumns=True)
+        .withColumns({"smaller": F.sum("copies").over(within) - F.col("copies"), "total": F.first("total").over(within)})
+        .where(value.isNotNull())
+        .drop("_slice")
+    )
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The exact ``median`` of each key's non-null values; the mean of the middle two if their number is even."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("copies"))
+    middle = ranked_values(counts, keys, column).where("total BETWEEN 2 * smaller AND 2 * (smaller + copies)")
+    return middle.groupBy(*keys).agg(F.avg(column).alias("median"))

@@ -20,7 +20,7 @@ from pulselake.functions.time import millis_to_day
 from pulselake.plans import sql_terms as sql
 from pulselake.plans.defaults import TODAY
 from pulselake.plans.questions import STEPS_LAST_7_DAYS_SQL, steps_last_7_days
-from pulselake.registry import STEPS, TABLES
+from pulselake.registry import DEFAULT_DATABASE, STEPS, TABLES
 from pulselake.sources.catalog import register_views
 from pulselake.sources.scratch import new_folder
 from pulselake.sources.tables import read_input, read_table
@@ -39,10 +39,12 @@ FROM walked JOIN covered USING (subject_id, month)
 """
 
 
-def run_sql(spark: SparkSession, data_dir: str, query: str = MONTHLY_STRIDE) -> DataFrame:
+def run_sql(
+    spark: SparkSession, data_dir: str, query: str = MONTHLY_STRIDE, database: str = DEFAULT_DATABASE
+) -> DataFrame:
     """Run one read-only Spark SQL query over the folder's tables; by default, each subject's monthly stride length."""
-    register_views(spark, data_dir, tables=[table for table in TABLES if table.name in query.lower()])
-    return ReadOnlySql(spark).query(query)
+    register_views(spark, data_dir, database, [table for table in TABLES if table.name in query.lower()])
+    return ReadOnlySql(spark, database).query(query)
 
 
 MONTHLY_STRIDE_SQL = f"""

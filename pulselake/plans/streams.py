@@ -14,7 +14,7 @@ from pulselake.plans.defaults import NOW
 from pulselake.plans.ingest import open_warehouse
 from pulselake.registry import PULSE_SAMPLES, STEPS, WORKOUTS
 from pulselake.sources.scratch import new_folder
-from pulselake.sources.tables import select_table, stream_input
+from pulselake.sources.tables import select_table, stream_exports, stream_input
 from pulselake.streaming import arrivals, pulse, steps
 
 
@@ -22,7 +22,7 @@ def stream_ingest_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Keep the 19 health tables at each subject's newest snapshot, and summarise what they hold."""
-    exports = stream_input(spark, data_dir, "export_archives")
+    exports = stream_exports(spark, data_dir)
     return arrivals.ingest_job(exports, open_warehouse(spark, output_dir, database)).catch_up()
 
 

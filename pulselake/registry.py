@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 DEFAULT_DATABASE = "health_analytics"
 
@@ -31,7 +32,7 @@ class SourceTable:
     parent: str | None = None
     other_names: dict[str, str] = field(default_factory=dict)
 
-    @property
+    @cached_property
     def types(self) -> dict[str, str]:
         return dict(column.split() for column in self.ddl.split(","))
 
@@ -48,6 +49,11 @@ class SourceTable:
     def key(self) -> str:
         return "row_id" if "row_id" in self.types else "parent_key"
 
+    @property
+    def bit(self) -> int:
+        """Stands for the table in a set of tables that has to fit in one number."""
+        return 1 << [table.name for table in TABLES].index(self.name)
+
 
 # Table and column names as the phone's export spells them.
 PULSE_SAMPLES = SourceTable(
@@ -211,7 +217,6 @@ TABLES = (
 )
 TIMED_TABLES = tuple(table for table in TABLES if table.time)
 MEASURE_TABLES = tuple(table for table in TABLES if table.measure)
-PARENT_TABLES = tuple(table for table in TABLES if any(child.parent == table.name for child in TABLES))
 
 
 def source_table(table: str | SourceTable) -> SourceTable:

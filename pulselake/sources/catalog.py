@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import compress
 
 from pyspark.sql import SparkSession
 
 from pulselake.registry import DEFAULT_DATABASE, TABLES, SourceTable
+from pulselake.session import run_concurrently
 from pulselake.sources.files import exists, make_folder, qualified
 from pulselake.sources.scratch import new_folder
 from pulselake.sources.tables import LOADED_FILES, input_path, is_warehouse, warehouse_path
@@ -24,7 +26,8 @@ def register_tables(spark: SparkSession, root: str, database: str, tables: Itera
     """
     root = qualified(spark, root)
     _create_database(spark, database, f"{root}/catalog")
-    for table in tables:
+
+    def register(table: SourceTable) -> None:
         path = warehouse_path(root, table)
         name = quoted(database, f"{table.name}_stored" if table.other_names else table.name)
         comment = f"Loaded from {path}"
@@ -34,12 +37,14 @@ def register_tables(spark: SparkSession, root: str, database: str, tables: Itera
                 f"CREATE TABLE {name} ({table.schema}) USING parquet OPTIONS (recursiveFileLookup 'true') "
                 f"LOCATION {_text(path)} COMMENT {_text(comment)}"
             )
-            if table.other_names:
-                _create_view(spark, database, table, name, stacked=False)
         elif spark.catalog.getTable(name).description == comment:
             spark.catalog.refreshTable(name)
         else:
             raise ValueError(f"{name} exists and is not stored in {path}; choose another database")
+        if table.other_names:
+            _create_view(spark, database, table, name, stacked=False)
+
+    run_concurrently(spark, register, tables)
 
 
 def register_views(
@@ -53,23 +58,28 @@ def register_views(
     if is_warehouse(spark, data_dir):
         register_tables(spark, data_dir, database, tables)
         return tables
-    _create_database(spark, database, new_folder(spark))
-    offered = []
-    for name, held in LOADED_FILES.items():
-        path = qualified(spark, input_path(data_dir, name))
-        for table in held:
-            if table in tables and exists(spark, path):
-                _create_view(spark, database, table, quoted("parquet", path), stacked=len(held) > 1)
-                offered.append(table)
-    return offered
+    # Views need no storage, and a database that ends with the session should leave no folder in the working directory.
+    is_transient = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    _create_database(spark, database, new_folder(spark) if is_transient else None)
+    files = {table: name for name, held in LOADED_FILES.items() for table in held if table in tables}
+
+    def register(table: SourceTable) -> bool:
+        path = qualified(spark, input_path(data_dir, files[table]))
+        if is_present := exists(spark, path):
+            _create_view(spark, database, table, quoted("parquet", path), stacked=files[table] != table.name)
+        else:
+            spark.sql(f"DROP VIEW IF EXISTS {quoted(database, table.name)}")
+        return is_present
+
+    return list(compress(files, run_concurrently(spark, register, files)))
 
 
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_text(location)}")
+def _create_database(spark: SparkSession, database: str, location: str | None) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}" + (f" LOCATION {_text(location)}" if location else ""))
 
 
 def _create_view(spark: SparkSession, database: str, table: SourceTable, source: str, stacked: bool) -> None:

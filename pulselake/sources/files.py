@@ -13,7 +13,7 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +27,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has just made under a random name. It is not for any other path."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.delete(location, True)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly inside a folder; none if it does not exist."""
     file_system, location = hadoop_path(spark, path)

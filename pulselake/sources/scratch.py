@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.sources.files import hadoop_path
+from pulselake.sources.files import remove_own_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,8 +54,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, location = hadoop_path(self._spark, self._own_folder)
-        file_system.delete(location, True)
+        remove_own_folder(self._spark, self._own_folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def decode_archives(archives: DataFrame, tables: Sequence[SourceTable]) -> DataF
 
     The result has one array column per table. Each of its rows fills one of them with a chunk of that table's rows,
     so whoever reads it back from Parquet touches only the table that it asks for (see ``decoded_rows``).
-    An optional input column ``supplies`` narrows the tables for each archive.
+    An optional input column ``supplies``, a sum of ``SourceTable.bit``, narrows the tables for each archive.
     """
 
     def decode(content: bytes, archive: dict) -> Iterator[dict]:
@@ -96,7 +96,7 @@ def decode_archives(archives: DataFrame, tables: Sequence[SourceTable]) -> DataF
             return
         with closing(database):
             for table in tables:
-                if table.name in archive.get("supplies", database.row_counts):
+                if table.name in database.row_counts and archive.get("supplies", table.bit) & table.bit:
                     yield from ({table.name: chunk} for chunk in database.chunks(table))
 
     fields = ", ".join(f"{table.name} array<struct<{table.ddl}>>" for table in tables)
@@ -207,13 +207,13 @@ class _Database:
 
     def _checked_row_count(self, table: SourceTable) -> int:
         sources, types = self._sources(table), table.types
-        misfits = [
-            f"total(typeof({stored}) NOT IN ('null', {STORAGE_CLASSES[types[name]]}))" for name, stored in sources.items()
-        ]
-        rows, *wrong = self._connection.execute(f"SELECT count(*), {', '.join(misfits)} FROM {table.name}").fetchone()
-        for name, count in zip(sources, wrong):
-            if count:
-                raise ArchiveError(f"{table.name}.{name} holds a value that is not a {types[name]}")
+        misfit = " ".join(
+            f"WHEN typeof({stored}) NOT IN ({STORAGE_CLASSES[types[name]]}) AND {stored} NOT NULL THEN '{name}'"
+            for name, stored in sources.items()
+        )
+        rows, wrong = self._connection.execute(f"SELECT count(*), max(CASE {misfit} END) FROM {table.name}").fetchone()
+        if wrong:
+            raise ArchiveError(f"{table.name}.{wrong} holds a value that is not a {types[wrong]}")
         if "string" in types.values():
             # Badly encoded text only shows when it is fetched.
             return sum(map(len, self.chunks(table)))

@@ -6,6 +6,7 @@ There is no transaction log. A table has one writer at a time, and a failed job
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.time import WEEK_MS, time_slot
 from pulselake.operators.skew import as_lookup
-from pulselake.sources.files import child_names, exists
+from pulselake.sources.files import child_names, exists, make_folder, remove_own_folder
+
+# Marks inside a staged change: it is complete; it leaves these partitions without rows; a later run has published it.
+READY, EMPTIED, RECOVERED = "_ready", "_emptied", "_recovered"
 
 
 def column_names(schema: str) -> list[str]:
@@ -90,67 +94,84 @@ class StoredTable:
         return scan_parquet(self.spark, self.path, self.schema)
 
     def partitions(self) -> set[int]:
-        """The partitions that exist."""
-        prefix = f"{self.partition_name}="
-        return {int(name[len(prefix) :]) for name in child_names(self.spark, self.path) if name.startswith(prefix)}
+        """The partitions that exist. Every writer starts here, so this first completes an interrupted change."""
+        for name in child_names(self.spark, self._redo_folder):
+            staged = f"{self._redo_folder}/{name}"
+            if exists(self.spark, f"{staged}/{READY}") and not exists(self.spark, f"{staged}/{RECOVERED}"):
+                self._publish(staged)
+                make_folder(self.spark, f"{staged}/{RECOVERED}")
+        return self._partitions_in(self.path)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The existing partitions that ``rows`` belong in. At most one number per stored folder is collected."""
+        """The existing partitions that ``rows`` belong in. At most one number per bucket or week is collected."""
         existing = self.partitions()
-        if not existing:
-            return set()
-        numbers = rows.select(self.partition.alias("number")).where(F.col("number").isin(existing))
-        return {row.number for row in numbers.distinct().collect()}
+        return existing and existing & {number for (number,) in rows.select(self.partition).distinct().collect()}
 
     def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
-        folders = [self._folder(number) for number in sorted(numbers)]
+        folders = [self._folder(self.path, number) for number in sorted(numbers)]
         if not folders:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*folders)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "static")
+        self._write(self._arranged(rows), self.path, "static")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows that share their key."""
         with cached(rows) if self.partitions() else nullcontext():
             self.replace(rows.select(*key), rows)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, may_delete: bool = False) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match ``keys`` and add ``rows``, each of which matches one of the keys.
 
-        Set ``may_delete`` if a key can be left without rows, and with it a whole partition.
+        Spark swaps a partition by deleting it and moving the new one in. A stop between the two would lose the rows
+        of other keys, which no rerun could bring back. So the merged partitions are saved in full before the swap.
         """
         touched = self.partitions_of(keys)
-        merged = self._other_rows(keys, touched).unionByName(rows.select(*column_names(self.schema))) if touched else rows
-        emptied = touched - self.partitions_of(merged) if may_delete else ()
-        self._write(merged, "dynamic")
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        for number in emptied:
-            write_parquet(empty_frame(self.spark, self.schema), self._folder(number))
+        if not touched:
+            self._write(self._arranged(rows), self.path)
+            return
+        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in keys.columns]
+        changed = as_lookup(keys.distinct()).alias("changed")
+        others = self.read_partitions(touched).alias("stored").join(changed, same_key, "left_anti")
+
+        staged = f"{self._redo_folder}/{uuid.uuid4().hex}"
+        self._write(self._arranged(others.unionByName(rows.select(*others.columns))), staged, "static")
+        for number in touched - self._partitions_in(staged):
+            make_folder(self.spark, self._folder(f"{staged}/{EMPTIED}", number))
+        make_folder(self.spark, f"{staged}/{READY}")
+        self._publish(staged)
+        remove_own_folder(self.spark, f"{staged}/{READY}")
+        remove_own_folder(self.spark, staged)
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch without rewriting anything else. A replay takes the place of its first attempt."""
-        self._write(rows, "dynamic", batch=F.lit(batch_id))
+        self._write(self._arranged(rows).withColumn("batch", F.lit(batch_id)), self.path)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{self.partition_name}={number}"
+    @property
+    def _redo_folder(self) -> str:
+        return f"{self.path}/_redo"
 
-    def _other_rows(self, keys: DataFrame, numbers: set[int]) -> DataFrame:
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in keys.columns]
-        changed = as_lookup(keys.distinct()).alias("changed")
-        return self.read_partitions(numbers).alias("stored").join(changed, same_key, "left_anti")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str, **inner_partitions: Column) -> None:
-        partitions = {self.partition_name: self.partition, **inner_partitions}
-        columns = column_names(self.schema)
-        # Rebalancing merges small partitions and splits large ones. Sorting lets readers skip row groups.
-        (
-            rows.select(*columns)
-            .withColumns(partitions)
-            .hint("rebalance", self.partition_name)
-            .sortWithinPartitions(*partitions, columns[0])
-            .write.option("partitionOverwriteMode", overwrite_mode)
-            .parquet(self.path, mode="overwrite", partitionBy=list(partitions), compression="zstd")
-        )
+    def _folder(self, root: str, number: int) -> str:
+        return f"{root}/{self.partition_name}={number}"
+
+    def _partitions_in(self, root: str) -> set[int]:
+        prefix = f"{self.partition_name}="
+        return {int(name.removeprefix(prefix)) for name in child_names(self.spark, root) if name.startswith(prefix)}
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file, and spreads a large one over several tasks."""
+        numbered = rows.select(*column_names(self.schema)).withColumn(self.partition_name, self.partition)
+        return numbered.hint("rebalance", self.partition_name)
+
+    def _publish(self, staged: str) -> None:
+        self._write(scan_parquet(self.spark, staged, self.schema).withColumn(self.partition_name, self.partition), self.path)
+        # A dynamic overwrite passes over partitions for which it has no rows.
+        for number in self._partitions_in(f"{staged}/{EMPTIED}"):
+            write_parquet(empty_frame(self.spark, self.schema), self._folder(self.path, number))
+
+    def _write(self, rows: DataFrame, root: str, overwrite_mode: str = "dynamic") -> None:
+        folders = [name for name in rows.columns if name not in column_names(self.schema)]
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(root, mode="overwrite", partitionBy=folders, compression="zstd")

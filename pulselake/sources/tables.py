@@ -99,8 +99,18 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored export files, ready to be opened on all cores. Only a small table is shuffled for that."""
-    exports = read_input(spark, data_dir, "export_archives")
+    """The stored export files, ready to be opened on all cores."""
+    return _spread_exports(read_input(spark, data_dir, "export_archives"), data_dir)
+
+
+def stream_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``read_exports``, as a stream."""
+    return _spread_exports(stream_input(spark, data_dir, "export_archives"), data_dir)
+
+
+def _spread_exports(exports: DataFrame, data_dir: str) -> DataFrame:
+    """Shuffle the archives only if the table is too small for its file splits to keep all cores busy."""
+    spark = exports.sparkSession
     cores = spark.sparkContext.defaultParallelism
     is_small = size_bytes(spark, input_path(data_dir, "export_archives")) < cores * SPLIT_BYTES
     return exports.repartition(cores, "object_name") if is_small else exports

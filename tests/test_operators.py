@@ -33,8 +33,8 @@ def timeline() -> tuple[list[tuple], list[tuple], list[tuple]]:
     """Points, intervals, and all pairs of the two that match."""
     dice = random.Random(0)
     points = [(dice.choice(KEYS), near_a_boundary(dice), dice.randrange(100)) for _ in range(900)]
-    spans = [(dice.choice(KEYS), row_id, near_a_boundary(dice), near_a_boundary(dice)) for row_id in range(150)]
-    spans += [("hot", 900, -(10**14), 10**14), ("a", 901, 0, 10**12), *((key, 902 + at, ms, ms) for at, (key, ms, _) in enumerate(points[:9]))]
+    spans = [(dice.choice(KEYS), row_id, near_a_boundary(dice), near_a_boundary(dice)) for row_id in range(400)]
+    spans += [("a", 900, -(10**14), 10**14), ("a", 901, 0, 10**12), *((key, 902 + at, ms, ms) for at, (key, ms, _) in enumerate(points[:9]))]
     pairs = [(*point, *span[1:]) for point in points for span in spans if point[0] == span[0] and span[2] <= point[1] <= span[3]]
     return [*points, ("hot", None, 1)], [*spans, ("hot", 990, None, 5), ("hot", 991, 5, None)], pairs
 
@@ -45,23 +45,30 @@ def test_join_points_to_intervals(spark, timeline):
     assert_same_rows(intervals.join_points_to_intervals(*frames, "ms"), pairs)
 
 
-@pytest.mark.parametrize("widths", [intervals.SUMMARY_WIDTHS_MS, (HOUR_MS,), (2, 1000, HOUR_MS, 7 * DAY_MS)])
-def test_aggregate_in_intervals(spark, timeline, widths):
-    points, spans, pairs = timeline
+@pytest.mark.parametrize("once", [False, True])
+@pytest.mark.parametrize("crowded", ["as found", "only for long intervals", "everyone"])
+def test_aggregate_in_intervals(spark, timeline, monkeypatch, crowded, once):
+    if crowded == "everyone":
+        monkeypatch.setattr(intervals, "NAMED_SUBJECTS", 0)
+    elif crowded == "only for long intervals":
+        monkeypatch.setattr(intervals, "CROWDED_INTERVALS", 10_000)
+    points, spans, _ = timeline
     values = defaultdict(list)
-    for _, _, value, row_id, *_ in pairs:
-        values[row_id].append(value)
+    for key, ms, value in points:
+        groups = [row_id % 40 for owner, row_id, start, end in spans if owner == key and None not in (start, ms, end) and start <= ms <= end]
+        for group in set(groups) if once else groups:
+            values[key, group].append(value)
     result = intervals.aggregate_in_intervals(
         spark.createDataFrame(points, POINTS),
-        spark.createDataFrame(spans, INTERVALS),
+        spark.createDataFrame(spans, INTERVALS).withColumn("group", F.col("row_id") % 40),
         "ms",
-        ["row_id"],
-        widths,
+        ["subject_id", "group"],
+        once,
         n=(F.sum, F.lit(1)),
         total=(F.sum, F.col("value")),
         least=(F.min, F.col("value")),
     )
-    assert_same_rows(result, [(row_id, len(found), sum(found), min(found)) for row_id, found in values.items()])
+    assert_same_rows(result, [(*key, len(found), sum(found), min(found)) for key, found in values.items()])
 
 
 def test_without_overlap_covers_each_moment_once(spark):
@@ -117,13 +124,14 @@ def test_highest_rate_in_an_hour_that_spans_many_batches(spark):
     assert_same_rows(accumulate_highest_rate(frame), [(*key, sum(rates.values()), len(rates)) for key, rates in highest.items()])
 
 
-def test_connected_areas_join_across_tiles_and_do_not_wrap(spark):
+@pytest.mark.parametrize("tile_cells", [1, 7, 100])
+def test_connected_areas_join_across_tiles_and_do_not_wrap(spark, tile_cells):
     dice = random.Random(4)
     cells = {(dice.randint(-40, 40), dice.randint(-40, 0)) for _ in range(1200)}
     snake = {(x, y) for x in range(-40, 41, 2) for y in range(5, 41)} | {(x, 5 if x % 4 == 1 else 40) for x in range(-39, 40, 2)}
     expected = [(*cell, *area) for cell, area in flood_fill(cells | snake).items()]
     frame = spark.createDataFrame(sorted(cells | snake), "cell_x bigint, cell_y bigint")
-    assert_same_rows(connected_areas(frame, extent=40, tile_cells=3), expected)
+    assert_same_rows(connected_areas(frame, extent=40, tile_cells=tile_cells), expected)
 
 
 @pytest.mark.parametrize("stretch_points", [10_000, 150])
