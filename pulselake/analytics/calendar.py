@@ -25,6 +25,13 @@ def event_time(tables: Iterable[SourceTable]) -> Column:
     return per_table(tables, lambda table: table.time)
 
 
+def event_times(files: Iterable[RecordFile]) -> DataFrame:
+    """The ``subject_id``, ``table_name`` and ``event_ms`` of every row."""
+    return stack(
+        file.rows.select("subject_id", "table_name", event_time(file.tables).alias("event_ms")) for file in files
+    )
+
+
 def with_event_time(rows: DataFrame, table: str | SourceTable) -> DataFrame:
     """Add ``event_ms``, whatever the table calls its time column."""
     return rows.withColumn("event_ms", F.col(time_column(table)))
@@ -71,8 +78,7 @@ def event_timeline(files: Iterable[RecordFile], today: date | None = None) -> Da
 
 def table_coverage(files: Iterable[RecordFile], today: date | None = None) -> DataFrame:
     """Per subject and table: the span of the data, and how many rows fall in this week and this month."""
-    events = stack(rows.select("subject_id", "table_name", event_time(tables).alias("event_ms")) for rows, tables in files)
-    return events.groupBy("subject_id", "table_name").agg(
+    return event_times(files).groupBy("subject_id", "table_name").agg(
         F.count("*").alias("row_count"),
         millis_to_timestamp(F.min("event_ms")).alias("first_record"),
         millis_to_timestamp(F.max("event_ms")).alias("latest_record"),

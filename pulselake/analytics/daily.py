@@ -15,7 +15,9 @@ from pulselake.registry import SourceTable
 from pulselake.sources.tables import RecordFile, is_table, stack, wanted_column
 
 
-def daily_rollup(rows: DataFrame, table: str | SourceTable, *aggs: Column, by: Sequence[Column | str] = ()) -> DataFrame:
+def daily_rollup(
+    rows: DataFrame, table: str | SourceTable, *aggs: Column, by: Sequence[Column | str] = ()
+) -> DataFrame:
     """Aggregate any timed table per subject, ``day`` of its own time column, and further ``by`` columns."""
     return rows.groupBy("subject_id", millis_to_day(time_column(table)).alias("day"), *by).agg(*aggs)
 

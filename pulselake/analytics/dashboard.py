@@ -89,7 +89,16 @@ def daily_health_summary(records: DataFrame, weights: DataFrame) -> DataFrame:
         .withColumn("weight_kg", F.last("weight_kg", ignorenulls=True).over(so_far))
         .where("is_summary")
         .select(
-            "subject_id", "day", "steps", "meters", "total_kcal", "resting_bpm", "avg_bpm", "sleep_hours", "workouts", "weight_kg"
+            "subject_id",
+            "day",
+            "steps",
+            "meters",
+            "total_kcal",
+            "resting_bpm",
+            "avg_bpm",
+            "sleep_hours",
+            "workouts",
+            "weight_kg",
         )
     )
 
@@ -108,7 +117,9 @@ def week_over_week(records: DataFrame, today: date | None = None) -> DataFrame:
     # One row for each of the three metrics.
     medians = F.broadcast(exact_median(weeks, ["metric"], "this_week"))
     return weeks.join(medians, "metric", "left").select(
-        *weeks.columns, F.try_divide("this_week", "last_week").alias("ratio"), F.col("median").alias("population_median")
+        *weeks.columns,
+        F.try_divide("this_week", "last_week").alias("ratio"),
+        F.col("median").alias("population_median"),
     )
 
 

@@ -41,7 +41,9 @@ def local_hour_heart_rate(records: DataFrame, samples: DataFrame) -> DataFrame:
         samples.where(F.col("epoch_millis").isNotNull() & (F.col("beats_per_minute") > 0)),
     )
     local_hour = hour_of_day(F.col("epoch_millis") + F.col("start_zone_offset") * SECOND_MS)
-    return zoned.groupBy("subject_id", local_hour.alias("local_hour")).agg(F.count("*").alias("samples"), *pulse_range())
+    return zoned.groupBy("subject_id", local_hour.alias("local_hour")).agg(
+        F.count("*").alias("samples"), *pulse_range()
+    )
 
 
 def heart_rate_percentiles(samples: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
@@ -60,6 +62,8 @@ def heart_rate_percentiles(samples: DataFrame, percents: Sequence[int] = (5, 50,
         .agg(F.sum("copies").alias("copies"))
     )
     reached = 100 * (F.col("smaller") + F.col("copies"))
-    percentiles = [F.min(F.when(reached >= percent * F.col("total"), pulse)).alias(f"p{percent:02}") for percent in percents]
+    percentiles = [
+        F.min(F.when(reached >= percent * F.col("total"), pulse)).alias(f"p{percent:02}") for percent in percents
+    ]
     ranked = ranked_values(histograms, ["subject_id"], "beats_per_minute")
     return ranked.groupBy("subject_id").agg(F.sum("copies").alias("samples"), *percentiles)

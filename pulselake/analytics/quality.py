@@ -30,7 +30,9 @@ def freshness_status(
     """
     now_ms, latest_ms = to_millis(now), F.unix_millis("latest_record")
     status = (
-        F.when(latest_ms.isNull(), "empty").when(now_ms - latest_ms < threshold_hours * HOUR_MS, "fresh").otherwise("stale")
+        F.when(latest_ms.isNull(), "empty")
+        .when(now_ms - latest_ms < threshold_hours * HOUR_MS, "fresh")
+        .otherwise("stale")
     )
     return latest_record(stack([steps.select("subject_id", "start_time"), subjects.select("subject_id")])).select(
         "subject_id",
@@ -56,7 +58,11 @@ def data_quality_audit(files: Sequence[RecordFile], now: datetime | None = None)
         [parents] = [select_table(rows, table) for rows, tables in files for table in tables if table.name == parent]
         audits.append(
             _count_faults(file, now_ms, "parent_key")
-            .join(parents.select("subject_id", "row_id", F.col("row_id").alias("parent_key")), ["subject_id", "parent_key"], "left")
+            .join(
+                parents.select("subject_id", "row_id", F.col("row_id").alias("parent_key")),
+                ["subject_id", "parent_key"],
+                "left",
+            )
             .withColumn("orphans", F.when(F.col("row_id").isNull(), F.col("row_count")).otherwise(0))
             .groupBy("subject_id", "table_name")
             .agg(*(F.sum(name).alias(name) for name in [*CHECKS, "orphans"]))

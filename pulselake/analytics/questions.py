@@ -45,7 +45,11 @@ def deep_sleep_hours(stages: DataFrame, today: date | None = None) -> DataFrame:
 
 def most_walked_weekday(steps: DataFrame) -> DataFrame:
     """The weekday (1 is Sunday) with the highest mean daily total; a tie goes to the lower number."""
-    means = step_totals(steps).groupBy("subject_id", F.dayofweek("day").alias("weekday")).agg(F.avg("steps").alias("avg_steps"))
+    means = (
+        step_totals(steps)
+        .groupBy("subject_id", F.dayofweek("day").alias("weekday"))
+        .agg(F.avg("steps").alias("avg_steps"))
+    )
     best_first = Window.partitionBy("subject_id").orderBy(F.desc("avg_steps"), "weekday")
     return means.withColumn("place", F.row_number().over(best_first)).where("place = 1").drop("place")
 
@@ -73,4 +77,8 @@ def peak_workout_heart_rate(samples: DataFrame, workouts: DataFrame) -> DataFram
 
 def calories_this_week(total_calories: DataFrame, today: date | None = None) -> DataFrame:
     """All energy burned in records that start this week."""
-    return this_week(total_calories, TOTAL_CALORIES, today).groupBy("subject_id").agg(F.sum("energy").alias("total_kcal"))
+    return (
+        this_week(total_calories, TOTAL_CALORIES, today)
+        .groupBy("subject_id")
+        .agg(F.sum("energy").alias("total_kcal"))
+    )

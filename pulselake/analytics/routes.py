@@ -40,7 +40,11 @@ def route_distance(points: DataFrame) -> DataFrame:
 
 def route_heatmap(points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """How many points, routes and subjects fall in each grid cell."""
-    visits = points.where(has_position()).groupBy(*grid_cell(cells_per_degree), *ROUTE).agg(F.count("*").alias("points"))
+    visits = (
+        points.where(has_position())
+        .groupBy(*grid_cell(cells_per_degree), *ROUTE)
+        .agg(F.count("*").alias("points"))
+    )
     return visits.groupBy(*CELL).agg(
         F.sum("points").alias("points"),
         F.count("parent_key").alias("routes"),
@@ -51,7 +55,9 @@ def route_heatmap(points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
 def route_areas(points: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Join the grid cells that anyone's routes touch into connected areas, each named after its least cell."""
     visits = materialize(
-        points.where(has_position()).groupBy(*grid_cell(cells_per_degree), "subject_id").agg(F.count("*").alias("points"))
+        points.where(has_position())
+        .groupBy(*grid_cell(cells_per_degree), "subject_id")
+        .agg(F.count("*").alias("points"))
     )
     areas = connected_areas(visits.select(*CELL).distinct(), extent=180 * cells_per_degree)
     area = ["area_x", "area_y"]

@@ -44,7 +44,9 @@ def nightly_sleep_summary(sessions: DataFrame, stages: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("stage", sleep_stage_label())
         .groupBy("subject_id", F.col("parent_key").alias("row_id"))
-        .agg(*(F.sum(F.when(F.col("stage") == label, length).otherwise(0)).alias(name) for name, label in labels.items()))
+        .agg(
+            *(F.sum(F.when(F.col("stage") == label, length).otherwise(0)).alias(name) for name, label in labels.items())
+        )
     )
     asleep_ms = F.col("light") + F.col("deep") + F.col("rem")
     return sessions.join(staged, RECORD_KEY, "left").select(
@@ -64,7 +66,9 @@ def sleep_stage_transitions(stages: DataFrame) -> DataFrame:
         with_previous(placed.select(*session, *order).distinct(), session, order)
         .where(F.col("previous").isNotNull())
         .groupBy(
-            "subject_id", sleep_stage_label("previous.stage_type").alias("from_stage"), sleep_stage_label().alias("to_stage")
+            "subject_id",
+            sleep_stage_label("previous.stage_type").alias("from_stage"),
+            sleep_stage_label().alias("to_stage"),
         )
         .agg(F.count("*").alias("transitions"))
     )

@@ -87,7 +87,9 @@ def heart_rate_zones(workouts: DataFrame, samples: DataFrame, floors_bpm: Sequen
     )
     is_last_zone = F.pmod("last_sample", F.lit(len(zones))) + 1 == zone
     correction = F.when(is_last_zone, F.col("end_time") - F.col("counted_to")).otherwise(0)
-    per_zone = F.array(*(F.struct(F.lit(number).alias("zone"), F.col(f"ms_in_{number}").alias("ms")) for number in zones))
+    per_zone = F.array(
+        *(F.struct(F.lit(number).alias("zone"), F.col(f"ms_in_{number}").alias("ms")) for number in zones)
+    )
     return (
         totals.select("*", F.inline(per_zone))
         .where(F.col("ms").isNotNull())

@@ -108,7 +108,9 @@ def run_statements(drafts: DataFrame, database: str, scratch: Scratch) -> DataFr
     pending = _distinct_statements(drafts).toLocalIterator()
     while some := list(islice(pending, STATEMENTS_AT_ONCE)):
         if failed := [failure for failure in run_concurrently(spark, run, some) if failure]:
-            rows = F.array(*(F.struct(F.lit(name).alias("statement"), F.lit(why).alias("failure")) for name, why in failed))
+            rows = F.array(
+                *(F.struct(F.lit(name).alias("statement"), F.lit(why).alias("failure")) for name, why in failed)
+            )
             spark.range(1, numPartitions=1).select(F.inline(rows)).write.parquet(failures_dir, mode="append")
 
     return (
@@ -121,7 +123,7 @@ def run_statements(drafts: DataFrame, database: str, scratch: Scratch) -> DataFr
 
 
 def _distinct_statements(drafts: DataFrame) -> DataFrame:
-    """Each statement once, with its askers, or with one more than ``NAMED_ASKERS`` of them to show that there are many."""
+    """Each statement with its askers, or with one more than ``NAMED_ASKERS`` to show that there are many."""
     place = F.row_number().over(Window.partitionBy("statement").orderBy(F.asc_nulls_last("subject_id")))
     return (
         drafts.where(F.col("sql").isNotNull())

@@ -33,7 +33,10 @@ def sql_prompt(
         "Add no LIMIT; each person's rows are capped afterwards. Use ORDER BY to put the important rows first.",
         "Times are Unix milliseconds. The UTC day of a row is DATE(TIMESTAMP_MILLIS(<the table's time column>)).",
         f"A length in hours is (<end> - <start>) / {HOUR_MS}.",
-        *(f"'{name}' runs from DATE '{span.first_day}' through DATE '{span.last_day}'." for name, span in periods.items()),
+        *(
+            f"'{name}' runs from DATE '{span.first_day}' through DATE '{span.last_day}'."
+            for name, span in periods.items()
+        ),
         f"Sleep stage_type codes: {', '.join(f'{code} is {label}' for code, label in STAGE_LABELS.items())}.",
         "Name subqueries in a WITH clause rather than nesting them.",
     ]

@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("parameters", nargs="*", metavar="name=value", help="such as today=2024-02-15 or output_dir=PATH")
 
     ingest = command("ingest", _ingest, "raw_zone", "output_dir")
-    ingest.add_argument("--buckets", type=int, help="partitions of a new table; one per core by default")
+    ingest.add_argument("--buckets", type=int, help="partitions of a new table; by default one per four cores")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often: '1 minute'")
 
     status = command("status", _status, "data_dir")
@@ -110,7 +110,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the new archives of a raw zone (<subject_id>/<modified_ms>.zip) into a warehouse."""
     if not args.every:
         return ingest_exports(spark, args.raw_zone, args.output_dir, args.database, args.buckets)
-    job = ingest_job(stream_archives(spark, args.raw_zone), Warehouse(spark, args.output_dir, args.database, args.buckets))
+    job = ingest_job(
+        stream_archives(spark, args.raw_zone), Warehouse(spark, args.output_dir, args.database, args.buckets)
+    )
     job.start(args.every).awaitTermination()
     return job.result()
 

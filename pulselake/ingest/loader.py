@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.analytics.calendar import event_time
+from pulselake.analytics.calendar import event_times
 from pulselake.ingest import snapshots
 from pulselake.ingest.snapshots import NOT_A_ZIP, VERSION, is_archive
 from pulselake.ingest.warehouse import Warehouse
@@ -14,7 +14,7 @@ from pulselake.session import run_concurrently
 from pulselake.sources.raw_zone import list_exports
 from pulselake.sources.scratch import Scratch, materialize
 from pulselake.sources.sqlite import decoded_rows
-from pulselake.sources.tables import is_table
+from pulselake.sources.tables import is_table, read_warehouse_files
 
 
 def ingest_exports(
@@ -108,26 +108,30 @@ def reload_table(exports: DataFrame, warehouse: Warehouse, table: SourceTable) -
 def stored_snapshots(warehouse: Warehouse) -> DataFrame:
     """For each subject and stored table: the supplying archive, and the count and latest time of the stored rows."""
     stored = (
-        warehouse.records()
-        .select("subject_id", "table_name", event_time(TABLES).alias("event_ms"))
+        event_times(read_warehouse_files(warehouse.spark, warehouse.root, TABLES))
         .groupBy("subject_id", "table_name")
         .agg(F.count("*").alias("row_count"), F.max("event_ms").alias("latest_ms"))
     )
-    return stored.join(warehouse.suppliers(), ["subject_id", "table_name"], "left").select(
+    return stored.join(warehouse.suppliers().drop("row_count"), ["subject_id", "table_name"], "left").select(
         "subject_id", "table_name", "object_name", "row_count", "latest_ms"
     )
 
 
-def compare_loads(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What a load did, from ``stored_snapshots`` before and after it: each table was added, replaced or kept."""
+def resume_ingest(exports: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The scheduled reload: load what is new, finish what a stopped run left half done, and report what changed.
+
+    Each subject's table was ``added``, ``replaced`` or ``kept`` since the last run that finished.
+    """
     key = ["subject_id", "table_name"]
-    earlier = before.select(*key, F.col("object_name").alias("earlier_name"), F.col("row_count").alias("rows_before"))
+    renamed = {"object_name": "earlier_name", "row_count": "rows_before"}
+    earlier = materialize(warehouse.suppliers().withColumnsRenamed(renamed))
+    load_new_archives(exports, warehouse)
     action = (
         F.when(F.col("rows_before").isNull(), "added")
         .when(F.col("earlier_name").eqNullSafe(F.col("object_name")), "kept")
         .otherwise("replaced")
     )
-    return after.join(earlier, key, "left").select(
+    return stored_snapshots(warehouse).join(earlier, key, "left").select(
         *key,
         "object_name",
         F.coalesce("rows_before", F.lit(0)).alias("rows_before"),

@@ -34,7 +34,10 @@ def validate_envelopes(notifications: DataFrame) -> DataFrame:
         .when(is_empty_json(envelope), "no JSON payload")
         .otherwise("invalid message format")
     )
-    fields = {"message_id": json_string(envelope, "$.message.messageId"), "data": json_string(envelope, "$.message.data")}
+    fields = {
+        "message_id": json_string(envelope, "$.message.messageId"),
+        "data": json_string(envelope, "$.message.data"),
+    }
     parsed = notifications.withColumn("_envelope", _computed_once(parse_json_strictly(F.col("body"))))
     return parsed.withColumns({**fields, "reason": reason}).drop("_envelope")
 
@@ -76,14 +79,13 @@ def delivery_outcomes(deliveries: DataFrame, checked: DataFrame, bucket: str) ->
     archives = newest(checked, "object_name").select(
         F.lit(bucket).alias("bucket"), "object_name", "processed_tables", F.col("error").isNull().alias("is_sound")
     )
-    reason = F.coalesce(
-        "reason",
-        F.when(~is_archive(), NOT_A_ZIP).when(F.col("is_sound").isNull(), "not found").when(~F.col("is_sound"), "bad archive"),
-    )
-    status = F.coalesce("status", F.when(~is_archive(), "ignored").when(F.col("is_sound"), "success").otherwise("error"))
+    is_sound = F.col("is_sound")
+    status = F.when(~is_archive(), "ignored").when(is_sound, "success").otherwise("error")
+    reason = F.when(~is_archive(), NOT_A_ZIP).when(is_sound.isNull(), "not found").when(~is_sound, "bad archive")
     return (
         deliveries.join(as_lookup(archives), ["bucket", "object_name"], "left")
-        .withColumns({"status": status, "reason": reason, "tables_processed": F.array_size("processed_tables")})
+        .withColumns({"status": F.coalesce("status", status), "reason": F.coalesce("reason", reason)})
+        .withColumn("tables_processed", F.array_size("processed_tables"))
         .drop("processed_tables", "is_sound")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.ingest.loader import load_new_archives
-from pulselake.ingest.snapshots import VERSION, is_archive
+from pulselake.ingest.snapshots import VERSION, is_archive, newest
 from pulselake.ingest.warehouse import Warehouse
 from pulselake.operators.ordered import as_of_join
 from pulselake.sources.raw_zone import land_archives, list_exports
@@ -61,9 +61,23 @@ def land_changed_exports(events: DataFrame, exports: DataFrame, raw_root: str) -
     )
 
 
+def backfill_raw_zone(exports: DataFrame, raw_root: str) -> DataFrame:
+    """Land every archive, announced or not. Of a subject's uploads in one millisecond, the newest gets the file."""
+    names = newest(exports.where(is_archive()).select("subject_id", *VERSION), "subject_id", "modified_ms")
+    return materialize(land_archives(exports.join(materialize(names), VERSION, "left_semi"), raw_root))
+
+
 def sync_exports(events: DataFrame, exports: DataFrame, raw_root: str, warehouse: Warehouse) -> DataFrame:
     """The whole chain: land what the calls announce, then load the raw zone. Returns the outcome of each call."""
     outcomes = land_changed_exports(events, exports, raw_root)
     with Scratch(warehouse.spark) as scratch:
         load_new_archives(scratch.keep(list_exports(warehouse.spark, raw_root)), warehouse)
     return outcomes
+
+
+def with_source_names(landed: DataFrame, exports: DataFrame) -> DataFrame:
+    """Landing names a file after its subject and time. Put back the ``object_name`` that it had at the source."""
+    version = ["subject_id", "modified_ms"]
+    names = exports.where(is_archive()).groupBy(*version).agg(F.max("object_name").alias("source_name"))
+    named = landed.join(names, version, "left").withColumn("object_name", F.coalesce("source_name", "object_name"))
+    return named.drop("source_name")

@@ -35,7 +35,9 @@ def _found_tables(exports: DataFrame) -> DataFrame:
 
 def scan_sqlite_schema(exports: DataFrame) -> DataFrame:
     """The columns that each sound archive really has in each source table, wanted or not."""
-    return _found_tables(exports).select("object_name", "subject_id", "table_name", F.explode("columns").alias("column_name"))
+    return _found_tables(exports).select(
+        "object_name", "subject_id", "table_name", F.explode("columns").alias("column_name")
+    )
 
 
 def select_tables(exports: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def skip_empty_tables(counts: DataFrame) -> DataFrame:
 
 
 def schema_drift(exports: DataFrame) -> DataFrame:
-    """Compare each sound archive with the allow-list: a ``state`` and the kept, missing and dropped columns per table."""
+    """Compare each sound archive with the allow-list: each table's ``state`` and kept, missing and dropped columns."""
 
     def listed(names: Column) -> Column:
         return F.coalesce(F.array_join(names, ","), F.lit(""))

@@ -41,7 +41,7 @@ def newest(rows: DataFrame, *keys: str) -> DataFrame:
 def latest_snapshot(
     candidates: DataFrame, loaded: DataFrame | None = None, keys: Sequence[str] = ("subject_id",)
 ) -> DataFrame:
-    """The newest candidate for each key, unless an upload as new is ``loaded``: late and repeated ones change nothing."""
+    """Each key's newest candidate, unless one as new is ``loaded``, so late and repeated uploads change nothing."""
     columns = [*keys, *VERSION]
     if loaded is None:
         return newest(candidates.select(*columns), *keys)
@@ -51,16 +51,25 @@ def latest_snapshot(
 
 
 def check_archives(exports: DataFrame) -> DataFrame:
-    """Open every archive once: its ``error``, or its ``processed_tables``, those with a row and a wanted column."""
-    loadable = F.filter("tables", lambda table: table["row_count"] > 0)["table_name"]
+    """Open every archive once: its ``error``, or its ``processed_tables`` and their ``row_counts``.
+
+    A table is processed if it has a row and a wanted column.
+    """
+    loadable = F.filter("tables", lambda table: table["row_count"] > 0)
     return inspect_archives(exports.where(is_archive())).select(
-        "object_name", "subject_id", "modified_ms", loadable.alias("processed_tables"), "error"
+        "object_name",
+        "subject_id",
+        "modified_ms",
+        "error",
+        loadable["table_name"].alias("processed_tables"),
+        loadable["row_count"].alias("row_counts"),
     )
 
 
 def table_offers(checked: DataFrame) -> DataFrame:
     """One row for each table that a checked archive could supply."""
-    return checked.select("subject_id", F.explode("processed_tables").alias("table_name"), *VERSION)
+    tables = F.inline(F.arrays_zip("processed_tables", "row_counts")).alias("table_name", "row_count")
+    return checked.select("subject_id", *VERSION, tables)
 
 
 def reading_list(suppliers: DataFrame) -> DataFrame:

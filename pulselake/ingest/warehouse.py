@@ -14,8 +14,8 @@ from pulselake.sources.catalog import register_tables
 from pulselake.sources.store import StoredTable, append_new, column_names, scan_parquet
 from pulselake.sources.tables import read_warehouse_files, stack, warehouse_path
 
-LEDGER_SCHEMA = "object_name string, subject_id string, modified_ms bigint, processed_tables array<string>, error string"
 QUARANTINE_SCHEMA = "object_name string, subject_id string, modified_ms bigint, error string"
+LEDGER_SCHEMA = f"{QUARANTINE_SCHEMA}, processed_tables array<string>, row_counts array<bigint>"
 
 
 def project_columns(rows: DataFrame, table: str | SourceTable) -> DataFrame:
@@ -56,9 +56,8 @@ class Warehouse:
         """
         table = source_table(table)
         present = project_columns(rows, table)
-        complete = present.withColumns(
-            {name: (F.col(name) if name in rows.columns else F.lit(None)).cast(kind) for name, kind in table.types.items()}
-        )
+        values = {name: F.col(name) if name in present.columns else F.lit(None) for name in table.columns}
+        complete = present.withColumns({name: values[name].cast(kind) for name, kind in table.types.items()})
         self.table(table).replace((rows if subjects is None else subjects).select("subject_id"), complete)
 
     def register(self, tables: Sequence[SourceTable] = TABLES) -> None:
@@ -70,7 +69,7 @@ class Warehouse:
         return scan_parquet(self.spark, f"{self.root}/ledger", LEDGER_SCHEMA)
 
     def suppliers(self) -> DataFrame:
-        """The archive that each subject's stored rows of each table came from."""
+        """As of the last finished load, the archive behind each subject's rows of each table, and their number."""
         return newest(table_offers(self.ledger()), "subject_id", "table_name")
 
     def record(self, checked: DataFrame) -> None:

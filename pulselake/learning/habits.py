@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pulselake.analytics.dashboard import VITALS, daily_vitals
 from pulselake.analytics.steps import step_totals
+from pulselake.functions.time import DAY_MS, to_millis
 
 # A subject's overall level weighs as much as this many days of one weekday.
 WEEKDAY_PRIOR_DAYS = 2
@@ -30,23 +31,26 @@ def forecast_daily_steps(steps: DataFrame, first_day: date, days: int = 7) -> Da
     examples. Medians minimise the absolute error and ignore absurd counts.
     """
     last_day = first_day + timedelta(days=days - 1)
-    past = F.when(F.col("day") < first_day, F.col("steps"))
-    totals = step_totals(steps).where(F.col("day") <= last_day)
-    horizon = totals.select("subject_id").distinct().withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-    calendar = (
-        totals.unionByName(horizon, allowMissingColumns=True)
-        .repartition("subject_id")
-        .groupBy("subject_id", "day")
-        .agg(F.max("steps").alias("steps"))
+    day, is_past = F.col("day"), F.col("day") < first_day
+    by_weekday = [F.when(is_past & (F.weekday(day) == weekday), F.col("steps")) for weekday in range(7)]
+    models = (
+        step_totals(steps.where(F.col("start_time") < to_millis(last_day) + DAY_MS))
+        .groupBy("subject_id")
+        .agg(
+            F.median(F.when(is_past, F.col("steps"))).alias("level"),
+            F.array(*map(F.median, by_weekday)).alias("habits"),
+            F.array(*map(F.count, by_weekday)).alias("examples"),
+            F.map_from_entries(F.collect_list(F.when(~is_past, F.struct("day", "steps")))).alias("actuals"),
+        )
+        .where(F.col("level").isNotNull())
     )
-    weekday = Window.partitionBy("subject_id", F.dayofweek("day"))
-    level, examples = F.median(past).over(Window.partitionBy("subject_id")), F.count(past).over(weekday)
-    habit = F.coalesce(F.median(past).over(weekday), F.lit(0.0))
-    forecast = (examples * habit + WEEKDAY_PRIOR_DAYS * level) / (examples + WEEKDAY_PRIOR_DAYS)
-    return (
-        calendar.withColumn("forecast", forecast)
-        .where((F.col("day") >= first_day) & F.col("forecast").isNotNull())
-        .select("subject_id", "day", F.col("steps").alias("actual_steps"), F.greatest("forecast", F.lit(0.0)).alias("predicted_steps"))
+    habit, examples = F.coalesce(F.get("habits", F.weekday(day)), F.lit(0.0)), F.get("examples", F.weekday(day))
+    forecast = (examples * habit + WEEKDAY_PRIOR_DAYS * F.col("level")) / (examples + WEEKDAY_PRIOR_DAYS)
+    return models.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))).select(
+        "subject_id",
+        "day",
+        F.try_element_at("actuals", day).alias("actual_steps"),
+        F.greatest(forecast, F.lit(0.0)).alias("predicted_steps"),
     )
 
 
@@ -68,7 +72,8 @@ def score_unusual_days(records: DataFrame, alert_score: float = ALERT_SCORE) ->
     def correlation(one: str, other: str) -> Column:
         """From values clipped at 3 and zero where missing, which keeps the matrix positive definite."""
         a, b = (F.greatest(F.least(F.coalesce(z[name], F.lit(0.0)), F.lit(3.0)), F.lit(-3.0)) for name in (one, other))
-        scale = F.sqrt((F.sum(a * a).over(subject) + CORRELATION_PRIOR_DAYS) * (F.sum(b * b).over(subject) + CORRELATION_PRIOR_DAYS))
+        spread_a, spread_b = (F.sum(side * side).over(subject) + CORRELATION_PRIOR_DAYS for side in (a, b))
+        scale = F.sqrt(spread_a * spread_b)
         return F.when(z[one].isNotNull() & z[other].isNotNull(), F.sum(a * b).over(subject) / scale).otherwise(0.0)
 
     pairs = {f"r_{one}_{other}": correlation(one, other) for one, other in combinations(VITALS, 2)}
@@ -80,7 +85,9 @@ def score_unusual_days(records: DataFrame, alert_score: float = ALERT_SCORE) ->
     )
     distance = _mahalanobis([F.coalesce(value, F.lit(0.0)) for value in z.values()], [F.col(name) for name in pairs])
     score = F.when(F.coalesce(*z.values()).isNotNull(), distance)
-    furthest = F.greatest(*(F.when(z[name].isNotNull(), F.struct(F.abs(z[name]), F.lit(name).alias("name"))) for name in VITALS))
+    furthest = F.greatest(
+        *(F.when(z[name].isNotNull(), F.struct(F.abs(z[name]), F.lit(name).alias("name"))) for name in VITALS)
+    )
     return fitted.select(
         "subject_id",
         "day",

@@ -21,12 +21,13 @@ def _length(vector: Column) -> Column:
 
 
 def similar_subjects(steps: DataFrame, peers: int = 5, recall: float = 0.98) -> DataFrame:
-    """Each subject's ``peers`` most alike others, by the cosine of their profiles; about ``recall`` of them are the true ones."""
+    """Each subject's most alike ``peers``, by the cosine of their profiles; about ``recall`` are the true ones."""
     measured = walking_profiles(steps).withColumn("length", _length(F.col("profile")))
     directions = measured.select(
         F.col("subject_id").alias("id"), F.transform("profile", lambda share: share / F.col("length")).alias("vector")
     )
-    return nearest_neighbours(materialize(directions), peers, recall).toDF("subject_id", "peer_id", "similarity", "place")
+    neighbours = nearest_neighbours(materialize(directions), peers, recall)
+    return neighbours.withColumnsRenamed({"id": "subject_id", "peer": "peer_id"})
 
 
 def cluster_activity_profiles(steps: DataFrame, clusters: int = 5) -> DataFrame:

@@ -24,7 +24,9 @@ def classify_question_topic(questions: DataFrame, cutoff: datetime) -> DataFrame
     of these survive a typing error.
     """
     text = F.col("text")
-    overlapping_grams = F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(f"(?=(.{{{GRAM_CHARACTERS}}}))"))
+    overlapping_grams = F.regexp_extract_all(
+        F.concat(F.lit(" "), text, F.lit(" ")), F.lit(f"(?=(.{{{GRAM_CHARACTERS}}}))")
+    )
     grams = (
         questions.withColumn("text", normalise_text(F.col("question")))
         .where(text != "")
@@ -35,6 +37,6 @@ def classify_question_topic(questions: DataFrame, cutoff: datetime) -> DataFrame
             overlapping_grams.alias("grams"),
         )
     )
-    examples = HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(grams)
-    predictions = classify(examples, "topic", "predicted_topic", NaiveBayes(smoothing=0.01))
+    hasher = HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    predictions = classify(hasher.transform(grams), "topic", "predicted_topic", NaiveBayes(smoothing=0.01))
     return predictions.select("question_id", "topic", "predicted_topic")

@@ -63,9 +63,11 @@ def estimate_workout_calories(
     hour, from type and pulse. It learns the logarithm, which keeps doubled records from pulling the fit.
     """
     workouts = workouts.where(duration_ms().between(1, MAX_WORKOUT_MS))
-    weighed = as_of_join(workouts, plausible_weights(weights), ["subject_id"], "start_time", ["time", "weight"])
+    starts = workouts.select("subject_id", "start_time").distinct()
+    weighed = as_of_join(starts, plausible_weights(weights), ["subject_id"], "start_time", ["time", "weight"])
     examples = materialize(
-        weighed.join(pulse_during(samples.where(is_real_pulse()), workouts), RECORD_KEY, "left")
+        workouts.join(weighed, starts.columns)
+        .join(pulse_during(samples.where(is_real_pulse()), workouts), RECORD_KEY, "left")
         .join(energy_during(active_calories, workouts), RECORD_KEY, "left")
         .select(
             *RECORD_KEY,
@@ -82,4 +84,6 @@ def estimate_workout_calories(
     else:
         labelled = training.withColumn("label", F.log1p(F.col("active_kcal") / F.col("kg_hours")))
         fitted = RandomForestRegressor(**FOREST).fit(labelled).transform(present)
-    return fitted.select(*RECORD_KEY, "active_kcal", (F.expm1("prediction") * F.col("kg_hours")).alias("predicted_kcal"))
+    return fitted.select(
+        *RECORD_KEY, "active_kcal", (F.expm1("prediction") * F.col("kg_hours")).alias("predicted_kcal")
+    )

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pulselake.functions.time import HOUR_MS
 from pulselake.operators.intervals import split_at_hours
@@ -20,19 +19,24 @@ def accumulate_highest_rate(spans: DataFrame) -> DataFrame:
     """Per subject and clock ``hour``: the ``amount`` if only the highest rate counts at any moment, and ``covered_ms``.
 
     A span has a positive ``rate`` per millisecond from ``start_time`` up to, but excluding, ``end_time``.
-    Spark sorts the spans by subject and hour, and tasks stream through them, so spans are never paired up and no
-    hour has to fit in memory.
+    The envelope of envelopes is the envelope of the whole. So each task first reduces its own spans, and after the
+    shuffle tasks stream through what is left. Spans are never paired up, and no hour has to fit in memory.
     """
+    pieces = split_at_hours(spans).select(*HOUR, "start_time", "end_time", "rate")
     return (
-        split_at_hours(spans)
-        .groupBy(*HOUR, "start_time", "end_time")
-        .agg(F.max("rate").alias("rate"))
+        pieces.sortWithinPartitions(*HOUR)
+        .mapInArrow(_batch_envelopes, pieces.schema)
         .repartition(*HOUR)
         .sortWithinPartitions(*HOUR)
         .mapInArrow(_hour_totals, "subject_id string, hour bigint, amount double, covered_ms bigint")
     )
 
 
+def _batch_envelopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _envelope(pa.Table.from_batches([batch]))[0].to_batches()
+
+
 def _hour_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An hour may go on in the next batch. Its envelope so far, one piece per millisecond at most, goes with it."""
     unfinished: list[pa.RecordBatch] = []
@@ -63,6 +67,9 @@ def _envelope(spans: pa.Table) -> tuple[pa.Table, np.ndarray]:
     edges, places = np.unique(ends, return_inverse=True)
     rates = _cover_maximum(*np.split(places, 2), spans["rate"].to_numpy(), len(edges))
 
+    # An edge matters only where the rate changes or a new hour begins.
+    matters = (np.diff(rates, prepend=0) != 0) | (edges % HOUR_MS == 0)
+    edges, rates = edges[matters], rates[matters]
     covered = np.flatnonzero(rates > 0)
     lanes = edges[covered] // HOUR_MS
     hours, back = spans.select(HOUR).take(first_rows[lanes]), shift[first_rows[lanes]]

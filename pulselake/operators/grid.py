@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pulselake.sources.scratch import materialize
 
-TILE_CELLS = 2048
-TILE_GROWTH = 64
+TILE_CELLS = 1024
+TILE_GROWTH = 128
 # Half of a cell's eight neighbours; the other four links are found from their other end.
 FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 

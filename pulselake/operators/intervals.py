@@ -107,7 +107,11 @@ def _crowded_subjects(spans: DataFrame) -> list[str]:
             "end_time": F.when(is_long, F.col("start_time")).otherwise(F.col("end_time")),
         }
     )
-    hours = weighted.withColumn("hour", _slots(HOUR_MS)).groupBy("subject_id", "hour").agg(F.sum("weight").alias("weight"))
+    hours = (
+        weighted.withColumn("hour", _slots(HOUR_MS))
+        .groupBy("subject_id", "hour")
+        .agg(F.sum("weight").alias("weight"))
+    )
     subjects = hours.where(F.col("weight") > CROWDED_INTERVALS).select("subject_id").distinct()
     return [row.subject_id for row in subjects.take(NAMED_SUBJECTS + 1)]
 

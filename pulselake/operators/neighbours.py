@@ -25,7 +25,7 @@ TRAINING_VECTORS_PER_CELL = 64
 
 
 def nearest_neighbours(items: DataFrame, k: int, recall: float = 0.98) -> DataFrame:
-    """For each ``id``, the ``k`` others whose ``vector`` (of length 1) is most alike: ``peer``, ``similarity``, ``place``.
+    """For each ``id``, the ``k`` others whose unit ``vector`` is most alike, as ``peer``, ``similarity`` and ``place``.
 
     Vectors are grouped into cells by k-means, and each is compared with the vectors of its nearest cells only. An
     exact trial search for a few hundred vectors shows how many cells it takes to find the share ``recall`` of all

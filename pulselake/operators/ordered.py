@@ -62,14 +62,16 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time:
     """Give each row the last version of its key that is not later than the row's ``time``.
 
     ``order`` names the columns to take from ``versions``: first their time in ms, then those that break ties.
-    They are null for a row that precedes every version. No pairs of rows and versions are formed.
+    They are null for a row that precedes every version. No pairs of rows and versions are formed. Pass each key and
+    time only once in ``rows``; then the clock bounds the size of a slice.
     """
-    timeline = rows.withColumns({"_at": F.col(time), "_asks": F.lit(True)}).unionByName(
-        versions.dropna(subset=[*keys, order[0]]).select(
-            *keys, F.col(order[0]).alias("_at"), F.lit(False).alias("_asks"), F.struct(*order).alias("_version")
-        ),
-        allowMissingColumns=True,
+    last_per_moment = (
+        versions.dropna(subset=[*keys, order[0]])
+        .groupBy(*keys, F.col(order[0]).alias("_at"))
+        .agg(F.max(F.struct(*order)).alias("_version"), F.lit(False).alias("_asks"))
     )
+    asking = rows.withColumns({"_at": F.col(time), "_asks": F.lit(True)})
+    timeline = asking.unionByName(last_per_moment, allowMissingColumns=True)
     matched = with_preceding(
         timeline, keys, ["_at", "_asks"], time_slot("_at", HOUR_MS), _version=(F.max, F.col("_version"))
     )
@@ -90,12 +92,17 @@ def ranked_values(counts: DataFrame, keys: Sequence[str], column: str) -> DataFr
         sliced.groupBy(*keys, "_slice")
         .agg(F.sum("copies").alias("copies"))
         .withColumns(
-            {"copies": F.sum("copies").over(whole.orderBy("_slice")) - F.col("copies"), "total": F.sum("copies").over(whole)}
+            {
+                "copies": F.sum("copies").over(whole.orderBy("_slice")) - F.col("copies"),
+                "total": F.sum("copies").over(whole),
+            }
         )
     )
     return (
         sliced.unionByName(leaders, allowMissingColumns=True)
-        .withColumns({"smaller": F.sum("copies").over(within) - F.col("copies"), "total": F.first("total").over(within)})
+        .withColumns(
+            {"smaller": F.sum("copies").over(within) - F.col("copies"), "total": F.first("total").over(within)}
+        )
         .where(value.isNotNull())
         .drop("_slice")
     )

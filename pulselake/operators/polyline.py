@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STRETCH_POINTS = 100_000
+# On a zigzag, every split peels off a single point. Halving once in this many splits keeps the work near n log n.
+HALVE_EVERY = 64
 
 
 def simplify_lines(
@@ -41,8 +43,9 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance
     first, last = bounds[:-1], bounds[1:] - 1
     kept = np.zeros(len(x), dtype=bool)
     kept[first] = kept[last] = True
+    depth = 0
     while (has_inside := last - first > 1).any():
-        first, last = first[has_inside], last[has_inside]
+        first, last, depth = first[has_inside], last[has_inside], depth + 1
         sizes = last - first - 1
         offsets = np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -53,7 +56,7 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance
         farthest = np.minimum.reduceat(np.where(distance == greatest[owner], inside, len(x)), offsets)
 
         too_far = greatest > tolerance
-        corners = farthest[too_far]
+        corners = (farthest if depth % HALVE_EVERY else (first + last) // 2)[too_far]
         kept[corners] = True
         first, last = np.concatenate([first[too_far], corners]), np.concatenate([corners, last[too_far]])
     return kept

@@ -9,6 +9,6 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping key with rows among which one key may dominate.
 
     Spark splits a skewed join only if both sides come straight out of a shuffle. An aggregate is already partitioned
-    by its key and would get none, which leaves all rows of the hot key to one task. Reshuffling the small side is cheap.
+    by its key and would get none, which leaves the hot key to one task. Reshuffling the small side is cheap.
     """
     return aggregated.hint("rebalance")

@@ -80,7 +80,9 @@ def generate_answer(
     return stored.select("question_id", "question", "row_count", "answer", "error")
 
 
-def _answer_log(spark: SparkSession, data_dir: str, output_dir: str | None, today: date, answer_model: Model) -> DataFrame:
+def _answer_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None, today: date, answer_model: Model
+) -> DataFrame:
     return answers.answer_questions(
         read_input(spark, data_dir, "chat_questions"),
         recorded_reply,
@@ -160,7 +162,11 @@ FROM ({NEWEST_STEP_RECORDS_SQL}) GROUP BY subject_id
 def rows_to_json(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each subject's daily steps of this week as one JSON list, ready for a chart or a prompt."""
     days = F.sort_array(F.collect_list(F.struct("day", "steps")))
-    return steps_last_7_days(spark, data_dir, today).groupBy("subject_id").agg(json.rows_to_json(days).alias("week_json"))
+    return (
+        steps_last_7_days(spark, data_dir, today)
+        .groupBy("subject_id")
+        .agg(json.rows_to_json(days).alias("week_json"))
+    )
 
 
 WEEK_AS_JSON_SQL = f"""

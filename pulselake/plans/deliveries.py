@@ -7,11 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.ingest import notifications, receiver, reports
-from pulselake.ingest.snapshots import is_archive
 from pulselake.plans import sql_terms as sql
 from pulselake.plans.defaults import NOW
-from pulselake.sources import raw_zone
-from pulselake.sources.scratch import materialize, new_folder
+from pulselake.sources.scratch import new_folder
 from pulselake.sources.tables import read_exports, read_input
 
 
@@ -36,7 +34,8 @@ def land_changed_exports(spark: SparkSession, data_dir: str, output_dir: str | N
 
 LAND_CHANGED_EXPORTS_SQL = f"""
 SELECT DISTINCT event_id, subject_id,
-       CASE WHEN object_name IS NOT NULL THEN 'success' WHEN resource_state = 'update' THEN 'error' ELSE 'ignored' END AS status,
+       CASE WHEN object_name IS NOT NULL THEN 'success'
+            WHEN resource_state = 'update' THEN 'error' ELSE 'ignored' END AS status,
        CASE WHEN status = 'error' THEN 'no export' ELSE {sql.IGNORE_REASON} END AS reason,
        object_name, modified_ms, size_bytes
 FROM change_events LEFT JOIN {sql.UPDATE_ARCHIVES} USING (event_id)
@@ -45,19 +44,20 @@ FROM change_events LEFT JOIN {sql.UPDATE_ARCHIVES} USING (event_id)
 
 def land_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the raw zone ``output_dir`` with every archive that it lacks, announced or not."""
-    archives = read_exports(spark, data_dir).where(is_archive())
-    return materialize(raw_zone.land_archives(archives, output_dir or new_folder(spark)))
+    return receiver.backfill_raw_zone(read_exports(spark, data_dir), output_dir or new_folder(spark))
 
 
 LAND_ARCHIVES_SQL = """
 SELECT object_name, subject_id, modified_ms, octet_length(content) AS size_bytes, true AS copied
 FROM export_archives WHERE ends_with(object_name, '.zip')
+QUALIFY object_name = max(object_name) OVER (PARTITION BY subject_id, modified_ms)
 """
 
 
 def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload notification with the reason to reject its envelope, if there is one."""
-    return notifications.validate_envelopes(read_input(spark, data_dir, "upload_notifications")).select("event_id", "reason")
+    validated = notifications.validate_envelopes(read_input(spark, data_dir, "upload_notifications"))
+    return validated.select("event_id", "reason")
 
 
 VALIDATE_ENVELOPES_SQL = """

@@ -21,7 +21,9 @@ SELECT object_name, subject_id, split_part(object_name, '/', -1) AS file_name, e
        octet_length(content) AS size_bytes, ends_with(object_name, '.zip') AS is_archive,
        is_archive AND row_number() OVER newest_first = 1 AS is_latest
 FROM export_archives
-WINDOW newest_first AS (PARTITION BY subject_id, ends_with(object_name, '.zip') ORDER BY modified_ms DESC, object_name DESC)
+WINDOW newest_first AS (
+    PARTITION BY subject_id, ends_with(object_name, '.zip') ORDER BY modified_ms DESC, object_name DESC
+)
 """
 
 
@@ -86,7 +88,9 @@ def scan_sqlite_table(spark: SparkSession, data_dir: str, table: str = PULSE_SAM
 
 def device_app_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many subjects use each app and device, going by their current exports."""
-    return dashboard.device_app_inventory(snapshots.current_records(read_exports(spark, data_dir), [APPLICATIONS, DEVICES]))
+    return dashboard.device_app_inventory(
+        snapshots.current_records(read_exports(spark, data_dir), [APPLICATIONS, DEVICES])
+    )
 
 
 def daily_speed_cadence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,13 @@ def ingest_exports(
     return loader.ingest_exports(spark, read_exports(spark, data_dir), warehouse.root, warehouse.database)
 
 
+def resume_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load the archives that are not loaded yet, completing any stopped run, and report what changed per table."""
+    return loader.resume_ingest(read_exports(spark, data_dir), open_warehouse(spark, output_dir, database))
+
+
 def process_upload_notifications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -60,8 +67,9 @@ def sync_exports_to_daily_steps(
     warehouse = open_warehouse(spark, output_dir, database)
     events, exports = read_input(spark, data_dir, "change_events"), read_exports(spark, data_dir)
     receiver.sync_exports(events, exports, f"{warehouse.root}/raw", warehouse)
-    suppliers = warehouse.suppliers().where(is_table(STEPS)).select("subject_id", "object_name")
-    return daily_steps(warehouse.table(STEPS).read()).join(suppliers, "subject_id", "left")
+    suppliers = receiver.with_source_names(warehouse.suppliers().where(is_table(STEPS)), exports)
+    totals = daily_steps(warehouse.table(STEPS).read())
+    return totals.join(suppliers.select("subject_id", "object_name"), "subject_id", "left")
 
 
 def replace_subject_rows(
@@ -84,7 +92,7 @@ def convert_exports_to_parquet(spark: SparkSession, data_dir: str, output_dir: s
 def merge_snapshot_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = STEPS.name
 ) -> DataFrame:
-    """Derive inserts, updates and deletes from successive snapshots, merge them into the stored table, and list them."""
+    """Derive inserts, updates and deletes from successive snapshots, merge them into a table, and list them."""
     found = materialize(changes.snapshot_changes(read_exports(spark, data_dir), source_table(table)))
     changes.merge_changes(found, Warehouse(spark, output_dir or new_folder(spark)).table(table))
     return found.drop("modified_ms")
@@ -106,13 +114,19 @@ def write_parquet(
     return stored.read()
 
 
-STORED_PULSE_SAMPLES_SQL = "SELECT subject_id, parent_key, beats_per_minute, epoch_millis FROM heart_rate_record_series_table"
+STORED_PULSE_SAMPLES_SQL = """
+SELECT subject_id, parent_key, beats_per_minute, epoch_millis FROM heart_rate_record_series_table
+"""
 
 
 def replace_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None, table: str = STEPS.name
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    table: str = STEPS.name,
 ) -> DataFrame:
-    """Move the subjects of a table loaded earlier into a warehouse, keeping its other subjects; return the catalog table."""
+    """Copy a table loaded earlier into a warehouse, which keeps its other subjects, and return the catalog table."""
     warehouse = open_warehouse(spark, output_dir, database)
     warehouse.replace_table(read_table(spark, data_dir, table), table)
     warehouse.register([source_table(table)])

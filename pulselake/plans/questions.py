@@ -31,7 +31,9 @@ def resting_hr_trend(spark: SparkSession, data_dir: str, today: date = TODAY) ->
 
 RESTING_HR_TREND_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY day)::INT AS position
-FROM (SELECT subject_id, {sql.day("time")} AS day, avg(beats_per_minute) AS avg_bpm FROM {sql.RESTING_ROWS} GROUP BY ALL)
+FROM (
+    SELECT subject_id, {sql.day("time")} AS day, avg(beats_per_minute) AS avg_bpm FROM {sql.RESTING_ROWS} GROUP BY ALL
+)
 WHERE day {sql.THIS_MONTH}
 """
 
@@ -58,7 +60,8 @@ def most_walked_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOST_WALKED_WEEKDAY_SQL = f"""
-FROM (SELECT subject_id, (dayofweek(day) + 1)::INT AS weekday, avg(steps) AS avg_steps FROM {sql.STEP_TOTALS} GROUP BY ALL)
+SELECT subject_id, (dayofweek(day) + 1)::INT AS weekday, avg(steps) AS avg_steps
+FROM {sql.STEP_TOTALS} GROUP BY subject_id, weekday
 QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY avg_steps DESC, weekday) = 1
 """
 

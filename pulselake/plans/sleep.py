@@ -62,7 +62,10 @@ pairs AS (
     WINDOW in_session AS (PARTITION BY subject_id, parent_key ORDER BY stage_start_time, stage_type NULLS FIRST)
 )
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY subject_id, from_stage) AS share
-FROM (SELECT subject_id, from_stage, to_stage, count(*) AS transitions FROM pairs WHERE from_stage IS NOT NULL GROUP BY ALL)
+FROM (
+    SELECT subject_id, from_stage, to_stage, count(*) AS transitions
+    FROM pairs WHERE from_stage IS NOT NULL GROUP BY ALL
+)
 """
 
 
@@ -94,6 +97,7 @@ WITH nights AS (
     FROM {sql.SLEEP_ROWS} WHERE end_time > start_time GROUP BY ALL
 )
 SELECT subject_id, count(*) AS days,
-       CASE WHEN days >= 3 AND min(steps) < max(steps) AND min(sleep) < max(sleep) THEN corr(steps, sleep) END AS correlation
+       CASE WHEN days >= 3 AND min(steps) < max(steps) AND min(sleep) < max(sleep)
+            THEN corr(steps, sleep) END AS correlation
 FROM {sql.STEP_TOTALS} JOIN nights USING (subject_id, day) GROUP BY subject_id
 """

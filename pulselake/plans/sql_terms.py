@@ -25,7 +25,9 @@ LAST_WEEK = "BETWEEN DATE '2024-01-16' AND DATE '2024-01-22'"
 THIS_MONTH = "BETWEEN DATE '2023-12-31' AND DATE '2024-01-30'"
 NOW_MS = "epoch_ms(TIMESTAMP '2024-02-01 00:00:00')"
 
-STAGE_LABEL = "CASE stage_type WHEN 1 THEN 'awake' WHEN 4 THEN 'light' WHEN 5 THEN 'deep' WHEN 6 THEN 'REM' ELSE 'other' END"
+STAGE_LABEL = """CASE stage_type
+    WHEN 1 THEN 'awake' WHEN 4 THEN 'light' WHEN 5 THEN 'deep' WHEN 6 THEN 'REM' ELSE 'other'
+END"""
 SPACE = r"[\t-\r\x{85}\pZ]"
 
 STEP_TOTALS = f"""(

@@ -38,7 +38,9 @@ FROM {sql.STEP_ROWS} WHERE start_time IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_stale_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW) -> DataFrame:
+def stream_stale_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
     """Record every period in which a subject's step data was silent for 72 hours or more."""
     records = select_table(stream_input(spark, data_dir, "interval_records"), STEPS)
     return steps.stale_alerts_job(records, output_dir or new_folder(spark), now).catch_up()

@@ -43,7 +43,10 @@ WITH moments AS (
     FROM {sql.WORKOUT_ROWS} JOIN heart_rate_record_series_table USING (subject_id)
     WHERE epoch_millis BETWEEN start_time AND end_time AND beats_per_minute > 0 GROUP BY ALL
 ),
-timed AS (SELECT *, coalesce(lead(ms) OVER (PARTITION BY subject_id, row_id ORDER BY ms), end_time) - ms AS length FROM moments)
+timed AS (
+    SELECT *, coalesce(lead(ms) OVER (PARTITION BY subject_id, row_id ORDER BY ms), end_time) - ms AS length
+    FROM moments
+)
 SELECT subject_id, row_id,
        CASE WHEN bpm < 100 THEN 1 WHEN bpm < 120 THEN 2 WHEN bpm < 140 THEN 3 WHEN bpm < 160 THEN 4 ELSE 5 END AS zone,
        sum(length) / 60000 AS minutes
@@ -66,7 +69,8 @@ WITH days AS (
     WHERE segment_type IS NOT NULL AND segment_start_time IS NOT NULL AND repetitions_count > 0 GROUP BY ALL
 )
 SELECT *, NOT EXISTS (
-    FROM days e WHERE e.subject_id = d.subject_id AND e.segment_type = d.segment_type AND e.day < d.day AND e.top_kg >= d.top_kg
+    FROM days e
+    WHERE e.subject_id = d.subject_id AND e.segment_type = d.segment_type AND e.day < d.day AND e.top_kg >= d.top_kg
 ) AS is_record
 FROM days d
 """

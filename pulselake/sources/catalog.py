@@ -79,7 +79,9 @@ def _text(value: str) -> str:
 
 
 def _create_database(spark: SparkSession, database: str, location: str | None) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}" + (f" LOCATION {_text(location)}" if location else ""))
+    spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS {quoted(database)}" + (f" LOCATION {_text(location)}" if location else "")
+    )
 
 
 def _create_view(spark: SparkSession, database: str, table: SourceTable, source: str, stacked: bool) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pulselake.sources.files import TaskFiles, exists, make_folder, qualified
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LANDED_SCHEMA = "object_name string, subject_id string, modified_ms bigint, size_bytes bigint, copied boolean"
 LISTING_SCHEMA = "path string, changed_ms bigint, length bigint, is_file boolean"
 # Percent-encoding never yields a bare "@", so it can stand for the empty subject id.
 EMPTY_SUBJECT_FOLDER = "@"
@@ -55,9 +56,9 @@ def land_archives(archives: DataFrame, raw_root: str) -> DataFrame:
             copied = [land(files, subject, modified, content.as_buffer()) for subject, modified, content in rows]
             yield batch.drop_columns("content").append_column("copied", pa.array(copied, pa.bool_()))
 
-    return archives.select(
-        "object_name", "subject_id", "modified_ms", F.length("content").cast("long").alias("size_bytes"), "content"
-    ).mapInArrow(land_all, "object_name string, subject_id string, modified_ms bigint, size_bytes bigint, copied boolean")
+    size = F.length("content").cast("long").alias("size_bytes")
+    files = archives.select("object_name", "subject_id", "modified_ms", size, "content")
+    return files.mapInArrow(land_all, LANDED_SCHEMA)
 
 
 def scan_archives(spark: SparkSession, raw_root: str, glob: str = "*.zip") -> DataFrame:

@@ -6,7 +6,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
+from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.sources.files import remove_own_folder
@@ -44,19 +47,34 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back.
 
-        Besides cutting the lineage, this gives Spark the true size, so that it broadcasts the table only if it is small.
+        Besides cutting the lineage, this gives Spark the true size, so that only a small table is broadcast.
         """
         path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def remove(self) -> None:
+        remove_own_folder(self._spark, self._own_folder)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        remove_own_folder(self._spark, self._own_folder)
+        self.remove()
+
+
+@cache
+def _lasting_scratch(spark: SparkSession) -> Scratch:
+    scratch = Scratch(spark)
+
+    @atexit.register
+    def remove_if_spark_is_reachable() -> None:
+        with suppress(Py4JError, OSError):
+            scratch.remove()
+
+    return scratch
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write an intermediate table that a lazily returned result goes on reading, so it has to stay."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Write an intermediate table that a lazily returned result goes on reading. It stays until the program ends."""
+    return _lasting_scratch(rows.sparkSession).keep(rows)

@@ -191,7 +191,12 @@ class _Database:
         if image:
             self._connection.deserialize(image)
         # Views are left out: they would run SQL that came with the archive.
-        stored = {name for (name,) in self._connection.execute("SELECT lower(name) FROM sqlite_master WHERE type = 'table'")}
+        names = self._connection.execute("SELECT lower(name) FROM sqlite_master WHERE type = 'table'")
+        stored = {name for (name,) in names}
+        # SQLite would fill the rest of a cut last page with zeros, and read rows from it.
+        pages, each = (self._connection.execute(f"PRAGMA page_{fact}").fetchone()[0] for fact in ("count", "size"))
+        if len(image) < pages * each:
+            raise ArchiveError("the file is cut short")
         for table in TABLES:
             if table.name in stored:
                 described = self._connection.execute(f"SELECT * FROM {table.name} LIMIT 0").description

@@ -5,6 +5,7 @@ There is no transaction log. A table has one writer at a time, and a failed job
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -78,11 +79,12 @@ class StoredTable:
     ) -> StoredTable:
         """Partitioned by a hash of ``key``, since a folder per subject would mean millions of tiny files.
 
-        A new table gets ``buckets`` partitions, by default one per core. The number is part of the folder names,
-        and an existing table keeps its own.
+        A new table gets ``buckets`` partitions, by default one for every four cores. The number is part of the folder
+        names, and an existing table keeps its own.
         """
         stored = (re.match(r"bucket_of_(\d+)=", name) for name in child_names(spark, path))
-        buckets = next((int(match[1]) for match in stored if match), buckets or spark.sparkContext.defaultParallelism)
+        wanted = buckets or math.ceil(spark.sparkContext.defaultParallelism / 4)
+        buckets = next((int(match[1]) for match in stored if match), wanted)
         return cls(spark, path, schema, f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
     @classmethod
@@ -145,6 +147,11 @@ class StoredTable:
         remove_own_folder(self.spark, f"{staged}/{READY}")
         remove_own_folder(self.spark, staged)
 
+    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows whose key their partition does not hold yet."""
+        new = rows.join(self.read_partitions(self.partitions_of(rows)), list(key), "left_anti")
+        self._arranged(new).write.parquet(self.path, "append", self.partition_name, "zstd")
+
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch without rewriting anything else. A replay takes the place of its first attempt."""
         self._write(self._arranged(rows).withColumn("batch", F.lit(batch_id)), self.path)
@@ -166,7 +173,9 @@ class StoredTable:
         return numbered.hint("rebalance", self.partition_name)
 
     def _publish(self, staged: str) -> None:
-        self._write(scan_parquet(self.spark, staged, self.schema).withColumn(self.partition_name, self.partition), self.path)
+        self._write(
+            scan_parquet(self.spark, staged, self.schema).withColumn(self.partition_name, self.partition), self.path
+        )
         # A dynamic overwrite passes over partitions for which it has no rows.
         for number in self._partitions_in(f"{staged}/{EMPTIED}"):
             write_parquet(empty_frame(self.spark, self.schema), self._folder(self.path, number))

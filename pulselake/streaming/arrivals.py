@@ -20,38 +20,42 @@ from pulselake.streaming.job import StreamJob
 def ingest_job(exports: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Load exports as they arrive. The warehouse's ledger makes late, repeated and replayed archives harmless."""
     return StreamJob(
-        exports, lambda batch, _: load_new_archives(batch, warehouse), lambda: stored_snapshots(warehouse), warehouse.root
+        exports,
+        lambda batch, _: load_new_archives(batch, warehouse),
+        lambda: stored_snapshots(warehouse),
+        warehouse.root,
     )
 
 
 def change_events_job(events: DataFrame, folder: str) -> StreamJob:
     """Pass each update on to ``accepted_events`` once, and keep hourly ``event_counts`` by outcome.
 
-    Spark's state remembers the event ids, so a redelivery is dropped in whichever batch it comes.
+    A redelivery has the time of the first call, so it is recognised by looking into that week's stored events only.
     """
-    spark, key = events.sparkSession, ["window_start", "outcome"]
-    received_ms, window_ms = F.unix_millis("received_at"), F.unix_millis("window_start")
+    spark, key, received_ms = events.sparkSession, ["window_start", "outcome"], F.unix_millis("received_at")
+    seen = StoredTable.by_week(spark, f"{folder}/events", SCHEMAS["change_events"], received_ms)
     accepted = StoredTable.by_week(spark, f"{folder}/accepted_events", SCHEMAS["change_events"], received_ms)
-    tallies = StoredTable.by_week(
-        spark, f"{folder}/tallies", "window_start timestamp, outcome string, subject_id string, events bigint", window_ms
-    )
     counts = StoredTable.by_week(
-        spark, f"{folder}/event_counts", "window_start timestamp, outcome string, events bigint, subjects bigint", window_ms
+        spark,
+        f"{folder}/event_counts",
+        "window_start timestamp, outcome string, events bigint, subjects bigint",
+        F.unix_millis("window_start"),
     )
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = filter_change_events(batch).withColumns(
-            {"window_start": hour_start(received_ms), "outcome": F.coalesce("reason", "status")}
-        )
-        with cached(routed):
-            tallies.add_batch(routed.groupBy(*key, "subject_id").agg(F.count("*").alias("events")), batch_id)
-            accepted.add_batch(routed.where(is_update()), batch_id)
-            touched = routed.select(*key).distinct()
-            hours = tallies.read_partitions(tallies.partitions_of(touched)).join(as_lookup(touched), key, "left_semi")
-            totals = hours.groupBy(*key).agg(F.sum("events").alias("events"), F.count_distinct("subject_id").alias("subjects"))
-            counts.upsert(totals, key)
-
-    return StreamJob(events.dropDuplicates(["event_id"]), apply_batch, counts.read, folder)
+    def routed(calls: DataFrame) -> DataFrame:
+        columns = {"window_start": hour_start(received_ms), "outcome": F.coalesce("reason", "status")}
+        return filter_change_events(calls).withColumns(columns)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with cached(batch.distinct()) as calls:
+            seen.insert_new(calls, ["event_id"])
+            accepted.insert_new(calls.where(is_update()), ["event_id"])
+            touched = as_lookup(routed(calls).select(*key).distinct())
+            known = routed(seen.read_partitions(seen.partitions_of(calls))).join(touched, key, "left_semi")
+            totals = F.count("*").alias("events"), F.count_distinct("subject_id").alias("subjects")
+            counts.upsert(known.groupBy(*key).agg(*totals), key)
+
+    return StreamJob(events, apply_batch, counts.read, folder)
 
 
 def new_uploads_job(notifications: DataFrame, folder: str) -> StreamJob:

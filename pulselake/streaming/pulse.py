@@ -32,7 +32,7 @@ def _sample_log(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def heart_rate_windows_job(samples: DataFrame, folder: str) -> StreamJob:
-    """Keep ``heart_rate_windows`` current: pulse figures per subject and clock hour, with resent samples counted once."""
+    """Keep ``heart_rate_windows`` current: pulse figures per subject and clock hour, counting resent samples once."""
     log = _sample_log(samples.sparkSession, folder)
     windows = StoredTable.by_week(
         samples.sparkSession,

@@ -18,7 +18,7 @@ from pulselake.streaming.sessions import SessionTable
 
 
 def daily_steps_job(steps: DataFrame, folder: str) -> StreamJob:
-    """Keep ``daily_steps`` current. Spark's state holds one total per subject and day, and changed days are upserted."""
+    """Keep ``daily_steps`` current. Spark's state holds a total per subject and day; changed days are upserted."""
     days = StoredTable.by_week(
         steps.sparkSession,
         f"{folder}/daily_steps",
@@ -27,7 +27,9 @@ def daily_steps_job(steps: DataFrame, folder: str) -> StreamJob:
     )
     timed = steps.where(F.col("start_time").isNotNull())
     totals = daily_rollup(timed, STEPS, F.sum("count").alias("steps"), F.count("*").alias("records"))
-    return StreamJob(totals, lambda changed, _: days.upsert(changed, ["subject_id", "day"]), days.read, folder, "update")
+    return StreamJob(
+        totals, lambda changed, _: days.upsert(changed, ["subject_id", "day"]), days.read, folder, "update"
+    )
 
 
 def stale_alerts_job(
@@ -40,13 +42,15 @@ def stale_alerts_job(
     Silences also grow when nothing arrives, so a run without any batch still brings the alerts up to date.
     """
     spark, threshold_ms = steps.sparkSession, threshold_hours * HOUR_MS
-    stretches = SessionTable(spark, f"{folder}/stretches", threshold_ms - 1)
+    max_gap_ms = threshold_ms - 1
+    stretches = SessionTable(spark, f"{folder}/stretches", max_gap_ms)
     waiting_path = f"{folder}/future_records"
     published: list[DataFrame] = []
 
     def publish(now_ms: int) -> DataFrame:
-        due = scan_parquet(spark, waiting_path, "subject_id string, start_time bigint").where(F.col("start_time") <= now_ms)
-        active = merge_sessions(stretches.read().unionByName(bursts(due, "start_time", threshold_ms - 1)), threshold_ms - 1)
+        waiting = scan_parquet(spark, waiting_path, "subject_id string, start_time bigint")
+        due = bursts(waiting.where(F.col("start_time") <= now_ms), "start_time", max_gap_ms)
+        active = merge_sessions(stretches.read().unionByName(due), max_gap_ms)
         return write_parquet(_silences(active, now_ms, threshold_ms), f"{folder}/stale_alerts")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

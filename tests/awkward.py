@@ -15,7 +15,17 @@ import pyarrow.parquet as pq
 from pulselake.functions.time import DAY_MS, EPOCH, HOUR_MS, MINUTE_MS, to_millis
 from pulselake.registry import TABLES
 from pulselake.sources.tables import LOADED_FILES, SCHEMAS
-from tests.exports import STEP_COLUMNS, announcement, archive, database, encoded, envelope, export, steps_archive, zipped
+from tests.exports import (
+    STEP_COLUMNS,
+    announcement,
+    archive,
+    database,
+    encoded,
+    envelope,
+    export,
+    steps_archive,
+    zipped,
+)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -87,7 +97,11 @@ def _source_row(dice: random.Random, table, row_id: int) -> dict:
         "latitude": [0.0, 0.0, 90.0, -90.0, 90.5, -0.004, 0.29, 48 + dice.random() / 50],
         "longitude": [0.0, 0.0, 180.0, -180.0, -181.0, -0.001, 0.57, 11 + dice.random() / 50],
     }
-    by_type = {"bigint": [-1, 0, 1, 2, 12], "double": [0.0, 0.25, 12.5, 300.0], "string": ["", "App", "app ", "\xe9", "e\N{COMBINING ACUTE ACCENT}"]}
+    by_type = {
+        "bigint": [-1, 0, 1, 2, 12],
+        "double": [0.0, 0.25, 12.5, 300.0],
+        "string": ["", "App", "app ", "\xe9", "e\N{COMBINING ACUTE ACCENT}"],
+    }
     row = {name: dice.choice(choices.get(name, by_type[kind])) for name, kind in table.types.items()}
     return {name: None if name != "row_id" and dice.random() < 0.07 else value for name, value in row.items()}
 
@@ -133,13 +147,19 @@ def _exports(dice: random.Random) -> list[tuple]:
         zipped(("phone_export.db", b"not a database, just text" * 10), ("second_export.db", whole)),
         zipped(("phone_export.db", whole[: len(whole) // 2])),
         zipped(("phone_export.db", b"")),
-        zipped(("notes.txt", b"x"), ("../../sauvegardé/old_export.db", database(**some_tables())), ("a_export.db", whole)),
+        zipped(
+            ("notes.txt", b"x"), ("../../sauvegardé/old_export.db", database(**some_tables())), ("a_export.db", whole)
+        ),
         archive("PRAGMA journal_mode = WAL", **some_tables()),
         archive("PRAGMA encoding = 'UTF-16be'", **some_tables()),
         archive(other_table=("a", [(1,)])),
-        archive(STEPS_Record_Table=("extra, Count, start_time, row_id, Älter", [("x", 9, 5, 1, 0), ("y", 9, None, 2, 0)])),
+        archive(
+            STEPS_Record_Table=("extra, Count, start_time, row_id, Älter", [("x", 9, 5, 1, 0), ("y", 9, None, 2, 0)])
+        ),
         archive(steps_record_table=("start_time, count", [(5, 1), (5, 1), (None, None)])),
-        archive(steps_record_table=("legacy_count", [("text",)]), weight_record_table=("weight", [(70,), (2**60 + 1,)])),
+        archive(
+            steps_record_table=("legacy_count", [("text",)]), weight_record_table=("weight", [(70,), (2**60 + 1,)])
+        ),
         archive(active_calories_burned_record_table=("energy", [(12.5,)])),
         archive(active_calories_burned_record_table=("energy, active_calories_burned", [("text", None), (1.0, 2.0)])),
         steps_archive(1, 2, weight_record_table=("row_id, time", [(1, "noon")])),
@@ -149,10 +169,18 @@ def _exports(dice: random.Random) -> list[tuple]:
         steps_archive(),
         *(archive(**some_tables()) for _ in range(10)),
     ]
-    exports = [export(dice.choice(SUBJECTS), UPLOADED + at * 97 * MINUTE_MS, content) for at, content in enumerate(contents)]
+    exports = [
+        export(dice.choice(SUBJECTS), UPLOADED + at * 97 * MINUTE_MS, content) for at, content in enumerate(contents)
+    ]
     return [
         *exports,
-        *(export("editor", UPLOADED + at, steps_archive(*counts)) for at, counts in enumerate([(1, 2), (1, None, 3), (1,), (1,)])),
+        *(
+            export("editor", UPLOADED + at, steps_archive(*counts))
+            for at, counts in enumerate([(1, 2), (1, None, 3), (1,), (1,)])
+        ),
+        export("tied", UPLOADED, steps_archive(1)),
+        export("tied", UPLOADED, steps_archive(2), "_copy.zip"),
+        ("no folder.zip", "renamed", UPLOADED, steps_archive(3)),
         export("only broken", UPLOADED, b"broken"),
         export("busy", UPLOADED + 9 * DAY_MS, good, ".ZIP"),
         export("no archive", UPLOADED, good, ".zip.tmp"),
@@ -162,10 +190,12 @@ def _exports(dice: random.Random) -> list[tuple]:
 def _change_events(dice: random.Random, exports: list[tuple]) -> list[tuple]:
     states = ["update"] * 8 + ["sync", "", None, " ", "UPDATE", "update ", "trash"]
     events = []
-    for event_id in range(120):
+    for event_id in range(200):
         _, subject, modified_ms, _ = dice.choice(exports)
         received = _instant(modified_ms + dice.choice([-DAY_MS, -0.001, 0, 0, 0.999, HOUR_MS]))
-        events.append((event_id, received, dice.choice([subject] * 8 + [None, "unknown"]), "watch", dice.choice(states)))
+        events.append(
+            (event_id, received, dice.choice([subject] * 8 + [None, "unknown"]), "watch", dice.choice(states))
+        )
     return events + dice.choices(events, k=30)
 
 
@@ -190,11 +220,22 @@ def _notifications(dice: random.Random, exports: list[tuple]) -> list[tuple]:
 
 
 def _questions(dice: random.Random) -> list[tuple]:
-    questions = [None, "", " \n\t", "\N{IDEOGRAPHIC SPACE}\xa0", "Steps?", " STEPS?\n", "how  far\tdid I go", "Ünï ÉTÉ 🙂", "x"]
+    questions = [
+        None, "", " \n\t", "\N{IDEOGRAPHIC SPACE}\xa0", "Steps?", " STEPS?\n", "how  far\tdid I go", "Ünï ÉTÉ 🙂", "x"
+    ]
     questions += [f"question {number}" for number in range(60)]
     steps = "SELECT subject_id, count FROM health_analytics.steps_record_table"
-    replies = [None, "", "No idea.", steps, f"  {steps};\n", f"```sql\n{steps}\n```", f"So:\n```SQL {steps}``` or ```x```"]
-    replies += [f"```\n{steps}", f"``` sql\n{steps}```", f"{steps}\n```", f"````{steps}", "SELECT 1", "DROP TABLE steps_record_table"]
+    replies = [
+        None, "", "No idea.", steps, f"  {steps};\n", f"```sql\n{steps}\n```", f"So:\n```SQL {steps}``` or ```x```"
+    ]
+    replies += [
+        f"```\n{steps}",
+        f"``` sql\n{steps}```",
+        f"{steps}\n```",
+        f"````{steps}",
+        "SELECT 1",
+        "DROP TABLE steps_record_table",
+    ]
     replies += ["SELECT subject_id, sum(energy) FROM active_calories_burned_record_table GROUP BY 1"]
     noon = to_millis(date(2024, 1, 30)) + 12 * HOUR_MS
     return [

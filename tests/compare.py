@@ -47,7 +47,9 @@ def _plain(value):
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the last digit of a float cannot reorder rows."""
-    return repr([value for value in row if not isinstance(value, float)]), [value for value in row if isinstance(value, float)]
+    return repr(
+        [value for value in row if not isinstance(value, float)]
+    ), [value for value in row if isinstance(value, float)]
 
 
 def _close(got, wanted) -> bool:

@@ -148,7 +148,8 @@ def _read_tables(connection: sqlite3.Connection) -> tuple[dict, dict]:
         if set(stored.values()) & set(present):
             records = [dict(zip(present, row)) for row in connection.execute(f"SELECT * FROM {table.name}")]
             rows[table.name] = [
-                tuple(_typed(record.get(stored[name]), kind) for name, kind in table.types.items()) for record in records
+                tuple(_typed(record.get(stored[name]), kind) for name, kind in table.types.items())
+                for record in records
             ]
     return columns, rows
 

@@ -43,7 +43,9 @@ def douglas_peucker(line: list, tolerance: float) -> list[int]:
 def assert_within_tolerance(line: list, kept: list[int], tolerance: float) -> None:
     assert (kept[0], kept[-1], len(kept)) == (0, len(line) - 1, len(set(kept)))
     for first, last in pairwise(kept):
-        assert all(distance_to_segment(point, line[first], line[last]) <= tolerance + 1e-12 for point in line[first:last])
+        assert all(
+            distance_to_segment(point, line[first], line[last]) <= tolerance + 1e-12 for point in line[first:last]
+        )
 
 
 def neighbour_recall(rows: list[tuple], units: dict[str, np.ndarray], k: int) -> float:
@@ -55,7 +57,9 @@ def neighbour_recall(rows: list[tuple], units: dict[str, np.ndarray], k: int) ->
     count, matrix, hits = min(k, len(units) - 1), np.array(list(units.values())), 0
     for name, unit in units.items():
         peers = sorted(found[name])
-        assert [place for place, *_ in peers] == list(range(1, count + 1)) and len({peer for *_, peer in peers}) == count
+        assert [
+            place for place, *_ in peers
+        ] == list(range(1, count + 1)) and len({peer for *_, peer in peers}) == count
         assert all(better[1] >= worse[1] for better, worse in pairwise(peers))
         bar = np.sort(matrix @ unit)[-count - 1]
         hits += sum(similarity >= bar - 1e-9 for _, similarity, _ in peers)

@@ -23,5 +23,7 @@ def file_states(folder: Path) -> dict[Path, tuple[int, int]]:
 def assert_warehouse_holds(root: Path, loaded: list[Export]) -> None:
     current = suppliers(loaded)
     for table in TABLES:
-        expected = [(who, *row) for (who, name), each in current.items() if name == table.name for row in each.rows[name]]
+        expected = [
+            (who, *row) for (who, name), each in current.items() if name == table.name for row in each.rows[name]
+        ]
         assert_same_rows(stored_rows(root / "parquet" / table.name), expected)

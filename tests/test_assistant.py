@@ -35,9 +35,13 @@ def runner(spark, awkward_dir) -> ReadOnlySql:
 
 def ask(spark, tmp_path, asked: list[tuple], answer_model=None) -> list:
     """Each question is its own SQL, and by default each answer is the JSON that the model was shown."""
-    frame = spark.createDataFrame([(at, *row) for at, row in enumerate(asked)], "question_id long, subject_id string, question string")
+    frame = spark.createDataFrame(
+        [(at, *row) for at, row in enumerate(asked)], "question_id long, subject_id string, question string"
+    )
     shown = answer_model or (lambda system, user, *_: user.rpartition("\n")[2])
-    return sorted(answers.answer_questions(frame, lambda system, user, *_: user, shown, str(tmp_path), DATABASE).collect())
+    return sorted(
+        answers.answer_questions(frame, lambda system, user, *_: user, shown, str(tmp_path), DATABASE).collect()
+    )
 
 
 @pytest.mark.parametrize(
@@ -89,7 +93,8 @@ def test_a_disguised_java_call_does_not_run(runner):
 )
 def test_queries_run_unchanged_and_in_utc(spark, runner, sql, value):
     assert run_sql(spark, sql, DATABASE).first()[0] == value
-    assert (spark.conf.get("spark.sql.session.timeZone"), spark.catalog.currentDatabase()) == ("America/St_Johns", "default")
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+    assert spark.catalog.currentDatabase() == "default"
 
 
 def test_recorded_questions_get_their_askers_rows(spark, data_dir, tmp_path):
@@ -118,7 +123,9 @@ def test_recorded_questions_get_their_askers_rows(spark, data_dir, tmp_path):
 
     result = plans.answer_questions(spark, data_dir, str(tmp_path))
     assert_same_rows(result.withColumn("answer", F.length("answer") > 0), expected)
-    assert all(bool(error) == (status != "ok") for status, error in stored_rows(tmp_path / "answers", "status", "error"))
+    assert all(
+        bool(error) == (status != "ok") for status, error in stored_rows(tmp_path / "answers", "status", "error")
+    )
 
 
 @pytest.mark.parametrize("other_askers", [0, answers.NAMED_ASKERS])
@@ -185,7 +192,9 @@ def test_strip_code_fence(spark):
 def test_the_prompt_describes_every_table_and_the_dates():
     prompt = sql_prompt(today=date(2024, 1, 30))
     assert all(f"health_analytics.{table.name}({table.schema})" in prompt for table in TABLES)
-    assert all(fact in prompt for fact in ("time column is epoch_millis", "kcal", "5 is deep", "'2024-01-23'", "'2023-12-31'"))
+    assert all(
+        fact in prompt for fact in ("time column is epoch_millis", "kcal", "5 is deep", "'2024-01-23'", "'2023-12-31'")
+    )
 
 
 def test_template_answers_lead_with_the_number_and_admit_an_empty_result():

@@ -44,7 +44,8 @@ def test_ask_uses_the_named_model(spark, awkward_dir, tmp_path):
     question = "SELECT subject_id, max(row_id) AS newest FROM weight_record_table WHERE row_id < 300 GROUP BY 1"
     asked = spark.createDataFrame([(1, "busy", question)], "question_id long, subject_id string, question string")
     asked.write.parquet(str(tmp_path / "asked"))
-    assert main(["ask", awkward_dir, str(tmp_path / "asked"), str(tmp_path), "--model", f"{__name__}:echo_model"], spark) == 0
+    argv = ["ask", awkward_dir, str(tmp_path / "asked"), str(tmp_path), "--model", f"{__name__}:echo_model"]
+    assert main(argv, spark) == 0
     [(answer,)] = stored_rows(tmp_path / "answers", "answer")
     assert answer.endswith('[{"newest":299}]')
 

@@ -42,7 +42,9 @@ def test_extract_member_takes_any_suffix_and_can_return_the_bytes(spark):
 
 def test_schemas_and_row_counts(spark, data_dir):
     sound = sound_exports(data_dir)
-    counts = [(each.object_name, name, each.subject_id, len(rows)) for each in sound for name, rows in each.rows.items()]
+    counts = [
+        (each.object_name, name, each.subject_id, len(rows)) for each in sound for name, rows in each.rows.items()
+    ]
     assert_same_rows(plans.table_row_counts(spark, data_dir), [(*row, row[3] == 0) for row in counts])
     assert_same_rows(plans.select_tables(spark, data_dir), [row[:3] for row in counts])
     assert_same_rows(plans.skip_empty_tables(spark, data_dir), [row for row in counts if row[3]])
@@ -73,7 +75,9 @@ def test_schema_drift_report(spark, data_dir):
 @pytest.mark.parametrize("table", [table.name for table in TABLES])
 def test_scan_sqlite_table(spark, awkward_dir, table):
     expected = [
-        (each.object_name, each.subject_id, *row) for each in sound_exports(awkward_dir) for row in each.rows.get(table, [])
+        (each.object_name, each.subject_id, *row)
+        for each in sound_exports(awkward_dir)
+        for row in each.rows.get(table, [])
     ]
     assert expected
     assert_same_rows(plans.scan_sqlite_table(spark, awkward_dir, table), expected)
@@ -90,6 +94,12 @@ def test_a_view_in_an_archive_is_never_run(spark):
     assert sqlite.scan_sqlite_table(archives, "steps_record_table").count() == 0
 
 
+def test_a_database_cut_inside_its_last_page_is_unsound(spark):
+    whole = database(steps_record_table=("count", [(1,), (2,)]))
+    archives = exports_frame(spark, export("a", 1, zipped(("cut_export.db", whole[:-1]))))
+    assert "cut short" in sqlite.inspect_archives(archives).first().error
+
+
 def test_an_oversized_database_is_reported_not_unpacked(spark, monkeypatch):
     monkeypatch.setattr(sqlite, "MAX_DATABASE_BYTES", 100)
     archives = exports_frame(spark, export("a", 1, zipped(("big_export.db", database(t=("a", [(1,)]))))))

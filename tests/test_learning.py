@@ -32,7 +32,8 @@ PREDICTED_ROWS = {
         WHERE end_time > start_time AND start_time >= {CUTOFF_MS}
     """,
     "classify_sleep_stage": f"""
-        SELECT subject_id, stage_start_time, stage_end_time, min(stage_type) FILTER (stage_type IN (1, 4, 5, 6)) AS stage_type
+        SELECT subject_id, stage_start_time, stage_end_time,
+               min(stage_type) FILTER (stage_type IN (1, 4, 5, 6)) AS stage_type
         FROM sleep_stages_table JOIN heart_rate_record_series_table USING (subject_id)
         WHERE beats_per_minute > 0 AND epoch_millis >= stage_start_time AND epoch_millis < stage_end_time
           AND stage_start_time >= {CUTOFF_MS}
@@ -42,7 +43,9 @@ PREDICTED_ROWS = {
         SELECT question_id, topic FROM chat_questions
         WHERE {sql.stripped("question")} <> '' AND asked_at >= TIMESTAMPTZ '2024-01-30 16:00:00+00'
     """,
-    "estimate_workout_calories": f"SELECT subject_id, row_id, active_kcal FROM {WORKOUT_ENERGY} WHERE start_time >= {CUTOFF_MS}",
+    "estimate_workout_calories": f"""
+        SELECT subject_id, row_id, active_kcal FROM {WORKOUT_ENERGY} WHERE start_time >= {CUTOFF_MS}
+    """,
     "forecast_daily_steps": f"""
         SELECT subject_id, day, steps AS actual_steps FROM (
             SELECT DISTINCT subject_id, DATE '2024-01-24' + unnest(range(7))::INT AS day
@@ -105,10 +108,18 @@ def test_energy_estimate_beats_a_constant_rate(predictions, sample_dir):
 def test_held_out_labels_influence_no_prediction(spark, predictions, sample_dir):
     def falsified(table, column: str, value, cutoff: date = defaults.TRAINING_CUTOFF, margin_ms: int = 0):
         is_held_out = F.col(table.time) >= to_millis(cutoff) + margin_ms
-        return read_table(spark, sample_dir, table).withColumn(column, F.when(is_held_out, value).otherwise(F.col(column)))
+        return read_table(spark, sample_dir, table).withColumn(
+            column, F.when(is_held_out, value).otherwise(F.col(column))
+        )
 
     sessions, samples, points, sets, weights = read_tables(
-        spark, sample_dir, registry.WORKOUTS, registry.PULSE_SAMPLES, registry.ROUTE_POINTS, registry.SEGMENTS, registry.WEIGHT
+        spark,
+        sample_dir,
+        registry.WORKOUTS,
+        registry.PULSE_SAMPLES,
+        registry.ROUTE_POINTS,
+        registry.SEGMENTS,
+        registry.WEIGHT,
     )
     cutoff = defaults.TRAINING_CUTOFF
     late_topic = F.when(F.col("asked_at") >= defaults.TOPIC_CUTOFF, "other").otherwise(F.col("topic"))
@@ -116,7 +127,9 @@ def test_held_out_labels_influence_no_prediction(spark, predictions, sample_dir)
         "classify_exercise_type": workouts.classify_exercise_type(
             falsified(registry.WORKOUTS, "exercise_type", 999), samples, points, sets, cutoff
         ),
-        "classify_sleep_stage": sleep.classify_sleep_stage(falsified(registry.SLEEP_STAGES, "stage_type", 1), samples, cutoff),
+        "classify_sleep_stage": sleep.classify_sleep_stage(
+            falsified(registry.SLEEP_STAGES, "stage_type", 1), samples, cutoff
+        ),
         "classify_question_topic": topics.classify_question_topic(
             read_input(spark, sample_dir, "chat_questions").withColumn("topic", late_topic), defaults.TOPIC_CUTOFF
         ),
@@ -146,7 +159,10 @@ def test_topics_with_fewer_than_two_classes(spark, taught, expected):
 
 
 def hourly_totals(data_dir: str) -> dict[str, np.ndarray]:
-    walked = f"SELECT subject_id, hour(epoch_ms(start_time)), count FROM {sql.STEP_ROWS} WHERE count > 0 AND start_time NOT NULL"
+    walked = f"""
+        SELECT subject_id, hour(epoch_ms(start_time)), count FROM {sql.STEP_ROWS}
+        WHERE count > 0 AND start_time IS NOT NULL
+    """
     totals = {}
     for subject, hour, count in duck(data_dir).execute(walked).fetchall():
         totals.setdefault(subject, np.zeros(24))[hour] += count
@@ -165,7 +181,9 @@ def test_clusters_are_settled_around_their_means(spark, data_dir):
     clusters = range(min(5, len({tuple(profile) for profile in profiles.values()})))
     assert {row.cluster for row in rows} == set(clusters)
 
-    centres = np.array([np.mean([profiles[row.subject_id] for row in rows if row.cluster == at], axis=0) for at in clusters])
+    centres = np.array(
+        [np.mean([profiles[row.subject_id] for row in rows if row.cluster == at], axis=0) for at in clusters]
+    )
     settled = 0
     for row in rows:
         distances = np.linalg.norm(centres - profiles[row.subject_id], axis=1)
@@ -179,7 +197,8 @@ def test_clusters_are_settled_around_their_means(spark, data_dir):
 def test_equal_profiles_share_a_cluster(spark, kinds):
     hours = [0] * 200 + list(range(kinds))
     steps = spark.createDataFrame(
-        [(str(at), hour * HOUR_MS, at + 1) for at, hour in enumerate(hours)], "subject_id string, start_time bigint, count bigint"
+        [(str(at), hour * HOUR_MS, at + 1) for at, hour in enumerate(hours)],
+        "subject_id string, start_time bigint, count bigint",
     )
     found = {(row.peak_hour, row.cluster) for row in rhythms.cluster_activity_profiles(steps).collect()}
     assert len(found) == kinds and len({cluster for _, cluster in found}) == min(5, kinds)
@@ -188,15 +207,24 @@ def test_equal_profiles_share_a_cluster(spark, kinds):
 def test_unusual_days_stand_out_by_level_or_by_combination(spark):
     dice = np.random.default_rng(0)
     effort = dice.normal(size=200)
-    days = {at: (10_000 + 2000 * z, 60 + 4 * z + dice.normal(0, 0.5), 7 + dice.normal(0, 0.5)) for at, z in enumerate(effort)}
+    days = {
+        at: (10_000 + 2000 * z, 60 + 4 * z + dice.normal(0, 0.5), 7 + dice.normal(0, 0.5))
+        for at, z in enumerate(effort)
+    }
     days |= {300: (10_000, 95, 7), 301: (14_000, 52, 7), 302: (14_000, 68, 7)}
-    rows = [("new", registry.STEPS.name, 0, None, None, 5, None), ("a", registry.STEPS.name, 303 * DAY_MS, None, None, 10_000, None)]
+    rows = [
+        ("new", registry.STEPS.name, 0, None, None, 5, None),
+        ("a", registry.STEPS.name, 303 * DAY_MS, None, None, 10_000, None),
+    ]
     for day, (steps, pulse, hours) in days.items():
         start = day * DAY_MS
         rows.append(("a", registry.STEPS.name, start, None, None, int(steps), None))
         rows.append(("a", registry.RESTING_PULSE.name, None, None, start, None, round(pulse)))
         rows.append(("a", registry.SLEEP_SESSIONS.name, start, start + int(hours * HOUR_MS), None, None, None))
-    schema = "subject_id string, table_name string, start_time long, end_time long, time long, count long, beats_per_minute long"
+    schema = (
+        "subject_id string, table_name string, start_time long, end_time long, time long, count long, "
+        "beats_per_minute long"
+    )
     scored = {
         (row.subject_id, (row.day - date(1970, 1, 1)).days): row
         for row in habits.score_unusual_days(spark.createDataFrame(rows, schema)).collect()

@@ -37,7 +37,9 @@ def test_ingest_reports_stores_registers_and_quarantines(spark, data_dir, tmp_pa
             return "success", ",".join(each.processed_tables)
         return "error" if each.is_archive else "ignored", None
 
-    assert_same_rows([row[:4] for row in report], [(each.object_name, each.subject_id, *outcome(each)) for each in exports])
+    assert_same_rows(
+        [row[:4] for row in report], [(each.object_name, each.subject_id, *outcome(each)) for each in exports]
+    )
     assert {row.message for row in report if row.status != "error"} == {None, "not a zip file"}
     failures = [(row.object_name, row.message) for row in report if row.status == "error"]
     assert all(message for _, message in failures)
@@ -81,7 +83,6 @@ def test_a_stop_between_two_tables_is_completed_by_the_next_run(spark, tmp_path)
     warehouse = Warehouse(spark, str(tmp_path), None)
     old = [export("a", 1, steps_archive(1, 1)), export("b", 1, steps_archive(5))]
     loader.load_new_archives(exports_frame(spark, *old), warehouse)
-    before = spark.createDataFrame(loader.stored_snapshots(warehouse).toArrow())
 
     exports = exports_frame(spark, *old, export("a", 2, steps_archive(2, **WEIGHED)))
     with pytest.raises(InterruptedError):
@@ -90,9 +91,8 @@ def test_a_stop_between_two_tables_is_completed_by_the_next_run(spark, tmp_path)
     assert warehouse.table(WEIGHT).read().count() == 0
     assert warehouse.ledger().count() == 2
 
-    loader.load_new_archives(exports, warehouse)
     assert_same_rows(
-        loader.compare_loads(before, loader.stored_snapshots(warehouse)),
+        loader.resume_ingest(exports, warehouse),
         [
             ("a", STEPS.name, "a/2.zip", 2, 1, "replaced"),
             ("a", WEIGHT.name, "a/2.zip", 0, 1, "added"),
@@ -134,7 +134,9 @@ def test_convert_reads_back_every_value_and_replaces_the_previous_copy(spark, da
 
 
 def test_replace_subject_rows_twice(spark, data_dir, tmp_path):
-    current = {subject: each for (subject, table), each in suppliers(sound_exports(data_dir)).items() if table == STEPS.name}
+    current = {
+        subject: each for (subject, table), each in suppliers(sound_exports(data_dir)).items() if table == STEPS.name
+    }
     expected = [(subject, *row, each.object_name) for subject, each in current.items() for row in each.rows[STEPS.name]]
     expected += [
         (row["subject_id"], *map(row.get, STEPS.columns), None)
@@ -142,7 +144,9 @@ def test_replace_subject_rows_twice(spark, data_dir, tmp_path):
         if row["table_name"] == STEPS.name and row["subject_id"] not in current
     ]
     for _ in range(2):
-        assert_same_rows(plans.replace_subject_rows(spark, data_dir, str(tmp_path), f"merged_{tmp_path.name}"), expected)
+        assert_same_rows(
+            plans.replace_subject_rows(spark, data_dir, str(tmp_path), f"merged_{tmp_path.name}"), expected
+        )
 
 
 def test_sync_loads_what_was_landed_and_nothing_else(spark, data_dir, tmp_path):
@@ -155,7 +159,9 @@ def test_sync_loads_what_was_landed_and_nothing_else(spark, data_dir, tmp_path):
             counts[subject, day, each.object_name] += [] if count is None else [count]
 
     result = plans.sync_exports_to_daily_steps(spark, data_dir, str(tmp_path), f"synced_{tmp_path.name}")
-    assert_same_rows(result, [(who, day, sum(steps) if steps else None, name) for (who, day, name), steps in counts.items()])
+    assert_same_rows(
+        result, [(who, day, sum(steps) if steps else None, name) for (who, day, name), steps in counts.items()]
+    )
     assert_warehouse_holds(tmp_path, loaded)
     quarantined = [row.object_name for row in Warehouse(spark, str(tmp_path)).quarantined().collect()]
     assert sorted(quarantined) == sorted(landed - {None} - {each.object_name for each in loaded})

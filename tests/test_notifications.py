@@ -27,7 +27,9 @@ def test_announced_archives_are_loaded_and_bad_deliveries_quarantined(spark, dat
 
     states = []
     for _ in range(2):
-        assert_same_rows(process_upload_notifications(spark, data_dir, str(tmp_path), f"notified_{tmp_path.name}"), expected)
+        assert_same_rows(
+            process_upload_notifications(spark, data_dir, str(tmp_path), f"notified_{tmp_path.name}"), expected
+        )
         assert_same_rows(stored_rows(tmp_path / "quarantine" / "deliveries", "event_id", "body", "reason"), failed)
         states.append(file_states(tmp_path / "parquet"))
     assert states[0] == states[1]
@@ -39,7 +41,9 @@ def test_messages_die_at_their_fifth_failure_and_are_kept_for_a_week(spark, data
     for row in table_rows(data_dir, "upload_notifications"):
         with suppress(ValueError, TypeError, KeyError):
             message_id = json.loads(row["body"])["message"]["messageId"]
-            if isinstance(message_id, str) and read_delivery(row["body"], read_exports(data_dir))[0] in ("rejected", "error"):
+            if isinstance(message_id, str) and read_delivery(
+                row["body"], read_exports(data_dir)
+            )[0] in ("rejected", "error"):
                 failures[message_id].append((row["received_at"], row["event_id"], row["body"]))
     expected = []
     for message_id, attempts in failures.items():

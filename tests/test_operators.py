@@ -34,8 +34,17 @@ def timeline() -> tuple[list[tuple], list[tuple], list[tuple]]:
     dice = random.Random(0)
     points = [(dice.choice(KEYS), near_a_boundary(dice), dice.randrange(100)) for _ in range(900)]
     spans = [(dice.choice(KEYS), row_id, near_a_boundary(dice), near_a_boundary(dice)) for row_id in range(400)]
-    spans += [("a", 900, -(10**14), 10**14), ("a", 901, 0, 10**12), *((key, 902 + at, ms, ms) for at, (key, ms, _) in enumerate(points[:9]))]
-    pairs = [(*point, *span[1:]) for point in points for span in spans if point[0] == span[0] and span[2] <= point[1] <= span[3]]
+    spans += [
+        ("a", 900, -(10**14), 10**14),
+        ("a", 901, 0, 10**12),
+        *((key, 902 + at, ms, ms) for at, (key, ms, _) in enumerate(points[:9])),
+    ]
+    pairs = [
+        (*point, *span[1:])
+        for point in points
+        for span in spans
+        if point[0] == span[0] and span[2] <= point[1] <= span[3]
+    ]
     return [*points, ("hot", None, 1)], [*spans, ("hot", 990, None, 5), ("hot", 991, 5, None)], pairs
 
 
@@ -55,7 +64,11 @@ def test_aggregate_in_intervals(spark, timeline, monkeypatch, crowded, once):
     points, spans, _ = timeline
     values = defaultdict(list)
     for key, ms, value in points:
-        groups = [row_id % 40 for owner, row_id, start, end in spans if owner == key and None not in (start, ms, end) and start <= ms <= end]
+        groups = [
+            row_id % 40
+            for owner, row_id, start, end in spans
+            if owner == key and None not in (start, ms, end) and start <= ms <= end
+        ]
         for group in set(groups) if once else groups:
             values[key, group].append(value)
     result = intervals.aggregate_in_intervals(
@@ -73,7 +86,9 @@ def test_aggregate_in_intervals(spark, timeline, monkeypatch, crowded, once):
 
 def test_without_overlap_covers_each_moment_once(spark):
     dice = random.Random(1)
-    spans = [(dice.choice(KEYS), at, start := dice.randint(-300, 300), start + dice.randint(-2, 12)) for at in range(200)]
+    spans = [
+        (dice.choice(KEYS), at, start := dice.randint(-300, 300), start + dice.randint(-2, 12)) for at in range(200)
+    ]
     pieces = intervals.without_overlap(spark.createDataFrame(spans, INTERVALS), ["subject_id"]).collect()
     covered = [(key, ms) for key, start, end in pieces for ms in range(start, end + 1)]
     assert sorted(covered) == sorted({(key, ms) for key, _, start, end in spans for ms in range(start, end + 1)})
@@ -87,24 +102,35 @@ def test_previous_rows_and_positions_carry_across_slices(spark, timeline):
         seen[key].append(order)
     linked = ordered.with_previous(spark.createDataFrame(rows, POINTS), ["subject_id"], ["ms", "value"])
     placed = ordered.with_position(linked, ["subject_id"], ["ms", "value"])
-    assert_same_rows(placed.selectExpr("subject_id", "ms", "value", "previous.ms a", "previous.value b", "position"), expected)
+    assert_same_rows(
+        placed.selectExpr("subject_id", "ms", "value", "previous.ms a", "previous.value b", "position"), expected
+    )
 
 
 def test_as_of_join(spark, timeline):
     versions, spans, _ = timeline
     expected = []
     for key, row_id, start, _ in spans:
-        earlier = [(ms, value) for owner, ms, value in versions if owner == key and None not in (ms, start) and ms <= start]
+        earlier = [
+            (ms, value) for owner, ms, value in versions if owner == key and None not in (ms, start) and ms <= start
+        ]
         expected.append((row_id, *max(earlier, default=(None, None))))
     joined = ordered.as_of_join(
-        spark.createDataFrame(spans, INTERVALS), spark.createDataFrame(versions, POINTS), ["subject_id"], "start_time", ["ms", "value"]
+        spark.createDataFrame(spans, INTERVALS),
+        spark.createDataFrame(versions, POINTS),
+        ["subject_id"],
+        "start_time",
+        ["ms", "value"],
     )
     assert_same_rows(joined.select("row_id", "ms", "value"), expected)
 
 
 def test_exact_median(spark):
     dice = random.Random(2)
-    values = {size: [dice.choice([0.0, 1.5, dice.gauss(0, 1e-4), dice.gauss(0, 1e9)]) for _ in range(size)] for size in range(1, 40)}
+    values = {
+        size: [dice.choice([0.0, 1.5, dice.gauss(0, 1e-4), dice.gauss(0, 1e9)]) for _ in range(size)]
+        for size in range(1, 40)
+    }
     rows = [(size, value) for size, found in values.items() for value in [*found, None]]
     result = ordered.exact_median(spark.createDataFrame(rows, "size int, value double"), ["size"], "value")
     assert_same_rows(result, [(size, median(found)) for size, found in values.items()])
@@ -113,7 +139,12 @@ def test_exact_median(spark):
 def test_highest_rate_in_an_hour_that_spans_many_batches(spark):
     dice = random.Random(3)
     spans = [
-        (dice.choice(KEYS), start := dice.randint(-4000, 4000), start + dice.choice([1, 2, 7, 64, 300]), dice.random() + 0.01)
+        (
+            dice.choice(KEYS),
+            start := dice.randint(-4000, 4000),
+            start + dice.choice([1, 2, 7, 64, 300]),
+            dice.random() + 0.01,
+        )
         for _ in range(1500)
     ]
     highest = defaultdict(dict)
@@ -121,14 +152,18 @@ def test_highest_rate_in_an_hour_that_spans_many_batches(spark):
         for ms in range(start, end):
             highest[key, ms // HOUR_MS][ms] = rate
     frame = spark.createDataFrame(spans, "subject_id string, start_time bigint, end_time bigint, rate double")
-    assert_same_rows(accumulate_highest_rate(frame), [(*key, sum(rates.values()), len(rates)) for key, rates in highest.items()])
+    assert_same_rows(
+        accumulate_highest_rate(frame), [(*key, sum(rates.values()), len(rates)) for key, rates in highest.items()]
+    )
 
 
 @pytest.mark.parametrize("tile_cells", [1, 7, 100])
 def test_connected_areas_join_across_tiles_and_do_not_wrap(spark, tile_cells):
     dice = random.Random(4)
     cells = {(dice.randint(-40, 40), dice.randint(-40, 0)) for _ in range(1200)}
-    snake = {(x, y) for x in range(-40, 41, 2) for y in range(5, 41)} | {(x, 5 if x % 4 == 1 else 40) for x in range(-39, 40, 2)}
+    snake = {
+        (x, y) for x in range(-40, 41, 2) for y in range(5, 41)
+    } | {(x, 5 if x % 4 == 1 else 40) for x in range(-39, 40, 2)}
     expected = [(*cell, *area) for cell, area in flood_fill(cells | snake).items()]
     frame = spark.createDataFrame(sorted(cells | snake), "cell_x bigint, cell_y bigint")
     assert_same_rows(connected_areas(frame, extent=40, tile_cells=tile_cells), expected)
@@ -150,9 +185,16 @@ def test_simplify_lines(spark, stretch_points):
         assert kept == best if len(line) <= stretch_points else len(kept) <= 1.1 * len(best)
 
 
+def test_a_long_zigzag_keeps_every_corner(spark):
+    zigzag = spark.range(60_000).selectExpr("0 AS name", "id + 1 AS position", "id * 10D AS x", "id % 2 * 100D AS y")
+    assert simplify_lines(zigzag, ["name"], "x", "y", 1.0).count() == 60_000
+
+
 def neighbours_of(spark, vectors: np.ndarray, **options) -> float:
     units = {f"v{at}": vector / np.linalg.norm(vector) for at, vector in enumerate(vectors)}
-    items = spark.createDataFrame([(name, unit.tolist()) for name, unit in units.items()], "id string, vector array<double>")
+    items = spark.createDataFrame(
+        [(name, unit.tolist()) for name, unit in units.items()], "id string, vector array<double>"
+    )
     return neighbour_recall(nearest_neighbours(items, 5, **options).collect(), units, 5)
 
 

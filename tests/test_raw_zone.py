@@ -46,7 +46,8 @@ def test_a_folder_is_loaded_with_a_report_on_every_visible_file(spark, tmp_path)
 
     report = ingest_exports(spark, str(folder.parent), str(tmp_path / "out"), database=None)
     assert_same_rows(
-        report.select("object_name", "status"), [("007/1.zip", "success"), ("007/2.zip", "error"), ("007/3.ZIP", "ignored")]
+        report.select("object_name", "status"),
+        [("007/1.zip", "success"), ("007/2.zip", "error"), ("007/3.ZIP", "ignored")],
     )
     manifest = archive_manifest(raw_zone.list_exports(spark, str(folder.parent)))
     assert_same_rows(manifest.where("is_latest").select("file_name", "size_bytes"), [("2.zip", 0)])

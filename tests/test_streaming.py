@@ -70,7 +70,9 @@ def test_restarts_lose_and_double_nothing(spark, awkward_dir, tmp_path, name, ta
 def test_change_events_are_counted_and_passed_on_once(spark, awkward_dir, tmp_path):
     result = run_in_parts(spark, streams.stream_change_event_counts, awkward_dir, tmp_path, "change_events")
     assert_matches_sql(result, streams.STREAM_CHANGE_EVENT_COUNTS_SQL, awkward_dir)
-    updates = {(row["event_id"],) for row in table_rows(awkward_dir, "change_events") if row["resource_state"] == "update"}
+    updates = {
+        (row["event_id"],) for row in table_rows(awkward_dir, "change_events") if row["resource_state"] == "update"
+    }
     assert_same_rows(stored_rows(tmp_path / "out" / "accepted_events", "event_id"), updates)
 
 

@@ -1,4 +1,4 @@
-"""Answers worked out by hand for one subject, on Tuesday 30 January 2024. A twin with the same row ids must not matter."""
+"""Answers worked out by hand for Tuesday 30 January 2024. A twin subject with the same row ids must not matter."""
 
 from __future__ import annotations
 
@@ -71,13 +71,17 @@ def test_steps(tables):
     steps = tables[registry.STEPS]
     days = [(date(2024, 1, day), total) for day, total in [(22, 900), (23, 4000), (29, 500), (30, 1500)]]
     assert_answer(daily.daily_steps(steps), *days)
-    assert_answer(questions.steps_last_7_days(steps, TODAY), *((*day, place) for place, day in enumerate(days) if place))
+    assert_answer(
+        questions.steps_last_7_days(steps, TODAY), *((*day, place) for place, day in enumerate(days) if place)
+    )
     assert_answer(questions.avg_steps_this_week(steps, TODAY), (2000.0, 3))
     assert_answer(questions.most_walked_weekday(steps), (3, 2750.0))
 
 
 def test_sleep(tables):
-    assert_answer(questions.deep_sleep_hours(tables[registry.SLEEP_STAGES], TODAY), ("last_week", 1.5), ("this_week", 0.75))
+    assert_answer(
+        questions.deep_sleep_hours(tables[registry.SLEEP_STAGES], TODAY), ("last_week", 1.5), ("this_week", 0.75)
+    )
     assert_answer(questions.avg_sleep_hours(tables[registry.SLEEP_SESSIONS]), (7.25, 2))
 
 
