@@ -49,19 +49,20 @@ class ReadOnlySql:
         try:
             self._check(sql)
             return self._session.sql(sql)
-        except ParseException as error:
-            raise RefusedSql(f"not a single query: {first_line(error)}") from error
         except AnalysisException as error:
             raise RefusedSql(first_line(error)) from error
 
     def _check(self, sql: str) -> None:
         """``spark.sql`` runs a command at once, so the text first goes through Spark's parser alone."""
         parser = self._session._jsparkSession.sessionState().sqlParser()
-        # In Spark's grammar, only a query can follow these two words.
-        described = parser.parsePlan(f"DESCRIBE QUERY {sql}")
-        if described.nodeName() != "DescribeQueryCommand":
-            raise RefusedSql("not a single query")
-        outline = described.plan().treeString()
+        outline = parser.parsePlan(sql).treeString()
+        try:
+            # In Spark's grammar, only a query can follow these two words.
+            is_query = parser.parsePlan(f"DESCRIBE QUERY {sql}").nodeName() == "DescribeQueryCommand"
+        except ParseException:
+            is_query = False
+        if not is_query:
+            raise RefusedSql("this is a command, not a single query")
         if FORBIDDEN_IN_PLAN.search(outline):
             raise RefusedSql("scripts, Java calls and computed table names are not allowed")
         for relation in re.findall(r"'UnresolvedRelation \[([^\]]*)", outline):

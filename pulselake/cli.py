@@ -23,6 +23,7 @@ from pulselake.plans.monitoring import freshness_status
 from pulselake.registry import DEFAULT_DATABASE
 from pulselake.session import build_session
 from pulselake.sources.catalog import register_views
+from pulselake.sources.files import exists
 from pulselake.sources.raw_zone import stream_archives
 from pulselake.streaming.arrivals import ingest_job
 
@@ -34,8 +35,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, plan in sorted(all_plans().items()):
             print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
         return 0
+    spark = spark or build_session()
     try:
-        result = args.run(spark or build_session(), args)
+        if "data_dir" in args and not exists(spark, args.data_dir):
+            raise ValueError(f"the data folder {args.data_dir} does not exist")
+        result = args.run(spark, args)
         if args.save:
             result.write.parquet(args.save, compression="zstd")
         else:

@@ -26,7 +26,7 @@ def snapshot_changes(exports: DataFrame, table: SourceTable) -> DataFrame:
     if table.key != "row_id":
         raise ValueError(f"{table.name} has no row_id to compare snapshots by")
     values = F.struct(*(name for name in table.columns if name != "row_id"))
-    decoded = read_listed(exports, _snapshot_chain(exports, table), [table])
+    decoded = read_listed(exports, _snapshot_chain(exports, table).withColumn("supplies", F.lit(table.bit)), [table])
     sides = F.array(
         F.struct(F.struct(*VERSION).alias("version"), F.lit(True).alias("is_new")),
         F.struct(F.col("next").alias("version"), F.lit(False).alias("is_new")),

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pulselake.analytics.calendar import event_times
 from pulselake.ingest import snapshots
 from pulselake.ingest.snapshots import NOT_A_ZIP, VERSION, is_archive
+from pulselake.ingest.staging import StagedSnapshot
 from pulselake.ingest.warehouse import Warehouse
 from pulselake.registry import DEFAULT_DATABASE, TABLES, SourceTable
 from pulselake.session import run_concurrently
 from pulselake.sources.raw_zone import list_exports
 from pulselake.sources.scratch import Scratch, materialize
 from pulselake.sources.sqlite import decoded_rows
-from pulselake.sources.tables import is_table, read_warehouse_files
+from pulselake.sources.tables import read_warehouse_files
 
 
 def ingest_exports(
@@ -56,17 +57,12 @@ def load_new_archives(exports: DataFrame, warehouse: Warehouse) -> None:
         checked = scratch.keep(snapshots.check_archives(_unrecorded(exports, ledger, scratch)))
         loaded = snapshots.table_offers(ledger.join(checked, "subject_id", "left_semi"))
         suppliers = snapshots.latest_snapshot(snapshots.table_offers(checked), loaded, ["subject_id", "table_name"])
-        listed = scratch.keep(snapshots.reading_list(suppliers))
+        staged = StagedSnapshot(exports, suppliers, warehouse.bucket(), scratch)
 
-        changed = listed.agg(F.bit_or("supplies")).first()[0] or 0
-        if tables := [table for table in TABLES if table.bit & changed]:
-            decoded = scratch.keep(snapshots.read_listed(exports, listed, tables))
+        def publish(table: SourceTable) -> None:
+            warehouse.replace_table(staged.rows(table), table, staged.subjects(table), table in staged.grouped)
 
-            def publish(table: SourceTable) -> None:
-                subjects = listed.where(F.col("supplies").bitwiseAND(table.bit) != 0)
-                warehouse.replace_table(decoded_rows(decoded, table, "subject_id"), table, subjects)
-
-            run_concurrently(spark, publish, tables)
+        run_concurrently(spark, publish, staged.tables)
         warehouse.register()
         if not checked.isEmpty():
             warehouse.quarantine_failures(checked)
@@ -83,10 +79,10 @@ def _unrecorded(exports: DataFrame, ledger: DataFrame, scratch: Scratch) -> Data
 def convert_to_parquet(exports: DataFrame, warehouse: Warehouse) -> None:
     """Write the current snapshot of all tables in place of the previous copy. This keeps no ledger."""
     with Scratch(warehouse.spark) as scratch:
-        decoded = scratch.keep(snapshots.current_snapshot(exports, TABLES))
+        staged = StagedSnapshot(exports, snapshots.current_suppliers(exports), warehouse.bucket(), scratch)
 
         def write(table: SourceTable) -> None:
-            warehouse.table(table).overwrite(decoded_rows(decoded, table, "subject_id"))
+            warehouse.table(table).overwrite(staged.rows(table), table in staged.grouped)
 
         run_concurrently(warehouse.spark, write, TABLES)
     warehouse.register()
@@ -97,9 +93,8 @@ def reload_table(exports: DataFrame, warehouse: Warehouse, table: SourceTable) -
 
     Returns the stored table, with the ``object_name`` that supplied each row; it is null for rows that were kept.
     """
-    offers = snapshots.table_offers(snapshots.check_archives(exports)).where(is_table(table))
-    suppliers = materialize(snapshots.latest_snapshot(offers))
-    decoded = snapshots.read_listed(exports, suppliers, [table])
+    suppliers = materialize(snapshots.current_suppliers(exports, [table]))
+    decoded = snapshots.read_listed(exports, suppliers.withColumn("supplies", F.lit(table.bit)), [table])
     warehouse.replace_table(decoded_rows(decoded, table, "subject_id"), table, suppliers)
     warehouse.register([table])
     return warehouse.table(table).read().join(suppliers.select("subject_id", "object_name"), "subject_id", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulselake.registry import TABLES, SourceTable
 from pulselake.sources.scratch import materialize
-from pulselake.sources.sqlite import decode_archives, inspect_archives
+from pulselake.sources.sqlite import decode_archives, decoded_table, inspect_archives, spread_paths
 from pulselake.sources.tables import is_table
 
 # Identifies one upload, and orders a subject's uploads from oldest to newest.
@@ -42,12 +42,11 @@ def latest_snapshot(
     candidates: DataFrame, loaded: DataFrame | None = None, keys: Sequence[str] = ("subject_id",)
 ) -> DataFrame:
     """Each key's newest candidate, unless one as new is ``loaded``, so late and repeated uploads change nothing."""
-    columns = [*keys, *VERSION]
     if loaded is None:
-        return newest(candidates.select(*columns), *keys)
+        return newest(candidates, *keys)
     known = newest(loaded, *keys).select(*keys, F.struct(*VERSION).alias("_loaded"))
     is_newer = F.col("_loaded").isNull() | (F.struct(*VERSION) > F.col("_loaded"))
-    return newest(candidates.select(*columns), *keys).join(known, list(keys), "left").where(is_newer).select(*columns)
+    return newest(candidates, *keys).join(known, list(keys), "left").where(is_newer).drop("_loaded")
 
 
 def check_archives(exports: DataFrame) -> DataFrame:
@@ -73,30 +72,31 @@ def table_offers(checked: DataFrame) -> DataFrame:
 
 
 def reading_list(suppliers: DataFrame) -> DataFrame:
-    """One row per archive with the tables that it ``supplies``, so that it is opened once for all of them."""
+    """One row per archive, with the tables that it ``supplies`` and their ``sizes``, so that it is opened once."""
     bits = F.map_from_arrays(F.lit([table.name for table in TABLES]), F.lit([table.bit for table in TABLES]))
-    return suppliers.groupBy("subject_id", *VERSION).agg(F.bit_or(bits[F.col("table_name")]).alias("supplies"))
+    return suppliers.groupBy("subject_id", *VERSION).agg(
+        F.bit_or(bits[F.col("table_name")]).alias("supplies"),
+        F.collect_list(F.struct("table_name", "row_count")).alias("sizes"),
+    )
 
 
 def read_listed(exports: DataFrame, listed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     """Decode the listed archives only. The join key is unique, so a subject with many exports causes no skew."""
-    return decode_archives(exports.join(listed, ["subject_id", *VERSION]), tables)
+    return decode_archives(spread_paths(exports.join(listed, ["subject_id", *VERSION])), tables)
 
 
-def current_snapshot(exports: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """Decode, for each subject and table, the newest sound archive that has rows for it.
+def current_suppliers(exports: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
+    """For each subject and table, the newest sound archive that has rows for it.
 
-    Archives are checked first and the winners chosen from those few bytes; superseded rows are never decoded.
+    This needs only the check of each archive, so superseded rows are never decoded.
     """
-    offers = table_offers(check_archives(exports)).where(is_table(*tables))
-    return read_listed(exports, materialize(reading_list(newest(offers, "subject_id", "table_name"))), tables)
+    return newest(table_offers(check_archives(exports)).where(is_table(*tables)), "subject_id", "table_name")
 
 
 def current_records(exports: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """The current rows of a few tables as stacked records, in one pass over the archives."""
-    decoded = current_snapshot(exports, tables)
-    name = F.coalesce(*(F.when(F.col(table.name).isNotNull(), table.name) for table in tables))
-    rows = decoded.withColumn("table_name", name)
+    """The current rows of a few tables as stacked records, decoded together."""
+    listed = materialize(reading_list(current_suppliers(exports, tables)).drop("sizes"))
+    rows = read_listed(exports, listed, tables).withColumn("table_name", decoded_table(tables))
     # A decoded row fills one array only, so these steps do not multiply each other.
     for table in tables:
         rows = rows.withColumn(table.name, F.explode_outer(table.name))

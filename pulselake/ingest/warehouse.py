@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.ingest.snapshots import VERSION, newest, table_offers
-from pulselake.registry import DEFAULT_DATABASE, TABLES, SourceTable, source_table
+from pulselake.registry import DEFAULT_DATABASE, PULSE_SAMPLES, TABLES, SourceTable, source_table
 from pulselake.sources.catalog import register_tables
 from pulselake.sources.store import StoredTable, append_new, column_names, scan_parquet
 from pulselake.sources.tables import read_warehouse_files, stack, warehouse_path
@@ -45,20 +45,27 @@ class Warehouse:
         table = source_table(table)
         return StoredTable.by_hash(self.spark, warehouse_path(self.root, table), table.schema, buckets=self.buckets)
 
+    def bucket(self) -> Column:
+        """A subject's partition in the largest table."""
+        return self.table(PULSE_SAMPLES).partition
+
     def records(self, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
         """The stored rows of several tables, stacked and tagged with ``table_name``."""
         return stack(file.rows for file in read_warehouse_files(self.spark, self.root, tables))
 
-    def replace_table(self, rows: DataFrame, table: str | SourceTable, subjects: DataFrame | None = None) -> None:
+    def replace_table(
+        self, rows: DataFrame, table: str | SourceTable, subjects: DataFrame | None = None, grouped: bool = False
+    ) -> None:
         """Truncate and reload the subjects in ``rows``; everyone else's rows stay. Missing columns become null.
 
-        A caller that already knows the ``subjects`` saves a pass over the rows.
+        A caller that already knows the ``subjects`` saves a pass over the rows, and one whose rows are ``grouped``
+        by bucket saves a shuffle.
         """
         table = source_table(table)
         present = project_columns(rows, table)
         values = {name: F.col(name) if name in present.columns else F.lit(None) for name in table.columns}
         complete = present.withColumns({name: values[name].cast(kind) for name, kind in table.types.items()})
-        self.table(table).replace((rows if subjects is None else subjects).select("subject_id"), complete)
+        self.table(table).replace((rows if subjects is None else subjects).select("subject_id"), complete, grouped)
 
     def register(self, tables: Sequence[SourceTable] = TABLES) -> None:
         """Create the catalog database and its tables if they are missing, and have them see the current files."""

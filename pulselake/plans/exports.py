@@ -41,7 +41,8 @@ FROM export_archives
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's newest archive."""
-    return snapshots.latest_snapshot(read_input(spark, data_dir, "export_archives").where(snapshots.is_archive()))
+    archives = read_input(spark, data_dir, "export_archives").where(snapshots.is_archive())
+    return snapshots.latest_snapshot(archives.select("subject_id", *snapshots.VERSION))
 
 
 LATEST_SNAPSHOT_SQL = """

@@ -49,7 +49,7 @@ class SourceTable:
     def key(self) -> str:
         return "row_id" if "row_id" in self.types else "parent_key"
 
-    @property
+    @cached_property
     def bit(self) -> int:
         """Stands for the table in a set of tables that has to fit in one number."""
         return 1 << [table.name for table in TABLES].index(self.name)

@@ -44,13 +44,13 @@ class Scratch:
     def new_path(self) -> str:
         return f"{self._own_folder}/{uuid.uuid4().hex}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once and read them back.
 
         Besides cutting the lineage, this gives Spark the true size, so that only a small table is broadcast.
         """
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:

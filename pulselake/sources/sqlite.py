@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +40,13 @@ class MissingDatabase(ArchiveError):
     """No member of the ZIP has the database's name."""
 
 
+def spread_paths(archives: DataFrame) -> DataFrame:
+    """Deal archives given by path out evenly. Paths are so small that Spark would hand them all to a few tasks."""
+    if "content" in archives.columns:
+        return archives
+    return archives.repartition(archives.sparkSession.sparkContext.defaultParallelism)
+
+
 def extract_member(archives: DataFrame, suffix: str = DATABASE_SUFFIX, keep_bytes: bool = False) -> DataFrame:
     """Find each archive's first member whose name ends in ``suffix`` and fingerprint it.
 
@@ -58,8 +65,8 @@ def extract_member(archives: DataFrame, suffix: str = DATABASE_SUFFIX, keep_byte
 
     fields = "status string, member string, db_bytes bigint, db_sha256 string"
     if keep_bytes:
-        return _map_archives(archives, extract, f"{fields}, db binary", batch_size=1)
-    return _map_archives(archives, extract, fields)
+        return _map_archives(spread_paths(archives), extract, f"{fields}, db binary", batch_size=1)
+    return _map_archives(spread_paths(archives), extract, fields)
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
             yield {"error": str(error)}
 
     fields = "error string, tables array<struct<table_name: string, columns: array<string>, row_count: bigint>>"
-    return _map_archives(archives, inspect, fields)
+    return _map_archives(spread_paths(archives), inspect, fields)
 
 
 def decode_archives(archives: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
@@ -86,18 +93,22 @@ def decode_archives(archives: DataFrame, tables: Sequence[SourceTable]) -> DataF
 
     The result has one array column per table. Each of its rows fills one of them with a chunk of that table's rows,
     so whoever reads it back from Parquet touches only the table that it asks for (see ``decoded_rows``).
-    An optional input column ``supplies``, a sum of ``SourceTable.bit``, narrows the tables for each archive.
+
+    Archives that are known to be sound may come with ``supplies``, the ``SourceTable.bit`` of each table to read from
+    them. They are not checked again, and if one has changed for the worse, the job fails rather than miss its rows.
     """
 
     def decode(content: bytes, archive: dict) -> Iterator[dict]:
-        try:
-            database = _Database(content)
-        except ArchiveError:
-            return
+        if "supplies" in archive:
+            database = _Database(content, [table for table in tables if archive["supplies"] & table.bit], check=False)
+        else:
+            try:
+                database = _Database(content)
+            except ArchiveError:
+                return
         with closing(database):
-            for table in tables:
-                if table.name in database.row_counts and archive.get("supplies", table.bit) & table.bit:
-                    yield from ({table.name: chunk} for chunk in database.chunks(table))
+            for table in filter(database.sources, tables):
+                yield from ({table.name: chunk} for chunk in database.chunks(table))
 
     fields = ", ".join(f"{table.name} array<struct<{table.ddl}>>" for table in tables)
     return _map_archives(archives, decode, fields)
@@ -108,19 +119,21 @@ def decoded_rows(decoded: DataFrame, table: SourceTable, *columns: str) -> DataF
     return decoded.select(*columns, F.inline(table.name))
 
 
+def decoded_table(tables: Sequence[SourceTable]) -> Column:
+    """The name of the table whose chunk a row of ``decode_archives`` holds, if it is one of ``tables``."""
+    return F.coalesce(*(F.when(F.col(table.name).isNotNull(), table.name) for table in tables))
+
+
 def scan_sqlite_table(archives: DataFrame, table: str | SourceTable) -> DataFrame:
     """Every row of one source table in every sound archive. A wanted column that an archive lacks is null."""
     table = source_table(table)
-    return decoded_rows(decode_archives(archives, [table]), table, "object_name", "subject_id")
+    return decoded_rows(decode_archives(spread_paths(archives), [table]), table, "object_name", "subject_id")
 
 
 def _map_archives(
     archives: DataFrame, read: Callable[[bytes, dict], Iterator[dict]], fields: str, batch_size: int = RESULTS_PER_BATCH
 ) -> DataFrame:
     has_bytes = "content" in archives.columns
-    if not has_bytes:
-        # Paths are so small that Spark would hand them all to a few tasks.
-        archives = archives.repartition(archives.sparkSession.sparkContext.defaultParallelism, "path")
     schema = StructType([*archives.drop("content", "path", "supplies").schema, *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -157,15 +170,16 @@ def _unzip(content: bytes, suffix: str) -> tuple[str, bytes]:
 
 
 class _Database:
-    """An archive's database. Opening it raises ``ArchiveError`` unless all wanted columns read as their types."""
+    """Some tables of an archive's database. With ``check``, all their wanted columns must read as their types."""
 
-    def __init__(self, content: bytes) -> None:
-        self.columns: dict[str, list[str]] = {}
-        self.row_counts: dict[str, int] = {}
+    def __init__(self, content: bytes, tables: Sequence[SourceTable] = TABLES, check: bool = True) -> None:
         image = _unzip(content, DATABASE_SUFFIX)[1]
         self._connection = sqlite3.connect(":memory:")
         try:
             self._load(image)
+            self.columns = self._stored_columns(tables)
+            checked = filter(self.sources, tables) if check else ()
+            self.row_counts = {table.name: self._checked_row_count(table) for table in checked}
         except (sqlite3.Error, UnicodeError, ArchiveError) as error:
             self.close()
             raise ArchiveError(f"unusable database: {error}") from error
@@ -173,16 +187,25 @@ class _Database:
     def close(self) -> None:
         self._connection.close()
 
+    def sources(self, table: SourceTable) -> dict[str, str]:
+        """The quoted stored column behind each wanted column that is present, matched in exact case."""
+        present = self.columns.get(table.name, ())
+        names = {name: name if name in present else table.other_names.get(name) for name in table.types}
+        return {name: f'"{stored}"' for name, stored in names.items() if stored in present}
+
     def chunks(self, table: SourceTable) -> Iterator[list[tuple]]:
-        sources = self._sources(table)
+        sources = self.sources(table)
         values = [
             f"CAST({sources.get(name, 'NULL')} AS REAL)" if kind == "double" else sources.get(name, "NULL")
             for name, kind in table.types.items()
         ]
-        cursor = self._connection.execute(f"SELECT {', '.join(values)} FROM {table.name}")
+        cursor = self._connection.execute(f"SELECT {', '.join(values)} FROM {table.name} NOT INDEXED")
         while chunk := cursor.fetchmany(CHUNK_ROWS):
             yield chunk
 
+    def _first_row(self, sql: str) -> tuple:
+        return self._connection.execute(sql).fetchone()
+
     def _load(self, image: bytes) -> None:
         if image[18:20] == b"\2\2":
             # These header bytes ask for a write-ahead log, which a database in memory cannot have.
@@ -190,33 +213,27 @@ class _Database:
             image[18:20] = b"\1\1"
         if image:
             self._connection.deserialize(image)
-        # Views are left out: they would run SQL that came with the archive.
-        names = self._connection.execute("SELECT lower(name) FROM sqlite_master WHERE type = 'table'")
-        stored = {name for (name,) in names}
         # SQLite would fill the rest of a cut last page with zeros, and read rows from it.
-        pages, each = (self._connection.execute(f"PRAGMA page_{fact}").fetchone()[0] for fact in ("count", "size"))
-        if len(image) < pages * each:
+        if len(image) < self._first_row("PRAGMA page_count")[0] * self._first_row("PRAGMA page_size")[0]:
             raise ArchiveError("the file is cut short")
-        for table in TABLES:
-            if table.name in stored:
-                described = self._connection.execute(f"SELECT * FROM {table.name} LIMIT 0").description
-                self.columns[table.name] = [column[0] for column in described]
-                if self._sources(table):
-                    self.row_counts[table.name] = self._checked_row_count(table)
-
-    def _sources(self, table: SourceTable) -> dict[str, str]:
-        """The quoted stored column behind each wanted column that is present, matched in exact case."""
-        present = self.columns[table.name]
-        names = {name: name if name in present else table.other_names.get(name) for name in table.columns}
-        return {name: f'"{stored}"' for name, stored in names.items() if stored in present}
+
+    def _stored_columns(self, tables: Sequence[SourceTable]) -> dict[str, list[str]]:
+        run = self._connection.execute
+        # Views are left out: they would run SQL that came with the archive.
+        stored = {name for (name,) in run("SELECT lower(name) FROM sqlite_master WHERE type = 'table'")}
+        return {
+            table.name: [name for name, *_ in run(f"SELECT * FROM {table.name} NOT INDEXED LIMIT 0").description]
+            for table in tables
+            if table.name in stored
+        }
 
     def _checked_row_count(self, table: SourceTable) -> int:
-        sources, types = self._sources(table), table.types
+        sources, types = self.sources(table), table.types
         misfit = " ".join(
             f"WHEN typeof({stored}) NOT IN ({STORAGE_CLASSES[types[name]]}) AND {stored} NOT NULL THEN '{name}'"
             for name, stored in sources.items()
         )
-        rows, wrong = self._connection.execute(f"SELECT count(*), max(CASE {misfit} END) FROM {table.name}").fetchone()
+        rows, wrong = self._first_row(f"SELECT count(*), max(CASE {misfit} END) FROM {table.name} NOT INDEXED")
         if wrong:
             raise ArchiveError(f"{table.name}.{wrong} holds a value that is not a {types[wrong]}")
         if "string" in types.values():

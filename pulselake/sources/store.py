@@ -115,16 +115,16 @@ class StoredTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*folders)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(self._arranged(rows), self.path, "static")
+    def overwrite(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Make ``rows`` the whole table. Rows that are already ``grouped`` by partition are not shuffled."""
+        self._write(self._arranged(rows, grouped), self.path, "static")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows that share their key."""
         with cached(rows) if self.partitions() else nullcontext():
             self.replace(rows.select(*key), rows)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, grouped: bool = False) -> None:
         """Remove the stored rows that match ``keys`` and add ``rows``, each of which matches one of the keys.
 
         Spark swaps a partition by deleting it and moving the new one in. A stop between the two would lose the rows
@@ -132,14 +132,14 @@ class StoredTable:
         """
         touched = self.partitions_of(keys)
         if not touched:
-            self._write(self._arranged(rows), self.path)
+            self._write(self._arranged(rows, grouped), self.path)
             return
         same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in keys.columns]
         changed = as_lookup(keys.distinct()).alias("changed")
         others = self.read_partitions(touched).alias("stored").join(changed, same_key, "left_anti")
 
         staged = f"{self._redo_folder}/{uuid.uuid4().hex}"
-        self._write(self._arranged(others.unionByName(rows.select(*others.columns))), staged, "static")
+        self._write(self._arranged(others.unionByName(rows.select(*others.columns)), grouped), staged, "static")
         for number in touched - self._partitions_in(staged):
             make_folder(self.spark, self._folder(f"{staged}/{EMPTIED}", number))
         make_folder(self.spark, f"{staged}/{READY}")
@@ -167,10 +167,10 @@ class StoredTable:
         prefix = f"{self.partition_name}="
         return {int(name.removeprefix(prefix)) for name in child_names(self.spark, root) if name.startswith(prefix)}
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """Rebalancing gives a small partition one file, and spreads a large one over several tasks."""
         numbered = rows.select(*column_names(self.schema)).withColumn(self.partition_name, self.partition)
-        return numbered.hint("rebalance", self.partition_name)
+        return numbered if grouped else numbered.hint("rebalance", self.partition_name)
 
     def _publish(self, staged: str) -> None:
         self._write(

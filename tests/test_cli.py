@@ -55,7 +55,8 @@ def test_ask_uses_the_named_model(spark, awkward_dir, tmp_path):
     [
         (["run", "daily_stepz", "DATA"], "no plan"),
         (["run", "daily_steps", "DATA", "today=2024-01-01"], "no parameter"),
-        (["run", "daily_steps", "DATA/missing"], "PATH_NOT_FOUND"),
+        (["run", "daily_steps", "DATA/missing"], "does not exist"),
+        (["run", "daily_steps", "DATA/.."], "PATH_NOT_FOUND"),
         (["sql", "DATA", "DROP TABLE steps_record_table"], "not a single query"),
     ],
 )

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from statistics import fmean
 
 import pytest
+from pyspark.errors import PythonException
 
 from pulselake.functions.time import DAY_MS
 from pulselake.plans import exports as plans
@@ -100,6 +101,12 @@ def test_a_database_cut_inside_its_last_page_is_unsound(spark):
     assert "cut short" in sqlite.inspect_archives(archives).first().error
 
 
+def test_an_archive_that_breaks_after_its_check_fails_the_job(spark):
+    archives = exports_frame(spark, export("a", 1, b"broken")).selectExpr("*", f"{TABLES[0].bit} AS supplies")
+    with pytest.raises(PythonException, match="unreadable ZIP"):
+        sqlite.decode_archives(archives, TABLES).collect()
+
+
 def test_an_oversized_database_is_reported_not_unpacked(spark, monkeypatch):
     monkeypatch.setattr(sqlite, "MAX_DATABASE_BYTES", 100)
     archives = exports_frame(spark, export("a", 1, zipped(("big_export.db", database(t=("a", [(1,)]))))))

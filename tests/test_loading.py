@@ -11,12 +11,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pulselake.functions.time import DAY_MS
-from pulselake.ingest import changes, loader
+from pulselake.ingest import changes, loader, staging
 from pulselake.ingest.warehouse import Warehouse
 from pulselake.plans import ingest as plans
 from pulselake.plans import monitoring
 from pulselake.plans.deliveries import LAND_CHANGED_EXPORTS_SQL
 from pulselake.registry import STEPS, TABLES, WEIGHT, source_table
+from pulselake.sources.tables import read_input
 from tests.compare import assert_same_rows, duck
 from tests.exports import export, exports_frame, read_exports, sound_exports, steps_archive, suppliers, table_rows
 from tests.stored import assert_warehouse_holds, file_states, stored_rows
@@ -73,12 +74,25 @@ def test_a_load_replaces_only_its_own_subjects_and_tables(spark, tmp_path):
     assert spark.table("replaced_subjects.steps_record_table").count() == 3
 
 
+def test_a_large_load_groups_archives_instead_of_shuffling_rows(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_FILE", 40)
+    warehouse = Warehouse(spark, str(tmp_path), None, buckets=5)
+    exports = read_input(spark, sample_dir, "export_archives")
+    middle = read_exports(sample_dir)[50].modified_ms
+
+    loader.load_new_archives(exports.where(f"modified_ms < {middle}"), warehouse)
+    files = list((tmp_path / "parquet" / TABLES[0].name).rglob("*.parquet"))
+    assert 5 < len(files) < 5 + spark.sparkContext.defaultParallelism
+    loader.load_new_archives(exports, warehouse)
+    assert_warehouse_holds(tmp_path, sound_exports(sample_dir))
+
+
 def test_a_stop_between_two_tables_is_completed_by_the_next_run(spark, tmp_path):
     class Failing(Warehouse):
-        def replace_table(self, rows, table, subjects=None):
+        def replace_table(self, rows, table, *options):
             if table is WEIGHT:
                 raise InterruptedError
-            super().replace_table(rows, table, subjects)
+            super().replace_table(rows, table, *options)
 
     warehouse = Warehouse(spark, str(tmp_path), None)
     old = [export("a", 1, steps_archive(1, 1)), export("b", 1, steps_archive(5))]
