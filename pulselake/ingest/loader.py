@@ -36,7 +36,7 @@ def ingest_exports(
     load_new_archives(exports, warehouse)
 
     status = F.when(~is_archive(), "ignored").when(F.col("error").isNull(), "success").otherwise("error")
-    return exports.join(warehouse.ledger(), ["subject_id", *VERSION], "left").select(
+    return exports.join(warehouse.ledger().read(), ["subject_id", *VERSION], "left").select(
         "object_name",
         "subject_id",
         status.alias("status"),
@@ -54,8 +54,11 @@ def load_new_archives(exports: DataFrame, warehouse: Warehouse) -> None:
     """
     spark, ledger = warehouse.spark, warehouse.ledger()
     with Scratch(spark) as scratch:
-        checked = scratch.keep(snapshots.check_archives(_unrecorded(exports, ledger, scratch)))
-        loaded = snapshots.table_offers(ledger.join(checked, "subject_id", "left_semi"))
+        buckets = ledger.partitions_of(exports)
+        recorded = ledger.read_partitions(buckets)
+        pending = _unrecorded(exports, recorded, scratch) if buckets else exports
+        checked = scratch.keep(snapshots.check_archives(pending))
+        loaded = snapshots.table_offers(recorded.join(checked, "subject_id", "left_semi")) if buckets else None
         suppliers = snapshots.latest_snapshot(snapshots.table_offers(checked), loaded, ["subject_id", "table_name"])
         staged = StagedSnapshot(exports, suppliers, warehouse.bucket(), scratch)
 
@@ -64,15 +67,15 @@ def load_new_archives(exports: DataFrame, warehouse: Warehouse) -> None:
 
         run_concurrently(spark, publish, staged.tables)
         warehouse.register()
-        if not checked.isEmpty():
+        archives, failures = checked.agg(F.count("*"), F.count("error")).first()
+        if failures:
             warehouse.quarantine_failures(checked)
+        if archives:
             warehouse.record(checked)
 
 
 def _unrecorded(exports: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame:
     """Compares names only, so that the bytes of archives that are already recorded never enter a shuffle."""
-    if ledger.isEmpty():
-        return exports
     return exports.join(scratch.keep(exports.select(*VERSION).join(ledger, VERSION, "left_anti")), VERSION, "left_semi")
 
 

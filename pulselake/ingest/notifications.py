@@ -104,7 +104,7 @@ def process_notifications(
     with Scratch(warehouse.spark) as scratch:
         deliveries = scratch.keep(decode_notifications(notifications))
         load_new_archives(announced_exports(deliveries, exports, bucket), warehouse)
-        stored = warehouse.ledger().join(exports, "object_name", "left_semi")
+        stored = warehouse.ledger().read().join(exports, "object_name", "left_semi")
         outcomes = materialize(delivery_outcomes(deliveries, stored, bucket))
     failed = outcomes.where(has_failed()).select("event_id", "received_at", "body", "status", "reason")
     append_new(failed, f"{warehouse.root}/quarantine/deliveries", ["event_id"])

@@ -72,16 +72,16 @@ class Warehouse:
         if self.database:
             register_tables(self.spark, self.root, self.database, tables)
 
-    def ledger(self) -> DataFrame:
-        return scan_parquet(self.spark, f"{self.root}/ledger", LEDGER_SCHEMA)
+    def ledger(self) -> StoredTable:
+        return StoredTable.by_hash(self.spark, f"{self.root}/ledger", LEDGER_SCHEMA)
 
     def suppliers(self) -> DataFrame:
         """As of the last finished load, the archive behind each subject's rows of each table, and their number."""
-        return newest(table_offers(self.ledger()), "subject_id", "table_name")
+        return newest(table_offers(self.ledger().read()), "subject_id", "table_name")
 
     def record(self, checked: DataFrame) -> None:
         """Enter archives in the ledger, after which they are never opened again."""
-        append_new(checked.select(*column_names(LEDGER_SCHEMA)), f"{self.root}/ledger", VERSION)
+        self.ledger().replace(checked.select("subject_id", *VERSION), checked)
 
     def quarantine_failures(self, checked: DataFrame) -> None:
         """Set each failed archive aside with its error, once. The file itself stays where it is."""

@@ -7,20 +7,20 @@ always part of the join key. Intervals are closed: they run from ``start_time``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, WEEK_MS, duration_ms, time_slot
-from pulselake.operators.ordered import Measure, with_preceding
+from pulselake.operators.ordered import Measure, combined, with_preceding
+from pulselake.sources.scratch import materialize
 
 JOIN_SLOT_MS = 15 * MINUTE_MS
 # Only a wrong clock or a forgotten session lasts longer, and such an interval may span decades.
 LONG_MS = WEEK_MS
 # A subject is crowded if more of its intervals than this touch one hour.
 CROWDED_INTERVALS = 32
-# Up to this many crowded subjects are named in a filter; beyond that, everyone is treated as crowded.
-NAMED_SUBJECTS = 1_000
 SUMMARY_WIDTHS_MS = (1, SECOND_MS, MINUTE_MS, HOUR_MS, DAY_MS)
 
 
@@ -81,25 +81,24 @@ def aggregate_in_intervals(
         "subject_id", F.col(time).alias("_at"), *(value.alias(name) for name, (_, value) in measures.items())
     )
     spans = intervals.where(duration_ms() >= 0)
-    combined = [combine(name).alias(name) for name, (combine, _) in measures.items()]
 
-    crowded = _crowded_subjects(spans)
-    is_crowded = F.col("subject_id").isin(crowded) if len(crowded) <= NAMED_SUBJECTS else F.lit(True)
-    ordinary = spans.where(~is_crowded)
+    crowded, matches = _crowded_subjects(spans), []
+    if not crowded.isEmpty():
+        crowded = materialize(crowded)
+        theirs = spans.join(crowded, "subject_id", "left_semi")
+        theirs = without_overlap(theirs, keys) if once else theirs
+        matches.append(_summaries_inside(values.join(crowded, "subject_id", "left_semi"), theirs, measures))
+        values, spans = (rows.join(crowded, "subject_id", "left_anti") for rows in (values, spans))
     if once:
-        # An ordinary subject has a bounded number of intervals per hour, so the calendar bounds this window.
+        # These subjects have a bounded number of intervals per hour, so the calendar bounds the window.
         earlier = Window.partitionBy(*keys).orderBy("start_time").rowsBetween(Window.unboundedPreceding, -1)
-        ordinary = _uncovered_parts(ordinary.withColumn("covered_to", F.max("end_time").over(earlier)), keys)
-    matches = _join_by_slot(values.where(~is_crowded), ordinary.withColumn("_slot", _slots(JOIN_SLOT_MS)), "_at")
-    if crowded:
-        others = without_overlap(spans.where(is_crowded), keys) if once else spans.where(is_crowded)
-        summaries = _summaries_inside(values.where(is_crowded), others, list(measures), combined)
-        matches = matches.unionByName(summaries, allowMissingColumns=True)
-    return matches.groupBy(*keys).agg(*combined)
+        spans = _uncovered_parts(spans.withColumn("covered_to", F.max("end_time").over(earlier)), keys)
+    matches.append(_join_by_slot(values, spans.withColumn("_slot", _slots(JOIN_SLOT_MS)), "_at"))
+    matched = reduce(DataFrame.union, (rows.select(*keys, *measures) for rows in matches))
+    return matched.groupBy(*keys).agg(*combined(measures))
 
 
-def _crowded_subjects(spans: DataFrame) -> list[str]:
-    """The crowded subjects, or one more than ``NAMED_SUBJECTS`` of them to show that there are too many to name."""
+def _crowded_subjects(spans: DataFrame) -> DataFrame:
     is_long = duration_ms() > LONG_MS
     weighted = spans.withColumns(
         {
@@ -112,11 +111,10 @@ def _crowded_subjects(spans: DataFrame) -> list[str]:
         .groupBy("subject_id", "hour")
         .agg(F.sum("weight").alias("weight"))
     )
-    subjects = hours.where(F.col("weight") > CROWDED_INTERVALS).select("subject_id").distinct()
-    return [row.subject_id for row in subjects.take(NAMED_SUBJECTS + 1)]
+    return hours.where(F.col("weight") > CROWDED_INTERVALS).select("subject_id").distinct()
 
 
-def _summaries_inside(values: DataFrame, spans: DataFrame, names: list[str], combined: list[Column]) -> DataFrame:
+def _summaries_inside(values: DataFrame, spans: DataFrame, measures: dict[str, Measure]) -> DataFrame:
     """Summarise points per millisecond, second, minute, hour and day, and give each span the cells that tile it.
 
     On each level, a span takes the cells strictly between its two end cells, as far as no wider cell covers them. They
@@ -138,10 +136,10 @@ def _summaries_inside(values: DataFrame, spans: DataFrame, names: list[str], com
         return [head, F.when(cell(level + 1, "start_time") != cell(level + 1, "end_time"), tail)]
 
     homes = F.array(*(F.struct(*address(level, "_at"), cell(level, "_at").alias("_cell")) for level in levels))
-    cells = values.select("subject_id", F.inline(homes), *names).groupBy("subject_id", "_level", "_wider", "_cell")
+    cells = values.select("subject_id", F.inline(homes), *measures).groupBy("subject_id", "_level", "_wider", "_cell")
     wanted = spans.select("*", F.inline(F.array(*(lookup for level in levels for lookup in lookups(level)))))
     return (
-        cells.agg(*combined)
+        cells.agg(*combined(measures))
         .join(wanted.where("_low <= _high"), ["subject_id", "_level", "_wider"])
         .where("_cell BETWEEN _low AND _high")
     )
@@ -156,30 +154,3 @@ def split_at_hours(spans: DataFrame) -> DataFrame:
             "end_time": F.least("end_time", (F.col("hour") + 1) * HOUR_MS),
         }
     )
-
-
-def bursts(points: DataFrame, time: str, max_gap_ms: int) -> DataFrame:
-    """Reduce points to ``first_ms``, ``last_ms`` and ``samples`` per time slot too narrow to hide a longer gap."""
-    return (
-        points.where(F.col(time).isNotNull())
-        .groupBy("subject_id", time_slot(time, max_gap_ms).alias("_slot"))
-        .agg(F.min(time).alias("first_ms"), F.max(time).alias("last_ms"), F.count("*").alias("samples"))
-        .drop("_slot")
-    )
-
-
-def merge_sessions(spans: DataFrame, max_gap_ms: int) -> DataFrame:
-    """Join bursts, or sessions found earlier, that are at most ``max_gap_ms`` apart.
-
-    A subject has at most one burst and one session per time slot, so the calendar bounds the window.
-    """
-    in_order = Window.partitionBy("subject_id").orderBy("first_ms", "last_ms")
-    reached = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_session = F.when(F.col("first_ms") - reached > max_gap_ms, 1).otherwise(0)
-    return (
-        spans.withColumn("_opens", opens_session)
-        .withColumn("_session", F.sum("_opens").over(in_order))
-        .groupBy("subject_id", "_session")
-        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("samples").alias("samples"))
-        .drop("_session")
-    )

@@ -20,6 +20,11 @@ Measure = tuple[Callable[[Column | str], Column], Column]
 VALUE_SLICES = 256
 
 
+def combined(measures: dict[str, Measure]) -> list[Column]:
+    """The aggregates for rows that hold each measure's values, or partial results, under its name."""
+    return [combine(name).alias(name) for name, (combine, _) in measures.items()]
+
+
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_by: Column, **measures: Measure
 ) -> DataFrame:
@@ -33,7 +38,7 @@ def with_preceding(
     across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
     carried = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+        .agg(*combined(measures))
         .withColumns({name: combine(name).over(across) for name, (combine, _) in measures.items()})
     )
 

@@ -23,7 +23,7 @@ def freshness_status(
     """
     steps = read_table(spark, data_dir, STEPS)
     if is_warehouse(spark, data_dir):
-        subjects = Warehouse(spark, data_dir).ledger()
+        subjects = Warehouse(spark, data_dir).ledger().read()
     else:
         subjects = stack(read_input(spark, data_dir, name) for name in ("interval_records", "export_archives"))
     return quality.freshness_status(steps, subjects, now, threshold_hours)

@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.time import WEEK_MS, time_slot
+from pulselake.functions.time import HOUR_MS, time_slot
 from pulselake.operators.skew import as_lookup
 from pulselake.sources.files import child_names, exists, make_folder, remove_own_folder
 
 # Marks inside a staged change: it is complete; it leaves these partitions without rows; a later run has published it.
 READY, EMPTIED, RECOVERED = "_ready", "_emptied", "_recovered"
+WEEK_HOURS = 7 * 24
 
 
 def column_names(schema: str) -> list[str]:
@@ -63,6 +64,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored_size(spark: SparkSession, path: str, kind: str) -> int | None:
+    """An existing table keeps the partitioning that it was created with, which its folder names spell out."""
+    matches = (re.match(rf"{kind}_of_(\d+)", name) for name in child_names(spark, path))
+    return next((int(match[1]) for match in matches if match), None)
+
+
 @dataclass(frozen=True, eq=False)
 class StoredTable:
     """A partitioned Parquet folder in which a change rewrites only the partitions that it touches."""
@@ -72,6 +79,7 @@ class StoredTable:
     schema: str
     partition_name: str
     partition: Column
+    period_ms: int | None = None
 
     @classmethod
     def by_hash(
@@ -79,18 +87,22 @@ class StoredTable:
     ) -> StoredTable:
         """Partitioned by a hash of ``key``, since a folder per subject would mean millions of tiny files.
 
-        A new table gets ``buckets`` partitions, by default one for every four cores. The number is part of the folder
-        names, and an existing table keeps its own.
+        A new table gets ``buckets`` partitions, by default one for every four cores.
         """
-        stored = (re.match(r"bucket_of_(\d+)=", name) for name in child_names(spark, path))
-        wanted = buckets or math.ceil(spark.sparkContext.defaultParallelism / 4)
-        buckets = next((int(match[1]) for match in stored if match), wanted)
+        default = math.ceil(spark.sparkContext.defaultParallelism / 4)
+        buckets = _stored_size(spark, path, "bucket") or buckets or default
         return cls(spark, path, schema, f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
     @classmethod
-    def by_week(cls, spark: SparkSession, path: str, schema: str, ms: Column) -> StoredTable:
-        """Partitioned by the week of the time ``ms``, so that new rows leave the history alone."""
-        return cls(spark, path, schema, "week", time_slot(ms, WEEK_MS))
+    def by_time(cls, spark: SparkSession, path: str, schema: str, ms: Column, hours: int | None = None) -> StoredTable:
+        """Partitioned by the time ``ms``, so that new rows leave the history alone.
+
+        A new table gets periods of ``hours``. The default shrinks as the cluster grows, from a week on eight cores to
+        an hour on a thousand.
+        """
+        default = max(1, WEEK_HOURS * 8 // max(8, spark.sparkContext.defaultParallelism))
+        hours = _stored_size(spark, path, "period") or hours or default
+        return cls(spark, path, schema, f"period_of_{hours}h", time_slot(ms, hours * HOUR_MS), hours * HOUR_MS)
 
     def read(self) -> DataFrame:
         return scan_parquet(self.spark, self.path, self.schema)
@@ -105,10 +117,19 @@ class StoredTable:
         return self._partitions_in(self.path)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The existing partitions that ``rows`` belong in. At most one number per bucket or week is collected."""
+        """The existing partitions that ``rows`` belong in. At most one number per bucket or period is collected."""
         existing = self.partitions()
         return existing and existing & {number for (number,) in rows.select(self.partition).distinct().collect()}
 
+    def periods_reached(self, rows: DataFrame, start_ms: str, end_ms: str | None = None) -> set[int]:
+        """For a table by time, the existing periods that any row's span reaches into; without an end, it is endless."""
+        existing, first = self.partitions(), time_slot(start_ms, self.period_ms)
+        if not existing:
+            return existing
+        last = time_slot(end_ms, self.period_ms) if end_ms else F.lit(max(existing))
+        ranges = rows.groupBy(first).agg(F.max(last)).collect()
+        return {number for number in existing if any(low <= number <= high for low, high in ranges)}
+
     def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
         folders = [self._folder(self.path, number) for number in sorted(numbers)]
         if not folders:

@@ -30,12 +30,12 @@ def ingest_job(exports: DataFrame, warehouse: Warehouse) -> StreamJob:
 def change_events_job(events: DataFrame, folder: str) -> StreamJob:
     """Pass each update on to ``accepted_events`` once, and keep hourly ``event_counts`` by outcome.
 
-    A redelivery has the time of the first call, so it is recognised by looking into that week's stored events only.
+    A redelivery has the time of the first call, so it is recognised by looking into that period's stored events only.
     """
     spark, key, received_ms = events.sparkSession, ["window_start", "outcome"], F.unix_millis("received_at")
-    seen = StoredTable.by_week(spark, f"{folder}/events", SCHEMAS["change_events"], received_ms)
-    accepted = StoredTable.by_week(spark, f"{folder}/accepted_events", SCHEMAS["change_events"], received_ms)
-    counts = StoredTable.by_week(
+    seen = StoredTable.by_time(spark, f"{folder}/events", SCHEMAS["change_events"], received_ms)
+    accepted = StoredTable.by_time(spark, f"{folder}/accepted_events", SCHEMAS["change_events"], received_ms)
+    counts = StoredTable.by_time(
         spark,
         f"{folder}/event_counts",
         "window_start timestamp, outcome string, events bigint, subjects bigint",
@@ -70,7 +70,7 @@ def new_uploads_job(notifications: DataFrame, folder: str) -> StreamJob:
         "bucket string, object_name string, first_received_at timestamp, deliveries bigint",
         "object_name",
     )
-    quarantine = StoredTable.by_week(
+    quarantine = StoredTable.by_time(
         spark, f"{folder}/quarantine", f"{SCHEMAS['upload_notifications']}, reason string", F.unix_millis("received_at")
     )
     bad_delivery = F.when(has_failed(), F.struct("event_id", "received_at", "body", "reason"))

@@ -1,7 +1,7 @@
 """Streams of pulse samples, the largest table.
 
 Removing repeats or joining without a watermark would keep every sample in Spark's state store. These jobs keep
-samples in Parquet by week instead, and recompute only the results that a batch touches.
+samples in Parquet, partitioned by time, and recompute only the results that a batch touches.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulselake.analytics.daily import pulse_range
 from pulselake.analytics.joins import RECORD_KEY
 from pulselake.analytics.workouts import pulse_during
-from pulselake.functions.time import MINUTE_MS, WEEK_MS, duration_ms, hour_start, time_slot
+from pulselake.functions.time import MINUTE_MS, duration_ms, hour_start
 from pulselake.operators.skew import as_lookup
 from pulselake.sources.scratch import Scratch
 from pulselake.sources.store import StoredTable
@@ -28,13 +28,13 @@ MAX_WEAR_GAP_MS = 30 * MINUTE_MS
 
 def _sample_log(spark: SparkSession, folder: str) -> StoredTable:
     schema = "subject_id string, epoch_millis bigint, beats_per_minute bigint"
-    return StoredTable.by_week(spark, f"{folder}/samples", schema, F.col("epoch_millis"))
+    return StoredTable.by_time(spark, f"{folder}/samples", schema, F.col("epoch_millis"))
 
 
 def heart_rate_windows_job(samples: DataFrame, folder: str) -> StreamJob:
     """Keep ``heart_rate_windows`` current: pulse figures per subject and clock hour, counting resent samples once."""
     log = _sample_log(samples.sparkSession, folder)
-    windows = StoredTable.by_week(
+    windows = StoredTable.by_time(
         samples.sparkSession,
         f"{folder}/heart_rate_windows",
         "subject_id string, window_start timestamp, samples bigint, min_bpm bigint, avg_bpm double, max_bpm bigint",
@@ -66,8 +66,8 @@ def workout_heart_rate_job(samples: DataFrame, workouts: DataFrame, folder: str)
     """Keep ``workout_heart_rate`` current: each workout's mean and peak pulse, whichever of the two arrives first."""
     spark = samples.sparkSession
     log = _sample_log(spark, folder)
-    known = StoredTable.by_week(spark, f"{folder}/workouts", WORKOUT_SCHEMA, F.col("end_time"))
-    pulses = StoredTable.by_week(
+    known = StoredTable.by_time(spark, f"{folder}/workouts", WORKOUT_SCHEMA, F.col("end_time"))
+    pulses = StoredTable.by_time(
         spark,
         f"{folder}/workout_heart_rate",
         f"{WORKOUT_SCHEMA}, samples bigint, avg_bpm double, peak_bpm bigint",
@@ -75,16 +75,9 @@ def workout_heart_rate_job(samples: DataFrame, workouts: DataFrame, folder: str)
     )
 
     def workouts_around(new_samples: DataFrame) -> DataFrame:
-        """The known workouts that hold a new sample. Those that ended in an earlier week are not even read."""
-        first_week = min(log.partitions_of(new_samples), default=None)
-        weeks = [week for week in known.partitions() if first_week is not None and week >= first_week]
-        return pulse_during(new_samples, known.read_partitions(weeks), WORKOUT).select(*WORKOUT)
-
-    def samples_during(touched: DataFrame) -> DataFrame:
-        """The logged weeks that these workouts reach into."""
-        first, last = time_slot("start_time", WEEK_MS), time_slot("end_time", WEEK_MS)
-        reached = F.filter(F.lit(sorted(log.partitions())).cast("array<long>"), lambda week: week.between(first, last))
-        return log.read_partitions(row[0] for row in touched.select(F.explode(reached)).distinct().collect())
+        """The known workouts that hold a new sample. Those that ended in an earlier period are not even read."""
+        candidates = known.read_partitions(known.periods_reached(new_samples, "epoch_millis"))
+        return pulse_during(new_samples, candidates, WORKOUT).select(*WORKOUT)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_samples = batch.where(F.col("row_id").isNull()).select(*SAMPLE)
@@ -93,7 +86,8 @@ def workout_heart_rate_job(samples: DataFrame, workouts: DataFrame, folder: str)
         with Scratch(spark) as scratch:
             changed = new_workouts.union(workouts_around(new_samples)) if known.partitions() else new_workouts
             touched = scratch.keep(changed.distinct())
-            pulses.upsert(pulse_during(samples_during(touched), touched, WORKOUT), WORKOUT)
+            logged = log.read_partitions(log.periods_reached(touched, "start_time", "end_time"))
+            pulses.upsert(pulse_during(logged, touched, WORKOUT), WORKOUT)
         known.add_batch(new_workouts, batch_id)
 
     both = stack([samples.select(*SAMPLE).dropna(), workouts.where(duration_ms() >= 0).select(*WORKOUT).dropna()])

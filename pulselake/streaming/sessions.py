@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.operators.intervals import bursts, merge_sessions
+from pulselake.operators.sessions import bursts, merge_sessions
 from pulselake.sources.store import StoredTable, cached
 
 SCHEMA = "subject_id string, first_ms bigint, last_ms bigint, samples bigint, batch_id bigint"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulselake.analytics.daily import daily_rollup
 from pulselake.analytics.quality import STALE_AFTER_HOURS
 from pulselake.functions.time import DAY_MS, HOUR_MS, millis_to_timestamp, to_millis
-from pulselake.operators.intervals import bursts, merge_sessions
+from pulselake.operators.sessions import bursts, merge_sessions
 from pulselake.registry import STEPS
 from pulselake.sources.store import StoredTable, append_new, scan_parquet, write_parquet
 from pulselake.streaming.job import StreamJob
@@ -19,7 +19,7 @@ from pulselake.streaming.sessions import SessionTable
 
 def daily_steps_job(steps: DataFrame, folder: str) -> StreamJob:
     """Keep ``daily_steps`` current. Spark's state holds a total per subject and day; changed days are upserted."""
-    days = StoredTable.by_week(
+    days = StoredTable.by_time(
         steps.sparkSession,
         f"{folder}/daily_steps",
         "subject_id string, day date, steps bigint, records bigint",

@@ -103,7 +103,7 @@ def test_a_stop_between_two_tables_is_completed_by_the_next_run(spark, tmp_path)
         loader.load_new_archives(exports, Failing(spark, str(tmp_path), None))
     assert step_counts(warehouse) == [("a", 2), ("b", 5)]
     assert warehouse.table(WEIGHT).read().count() == 0
-    assert warehouse.ledger().count() == 2
+    assert warehouse.ledger().read().count() == 2
 
     assert_same_rows(
         loader.resume_ingest(exports, warehouse),

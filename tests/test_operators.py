@@ -58,7 +58,7 @@ def test_join_points_to_intervals(spark, timeline):
 @pytest.mark.parametrize("crowded", ["as found", "only for long intervals", "everyone"])
 def test_aggregate_in_intervals(spark, timeline, monkeypatch, crowded, once):
     if crowded == "everyone":
-        monkeypatch.setattr(intervals, "NAMED_SUBJECTS", 0)
+        monkeypatch.setattr(intervals, "CROWDED_INTERVALS", 0)
     elif crowded == "only for long intervals":
         monkeypatch.setattr(intervals, "CROWDED_INTERVALS", 10_000)
     points, spans, _ = timeline

@@ -21,16 +21,16 @@ KEY = ["subject_id", "ms"]
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    stored = StoredTable.by_week(spark, str(tmp_path), SCHEMA, F.col("ms"))
+    stored = StoredTable.by_time(spark, str(tmp_path), SCHEMA, F.col("ms"), hours=168)
     stored.upsert(spark.createDataFrame([("a", 0, 1), (None, 0, 1), ("b", 0, 1), ("a", WEEK_MS, 1)], SCHEMA), KEY)
     return stored
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table, tmp_path):
-    untouched = file_states(tmp_path / "week=1")
+    untouched = file_states(tmp_path / "period_of_168h=1")
     table.upsert(spark.createDataFrame([("a", 0, 2), (None, 0, 2), ("a", -1, 2)], SCHEMA), KEY)
     assert_same_rows(table.read(), [("a", 0, 2), (None, 0, 2), ("a", -1, 2), ("b", 0, 1), ("a", WEEK_MS, 1)])
-    assert file_states(tmp_path / "week=1") == untouched
+    assert file_states(tmp_path / "period_of_168h=1") == untouched
     assert not list((tmp_path / "_redo").iterdir())
 
 
@@ -42,7 +42,7 @@ def test_removing_the_last_row_empties_its_partition(spark, table):
 
 def test_a_stop_in_the_middle_of_a_swap_loses_no_other_keys_rows(spark, table, tmp_path, monkeypatch):
     def stop_after_deleting(*_):
-        shutil.rmtree(tmp_path / "week=0")
+        shutil.rmtree(tmp_path / "period_of_168h=0")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -62,6 +62,12 @@ def test_a_table_keeps_the_buckets_that_it_was_created_with(spark, tmp_path):
     assert_same_rows(stored_rows(tmp_path), rows)
 
 
+def test_a_table_keeps_its_periods_and_finds_those_that_spans_reach(spark, table):
+    reopened = StoredTable.by_time(spark, table.path, SCHEMA, F.col("ms"), hours=1)
+    for start, end, expected in [(-5, -1, set()), (-5, 0, {0}), (5, 9 * WEEK_MS, {0, 1}), (WEEK_MS, WEEK_MS, {1})]:
+        assert reopened.periods_reached(spark.createDataFrame([("a", start, end)], SCHEMA), "ms", "value") == expected
+
+
 def test_append_new_skips_known_keys(spark, tmp_path):
     for rows in ([("a", 0, 1)], [("a", 0, 2), ("b", 0, 2)]):
         append_new(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "log"), KEY)
