@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.analytics.calendar import event_time
-from pulselake.functions.time import HOUR_MS, age_hours, iso_timestamp, millis_to_timestamp, to_millis
-from pulselake.sources.tables import RecordFile, per_table, select_table, stack
+from pulselake.functions.time import HOUR_MS, age_hours, duration_ms, iso_timestamp, millis_to_timestamp, to_millis
+from pulselake.sources.tables import RecordFile, is_table, per_table, select_table, stack
 
 STALE_AFTER_HOURS = 72
-CHECKS = ["row_count", "no_time", "in_future", "reversed", "repeats"]
+CHECKS = ["row_count", "no_time", "in_future", "reversed", "repeats", "orphans"]
 
 
 def latest_record(steps: DataFrame) -> DataFrame:
@@ -48,39 +48,48 @@ def data_quality_audit(files: Sequence[RecordFile], now: datetime | None = None)
 
     Repeats are rows equal in everything but ``row_id``. ``files`` must include the parents of its child tables.
     """
-    now_ms = to_millis(now)
-    audits = []
-    for file in files:
-        parent = file.tables[0].parent
-        if parent is None:
-            audits.append(_count_faults(file, now_ms).withColumn("orphans", F.lit(0).cast("long")))
-            continue
-        [parents] = [select_table(rows, table) for rows, tables in files for table in tables if table.name == parent]
-        audits.append(
-            _count_faults(file, now_ms, "parent_key")
-            .join(
-                parents.select("subject_id", "row_id", F.col("row_id").alias("parent_key")),
-                ["subject_id", "parent_key"],
-                "left",
-            )
-            .withColumn("orphans", F.when(F.col("row_id").isNull(), F.col("row_count")).otherwise(0))
-            .groupBy("subject_id", "table_name")
-            .agg(*(F.sum(name).alias(name) for name in [*CHECKS, "orphans"]))
-        )
-    return stack(audits)
-
-
-def _count_faults(file: RecordFile, now_ms: int, *by: str) -> DataFrame:
-    rows, tables = file
-    start, end, copies = event_time(tables), per_table(tables, lambda table: table.end), F.col("copies")
-    faults = {"no_time": start.isNull(), "in_future": start > now_ms, "reversed": end < start}
-    return (
-        rows.groupBy(*(name for name in rows.columns if name != "row_id"))
-        .agg(F.count("*").alias("copies"))
-        .groupBy("subject_id", "table_name", *by)
-        .agg(
-            F.sum(copies).alias("row_count"),
-            *(F.sum(F.when(fault, copies).otherwise(0)).alias(name) for name, fault in faults.items()),
-            F.sum(copies - 1).alias("repeats"),
+    key = ["subject_id", "table_name"]
+    repeats = [_repeated_rows(file.rows).select(*key, "repeats") for file in files]
+    counts = _with_orphans(_count_faults(files, to_millis(now)), files)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CHECKS]
+    return stack([stack(repeats), counts]).groupBy(*key).agg(*totals)
+
+
+def _count_faults(files: Sequence[RecordFile], now_ms: int) -> DataFrame:
+    """Counts per parent. Children are stored next to each other, so little is left to shuffle."""
+    spans = stack(
+        rows.select(
+            "subject_id",
+            "table_name",
+            per_table(tables, lambda table: table.parent and "parent_key").alias("parent_key"),
+            event_time(tables).alias("start_time"),
+            per_table(tables, lambda table: table.end).alias("end_time"),
         )
+        for rows, tables in files
     )
+    return spans.groupBy("subject_id", "table_name", "parent_key").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("start_time").isNull()).alias("no_time"),
+        F.count_if(F.col("start_time") > now_ms).alias("in_future"),
+        F.count_if(duration_ms() < 0).alias("reversed"),
+    )
+
+
+def _with_orphans(counts: DataFrame, files: Sequence[RecordFile]) -> DataFrame:
+    stored = {table.name: (rows, table) for rows, tables in files for table in tables}
+    children = [table for _, table in stored.values() if table.parent]
+    if not children:
+        return counts.withColumn("orphans", F.lit(0))
+    parents = stack(
+        select_table(*stored[child.parent]).select("subject_id", F.lit(child.name).alias("table_name"), "row_id")
+        for child in children
+    )
+    key = ["subject_id", "table_name", "parent_key"]
+    joined = counts.join(parents.withColumn("parent_key", F.col("row_id")), key, "left")
+    return joined.withColumn("orphans", F.when(is_table(*children) & F.col("row_id").isNull(), F.col("row_count")))
+
+
+def _repeated_rows(rows: DataFrame) -> DataFrame:
+    """The only check that has to shuffle every row. It is kept apart so that just the few repeats travel further."""
+    values = [name for name in rows.columns if name != "row_id"]
+    return rows.groupBy(*values).agg((F.count("*") - 1).alias("repeats")).where("repeats > 0")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 from itertools import combinations
 
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from pulselake.analytics.dashboard import VITALS, daily_vitals
 from pulselake.analytics.steps import step_totals
-from pulselake.functions.time import DAY_MS, to_millis
+from pulselake.functions.time import DAY_MS, duration_ms, to_millis
+from pulselake.operators.skew import as_lookup
+from pulselake.registry import RESTING_PULSE, SLEEP_SESSIONS, STEPS
+from pulselake.sources.tables import is_table, stack
 
 # A subject's overall level weighs as much as this many days of one weekday.
 WEEKDAY_PRIOR_DAYS = 2
@@ -54,8 +58,8 @@ def forecast_daily_steps(steps: DataFrame, first_day: date, days: int = 7) -> Da
     )
 
 
-def score_unusual_days(records: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """Score how far each day's steps, resting pulse and sleep lie from the subject's normal mix of the three.
+def score_unusual_days(records: DataFrame, sleep_sessions: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
+    """Score how far each day's steps, resting pulse and main sleep lie from the subject's normal mix of the three.
 
     Each measure is standardised by the subject's median and median absolute deviation, which the odd days themselves
     cannot distort. ``score`` is the Mahalanobis distance under the subject's own correlations, so a rare combination
@@ -78,7 +82,7 @@ def score_unusual_days(records: DataFrame, alert_score: float = ALERT_SCORE) ->
 
     pairs = {f"r_{one}_{other}": correlation(one, other) for one, other in combinations(VITALS, 2)}
     fitted = (
-        daily_vitals(records)
+        daily_vitals(stack([records.where(is_table(STEPS, RESTING_PULSE)), _main_sleeps(sleep_sessions)]))
         .withColumns({f"z_{name}": F.col(name) - F.median(name).over(subject) for name in VITALS})
         .withColumns({f"z_{name}": standardised(name) for name in VITALS})
         .withColumns(pairs)
@@ -98,6 +102,26 @@ def score_unusual_days(records: DataFrame, alert_score: float = ALERT_SCORE) ->
     )
 
 
+def _main_sleeps(sessions: DataFrame) -> DataFrame:
+    """Each night's longest session, moved to the day of the subject's usual mid-sleep, a mean around the clock face.
+
+    Plain daily totals would raise false alerts: on bedtimes near midnight UTC, on nights recorded by two devices, on
+    sessions left running, and on days with only a nap, which is any session over six hours from the usual time.
+    """
+    sleeps = sessions.where(duration_ms().between(1, DAY_MS))
+    middle_in_days = (F.col("start_time") + duration_ms() / 2) / DAY_MS
+    pulls = [F.sum(duration_ms() * axis(middle_in_days * math.tau)) for axis in (F.sin, F.cos)]
+    usual = sleeps.groupBy("subject_id").agg(F.pmod(F.atan2(*pulls) / math.tau, F.lit(1)).alias("usual_middle"))
+    nights = middle_in_days - F.col("usual_middle")
+    return (
+        sleeps.join(as_lookup(usual), "subject_id")
+        .where(F.abs(nights - F.rint(nights)) <= 6 / 24)
+        .groupBy("subject_id", (F.rint(nights).cast("long") * DAY_MS).alias("start_time"))
+        .agg(F.max(duration_ms()).alias("length"))
+        .withColumns({"table_name": F.lit(SLEEP_SESSIONS.name), "end_time": F.col("start_time") + F.col("length")})
+    )
+
+
 def _mahalanobis(values: list[Column], correlations: list[Column]) -> Column:
     """Distance of three standardised values, with the inverse of their correlation matrix written out."""
     (x, y, z), (xy, xz, yz) = values, correlations

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, WEEK_MS, duration_ms, time_slot
 from pulselake.operators.ordered import Measure, combined, with_preceding
-from pulselake.sources.scratch import materialize
+from pulselake.operators.skew import HotKeys
 
 JOIN_SLOT_MS = 15 * MINUTE_MS
 # Only a wrong clock or a forgotten session lasts longer, and such an interval may span decades.
@@ -82,13 +82,11 @@ def aggregate_in_intervals(
     )
     spans = intervals.where(duration_ms() >= 0)
 
-    crowded, matches = _crowded_subjects(spans), []
-    if not crowded.isEmpty():
-        crowded = materialize(crowded)
-        theirs = spans.join(crowded, "subject_id", "left_semi")
-        theirs = without_overlap(theirs, keys) if once else theirs
-        matches.append(_summaries_inside(values.join(crowded, "subject_id", "left_semi"), theirs, measures))
-        values, spans = (rows.join(crowded, "subject_id", "left_anti") for rows in (values, spans))
+    matches = []
+    if crowded := HotKeys(_crowded_subjects(spans)):
+        (their_values, values), (their_spans, spans) = crowded.split(values), crowded.split(spans)
+        their_spans = without_overlap(their_spans, keys) if once else their_spans
+        matches.append(_summaries_inside(their_values, their_spans, measures))
     if once:
         # These subjects have a bounded number of intervals per hour, so the calendar bounds the window.
         earlier = Window.partitionBy(*keys).orderBy("start_time").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,13 @@
-"""Keep joins in a shape in which adaptive execution can split a hot key."""
+"""Helpers for keys that hold far more rows than others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pulselake.sources.scratch import materialize
+
+NAMED_KEYS = 1_000
 
 
 def as_lookup(aggregated: DataFrame) -> DataFrame:
@@ -12,3 +17,25 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     by its key and would get none, which leaves the hot key to one task. Reshuffling the small side is cheap.
     """
     return aggregated.hint("rebalance")
+
+
+class HotKeys:
+    """Keys that need a treatment of their own, found once from a frame with one column of distinct, non-null values.
+
+    Up to ``NAMED_KEYS`` of them are named in a filter, which reaches the scans. More than that become a table to join.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        [self._column] = keys.columns
+        self._named = [key for (key,) in keys.take(NAMED_KEYS + 1)]
+        self._table = materialize(keys) if len(self._named) > NAMED_KEYS else None
+
+    def __bool__(self) -> bool:
+        return bool(self._named)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of these keys, and the rows of all other keys."""
+        if self._table is None:
+            is_hot = F.col(self._column).isin(self._named)
+            return rows.where(is_hot), rows.where(~is_hot)
+        return rows.join(self._table, self._column, "left_semi"), rows.join(self._table, self._column, "left_anti")

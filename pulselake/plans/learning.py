@@ -6,14 +6,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.analytics.dashboard import VITAL_TABLES
 from pulselake.learning import habits, rhythms, sleep, topics, workouts
 from pulselake.plans.defaults import FORECAST_START, TOPIC_CUTOFF, TRAINING_CUTOFF
 from pulselake.registry import (
     ACTIVE_CALORIES,
     PULSE_SAMPLES,
+    RESTING_PULSE,
     ROUTE_POINTS,
     SEGMENTS,
+    SLEEP_SESSIONS,
     SLEEP_STAGES,
     STEPS,
     WEIGHT,
@@ -61,4 +62,5 @@ def classify_question_topic(spark: SparkSession, data_dir: str, cutoff: datetime
 
 def score_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """An anomaly score for every day, against the subject's own normal steps, resting pulse and sleep."""
-    return habits.score_unusual_days(read_records(spark, data_dir, *VITAL_TABLES))
+    records = read_records(spark, data_dir, STEPS, RESTING_PULSE)
+    return habits.score_unusual_days(records, read_table(spark, data_dir, SLEEP_SESSIONS))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pulselake.analytics.daily import pulse_range
 from pulselake.analytics.joins import RECORD_KEY
 from pulselake.analytics.workouts import pulse_during
-from pulselake.functions.time import MINUTE_MS, duration_ms, hour_start
+from pulselake.functions.time import DAY_MS, MINUTE_MS, duration_ms, hour_start
+from pulselake.operators.sessions import bursts
 from pulselake.operators.skew import as_lookup
 from pulselake.sources.scratch import Scratch
 from pulselake.sources.store import StoredTable
@@ -75,9 +76,11 @@ def workout_heart_rate_job(samples: DataFrame, workouts: DataFrame, folder: str)
     )
 
     def workouts_around(new_samples: DataFrame) -> DataFrame:
-        """The known workouts that hold a new sample. Those that ended in an earlier period are not even read."""
+        """The known workouts that may hold a new sample. Those that ended in an earlier period are not even read."""
         candidates = known.read_partitions(known.periods_reached(new_samples, "epoch_millis"))
-        return pulse_during(new_samples, candidates, WORKOUT).select(*WORKOUT)
+        days = bursts(new_samples, "epoch_millis", DAY_MS)
+        overlapping = candidates.join(days, "subject_id").where("first_ms <= end_time AND last_ms >= start_time")
+        return overlapping.select(*WORKOUT)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_samples = batch.where(F.col("row_id").isNull()).select(*SAMPLE)

@@ -13,7 +13,7 @@ from pulselake.functions.time import DAY_MS, HOUR_MS, to_millis
 from pulselake.learning import habits, rhythms, sleep, topics, workouts
 from pulselake.plans import defaults, learning
 from pulselake.plans import sql_terms as sql
-from pulselake.sources.tables import read_input, read_table, read_tables
+from pulselake.sources.tables import is_table, read_input, read_table, read_tables
 from tests.compare import assert_matches_sql, assert_same_rows, duck
 from tests.geometry import neighbour_recall
 
@@ -220,14 +220,17 @@ def test_unusual_days_stand_out_by_level_or_by_combination(spark):
         start = day * DAY_MS
         rows.append(("a", registry.STEPS.name, start, None, None, int(steps), None))
         rows.append(("a", registry.RESTING_PULSE.name, None, None, start, None, round(pulse)))
-        rows.append(("a", registry.SLEEP_SESSIONS.name, start, start + int(hours * HOUR_MS), None, None, None))
+        # Bedtime falls on either side of midnight, which must not look like a double night.
+        bed = start + int(dice.normal() * HOUR_MS)
+        rows.append(("a", registry.SLEEP_SESSIONS.name, bed, bed + int(hours * HOUR_MS), None, None, None))
     schema = (
         "subject_id string, table_name string, start_time long, end_time long, time long, count long, "
         "beats_per_minute long"
     )
+    records = spark.createDataFrame(rows, schema)
     scored = {
         (row.subject_id, (row.day - date(1970, 1, 1)).days): row
-        for row in habits.score_unusual_days(spark.createDataFrame(rows, schema)).collect()
+        for row in habits.score_unusual_days(records, records.where(is_table(registry.SLEEP_SESSIONS))).collect()
     }
     assert {day for (_, day), row in scored.items() if row.is_unusual} == {300, 301}
     assert scored["a", 300].main_measure == "resting_bpm"

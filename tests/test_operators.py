@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import DAY_MS, HOUR_MS, MINUTE_MS
-from pulselake.operators import intervals, ordered
+from pulselake.operators import intervals, ordered, skew
 from pulselake.operators.envelope import accumulate_highest_rate
 from pulselake.operators.grid import connected_areas
 from pulselake.operators.neighbours import nearest_neighbours
@@ -55,10 +55,12 @@ def test_join_points_to_intervals(spark, timeline):
 
 
 @pytest.mark.parametrize("once", [False, True])
-@pytest.mark.parametrize("crowded", ["as found", "only for long intervals", "everyone"])
+@pytest.mark.parametrize("crowded", ["as found", "only for long intervals", "everyone", "too many to name"])
 def test_aggregate_in_intervals(spark, timeline, monkeypatch, crowded, once):
     if crowded == "everyone":
         monkeypatch.setattr(intervals, "CROWDED_INTERVALS", 0)
+    elif crowded == "too many to name":
+        monkeypatch.setattr(skew, "NAMED_KEYS", 0)
     elif crowded == "only for long intervals":
         monkeypatch.setattr(intervals, "CROWDED_INTERVALS", 10_000)
     points, spans, _ = timeline
