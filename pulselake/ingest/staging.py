@@ -30,6 +30,7 @@ class StagedSnapshot:
     def __init__(self, exports: DataFrame, suppliers: DataFrame, bucket: Column, scratch: Scratch) -> None:
         self._listed = scratch.keep(reading_list(suppliers))
         counts = self._listed.select(F.inline("sizes")).groupBy("table_name").sum("row_count")
+        # One row for each of the 19 tables at most.
         sizes = dict(counts.collect())
         tasks = max(exports.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // ROWS_PER_TASK)
         self.tables = [table for table in TABLES if table.name in sizes]

@@ -21,6 +21,7 @@ from pulselake.sources.scratch import materialize
 
 # A longer workout was left running, and its energy says nothing about exercise.
 MAX_WORKOUT_MS = 6 * HOUR_MS
+# Keeps infinite and absurd readings out of the training labels.
 MAX_WORKOUT_KCAL = 1e9
 TYPICAL_WEIGHT_KG = 75.0
 CALM_BELOW_BPM = 85

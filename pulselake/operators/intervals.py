@@ -17,6 +17,7 @@ from pulselake.operators.ordered import Measure, combined, with_preceding
 from pulselake.operators.skew import HotKeys
 
 JOIN_SLOT_MS = 15 * MINUTE_MS
+BROADCAST_SLOTS = 1_000_000
 # Only a wrong clock or a forgotten session lasts longer, and such an interval may span decades.
 LONG_MS = WEEK_MS
 # A subject is crowded if more of its intervals than this touch one hour.
@@ -28,10 +29,17 @@ def _slots(width_ms: int) -> Column:
     return F.explode(F.sequence(time_slot("start_time", width_ms), time_slot("end_time", width_ms)))
 
 
-def _join_by_slot(points: DataFrame, slotted_intervals: DataFrame, time: str) -> DataFrame:
+def _slot_count() -> Column:
+    """Aggregate: how many rows the intervals become when each is copied to its slots."""
+    return F.coalesce(F.sum(time_slot("end_time", JOIN_SLOT_MS) - time_slot("start_time", JOIN_SLOT_MS) + 1), F.lit(0))
+
+
+def _join_by_slot(points: DataFrame, slotted_intervals: DataFrame, time: str, slot_count: int) -> DataFrame:
+    # Spark's estimate takes no account of the copies, so the choice to broadcast rests on their real number.
+    strategy = "broadcast" if slot_count <= BROADCAST_SLOTS else "merge"
     return (
         points.withColumn("_slot", time_slot(time, JOIN_SLOT_MS))
-        .join(slotted_intervals, ["subject_id", "_slot"])
+        .join(slotted_intervals.hint(strategy), ["subject_id", "_slot"])
         .where(F.col(time).between(F.col("start_time"), F.col("end_time")))
         .drop("_slot")
     )
@@ -44,12 +52,14 @@ def join_points_to_intervals(points: DataFrame, intervals: DataFrame, time: str)
     intervals, if a first pass over ``intervals`` finds any, are copied only to the slots that hold points.
     """
     slotted = intervals.where(duration_ms().between(0, LONG_MS)).withColumn("_slot", _slots(JOIN_SLOT_MS))
-    long = intervals.where(duration_ms() > LONG_MS)
-    if long.count():
+    is_long = duration_ms() > LONG_MS
+    slot_count, long_count = intervals.where(duration_ms() >= 0).agg(_slot_count(), F.count_if(is_long)).first()
+    if long_count:
+        long = intervals.where(is_long)
         occupied = points.select("subject_id", time_slot(time, JOIN_SLOT_MS).alias("_slot")).distinct()
         is_spanned = F.col("_slot").between(time_slot("start_time", JOIN_SLOT_MS), time_slot("end_time", JOIN_SLOT_MS))
         slotted = slotted.unionByName(long.join(occupied, "subject_id").where(is_spanned))
-    return _join_by_slot(points, slotted, time)
+    return _join_by_slot(points, slotted, time, slot_count)
 
 
 def without_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,11 +97,12 @@ def aggregate_in_intervals(
         (their_values, values), (their_spans, spans) = crowded.split(values), crowded.split(spans)
         their_spans = without_overlap(their_spans, keys) if once else their_spans
         matches.append(_summaries_inside(their_values, their_spans, measures))
+    [slot_count] = spans.agg(_slot_count()).first()
     if once:
         # These subjects have a bounded number of intervals per hour, so the calendar bounds the window.
         earlier = Window.partitionBy(*keys).orderBy("start_time").rowsBetween(Window.unboundedPreceding, -1)
         spans = _uncovered_parts(spans.withColumn("covered_to", F.max("end_time").over(earlier)), keys)
-    matches.append(_join_by_slot(values, spans.withColumn("_slot", _slots(JOIN_SLOT_MS)), "_at"))
+    matches.append(_join_by_slot(values, spans.withColumn("_slot", _slots(JOIN_SLOT_MS)), "_at", slot_count))
     matched = reduce(DataFrame.union, (rows.select(*keys, *measures) for rows in matches))
     return matched.groupBy(*keys).agg(*combined(measures))
 
@@ -138,7 +149,7 @@ def _summaries_inside(values: DataFrame, spans: DataFrame, measures: dict[str, M
     wanted = spans.select("*", F.inline(F.array(*(lookup for level in levels for lookup in lookups(level)))))
     return (
         cells.agg(*combined(measures))
-        .join(wanted.where("_low <= _high"), ["subject_id", "_level", "_wider"])
+        .join(wanted.where("_low <= _high").hint("merge"), ["subject_id", "_level", "_wider"])
         .where("_cell BETWEEN _low AND _high")
     )
 

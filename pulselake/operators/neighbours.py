@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pulselake.sources.scratch import materialize
 
 MIN_CELL_VECTORS = 64
-# Bounds on what is broadcast: the cell centres and the vectors of the trial search.
+# Bounds on what is collected and broadcast: the cell centres and the vectors of the trial search.
 MAX_CELLS = 16_384
 TRIAL_VECTORS = 512
 # Vectors are compared in blocks of about this many, however crowded their cell is.
 BLOCK_VECTORS = 2_048
 TRAINING_VECTORS_PER_CELL = 64
+FAR_AWAY = 1e6
 
 
 def nearest_neighbours(items: DataFrame, k: int, recall: float = 0.98) -> DataFrame:
@@ -37,11 +38,12 @@ def nearest_neighbours(items: DataFrame, k: int, recall: float = 0.98) -> DataFr
     centres = _cell_centres(points)
 
     homes = materialize(points.withColumn("cell", _nearest_cells(points, centres, 1)[0]))
-    sizes = [row["count"] for row in homes.groupBy("cell").count().collect()]
+    sizes = dict(homes.groupBy("cell").count().collect())
+    # No vector should waste a visit on an empty cell, and even the smallest cells together must offer k peers.
+    centres[[cell for cell in range(len(centres)) if cell not in sizes]] = FAR_AWAY
+    least_depth = 1 + int(np.searchsorted(np.cumsum(sorted(sizes.values())), k + 1))
     depth = len(centres) if recall >= 1 else _depth_for_recall(homes, centres, k, recall)
-    # Even the emptiest cells together must offer k peers.
-    smallest_first = np.cumsum([0] * (len(centres) - len(sizes)) + sorted(sizes))
-    depth = min(len(centres), max(depth, 1 + int(np.searchsorted(smallest_first, k + 1))))
+    depth = min(len(centres), max(depth, least_depth))
 
     visits = materialize(points.withColumn("cells", _nearest_cells(points, centres, depth)))
     seekers = visits.select("vector", "ids", F.explode("cells").alias("cell"))

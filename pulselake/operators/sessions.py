@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import time_slot
@@ -18,11 +18,13 @@ def bursts(points: DataFrame, time: str, max_gap_ms: int) -> DataFrame:
     )
 
 
-def merge_sessions(spans: DataFrame, max_gap_ms: int) -> DataFrame:
+def merge_sessions(spans: DataFrame, max_gap_ms: int, samples: Column | None = None) -> DataFrame:
     """Join bursts, or sessions found earlier, that are at most ``max_gap_ms`` apart.
 
     A subject has at most one burst and one session per time slot, so the calendar bounds the window.
+    ``samples`` is the aggregate that counts a session's events; by default, the sum over its parts.
     """
+    samples = F.sum("samples") if samples is None else samples
     in_order = Window.partitionBy("subject_id").orderBy("first_ms", "last_ms")
     reached = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = F.when(F.col("first_ms") - reached > max_gap_ms, 1).otherwise(0)
@@ -30,6 +32,6 @@ def merge_sessions(spans: DataFrame, max_gap_ms: int) -> DataFrame:
         spans.withColumn("_opens", opens_session)
         .withColumn("_session", F.sum("_opens").over(in_order))
         .groupBy("subject_id", "_session")
-        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("samples").alias("samples"))
+        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), samples.alias("samples"))
         .drop("_session")
     )

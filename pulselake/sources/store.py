@@ -127,6 +127,7 @@ class StoredTable:
         if not existing:
             return existing
         last = time_slot(end_ms, self.period_ms) if end_ms else F.lit(max(existing))
+        # At most one row for each period of the calendar.
         ranges = rows.groupBy(first).agg(F.max(last)).collect()
         return {number for number in existing if any(low <= number <= high for low, high in ranges)}
 

@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.sessions import bursts, merge_sessions
 from pulselake.sources.store import StoredTable, cached
+from pulselake.sources.tables import stack
 
 SCHEMA = "subject_id string, first_ms bigint, last_ms bigint, samples bigint, batch_id bigint"
+KEY = ["subject_id", "last_ms"]
 
 
 class SessionTable:
     """Each subject's stretches of events with no gap longer than ``max_gap_ms``.
 
     Spark's session windows need a watermark, which would drop late events. Here the stored sessions are the only
-    state: a late event is merged with them, and may join two into one. A subject's sessions are written together
-    and stamped with the batch, which is how a replay recognises the subjects that it has already counted.
+    state: an event is merged with the sessions next to it, and may join two into one. Sessions that ended long before
+    a batch's events are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap_ms: int) -> None:
-        self._table = StoredTable.by_hash(spark, path, SCHEMA)
+        self._table = StoredTable.by_time(spark, path, SCHEMA, F.col("last_ms"))
         self._max_gap_ms = max_gap_ms
 
     def read(self) -> DataFrame:
@@ -29,15 +31,28 @@ class SessionTable:
     def add_events(self, events: DataFrame, time: str, batch_id: int) -> None:
         arrived = bursts(events, time, self._max_gap_ms)
         if not self._table.partitions():
-            self._store(arrived, batch_id)
+            self._table.upsert(self._merged(arrived, self._table.read_partitions([]), batch_id), KEY)
             return
-        with cached(arrived):
-            subjects = arrived.select("subject_id").distinct()
-            stored = self._table.read_partitions(self._table.partitions_of(subjects))
-            counted = stored.where(F.col("batch_id") == batch_id).select("subject_id").distinct()
-            spans = stored.drop("batch_id").join(subjects, "subject_id", "left_semi").unionByName(arrived)
-            self._store(spans.join(counted, "subject_id", "left_anti"), batch_id)
-
-    def _store(self, spans: DataFrame, batch_id: int) -> None:
-        sessions = merge_sessions(spans, self._max_gap_ms).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self._table.upsert(sessions, ["subject_id"])
+        with (
+            cached(arrived),
+            cached(self._next_to(arrived)) as stored,
+            cached(self._merged(arrived, stored, batch_id)) as merged,
+        ):
+            self._table.replace(stack([stored, merged]).select(*KEY), merged)
+
+    def _next_to(self, arrived: DataFrame) -> DataFrame:
+        reach = arrived.select(
+            F.col("subject_id").alias("owner"),
+            (F.col("first_ms") - self._max_gap_ms).alias("from_ms"),
+            (F.col("last_ms") + self._max_gap_ms).alias("to_ms"),
+        )
+        recent = self._table.read_partitions(self._table.periods_reached(reach, "from_ms"))
+        is_near = F.expr("subject_id = owner AND last_ms >= from_ms AND first_ms <= to_ms")
+        return recent.join(reach, is_near, "left_semi")
+
+    def _merged(self, arrived: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+        """A session stamped with this batch comes from an earlier attempt, and has counted the batch's events."""
+        already_counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("samples")))
+        samples = F.coalesce(already_counted, F.sum("samples"))
+        sessions = merge_sessions(stack([arrived, stored]), self._max_gap_ms, samples)
+        return sessions.withColumn("batch_id", F.lit(batch_id).cast("long"))

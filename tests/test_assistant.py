@@ -128,6 +128,14 @@ def test_recorded_questions_get_their_askers_rows(spark, data_dir, tmp_path):
     )
 
 
+def test_answers_have_a_few_sentences_and_admit_empty_results(spark, awkward_dir):
+    answered = plans.generate_answer(spark, awkward_dir).where("error IS NULL").collect()
+    assert {row.row_count == 0 for row in answered} == {True, False}
+    for row in answered:
+        assert 2 <= len(row.answer.split(". ")) <= 4
+        assert ("no records" in row.answer) == (row.row_count == 0)
+
+
 @pytest.mark.parametrize("other_askers", [0, answers.NAMED_ASKERS])
 def test_the_model_sees_the_askers_first_fifty_rows_in_order(spark, runner, tmp_path, other_askers):
     sql = "SELECT subject_id, row_id, NULL AS note FROM steps_record_table WHERE row_id < 300 ORDER BY row_id DESC"

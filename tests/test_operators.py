@@ -207,5 +207,6 @@ def test_nearest_neighbours_when_a_third_of_the_vectors_are_copies(spark):
 
 
 @pytest.mark.parametrize("count", [1, 2, 6, 400])
-def test_nearest_neighbours_can_be_exact(spark, count):
+def test_nearest_neighbours_can_be_exact_with_cells_of_several_blocks(spark, monkeypatch, count):
+    monkeypatch.setattr("pulselake.operators.neighbours.BLOCK_VECTORS", 25)
     assert neighbours_of(spark, np.random.default_rng(7).random((count, 3)), recall=1) == 1

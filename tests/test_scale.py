@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pulselake.analytics import joins
 from pulselake.operators.skew import as_lookup
 from pulselake.plans import all_plans
+from tests.compare import assert_same_rows
 
 PLANS = all_plans()
 # No side is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -100,6 +101,16 @@ def test_windows_over_a_parents_rows_are_sliced_in_time(spark, sample_dir, expla
     assert per_parent and all("_slice" in window for window in per_parent)
 
 
+@pytest.mark.parametrize("name", ["peak_workout_heart_rate", "samples_in_workouts"])
+def test_intervals_are_broadcast_only_while_their_copies_are_few(spark, sample_dir, explain, monkeypatch, name):
+    broadcast = PLANS[name](spark, sample_dir)
+    assert "BroadcastHashJoin" in explain(broadcast)
+    monkeypatch.setattr("pulselake.operators.intervals.BROADCAST_SLOTS", 1000)
+    shuffled = PLANS[name](spark, sample_dir)
+    assert "Broadcast" not in explain(shuffled)
+    assert_same_rows(shuffled, broadcast)
+
+
 @pytest.fixture
 def skewed_children(spark):
     """A third of the rows belong to one parent."""

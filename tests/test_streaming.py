@@ -13,7 +13,10 @@ from pulselake.ingest.warehouse import Warehouse
 from pulselake.plans import streams
 from pulselake.registry import PULSE_SAMPLES, STEPS, source_table
 from pulselake.sources.raw_zone import land_archives, stream_archives
+from pulselake.sources.tables import select_table, stream_input
 from pulselake.streaming.arrivals import ingest_job
+from pulselake.streaming.sessions import SessionTable
+from pulselake.streaming.steps import daily_steps_job
 from tests.awkward import write_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.exports import (
@@ -67,6 +70,16 @@ def test_restarts_lose_and_double_nothing(spark, awkward_dir, tmp_path, name, ta
     assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), awkward_dir)
 
 
+def test_a_backlog_can_be_taken_in_small_batches(spark, tmp_path):
+    for part in range(DELIVERIES):
+        rows = [{"subject_id": "a", "table_name": STEPS.name, "start_time": part, "count": 10}]
+        write_table(tmp_path / "in [1]" / "interval_records.parquet" / f"{part}.parquet", "interval_records", rows)
+    records = stream_input(spark, str(tmp_path / "in [1]"), "interval_records", files_per_batch=1)
+    totals = daily_steps_job(select_table(records, STEPS), str(tmp_path / "out")).catch_up()
+    assert_same_rows(totals.select("steps", "records"), [(10 * DELIVERIES, DELIVERIES)])
+    assert (tmp_path / "out" / "checkpoint" / "commits" / str(DELIVERIES - 1)).exists()
+
+
 def test_change_events_are_counted_and_passed_on_once(spark, awkward_dir, tmp_path):
     result = run_in_parts(spark, streams.stream_change_event_counts, awkward_dir, tmp_path, "change_events")
     assert_matches_sql(result, streams.STREAM_CHANGE_EVENT_COUNTS_SQL, awkward_dir)
@@ -123,6 +136,13 @@ def test_a_late_sample_bridges_two_wear_sessions(spark, tmp_path):
     assert_same_rows(deliver(30), [("a", 0, HOUR_MS, 4)])
 
 
+def test_a_session_that_grows_into_the_next_period_leaves_no_copy_behind(spark, tmp_path):
+    sessions = SessionTable(spark, str(tmp_path), max_gap_ms=10)
+    for batch_id, ms in [(0, -5), (0, -5), (1, 5), (1, 5), (2, -15), (2, -15), (3, 16)]:
+        sessions.add_events(spark.sql(f"SELECT 'a' AS subject_id, {ms}L AS ms"), "ms", batch_id)
+    assert_same_rows(sessions.read(), [("a", -15, 5, 3), ("a", 16, 16, 1)])
+
+
 def test_alerts_follow_late_records_and_the_clock(spark, tmp_path):
     def alerts(today: int, *days: int):
         if days:
