@@ -24,6 +24,12 @@ def feature_vector(*values: Column | str, missing: float = -1.0) -> Column:
     return array_to_vector(F.array(*filled)).alias("features")
 
 
+def in_fixed_order(training: DataFrame) -> DataFrame:
+    """Arrange examples by their ids. Trees sample rows by position, so a seed alone does not make a fit repeatable."""
+    ids = [name for name, kind in training.dtypes if kind in ("string", "bigint")]
+    return training.repartition(training.sparkSession.sparkContext.defaultParallelism, *ids).sortWithinPartitions(*ids)
+
+
 def classify(examples: DataFrame, label: str, output: str, classifier: Estimator) -> DataFrame:
     """Fit on the labelled examples marked ``is_past``, and return the others with the predicted label in ``output``.
 
@@ -39,6 +45,6 @@ def classify(examples: DataFrame, label: str, output: str, classifier: Estimator
     if len(classes) < 2:
         return present.withColumn(output, F.lit(classes[0] if classes else None).cast(label_type))
     indexer = StringIndexerModel.from_labels([str(name) for name in classes], inputCol=label, outputCol="label")
-    model = classifier.fit(indexer.transform(training))
+    model = classifier.fit(indexer.transform(in_fixed_order(training)))
     predicted = F.get(F.lit(classes), F.col("prediction").cast("int")).cast(label_type)
     return model.transform(present).select(*present.columns, predicted.alias(output))

@@ -14,7 +14,7 @@ from pulselake.analytics.joins import RECORD_KEY
 from pulselake.analytics.routes import route_distance
 from pulselake.analytics.workouts import children_per_workout, energy_during, pulse_during
 from pulselake.functions.time import HOUR_MS, duration_hours, duration_ms, to_millis
-from pulselake.learning.supervised import classify, feature_vector, is_real_pulse
+from pulselake.learning.supervised import classify, feature_vector, in_fixed_order, is_real_pulse
 from pulselake.operators.ordered import as_of_join
 from pulselake.operators.skew import as_lookup
 from pulselake.sources.scratch import materialize
@@ -84,7 +84,7 @@ def estimate_workout_calories(
         fitted = present.withColumn("prediction", F.lit(0.0))
     else:
         labelled = training.withColumn("label", F.log1p(F.col("active_kcal") / F.col("kg_hours")))
-        fitted = RandomForestRegressor(**FOREST).fit(labelled).transform(present)
+        fitted = RandomForestRegressor(**FOREST).fit(in_fixed_order(labelled)).transform(present)
     return fitted.select(
         *RECORD_KEY, "active_kcal", (F.expm1("prediction") * F.col("kg_hours")).alias("predicted_kcal")
     )
