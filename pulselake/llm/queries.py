@@ -21,6 +21,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (3, 1, 2)
 QUERY_EVERY = 50
+# Below one half, because abuse that slips into training costs more than a harmless document that is left out.
+TOXIC_ABOVE = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -110,9 +112,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in every document, with counts and a digest of those that have fixed patterns."""
     docs = read_corpus_table(spark, data_dir)
     kinds = F.col("fixed_spans.kind")
+    counts = {kind: F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in FIXED_KINDS}
     return pii.find_personal_data(docs, pii.fit_span_classifier(docs)).select(
         "document.doc_id",
-        *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in FIXED_KINDS),
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
         F.sha2(pii.span_list(F.col("fixed_spans")), 256).alias("base_sha256"),
         pii.span_list(F.col("spans")).alias("spans"),
     )
@@ -124,7 +127,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(input_path(data_dir, "labels")).withColumn("spam", 1 - F.col("quality"))
     return toxicity.score_documents(docs, toxicity.fit_chain(docs, labels, ["spam", "toxic"])).select(
         "doc_id",
-        (F.col("probability.toxic") > 0.5).alias("toxic"),
+        (F.col("probability.toxic") > TOXIC_ABOVE).alias("toxic"),
         F.col("probability.toxic").alias("toxic_probability"),
         F.col("probability.spam").alias("spam_probability"),
     )

@@ -40,13 +40,12 @@ class ClassifierChain:
 
     def probabilities(self, text: str) -> list[float]:
         own = text_terms(text)
-        known = sorted(self.terms[term] for term in self.terms.keys() & own)
-        probabilities: list[float] = []
+        known, value = sorted(self.terms[term] for term in self.terms.keys() & own), _term_value(len(own))
+        dense = [INTERCEPT, math.log1p(len(own))]
         for link in self.coefficients:
-            dense = [INTERCEPT, math.log1p(len(own)), *probabilities]
-            margin = -math.inf if link is None or not own else link[known].sum() + link[len(self.terms) :] @ dense
-            probabilities.append(float(sigmoid(margin)))
-        return probabilities
+            is_mute = link is None or not own
+            dense.append(0.0 if is_mute else float(sigmoid(value * link[known].sum() + link[-len(dense) :] @ dense)))
+        return dense[2:]
 
 
 def text_terms(text: str) -> set[bytes]:
@@ -88,8 +87,9 @@ def fit_chain(
         reduced = rows.select("example", F.size("terms").alias("length"), places("terms").alias("places")).distinct()
         table = reduced.join(F.broadcast(chosen), "example").toArrow().sort_by("example")
 
-    presence = SparseMatrix.of_sets(table["places"].to_numpy(), len(vocabulary))
-    dense = np.column_stack([np.full(len(table), INTERCEPT), np.log1p(table["length"].to_numpy())])
+    presence, lengths = SparseMatrix.of_sets(table["places"].to_numpy(), len(vocabulary)), table["length"].to_numpy()
+    presence = presence._replace(values=_term_value(lengths)[presence.rows])
+    dense = np.column_stack([np.full(len(table), INTERCEPT), np.log1p(lengths)])
     fold = table["example"].to_numpy() % folds
     coefficients = []
     for name in names:
@@ -120,6 +120,11 @@ def score_documents(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     return scored.select("doc_id", F.struct(*fields).alias("probability"))
 
 
+def _term_value(distinct_terms: np.ndarray | int) -> np.ndarray:
+    """A term counts for less in a long text, which holds more of them by chance."""
+    return 50 / np.sqrt(distinct_terms + 30)
+
+
 def _shortlist(examples: DataFrame, labels: DataFrame, names: list[str], limit: int, scratch: Scratch) -> list[bytes]:
     """The terms with at least half the needed evidence. Each fit then picks from them by its own labels only."""
     counts = [F.struct(F.count(name).alias("seen"), F.sum(name).alias("hits")).alias(name) for name in names]
@@ -151,7 +156,8 @@ def _fit_link(presence: SparseMatrix, dense: np.ndarray, targets: np.ndarray) ->
     is_positive, is_negative = targets == 1, targets == 0
     if not is_positive.any():
         return None
-    counts = np.stack([presence.column_sums(is_positive), presence.column_sums(is_negative)])
+    ones = presence._replace(values=np.ones(len(presence.rows)))
+    counts = np.stack([ones.column_sums(is_positive), ones.column_sums(is_negative)])
     totals = np.array([[is_positive.sum()], [is_negative.sum()]])
     shares = totals / totals.sum()
     expected = counts.sum(axis=0) * shares
