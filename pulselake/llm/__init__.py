@@ -1,4 +1,4 @@
 """Prepare training data for language models: filter, deduplicate, scrub, mix and pack a corpus.
 
-``queries`` applies each operator to a folder of tables. ``corpus`` states the rules for odd rows that all of them share.
+``queries`` applies the operators to a folder of tables. ``corpus`` states the rules for odd rows that they share.
 """

@@ -37,7 +37,7 @@ def quantise(embeddings: DataFrame, scale: float = 256) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, block_rows: int = 8192) -> DataFrame:
-    """Slice all quantised ``vectors`` into a table that can be stored, with one row per block of about ``block_rows``."""
+    """Slice all quantised ``vectors`` into a table that can be stored: one row per block of about ``block_rows``."""
 
     def slice_block(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")

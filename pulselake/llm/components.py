@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     components = steps.pop() if steps else edges.toDF("node", "component")
     for earlier in reversed(steps):
         components = _relabelled(earlier, "component", components)
-    return components
+    return components.select("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def unwrap(rows: DataFrame, text: Column | None = None) -> DataFrame:
         if "n_chars" in fields.names:
             changes["n_chars"] = F.length("text")
         for name, value in changes.items():
-            document = document.withField(name, F.when(is_changed, value).otherwise(F.col("document")[name]))
+            changed = F.when(is_changed, value.cast(fields[name].dataType))
+            document = document.withField(name, changed.otherwise(F.col("document")[name]))
     return rows.select(document.alias("document")).select("document.*")
 
 

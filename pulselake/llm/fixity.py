@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import io
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial, reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pulselake.llm.corpus import task_count
 from pulselake.llm.warc import Extent, scan_extents
 from pulselake.sources.files import TaskFiles, qualified
 from pulselake.sources.scratch import Scratch, materialize
+from pulselake.sources.tables import stack
 
 # A leaf's node number is its offset. A node's parent is numbered within the level above.
 NODE_SCHEMA = (
@@ -42,7 +42,7 @@ def list_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         name = F.substr("path", F.lit(len(qualified(spark, folder)) + 2))
         return reader.load(folder).select(F.lit(replica).alias("replica"), name.alias("file"), "path")
 
-    return reduce(DataFrame.union, map(listing, folders, folders.values())).repartition(task_count(spark))
+    return stack(map(listing, folders, folders.values())).repartition(task_count(spark))
 
 
 def build_trees(files: DataFrame, range_bytes: int = 1 << 16, fanout: int = 32, height: int = 4) -> DataFrame:
@@ -97,20 +97,21 @@ def audit_trees(trees: DataFrame) -> DataFrame:
         roots = trees.where(F.col("level") == (height or 0))
         copies = roots.groupBy("file", "replica").agg(F.max("end").alias("end"), F.every("readable").alias("sound"))
         best = F.min(F.struct(~F.col("sound"), -F.col("end"), "replica"))["replica"]
-        holders = scratch.keep(copies.groupBy("file").agg(F.collect_set("replica").alias("holders"), best.alias("best")))
+        owners = F.collect_set("replica").alias("holders")
+        holders = scratch.keep(copies.groupBy("file").agg(owners, best.alias("best")))
 
         located = scratch.keep(_explain(descend(trees, holders, height or 0, scratch)))
         intact = copies.join(located, ["file", "replica"], "left_anti").select(
             "file", "replica", F.lit("intact").alias("status"), F.lit(0).alias("start"), "end"
         )
         lacking = F.explode(F.array_except(F.lit(replicas).cast("array<string>"), "holders")).alias("replica")
-        absent = holders.select("file", lacking, F.lit("missing_file").alias("status"), F.col("best").alias("restore_from"))
-        union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return materialize(reduce(union, [located, intact, absent]))
+        source = F.col("best").alias("restore_from")
+        absent = holders.select("file", lacking, F.lit("missing_file").alias("status"), source)
+        return materialize(stack([located, intact, absent]))
 
 
 def descend(trees: DataFrame, holders: DataFrame, height: int, scratch: Scratch) -> DataFrame:
-    """The leaves under mismatching branches. A node matches if all ``holders`` of its file have it, equal and readable."""
+    """The leaves under mismatching branches. A node matches if all its file's ``holders`` have it, sound and equal."""
     suspects = holders.withColumn("parent", F.lit(0).cast("long"))
     for level in range(height, 0, -1):
         children = trees.where(F.col("level") == level).join(suspects, ["file", "parent"])
@@ -145,7 +146,8 @@ def _explain(leaves: DataFrame) -> DataFrame:
         .withColumns({"status": F.lit("missing"), "restore_from": F.col("replica")})
         .withColumn("replica", F.explode(F.array_except("holders", "owners")))
     )
-    return corrupt.select(FINDING).union(judged.where("status IS NOT NULL").select(FINDING)).union(missing.select(FINDING))
+    findings = corrupt, judged.where("status IS NOT NULL"), missing
+    return stack(each.select(FINDING) for each in findings)
 
 
 def _tree(extents: Iterable[Extent], widths: list[int], number: int = 0, parent: int = 0) -> Iterator[tuple]:

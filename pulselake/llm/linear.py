@@ -57,7 +57,8 @@ def fit_logistic(features: SparseMatrix, targets: np.ndarray, weights: np.ndarra
         gradient = features.column_sums(weights * (predicted - targets)) + penalty * coefficients
         if np.linalg.norm(gradient) < GRADIENT_TOLERANCE:
             break
-        step, before = _newton_step(features, weights * predicted * (1 - predicted), penalty, gradient), loss(coefficients)
+        step = _newton_step(features, weights * predicted * (1 - predicted), penalty, gradient)
+        before = loss(coefficients)
         while loss(coefficients - step) > before:
             step /= 2
         coefficients -= step

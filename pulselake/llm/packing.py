@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 50_
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` back to back, and its pieces' ``doc_ids`` and ``offsets`` for attention masks."""
+    """One row per sequence: its ``ids`` back to back, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

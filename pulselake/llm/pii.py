@@ -66,7 +66,8 @@ def fit_span_classifier(docs: DataFrame, examples_per_pattern: int = 200) -> Spa
 
     described = per_row(describe_all, "array<struct<kind: string, votes: array<int>, features: array<string>>>")
     with Scratch(docs.sparkSession) as scratch:
-        spans = scratch.keep(docs.select(F.inline(described(whole_text()))).groupBy("kind", "votes", "features").count())
+        spans = docs.select(F.inline(described(whole_text())))
+        spans = scratch.keep(spans.groupBy("kind", "votes", "features").count())
         patterns = sorted(spans.groupBy("votes").agg(F.sum("count").alias("spans")).collect())
         place = F.row_number().over(Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features")))
         sample = spans.withColumn("place", place).where(F.col("place") <= examples_per_pattern)

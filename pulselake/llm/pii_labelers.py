@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-from pulselake.llm.pii_patterns import TITLES, Span, is_well_formed
+from pulselake.llm.pii_patterns import Span, is_well_formed
 
 CONTEXT_CHARS = 40
 CONTEXT_WORDS = 3
@@ -45,7 +45,8 @@ CUES = {
 # Words that announce a number or a code which identifies nobody.
 TECHNICAL_CUES = frozenset("build checksum commit hash invoice isbn order release serial sha sku version".split())
 
-TITLE_BEFORE = re.compile(rf"\b(?:{TITLES})\.? $")
+PLACEHOLDER = re.compile(r"(?i)(\w)(?:[ .-]?\1){7}|^(?:changeme|example|required|your)")
+TITLE_BEFORE = re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Sr)\.? $")
 ASSIGNMENT_BEFORE = re.compile(r"(?i:pass\w*|secret|token|key)[\"']? ?[=:] ?[\"']?$")
 
 
@@ -81,7 +82,8 @@ def regex_layout(candidate: Candidate) -> int:
 
 
 def regex_placeholder(candidate: Candidate) -> int:
-    return -bool(re.search(r"(?i)(\w)(?:[ .-]?\1){7}|^(?:changeme|example|required|your)", candidate.value))
+    """Monotonous values and stand-ins, unless a checksum has already settled the matter."""
+    return -bool(PLACEHOLDER.search(candidate.value) and not regex_checksum(candidate))
 
 
 def gazetteer_given_name(candidate: Candidate) -> int:
@@ -101,7 +103,9 @@ def gazetteer_key_prefix(candidate: Candidate) -> int:
 
 
 def context_cue(candidate: Candidate) -> int:
-    return int(not set(CUES[candidate.kind].split()).isdisjoint(candidate.words_before))
+    """Abstains where the cue is part of a lead-in, so that one word does not vote twice."""
+    has_cue = not set(CUES[candidate.kind].split()).isdisjoint(candidate.words_before)
+    return int(has_cue and not context_lead_in(candidate))
 
 
 def context_lead_in(candidate: Candidate) -> int:

@@ -19,14 +19,15 @@ NUMBER_PATTERNS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 
+AT, DOT = r"[\[(]at[\])]", r"[\[(]dot[\])]"
 CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}+"
 STREET_TYPES = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Way|Court|Square"
-TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Sr"
-# Loose patterns that only propose spans, after a cheap test that the text has to pass first. A group marks the span.
+# Loose patterns that only propose spans, each after a cheap test that the text has to pass first. Where a pattern has
+# groups, the span runs from the first to the last.
 PROPOSERS = [
     (kind, re.compile(hint), re.compile(pattern))
     for kind, hint, pattern in [
-        ("email", r"[\[(]at[\])]", r"[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63})++"),
+        ("email", AT, rf"[\w.+-]{{1,64}} ?{AT} ?[\w-]{{1,63}}(?:(?: ?{DOT} ?|\.)[\w-]{{1,63}})++"),
         ("ip", ":", r"(?<![\w:])(?:[0-9a-fA-F]{1,4}::?){2,7}[0-9a-fA-F]{1,4}(?![\w:])"),
         ("ip", "[0-9]", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?\w)"),
         ("card", "[0-9]", r"\b(?:[0-9]{12,19}|[0-9]{4}(?:[ .-][0-9]{4}){3})\b"),

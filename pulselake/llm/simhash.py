@@ -51,13 +51,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: one of those that have the group's smallest id."""
-    leaders = (
+    exceptions = materialize(
         _members(docs, shingle_words, max_distance)
         .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
         .count()
         .where("NOT leads OR count > 1")
     )
-    rows = docs.select(wrapped(), row_key()).join(exceptions := materialize(leaders), "key", "left")
+    rows = docs.select(wrapped(), row_key()).join(exceptions, "key", "left")
     single = rows.where("leads IS NULL").select("document")
     if exceptions.where("leads").isEmpty():
         return unwrap(single)
