@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import re
+import shutil
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+IN_MEMORY_BYTES = 16 << 20
+# By default, a file stream passes over files that are a week older than the newest one that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -66,7 +74,12 @@ class TaskFiles:
         file_system, prefix = self._roots[root]
         return file_system, prefix.rstrip("/") + path
 
-    def read(self, location: str) -> bytes:
+    @contextmanager
+    def fetch(self, location: str) -> Iterator[BinaryIO]:
+        """A private copy of a file, on disk if it is large. Storage faults show here rather than in its reader."""
         file_system, path = self.resolve(location)
-        with file_system.open_input_file(path) as file:
-            return file.read()
+        with tempfile.SpooledTemporaryFile(IN_MEMORY_BYTES) as copy:
+            with file_system.open_input_file(path) as file:
+                shutil.copyfileobj(file, copy, IN_MEMORY_BYTES)
+            copy.seek(0)
+            yield copy

@@ -21,12 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _single_process_folder()
+
+
+@cache
+def _single_process_folder() -> str:
     own_folder = tempfile.mkdtemp(prefix="pulselake-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return f"file:{own_folder}"
 
 
 def new_folder(spark: SparkSession) -> str:

@@ -1,8 +1,8 @@
 """Open export archives on the executors: a ZIP around one SQLite database.
 
-The format cannot be split, so the unit of work is the archive. Its database is opened in memory; nothing is ever
-extracted to a path. Each function takes rows that hold an archive's bytes in ``content``, or its location in
-``path``, and hands all other columns through.
+The format cannot be split, so the unit of work is the archive. Its database is unpacked in chunks to a file that only
+the task knows and that the task removes, so it may be of any size. Each function takes rows that hold an archive's
+bytes in ``content``, or its location in ``path``, and hands all other columns through.
 """
 
 from __future__ import annotations
@@ -10,9 +10,12 @@ from __future__ import annotations
 import hashlib
 import io
 import sqlite3
+import tempfile
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from contextlib import ExitStack, closing, contextmanager
+from pathlib import Path
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,8 +27,7 @@ from pulselake.registry import TABLES, SourceTable, source_table
 from pulselake.sources.files import TaskFiles
 
 DATABASE_SUFFIX = "_export.db"
-# SQLite cannot hold a larger image in memory. This also stops a ZIP bomb.
-MAX_DATABASE_BYTES = 2_000_000_000
+CHUNK_BYTES = 1 << 20
 # SQLite storage classes that fit each Spark type.
 STORAGE_CLASSES = {"bigint": "'integer'", "double": "'real', 'integer'", "string": "'text'"}
 CHUNK_ROWS = 512
@@ -53,15 +55,15 @@ def extract_member(archives: DataFrame, suffix: str = DATABASE_SUFFIX, keep_byte
     ``status`` is ``ok``, ``no_member`` or ``bad_zip``. With ``keep_bytes``, ``db`` holds the unpacked member.
     """
 
-    def extract(content: bytes, _: dict) -> Iterator[dict]:
+    def extract(content: BinaryIO, _: dict) -> Iterator[dict]:
+        digest, chunks = hashlib.sha256(), []
         try:
-            member, image = _unzip(content, suffix)
+            member, size = _unzip(content, suffix, digest.update, *([chunks.append] if keep_bytes else []))
         except ArchiveError as error:
             yield {"status": "no_member" if isinstance(error, MissingDatabase) else "bad_zip"}
         else:
-            digest = hashlib.sha256(image).hexdigest()
-            found = {"status": "ok", "member": member, "db_bytes": len(image), "db_sha256": digest}
-            yield {**found, "db": image} if keep_bytes else found
+            found = {"status": "ok", "member": member, "db_bytes": size, "db_sha256": digest.hexdigest()}
+            yield {**found, "db": b"".join(chunks)} if keep_bytes else found
 
     fields = "status string, member string, db_bytes bigint, db_sha256 string"
     if keep_bytes:
@@ -76,7 +78,7 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     their real ``columns`` and a ``row_count`` that is null if none of these is wanted.
     """
 
-    def inspect(content: bytes, _: dict) -> Iterator[dict]:
+    def inspect(content: BinaryIO, _: dict) -> Iterator[dict]:
         try:
             with closing(_Database(content)) as database:
                 tables = [(name, columns, database.row_counts.get(name)) for name, columns in database.columns.items()]
@@ -98,7 +100,7 @@ def decode_archives(archives: DataFrame, tables: Sequence[SourceTable]) -> DataF
     them. They are not checked again, and if one has changed for the worse, the job fails rather than miss its rows.
     """
 
-    def decode(content: bytes, archive: dict) -> Iterator[dict]:
+    def decode(content: BinaryIO, archive: dict) -> Iterator[dict]:
         if "supplies" in archive:
             database = _Database(content, [table for table in tables if archive["supplies"] & table.bit], check=False)
         else:
@@ -131,7 +133,10 @@ def scan_sqlite_table(archives: DataFrame, table: str | SourceTable) -> DataFram
 
 
 def _map_archives(
-    archives: DataFrame, read: Callable[[bytes, dict], Iterator[dict]], fields: str, batch_size: int = RESULTS_PER_BATCH
+    archives: DataFrame,
+    read: Callable[[BinaryIO, dict], Iterator[dict]],
+    fields: str,
+    batch_size: int = RESULTS_PER_BATCH,
 ) -> DataFrame:
     has_bytes = "content" in archives.columns
     schema = StructType([*archives.drop("content", "path", "supplies").schema, *StructType.fromDDL(fields)])
@@ -142,26 +147,40 @@ def _map_archives(
         for batch in batches:
             for archive in batch.to_pylist():
                 # A file that cannot be fetched fails the task, which Spark retries; it is not a bad archive.
-                content = archive.pop("content") if has_bytes else files.read(archive["path"])
-                for result in read(content, archive):
-                    results.append(archive | result)
-                    if len(results) == batch_size:
-                        yield pa.RecordBatch.from_pylist(results, arrow_schema)
-                        results = []
+                with io.BytesIO(archive.pop("content")) if has_bytes else files.fetch(archive["path"]) as content:
+                    for result in read(content, archive):
+                        results.append(archive | result)
+                        if len(results) == batch_size:
+                            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                            results = []
         yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return archives.mapInArrow(run, schema)
 
 
-def _unzip(content: bytes, suffix: str) -> tuple[str, bytes]:
+def _unzip(content: BinaryIO, suffix: str, *sinks: Callable[[bytes], object]) -> tuple[str, int]:
+    """Pass the database to the ``sinks`` in chunks, and return its name and size. A sink's error stays as it is."""
+    with _blaming_the_zip():
+        archive = zipfile.ZipFile(content)
+        member = next((entry for entry in archive.infolist() if entry.filename.endswith(suffix)), None)
+        if member is None:
+            raise MissingDatabase(f"no member's name ends in {suffix}")
+        stream, size = archive.open(member), 0
+    with archive, stream:
+        while True:
+            with _blaming_the_zip():
+                chunk = stream.read(CHUNK_BYTES)
+            if not chunk:
+                return member.filename, size
+            size += len(chunk)
+            for sink in sinks:
+                sink(chunk)
+
+
+@contextmanager
+def _blaming_the_zip() -> Iterator[None]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            member = next((entry for entry in archive.infolist() if entry.filename.endswith(suffix)), None)
-            if member is None:
-                raise MissingDatabase(f"no member's name ends in {suffix}")
-            if member.file_size > MAX_DATABASE_BYTES:
-                raise ArchiveError(f"the database has more than {MAX_DATABASE_BYTES} bytes")
-            return member.filename, archive.read(member)
+        yield
     except (ArchiveError, MemoryError):
         raise
     except Exception as error:
@@ -172,20 +191,27 @@ def _unzip(content: bytes, suffix: str) -> tuple[str, bytes]:
 class _Database:
     """Some tables of an archive's database. With ``check``, all their wanted columns must read as their types."""
 
-    def __init__(self, content: bytes, tables: Sequence[SourceTable] = TABLES, check: bool = True) -> None:
-        image = _unzip(content, DATABASE_SUFFIX)[1]
-        self._connection = sqlite3.connect(":memory:")
-        try:
-            self._load(image)
-            self.columns = self._stored_columns(tables)
-            checked = filter(self.sources, tables) if check else ()
-            self.row_counts = {table.name: self._checked_row_count(table) for table in checked}
-        except (sqlite3.Error, UnicodeError, ArchiveError) as error:
-            self.close()
-            raise ArchiveError(f"unusable database: {error}") from error
+    def __init__(self, content: BinaryIO, tables: Sequence[SourceTable] = TABLES, check: bool = True) -> None:
+        with ExitStack() as resources:
+            file = resources.enter_context(tempfile.NamedTemporaryFile(suffix=".db"))
+            _, size = _unzip(content, DATABASE_SUFFIX, file.write)
+            file.flush()
+            # An immutable database needs no locks, and none of the side files of a write-ahead log.
+            connection = sqlite3.connect(f"{Path(file.name).as_uri()}?mode=ro&immutable=1", uri=True)
+            self._connection = resources.enter_context(closing(connection))
+            try:
+                # SQLite would fill the rest of a cut last page with zeros, and read rows from it.
+                if size < self._first_row("PRAGMA page_count")[0] * self._first_row("PRAGMA page_size")[0]:
+                    raise ArchiveError("the file is cut short")
+                self.columns = self._stored_columns(tables)
+                checked = filter(self.sources, tables) if check else ()
+                self.row_counts = {table.name: self._checked_row_count(table) for table in checked}
+            except (sqlite3.Error, UnicodeError, ArchiveError) as error:
+                raise ArchiveError(f"unusable database: {error}") from error
+            self._resources = resources.pop_all()
 
     def close(self) -> None:
-        self._connection.close()
+        self._resources.close()
 
     def sources(self, table: SourceTable) -> dict[str, str]:
         """The quoted stored column behind each wanted column that is present, matched in exact case."""
@@ -206,17 +232,6 @@ class _Database:
     def _first_row(self, sql: str) -> tuple:
         return self._connection.execute(sql).fetchone()
 
-    def _load(self, image: bytes) -> None:
-        if image[18:20] == b"\2\2":
-            # These header bytes ask for a write-ahead log, which a database in memory cannot have.
-            image = bytearray(image)
-            image[18:20] = b"\1\1"
-        if image:
-            self._connection.deserialize(image)
-        # SQLite would fill the rest of a cut last page with zeros, and read rows from it.
-        if len(image) < self._first_row("PRAGMA page_count")[0] * self._first_row("PRAGMA page_size")[0]:
-            raise ArchiveError("the file is cut short")
-
     def _stored_columns(self, tables: Sequence[SourceTable]) -> dict[str, list[str]]:
         run = self._connection.execute
         # Views are left out: they would run SQL that came with the archive.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pulselake import registry
 from pulselake.registry import SourceTable, source_table
-from pulselake.sources.files import exists, size_bytes
+from pulselake.sources.files import ANY_FILE_AGE, exists, size_bytes
 from pulselake.sources.store import scan_parquet
 
 # Which source tables each loaded file holds.
@@ -90,7 +90,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One of the folder's tables as a stream of its files, present and future."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, and a pattern matches a table that is a single file too.

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import io
+import tracemalloc
 from collections import defaultdict
+from contextlib import closing
 from datetime import date, timedelta
 from statistics import fmean
 
@@ -107,10 +110,24 @@ def test_an_archive_that_breaks_after_its_check_fails_the_job(spark):
         sqlite.decode_archives(archives, TABLES).collect()
 
 
-def test_an_oversized_database_is_reported_not_unpacked(spark, monkeypatch):
-    monkeypatch.setattr(sqlite, "MAX_DATABASE_BYTES", 100)
-    archives = exports_frame(spark, export("a", 1, zipped(("big_export.db", database(t=("a", [(1,)]))))))
-    assert "more than 100 bytes" in sqlite.inspect_archives(archives).first().error
+def test_a_large_database_is_read_in_little_memory():
+    filler = "CREATE TABLE filler AS SELECT zeroblob(100000000) AS bytes;"
+    content = io.BytesIO(zipped(("big_export.db", database(filler, steps_record_table=("count", [(1,), (2,)])))))
+    tracemalloc.start()
+    try:
+        with closing(sqlite._Database(content)) as opened:
+            assert opened.row_counts == {"steps_record_table": 2}
+        assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_disk_is_not_blamed_on_the_archive():
+    def full_disk(_: bytes) -> None:
+        raise OSError("no space left")
+
+    with pytest.raises(OSError, match="no space"):
+        sqlite._unzip(io.BytesIO(zipped(("a_export.db", b"bytes"))), "_export.db", full_disk)
 
 
 def test_device_app_inventory(spark, data_dir):
