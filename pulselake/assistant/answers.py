@@ -3,34 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import islice
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.assistant.models import Model, call_model
 from pulselake.assistant.prompts import ANSWER_PROMPT, sql_prompt
 from pulselake.assistant.questions import generate_sql
-from pulselake.assistant.results import result_sample
-from pulselake.assistant.sql import ReadOnlySql, RefusedSql, first_line
+from pulselake.assistant.results import ROW_LIMIT
+from pulselake.assistant.statements import run_statements
 from pulselake.functions.text import strip_white_space
 from pulselake.registry import DEFAULT_DATABASE
-from pulselake.session import run_concurrently
 from pulselake.sources.scratch import Scratch
-from pulselake.sources.store import scan_parquet, write_parquet
+from pulselake.sources.store import write_parquet
 
 # Sampling settings of the model that words answers.
 ANSWER_TEMPERATURE = 0.7
 ANSWER_MAX_TOKENS = 300
 
-STATEMENTS_AT_ONCE = 256
-# Up to this many askers of a statement are named in a filter, which Spark can push down to the scans.
-NAMED_ASKERS = 100
-SAMPLES_SCHEMA = "statement string, subject_id string, row_count bigint, sample_json string"
-FAILURES_SCHEMA = "statement string, failure string"
-
 
 def answer_questions(
     questions: DataFrame,
@@ -41,17 +31,19 @@ def answer_questions(
     prompt: str | None = None,
     context: Sequence[str] = (),
     calls_per_task: int = 1,
+    row_limit: int = ROW_LIMIT,
 ) -> DataFrame:
     """Answer each question (``question_id``, ``subject_id``, ``question``) from its asker's rows in ``database``.
 
     Writes and returns the table ``answers`` in ``output_dir``. ``status`` is ``ok``, ``no_question`` or ``error``;
-    a failure at any step concerns that question only, and is explained in ``error``. Bad SQL is never repaired.
+    a failure at any step concerns that question only, and is explained in ``error``, with a model's own words in
+    ``model_error``. Bad SQL is never repaired. An asker's result has at most ``row_limit`` rows.
     """
     prompt = prompt or sql_prompt(database=database)
     asked = questions.select("question_id", "subject_id", "question", *context)
     with Scratch(questions.sparkSession) as scratch:
         drafts = scratch.keep(generate_sql(asked, sql_model, prompt, context, calls_per_task))
-        answers = generate_answer(run_statements(drafts, database, scratch), answer_model, calls_per_task)
+        answers = generate_answer(run_statements(drafts, database, scratch, row_limit), answer_model, calls_per_task)
         is_ok = F.col("error").isNull()
         status = F.when(F.col("question").isNull(), "no_question").when(is_ok, "ok").otherwise("error")
         report = answers.select(
@@ -63,6 +55,7 @@ def answer_questions(
             F.when(is_ok, F.col("row_count")).alias("row_count"),
             "answer",
             "error",
+            "model_error",
         )
         return write_parquet(report, f"{output_dir}/answers")
 
@@ -83,71 +76,3 @@ def generate_answer(samples: DataFrame, model: Model, calls_per_task: int = 1) -
     answer = F.nullif(strip_white_space(F.col("reply")), F.lit(""))
     error = F.coalesce("error", F.when(answer.isNull(), "model failed"))
     return replies.withColumns({"answer": answer, "error": error}).drop("reply")
-
-
-def run_statements(drafts: DataFrame, database: str, scratch: Scratch) -> DataFrame:
-    """Give each draft the ``row_count`` and ``sample_json`` of its asker's rows, or the ``error`` of its ``sql``.
-
-    A statement covers all subjects, so it runs once however many people asked for it. Only statements leave the
-    executors, a bounded number at a time, and each is a job of its own so that it can fail alone.
-    """
-    spark = drafts.sparkSession
-    runner = ReadOnlySql(spark, database)
-    drafts = drafts.withColumn("statement", F.sha2("sql", 256))
-    samples_dir, failures_dir = scratch.new_path(), scratch.new_path()
-
-    def run(work: Row) -> tuple[str, str] | None:
-        askers = drafts.where(F.col("statement") == work.statement) if len(work.askers) > NAMED_ASKERS else work.askers
-        try:
-            samples = _sample_per_asker(runner.query(work.sql), askers)
-            samples.withColumn("statement", F.lit(work.statement)).write.parquet(f"{samples_dir}/{work.statement}")
-        except (RefusedSql, PySparkException, Py4JJavaError) as error:
-            return work.statement, first_line(error)
-        return None
-
-    pending = _distinct_statements(drafts).toLocalIterator()
-    while some := list(islice(pending, STATEMENTS_AT_ONCE)):
-        if failed := [failure for failure in run_concurrently(spark, run, some) if failure]:
-            rows = F.array(
-                *(F.struct(F.lit(name).alias("statement"), F.lit(why).alias("failure")) for name, why in failed)
-            )
-            spark.range(1, numPartitions=1).select(F.inline(rows)).write.parquet(failures_dir, mode="append")
-
-    return (
-        drafts.join(scan_parquet(spark, failures_dir, FAILURES_SCHEMA), "statement", "left")
-        .join(scan_parquet(spark, samples_dir, SAMPLES_SCHEMA), ["statement", "subject_id"], "left")
-        .fillna({"row_count": 0, "sample_json": "[]"})
-        .withColumn("error", F.coalesce("error", "failure"))
-        .drop("statement", "failure")
-    )
-
-
-def _distinct_statements(drafts: DataFrame) -> DataFrame:
-    """Each statement with its askers, or with one more than ``NAMED_ASKERS`` to show that there are many."""
-    place = F.row_number().over(Window.partitionBy("statement").orderBy(F.asc_nulls_last("subject_id")))
-    return (
-        drafts.where(F.col("sql").isNotNull())
-        .select("statement", "sql", "subject_id")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= NAMED_ASKERS + 1)
-        .groupBy("statement", "sql")
-        .agg(F.collect_list("subject_id").alias("askers"))
-    )
-
-
-def _sample_per_asker(result: DataFrame, askers: DataFrame | list[str]) -> DataFrame:
-    names = result.columns
-    owners = [at for at, name in enumerate(names) if name.lower() == "subject_id"]
-    if not owners:
-        raise RefusedSql("the query returns no subject_id")
-    # Columns go by position from here on, since a result may repeat a name. The id keeps the query's own order.
-    shown = [F.col(f"c{at}").alias(name) for at, name in enumerate(names) if at not in owners]
-    rows = result.toDF(*(f"c{at}" for at in range(len(names)))).select(
-        F.col(f"c{owners[0]}").cast("string").alias("subject_id"), F.struct(*shown).alias("row")
-    )
-    if isinstance(askers, DataFrame):
-        rows = rows.withColumn("order", F.monotonically_increasing_id()).join(askers, "subject_id", "left_semi")
-    else:
-        rows = rows.where(F.col("subject_id").isin(askers)).withColumn("order", F.monotonically_increasing_id())
-    return result_sample(rows, ["order"], F.col("row"))

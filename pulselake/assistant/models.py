@@ -7,12 +7,12 @@ client of its own, only two models that work offline.
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Model = Callable[..., str]
@@ -28,30 +28,35 @@ def call_model(
     context: Sequence[str] = (),
     calls_per_task: int = 1,
 ) -> DataFrame:
-    """Add the model's ``reply`` to each row's ``user`` message. It is null if the call fails or the message is null.
+    """Add the model's ``reply`` to each row's ``user`` message. It is null if the message is null.
 
+    If a call fails, its reply is null too, and ``model_error`` has the cause. A cause that is already there stays.
     The ``context`` columns reach the model as keyword arguments. For a remote model, raise ``calls_per_task`` to keep
     several calls in flight. Models are costly and may not repeat themselves, so write the result before reusing it.
     """
 
-    def ask(request: dict) -> str | None:
-        message = request.pop("_message")
+    def ask(request: dict) -> tuple[str | None, str | None]:
+        message, earlier_error = request.pop("_message"), request.pop("model_error")
         if message is None:
-            return None
+            return None, earlier_error
         try:
-            return model(system, message, temperature, max_tokens, **request).encode(errors="replace").decode()
+            return model(system, message, temperature, max_tokens, **request).encode(errors="replace").decode(), None
         except Exception as error:
-            logging.getLogger(__name__).info("model call failed: %r", error)
-            return None
+            return None, f"{type(error).__name__}: {error}".encode(errors="replace").decode()
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                requests = batch.select(["_message", *context]).to_pylist()
-                replies = pool.map(ask, requests) if calls_per_task > 1 else map(ask, requests)
-                yield batch.drop_columns("_message").append_column("reply", pa.array(list(replies), pa.string()))
-
-    return rows.withColumn("_message", user).mapInArrow(ask_all, StructType(list(rows.schema)).add("reply", "string"))
+                requests = batch.select(["_message", "model_error", *context]).to_pylist()
+                outcomes = list(pool.map(ask, requests) if calls_per_task > 1 else map(ask, requests))
+                batch = batch.drop_columns(["_message", "model_error"])
+                for at, name in enumerate(("reply", "model_error")):
+                    batch = batch.append_column(name, pa.array([outcome[at] for outcome in outcomes], pa.string()))
+                yield batch
+
+    earlier = F.col("model_error") if "model_error" in rows.columns else F.lit(None).cast("string")
+    schema = StructType(list(rows.drop("model_error").schema)).add("reply", "string").add("model_error", "string")
+    return rows.withColumns({"_message": user, "model_error": earlier}).mapInArrow(ask_all, schema)
 
 
 def recorded_reply(system: str, user: str, temperature: float, max_tokens: int, model_reply: str | None) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pulselake.functions.sleep import STAGE_LABELS
-from pulselake.functions.time import HOUR_MS, Period
+from pulselake.functions.time import DAY_MS, HOUR_MS, Period, to_millis
 from pulselake.registry import DEFAULT_DATABASE, TABLES, SourceTable
 
 ANSWER_PROMPT = (
@@ -32,9 +32,11 @@ def sql_prompt(
         "The tables hold many people. Always return subject_id, and include it in every join and grouping.",
         "Add no LIMIT; each person's rows are capped afterwards. Use ORDER BY to put the important rows first.",
         "Times are Unix milliseconds. The UTC day of a row is DATE(TIMESTAMP_MILLIS(<the table's time column>)).",
+        "Filter on the bare time column with bounds in milliseconds, so that older data need not be read.",
         f"A length in hours is (<end> - <start>) / {HOUR_MS}.",
         *(
-            f"'{name}' runs from DATE '{span.first_day}' through DATE '{span.last_day}'."
+            f"'{name}' runs from DATE '{span.first_day}' through DATE '{span.last_day}'. Filter it as "
+            f"<time column> BETWEEN {to_millis(span.first_day)} AND {to_millis(span.last_day) + DAY_MS - 1}."
             for name, span in periods.items()
         ),
         f"Sleep stage_type codes: {', '.join(f'{code} is {label}' for code, label in STAGE_LABELS.items())}.",

@@ -27,7 +27,8 @@ def generate_sql(
 ) -> DataFrame:
     """Have ``model`` write the ``sql`` for each question, and take it out of any code fence. It is not checked here.
 
-    A blank question costs no call, and a failed call gives only its own question an ``error``.
+    A blank question costs no call, and a failed call gives only its own question an ``error`` and its cause,
+    ``model_error``.
     """
     # A table of questions is small for the time that it takes, so it has to be spread on purpose.
     spread = questions.repartition(questions.sparkSession.sparkContext.defaultParallelism, "question_id")
@@ -43,7 +44,7 @@ def generate_sql(
     )
     error = F.coalesce("error", F.when(F.col("reply").isNull(), "model failed"))
     kept = [name for name in questions.columns if name not in context]
-    return replies.select(*kept, strip_code_fence(F.col("reply")).alias("sql"), error.alias("error"))
+    return replies.select(*kept, strip_code_fence(F.col("reply")).alias("sql"), error.alias("error"), "model_error")
 
 
 def frequent_questions(questions: DataFrame, top: int = 50) -> DataFrame:

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException, ParseException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.registry import DEFAULT_DATABASE
+from pulselake.registry import DEFAULT_DATABASE, TABLES
 from pulselake.sources.catalog import quoted
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Otherwise "${env:NAME}" in a query is replaced with the environment variable.
     "spark.sql.variable.substitute": "false",
+    "spark.sql.runSQLOnFiles": "false",
 }
 # Built-in functions that call arbitrary Java methods.
 REFLECTING_FUNCTIONS = ("reflect", "try_reflect", "java_method")
-FORBIDDEN_IN_PLAN = re.compile(
-    rf"ScriptTransformation |PlanWithUnresolvedIdentifier |'({'|'.join(REFLECTING_FUNCTIONS)})\(", re.IGNORECASE
-)
+# SQLSTATE classes of errors that a statement or its data cause: unsupported feature, cardinality, data, constraint,
+# syntax, program limit and raised by the query.
+STATEMENT_FAULTS = ("0A", "21", "22", "23", "42", "54", "P0")
+MISSING_PATH = "42K03"
+# Errors of the same kind that Spark lets through without a SQLSTATE.
+JAVA_FAULTS = ("ArithmeticException", "DateTimeException", "NumberFormatException", "StackOverflowError")
+# Leaves of a plan that read nothing from storage.
+GENERATED_ROWS = ("CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "ResolvedInlineTable", "UnionLoopRef")
 
 
 class RefusedSql(ValueError):
@@ -41,21 +46,26 @@ class ReadOnlySql:
                 self._session.conf.set(name, value)
         self._session.catalog.setCurrentDatabase(quoted(database))
         for name in REFLECTING_FUNCTIONS:
-            # A namesake hides the built-in, even from a query that spells the name in a way the check misses.
+            # A namesake hides the built-in. These are the session's only Python functions.
             self._session.udf.register(name, _refuse_call)
 
     def query(self, sql: str) -> DataFrame:
         """The query's whole result, unchanged and not yet computed. Raises ``RefusedSql`` for any other text."""
         try:
-            self._check(sql)
-            return self._session.sql(sql)
-        except AnalysisException as error:
-            raise RefusedSql(first_line(error)) from error
-
-    def _check(self, sql: str) -> None:
+            self._check_is_query(sql)
+            result = self._session.sql(sql)
+        except (PySparkException, Py4JJavaError) as error:
+            raise RefusedSql(statement_fault(error)) from error
+        plan = result._jdf.queryExecution().analyzed()
+        if plan.containsPattern(self._session._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.PYTHON_UDF()):
+            raise RefusedSql("Java calls are not allowed")
+        self._check_sources(plan)
+        return result
+
+    def _check_is_query(self, sql: str) -> None:
         """``spark.sql`` runs a command at once, so the text first goes through Spark's parser alone."""
         parser = self._session._jsparkSession.sessionState().sqlParser()
-        outline = parser.parsePlan(sql).treeString()
+        parser.parsePlan(sql)
         try:
             # In Spark's grammar, only a query can follow these two words.
             is_query = parser.parsePlan(f"DESCRIBE QUERY {sql}").nodeName() == "DescribeQueryCommand"
@@ -63,20 +73,46 @@ class ReadOnlySql:
             is_query = False
         if not is_query:
             raise RefusedSql("this is a command, not a single query")
-        if FORBIDDEN_IN_PLAN.search(outline):
-            raise RefusedSql("scripts, Java calls and computed table names are not allowed")
-        for relation in re.findall(r"'UnresolvedRelation \[([^\]]*)", outline):
-            *namespace, _ = relation.lower().split(", ")
-            if namespace not in ([], [self._database.lower()], ["spark_catalog", self._database.lower()]):
-                raise RefusedSql(f"only tables of {self._database} may be read")
+
+    def _check_sources(self, plan) -> None:
+        """Every branch of the analysed plan, subqueries included, has to end in a source table or in made-up rows."""
+        waiting = [plan]
+        while waiting:
+            node = waiting.pop()
+            kind = node.nodeName()
+            if kind == "ScriptTransformation":
+                raise RefusedSql("scripts are not allowed")
+            if kind == "View":
+                self._check_is_offered(node.desc())
+            elif kind == "LogicalRelation" and node.catalogTable().isDefined():
+                self._check_is_offered(node.catalogTable().get())
+            elif kind in GENERATED_ROWS or node.children().nonEmpty():
+                for nodes in node.children(), node.subqueries():
+                    waiting += map(nodes.apply, range(nodes.size()))
+            else:
+                self._check_is_offered(None)
+
+    def _check_is_offered(self, catalog_table) -> None:
+        name = catalog_table and catalog_table.identifier().unquotedString().lower()
+        if name not in [f"spark_catalog.{self._database.lower()}.{table.name}" for table in TABLES]:
+            raise RefusedSql(f"only the health tables of {self._database} may be read")
 
 
 def _refuse_call(*_: object) -> str:
     raise PermissionError("Java calls are not allowed")
 
 
-def first_line(error: Exception) -> str:
-    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0] or type(error).__name__
+def statement_fault(error: Exception) -> str:
+    """What a statement or its data did wrong, in one line. Any other error is raised again."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        kind = cause.getClass().getSimpleName()
+        state = cause.getSqlState() if "getSqlState" in dir(cause) else None
+        if kind in JAVA_FAULTS or state and state.startswith(STATEMENT_FAULTS) and state != MISSING_PATH:
+            # Suggestions could name the columns of a table that is not on offer.
+            return (cause.getMessage() or kind).strip().partition("\n")[0].partition(" Did you mean")[0]
+        cause = cause.getCause()
+    raise error
 
 
 def run_sql(spark: SparkSession, sql: str, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -119,7 +119,8 @@ FROM (SELECT *, string_split(model_reply, '```')[2] AS block FROM chat_questions
 def generate_sql(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The cleaned SQL for every question, or why there is none. Nothing is run."""
     asked = read_input(spark, data_dir, "chat_questions").select("question_id", "question", "model_reply")
-    return questions.generate_sql(asked, recorded_reply, sql_prompt(today=today), context=["model_reply"])
+    drafts = questions.generate_sql(asked, recorded_reply, sql_prompt(today=today), context=["model_reply"])
+    return drafts.drop("model_error")
 
 
 GENERATE_SQL_SQL = f"""

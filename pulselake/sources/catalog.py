@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
-from itertools import compress
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -11,36 +12,43 @@ from pulselake.registry import DEFAULT_DATABASE, TABLES, SourceTable
 from pulselake.session import run_concurrently
 from pulselake.sources.files import exists, make_folder, qualified
 from pulselake.sources.scratch import new_folder
-from pulselake.sources.tables import LOADED_FILES, input_path, is_warehouse, warehouse_path
+from pulselake.sources.tables import LOADED_FILES, SCHEMAS, input_path, is_warehouse, warehouse_path
+
+# The comments by which the library knows its own definitions.
+TABLE_COMMENT, VIEW_COMMENT = "Loaded from ", "A source table of a data folder"
 
 
 def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def check_database(spark: SparkSession, root: str, database: str, tables: Iterable[SourceTable] = TABLES) -> None:
+    """Refuse a database whose tables belong to another warehouse, since it would go on showing the other one's rows."""
+    if spark.catalog.databaseExists(quoted(database)):
+        run_concurrently(spark, lambda table: _origin(spark, qualified(spark, root), database, table), tables)
+
+
 def register_tables(spark: SparkSession, root: str, database: str, tables: Iterable[SourceTable] = TABLES) -> None:
     """Create ``database`` and its external tables over a warehouse's Parquet, as far as they are missing.
 
-    A table with a column that goes by two names is offered through a view that has both. A database whose tables
-    belong to another warehouse is refused, since it would go on showing the other one's rows.
+    A table with a column that goes by two names is offered through a view that has both. Views from
+    ``register_views`` give way; anything else of the same name is refused, as by ``check_database``.
     """
     root = qualified(spark, root)
     _create_database(spark, database, f"{root}/catalog")
 
     def register(table: SourceTable) -> None:
-        path = warehouse_path(root, table)
-        name = quoted(database, f"{table.name}_stored" if table.other_names else table.name)
-        comment = f"Loaded from {path}"
-        if not spark.catalog.tableExists(name):
+        path, name, origin = warehouse_path(root, table), _name(database, table), _origin(spark, root, database, table)
+        if origin == VIEW_COMMENT:
+            spark.sql(f"DROP VIEW {name}")
+        if origin in (None, VIEW_COMMENT):
             make_folder(spark, path)
             spark.sql(
                 f"CREATE TABLE {name} ({table.schema}) USING parquet OPTIONS (recursiveFileLookup 'true') "
-                f"LOCATION {_text(path)} COMMENT {_text(comment)}"
+                f"LOCATION {_text(path)} COMMENT {_text(TABLE_COMMENT + path)}"
             )
-        elif spark.catalog.getTable(name).description == comment:
-            spark.catalog.refreshTable(name)
         else:
-            raise ValueError(f"{name} exists and is not stored in {path}; choose another database")
+            spark.catalog.refreshTable(name)
         if table.other_names:
             _create_view(spark, database, table, name, stacked=False)
 
@@ -61,17 +69,38 @@ def register_views(
     # Views need no storage, and a database that ends with the session should leave no folder in the working directory.
     is_transient = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
     _create_database(spark, database, new_folder(spark) if is_transient else None)
-    files = {table: name for name, held in LOADED_FILES.items() for table in held if table in tables}
 
-    def register(table: SourceTable) -> bool:
-        path = qualified(spark, input_path(data_dir, files[table]))
-        if is_present := exists(spark, path):
-            _create_view(spark, database, table, quoted("parquet", path), stacked=files[table] != table.name)
-        else:
-            spark.sql(f"DROP VIEW IF EXISTS {quoted(database, table.name)}")
-        return is_present
+    def register(file: str) -> list[SourceTable]:
+        path = qualified(spark, input_path(data_dir, file))
+        wanted = [table for table in LOADED_FILES[file] if table in tables]
+        if not wanted or not exists(spark, path):
+            for table in wanted:
+                spark.sql(f"DROP VIEW IF EXISTS {quoted(database, table.name)}")
+            return []
+        # The views go through an external table, so that they work in sessions that may not name files.
+        source = quoted(database, f"{file}_{hashlib.sha256(path.encode()).hexdigest()[:16]}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {source} ({SCHEMAS[file]}) USING parquet LOCATION {_text(path)}")
+        spark.catalog.refreshTable(source)
+        for table in wanted:
+            _create_view(spark, database, table, source, stacked=file != table.name)
+        return wanted
 
-    return list(compress(files, run_concurrently(spark, register, files)))
+    return list(chain(*run_concurrently(spark, register, LOADED_FILES)))
+
+
+def _name(database: str, table: SourceTable) -> str:
+    return quoted(database, f"{table.name}_stored" if table.other_names else table.name)
+
+
+def _origin(spark: SparkSession, root: str, database: str, table: SourceTable) -> str | None:
+    """The comment of this warehouse's table, or of the library's view, under the table's name; None if it is free."""
+    name, path = _name(database, table), warehouse_path(root, table)
+    if not spark.catalog.tableExists(name):
+        return None
+    comment = spark.catalog.getTable(name).description
+    if comment not in (TABLE_COMMENT + path, VIEW_COMMENT):
+        raise ValueError(f"{name} exists and is not stored in {path}; choose another database")
+    return comment
 
 
 def _text(value: str) -> str:
@@ -90,4 +119,7 @@ def _create_view(spark: SparkSession, database: str, table: SourceTable, source:
         values[name] = values[other] = f"coalesce({name}, {other})" if stacked else name
     columns = ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
     own_rows = f" WHERE table_name = '{table.name}'" if stacked else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(database, table.name)} AS SELECT {columns} FROM {source}{own_rows}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quoted(database, table.name)} COMMENT {_text(VIEW_COMMENT)} "
+        f"AS SELECT {columns} FROM {source}{own_rows}"
+    )

@@ -9,15 +9,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pulselake.assistant import answers, questions
+from pulselake.assistant import answers, questions, statements
 from pulselake.assistant.models import template_answer
 from pulselake.assistant.prompts import sql_prompt
 from pulselake.assistant.sql import ReadOnlySql, RefusedSql, run_sql
 from pulselake.functions.text import strip_code_fence
 from pulselake.plans import assistant as plans
-from pulselake.registry import TABLES
+from pulselake.registry import STEPS, TABLES
 from pulselake.sources.catalog import register_views
 from pulselake.sources.tables import LOADED_FILES
+from tests.awkward import write_folder
 from tests.compare import assert_same_rows, duck
 from tests.exports import table_rows
 from tests.stored import stored_rows
@@ -33,15 +34,14 @@ def runner(spark, awkward_dir) -> ReadOnlySql:
     return ReadOnlySql(spark, DATABASE)
 
 
-def ask(spark, tmp_path, asked: list[tuple], answer_model=None) -> list:
+def ask(spark, tmp_path, asked: list[tuple], answer_model=None, database: str = DATABASE, **options) -> list:
     """Each question is its own SQL, and by default each answer is the JSON that the model was shown."""
     frame = spark.createDataFrame(
         [(at, *row) for at, row in enumerate(asked)], "question_id long, subject_id string, question string"
     )
     shown = answer_model or (lambda system, user, *_: user.rpartition("\n")[2])
-    return sorted(
-        answers.answer_questions(frame, lambda system, user, *_: user, shown, str(tmp_path), DATABASE).collect()
-    )
+    answered = answers.answer_questions(frame, lambda system, user, *_: user, shown, str(tmp_path), database, **options)
+    return sorted(answered.collect())
 
 
 @pytest.mark.parametrize(
@@ -65,6 +65,14 @@ def ask(spark, tmp_path, asked: list[tuple], answer_model=None) -> list:
         "SELECT * FROM IDENTIFIER('default.' || 'private_notes')",
         "SELECT * FROM IDENTIFIER('default.private_notes')",
         "SELECT * FROM text.`/etc/hostname`",
+        *(
+            f"SELECT sum(1) OVER w FROM weight_record_table WINDOW w AS (PARTITION BY (SELECT count(*) FROM {source}))"
+            for source in ("text.`/etc/hostname`", "default.private_notes")
+        ),
+        "SELECT 1 FROM weight_record_table ORDER BY (SELECT max(subject_id) FROM default.private_notes)",
+        "SELECT 1 FROM weight_record_table, LATERAL (SELECT * FROM default.private_notes)",
+        "SELECT 1 FROM weight_record_table HAVING EXISTS (SELECT 1 WHERE 'a' IN (TABLE default.private_notes))",
+        "SELECT (SELECT reflect('java.lang.System', 'getProperty', 'user.home'))",
         "SELECT TRANSFORM(subject_id) USING 'cat' FROM steps_record_table",
         "SELECT `Java_Method`('java.lang.System', 'getProperty', 'user.home')",
     ],
@@ -85,6 +93,8 @@ def test_a_disguised_java_call_does_not_run(runner):
     [
         ("SELECT 'a; DROP TABLE b'; -- no update needed", "a; DROP TABLE b"),
         ("/* drop; */ WITH a AS (SELECT 1 AS b) SELECT b FROM a", 1),
+        ("SELECT \"ScriptTransformation 'reflect( x\"", "ScriptTransformation 'reflect( x"),
+        ("SELECT sum(id + col + x) FROM range(3), explode(array(1)), VALUES (1) AS t(x)", 9),
         ("SELECT hour(timestamp_millis(0))", 0),
         ("SELECT '${env:HOME}'", "${env:HOME}"),
         ("SELECT count(*) - (SELECT count(*) FROM ASKED.`steps_record_table`) FROM steps_record_table", 0),
@@ -136,7 +146,7 @@ def test_answers_have_a_few_sentences_and_admit_empty_results(spark, awkward_dir
         assert ("no records" in row.answer) == (row.row_count == 0)
 
 
-@pytest.mark.parametrize("other_askers", [0, answers.NAMED_ASKERS])
+@pytest.mark.parametrize("other_askers", [0, 150])
 def test_the_model_sees_the_askers_first_fifty_rows_in_order(spark, runner, tmp_path, other_askers):
     sql = "SELECT subject_id, row_id, NULL AS note FROM steps_record_table WHERE row_id < 300 ORDER BY row_id DESC"
     asked = [("busy", sql), (None, sql), *((f"other {at}", sql) for at in range(other_askers))]
@@ -149,7 +159,7 @@ def test_the_model_sees_the_askers_first_fifty_rows_in_order(spark, runner, tmp_
 def test_a_failure_concerns_one_question_only(spark, runner, tmp_path):
     def moody(system, user, temperature, max_tokens):
         if "refuse" in user:
-            raise TimeoutError
+            raise TimeoutError("rate limit")
         return " " if "mute" in user else f"{temperature} {max_tokens}"
 
     asked = {
@@ -164,10 +174,52 @@ def test_a_failure_concerns_one_question_only(spark, runner, tmp_path):
     for row, error in zip(ask(spark, tmp_path, [("busy", sql) for sql in asked], moody), asked.values(), strict=True):
         if error:
             assert error in row.error and (row.row_count, row.answer) == (None, None)
+            assert row.model_error == ("TimeoutError: rate limit" if "refuse" in (row.sql or "") else None)
         else:
             assert (row.status, row.answer, row.error) == ("ok", "0.7 300", None)
 
 
+@pytest.mark.parametrize("others", [[], ["ruinous", *(f"other {at}" for at in range(120))]], ids=["alone", "crowd"])
+def test_a_question_gets_the_same_answer_in_any_company(spark, tmp_path, monkeypatch, others):
+    monkeypatch.setattr(statements, "ASKERS_PER_RUN", 50)
+    counts = {"asker": 2, "ruinous": 0, "bystander": 0}
+    rows = [{"subject_id": who, "table_name": "steps_record_table", "count": count} for who, count in counts.items()]
+    register_views(spark, write_folder(tmp_path / "in", {"interval_records": rows}), "company", [STEPS])
+    sql = "SELECT subject_id, avg(10 / count) AS x FROM steps_record_table GROUP BY 1"
+    own, *rest = ask(spark, tmp_path, [(who, sql) for who in ["asker", *others]], database="company")
+    assert (own.status, own.answer) == ("ok", '[{"x":5.0}]')
+    assert [(row.subject_id, "DIVIDE_BY_ZERO" in row.error) for row in rest if row.error] == [
+        (who, True) for who in others[:1]
+    ]
+
+
+def test_askers_are_picked_below_the_statements_aggregate(spark, runner):
+    result = runner.query("SELECT subject_id, sum(count) AS steps FROM steps_record_table GROUP BY 1 ORDER BY 2")
+    askers = spark.range(5000).selectExpr("string(id) AS subject_id")
+    plan = statements.sample_per_asker(result, askers, "0", "999", 100)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Sort") < plan.index("sum(count") < plan.index("LeftSemi")
+
+
+def test_layout_does_not_make_another_statement(spark):
+    same = ["SELECT a, f(b)\nFROM t WHERE c = 'x  y'", "SELECT a,f( b )  FROM t\tWHERE c = 'x  y' ;"]
+    others = ["SELECT a, f(b) FROM t WHERE c = 'x y'", "SELECT 1 -- a\n, 2", "SELECT 1 -- a , 2", "a" * 10**5]
+    texts = spark.createDataFrame([(sql,) for sql in same + others], "sql string")
+    assert texts.select(statements.without_layout(F.col("sql"))).distinct().count() == 1 + len(others)
+
+
+def test_the_row_limit_can_be_raised(spark, runner, tmp_path):
+    [row] = ask(spark, tmp_path, [("busy", "SELECT subject_id FROM steps_record_table")], row_limit=250)
+    assert row.row_count == 250
+
+
+def test_a_storage_fault_fails_the_job(spark, tmp_path):
+    rows = [{"subject_id": "a", "table_name": "steps_record_table"}]
+    register_views(spark, write_folder(tmp_path / "in", {"interval_records": rows}), "faulty", [STEPS])
+    (tmp_path / "in" / "interval_records.parquet").write_bytes(b"a made-up bad sector")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ask(spark, tmp_path, [("a", "SELECT subject_id FROM steps_record_table")], database="faulty")
+
+
 @pytest.mark.parametrize("calls_per_task", [1, 4])
 def test_the_sql_model_is_called_once_for_each_real_question(spark, tmp_path, calls_per_task):
     def model(system, user, temperature, max_tokens):
