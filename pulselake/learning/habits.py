@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 from pulselake.analytics.dashboard import VITALS, daily_vitals
 from pulselake.analytics.steps import step_totals
-from pulselake.functions.time import DAY_MS, duration_ms, to_millis
+from pulselake.functions.time import DAY_MS, HOUR_MS, duration_ms, millis_to_day, to_millis
 from pulselake.operators.skew import as_lookup
-from pulselake.registry import RESTING_PULSE, SLEEP_SESSIONS, STEPS
-from pulselake.sources.tables import is_table, stack
+from pulselake.registry import RESTING_PULSE, STEPS
+from pulselake.sources.scratch import materialize
+from pulselake.sources.tables import is_table
 
 # A subject's overall level weighs as much as this many days of one weekday.
 WEEKDAY_PRIOR_DAYS = 2
 # Correlations are drawn towards zero as if by this many uncorrelated days.
 CORRELATION_PRIOR_DAYS = 10
+# With fewer days of a measure than this, a subject is held against everyone's days.
 MIN_HISTORY_DAYS = 7
+# A session is a nap if it is both this short and this far from the usual middle of the night.
+NAP_HOURS, NAP_SHIFT_HOURS = 3, 6
 # The least spread assumed for each measure, so that a very regular subject is not alerted over trifles.
-LEAST_SPREAD = {"steps": 500.0, "resting_bpm": 1.0, "sleep_hours": 0.25}
+LEAST_SPREAD = {"steps": 500.0, "resting_bpm": 1.0, "sleep_hours": 0.25, "sleep_shift_hours": 1.0}
 # Scales the median absolute deviation of normally distributed values to their standard deviation.
 MAD_TO_SIGMA = 1.4826
 ALERT_SCORE = 5.0
@@ -63,15 +67,27 @@ def score_unusual_days(records: DataFrame, sleep_sessions: DataFrame, alert_scor
 
     Each measure is standardised by the subject's median and median absolute deviation, which the odd days themselves
     cannot distort. ``score`` is the Mahalanobis distance under the subject's own correlations, so a rare combination
-    stands out too. It uses the measures that the day has and that have a week of history, and is null without any.
-    ``main_measure`` is the one furthest from normal, and ``is_unusual`` marks a score of ``alert_score`` or more.
+    stands out too. Sleep at an odd time adds to it. A measure with under a week of history is standardised by the
+    figures of all subjects instead. ``main_measure`` is the one furthest from normal, and ``is_unusual`` marks a
+    score of ``alert_score`` or more. Every day gets a score; one with only a nap scores 0.
     """
     subject = Window.partitionBy("subject_id")
-    z = {name: F.col(f"z_{name}") for name in VITALS}
+    z = {name: F.col(f"z_{name}") for name in LEAST_SPREAD}
+    awake = daily_vitals(records.where(is_table(STEPS, RESTING_PULSE))).drop("sleep_hours")
+    days = materialize(awake.join(_main_sleeps(sleep_sessions), ["subject_id", "day"], "full"))
+    quartiles = days.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in z)).first()
+    quartiles = {name: quartiles[name] or [0, 0, 0] for name in z}
+
+    def own_or(name: str, own: Column, everyones: float) -> Column:
+        return F.when(F.count(name).over(subject) >= MIN_HISTORY_DAYS, own.over(subject)).otherwise(everyones)
+
+    def centred(name: str) -> Column:
+        return F.col(name) - own_or(name, F.median(name), quartiles[name][1])
 
     def standardised(name: str) -> Column:
-        spread = F.greatest(MAD_TO_SIGMA * F.median(F.abs(z[name])).over(subject), F.lit(LEAST_SPREAD[name]))
-        return F.when(F.count(name).over(subject) >= MIN_HISTORY_DAYS, z[name] / spread)
+        low, _, high = quartiles[name]
+        spread = MAD_TO_SIGMA * own_or(name, F.median(F.abs(z[name])), (high - low) / 2)
+        return z[name] / F.greatest(spread, F.lit(LEAST_SPREAD[name]))
 
     def correlation(one: str, other: str) -> Column:
         """From values clipped at 3 and zero where missing, which keeps the matrix positive definite."""
@@ -82,43 +98,44 @@ def score_unusual_days(records: DataFrame, sleep_sessions: DataFrame, alert_scor
 
     pairs = {f"r_{one}_{other}": correlation(one, other) for one, other in combinations(VITALS, 2)}
     fitted = (
-        daily_vitals(stack([records.where(is_table(STEPS, RESTING_PULSE)), _main_sleeps(sleep_sessions)]))
-        .withColumns({f"z_{name}": F.col(name) - F.median(name).over(subject) for name in VITALS})
-        .withColumns({f"z_{name}": standardised(name) for name in VITALS})
+        days.withColumns({f"z_{name}": centred(name) for name in z})
+        .withColumns({f"z_{name}": standardised(name) for name in z})
         .withColumns(pairs)
     )
-    distance = _mahalanobis([F.coalesce(value, F.lit(0.0)) for value in z.values()], [F.col(name) for name in pairs])
-    score = F.when(F.coalesce(*z.values()).isNotNull(), distance)
+    *vitals, shift = (F.coalesce(value, F.lit(0.0)) for value in z.values())
+    score = F.hypot(_mahalanobis(vitals, [F.col(name) for name in pairs]), shift)
     furthest = F.greatest(
-        *(F.when(z[name].isNotNull(), F.struct(F.abs(z[name]), F.lit(name).alias("name"))) for name in VITALS)
+        *(F.when(value.isNotNull(), F.struct(F.abs(value), F.lit(name).alias("name"))) for name, value in z.items())
     )
     return fitted.select(
         "subject_id",
         "day",
-        *VITALS,
+        *z,
         score.alias("score"),
         furthest["name"].alias("main_measure"),
-        F.coalesce(score >= alert_score, F.lit(False)).alias("is_unusual"),
+        (score >= alert_score).alias("is_unusual"),
     )
 
 
 def _main_sleeps(sessions: DataFrame) -> DataFrame:
-    """Each night's longest session, moved to the day of the subject's usual mid-sleep, a mean around the clock face.
+    """Each night's longest session: its hours, and how many hours after the subject's usual time its middle lies.
 
-    Plain daily totals would raise false alerts: on bedtimes near midnight UTC, on nights recorded by two devices, on
-    sessions left running, and on days with only a nap, which is any session over six hours from the usual time.
+    Nights are counted from the usual mid-sleep, a mean around the clock face. Plain daily totals would raise false
+    alerts: on bedtimes near midnight UTC, on nights recorded by two devices, on sessions left running, and on naps.
     """
     sleeps = sessions.where(duration_ms().between(1, DAY_MS))
     middle_in_days = (F.col("start_time") + duration_ms() / 2) / DAY_MS
     pulls = [F.sum(duration_ms() * axis(middle_in_days * math.tau)) for axis in (F.sin, F.cos)]
     usual = sleeps.groupBy("subject_id").agg(F.pmod(F.atan2(*pulls) / math.tau, F.lit(1)).alias("usual_middle"))
     nights = middle_in_days - F.col("usual_middle")
+    hours, shift = duration_ms() / HOUR_MS, 24 * (nights - F.rint(nights))
+    is_nap = (hours < NAP_HOURS) & (F.abs(shift) > NAP_SHIFT_HOURS)
+    sleep = F.struct(hours.alias("sleep_hours"), shift.alias("sleep_shift_hours"))
     return (
         sleeps.join(as_lookup(usual), "subject_id")
-        .where(F.abs(nights - F.rint(nights)) <= 6 / 24)
-        .groupBy("subject_id", (F.rint(nights).cast("long") * DAY_MS).alias("start_time"))
-        .agg(F.max(duration_ms()).alias("length"))
-        .withColumns({"table_name": F.lit(SLEEP_SESSIONS.name), "end_time": F.col("start_time") + F.col("length")})
+        .groupBy("subject_id", millis_to_day(F.rint(nights).cast("long") * DAY_MS).alias("day"))
+        .agg(F.max(F.when(~is_nap, sleep)).alias("main"))
+        .select("subject_id", "day", "main.*")
     )
 
 

@@ -12,8 +12,6 @@ from pulselake.operators.neighbours import nearest_neighbours
 from pulselake.sources.scratch import materialize
 
 HOURS = 24
-MAX_ITERATIONS = 100
-MAX_STARTS = 10
 
 
 def _length(vector: Column) -> Column:
@@ -30,10 +28,15 @@ def similar_subjects(steps: DataFrame, peers: int = 5, recall: float = 0.98) ->
     return neighbours.withColumnsRenamed({"id": "subject_id", "peer": "peer_id"})
 
 
-def cluster_activity_profiles(steps: DataFrame, clusters: int = 5) -> DataFrame:
-    """Sort subjects into kinds of walking rhythm by k-means, with each one's ``distance`` from its cluster's mean."""
+def cluster_activity_profiles(
+    steps: DataFrame, clusters: int = 5, max_iterations: int = 300, max_starts: int = 10
+) -> DataFrame:
+    """Sort subjects into kinds of walking rhythm by k-means, with each one's ``distance`` from its cluster's mean.
+
+    A start counts only if it settles within ``max_iterations`` and fills every cluster. If none does, this raises.
+    """
     profiles = materialize(walking_profiles(steps))
-    members = _assign_clusters(profiles, clusters)
+    members = _assign_clusters(profiles, clusters, max_iterations, max_starts)
     means = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
     # One row per cluster.
     centres = F.broadcast(members.groupBy("cluster").agg(means.alias("centre")))
@@ -41,7 +44,7 @@ def cluster_activity_profiles(steps: DataFrame, clusters: int = 5) -> DataFrame:
     return members.join(centres, "cluster").select("subject_id", "cluster", distance.alias("distance"), "peak_hour")
 
 
-def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
+def _assign_clusters(profiles: DataFrame, clusters: int, max_iterations: int, max_starts: int) -> DataFrame:
     kinds = profiles.groupBy("profile").agg(F.count("*").alias("subjects"))
     few = sorted(row.profile for row in kinds.take(clusters + 1))
     if len(few) <= clusters:
@@ -49,10 +52,9 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster", (place - 1).cast("int"))
 
     features = array_to_vector("profile")
-    k_means = KMeans(k=clusters, weightCol="subjects", predictionCol="cluster", maxIter=MAX_ITERATIONS)
-    # An unlucky start can leave a cluster empty.
-    for seed in range(MAX_STARTS):
+    k_means = KMeans(k=clusters, weightCol="subjects", predictionCol="cluster", maxIter=max_iterations)
+    for seed in range(max_starts):
         model = k_means.setSeed(seed).fit(kinds.withColumn("features", features))
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(profiles.withColumn("features", features)).drop("features")
+        if model.summary.numIter < max_iterations and sum(map(bool, model.summary.clusterSizes)) == clusters:
+            return model.transform(profiles.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"k-means did not settle on {clusters} clusters; raise max_iterations or max_starts")

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.time import as_column
 
-MAX_CLASSES = 1_000
-
 
 def is_real_pulse() -> Column:
     """False for 0 and 255, which sensors report when they lose contact."""
@@ -37,10 +35,8 @@ def classify(examples: DataFrame, label: str, output: str, classifier: Estimator
     """
     training = examples.where(F.col("is_past") & F.col(label).isNotNull())
     present = examples.where(~F.col("is_past"))
-    classes = sorted(row[0] for row in training.select(label).distinct().take(MAX_CLASSES + 1))
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many to be classes")
-
+    # One value per class, which is less than the model itself holds.
+    classes = sorted(row[0] for row in training.select(label).distinct().collect())
     label_type = examples.schema[label].dataType
     if len(classes) < 2:
         return present.withColumn(output, F.lit(classes[0] if classes else None).cast(label_type))

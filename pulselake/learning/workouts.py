@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -21,8 +22,6 @@ from pulselake.sources.scratch import materialize
 
 # A longer workout was left running, and its energy says nothing about exercise.
 MAX_WORKOUT_MS = 6 * HOUR_MS
-# Keeps infinite and absurd readings out of the training labels.
-MAX_WORKOUT_KCAL = 1e9
 TYPICAL_WEIGHT_KG = 75.0
 CALM_BELOW_BPM = 85
 FOREST = {"numTrees": 12, "maxDepth": 7, "minInstancesPerNode": 3, "featureSubsetStrategy": "0.7", "seed": 0}
@@ -78,7 +77,7 @@ def estimate_workout_calories(
             feature_vector("exercise_type", "avg_bpm", "peak_bpm", "weight", duration_hours()),
         )
     )
-    training = examples.where(F.col("is_past") & F.col("active_kcal").between(0, MAX_WORKOUT_KCAL))
+    training = examples.where(F.col("is_past") & F.col("active_kcal").between(0, sys.float_info.max))
     present = examples.where(~F.col("is_past"))
     if training.isEmpty():
         fitted = present.withColumn("prediction", F.lit(0.0))

@@ -16,33 +16,34 @@ from pyspark.sql import functions as F
 from pulselake.sources.scratch import materialize
 
 MIN_CELL_VECTORS = 64
-# Bounds on what is collected and broadcast: the cell centres and the vectors of the trial search.
-MAX_CELLS = 16_384
-TRIAL_VECTORS = 512
+# How many vectors are held against all centres at once.
+VECTORS_AT_ONCE = 512
 # Vectors are compared in blocks of about this many, however crowded their cell is.
 BLOCK_VECTORS = 2_048
-TRAINING_VECTORS_PER_CELL = 64
 FAR_AWAY = 1e6
 
 
-def nearest_neighbours(items: DataFrame, k: int, recall: float = 0.98) -> DataFrame:
+def nearest_neighbours(
+    items: DataFrame, k: int, recall: float = 0.98, max_cells: int = 16_384, trial_vectors: int = 512
+) -> DataFrame:
     """For each ``id``, the ``k`` others whose unit ``vector`` is most alike, as ``peer``, ``similarity`` and ``place``.
 
-    Vectors are grouped into cells by k-means, and each is compared with the vectors of its nearest cells only. An
-    exact trial search for a few hundred vectors shows how many cells it takes to find the share ``recall`` of all
-    true neighbours; 1 searches every cell. Similarities are exact. Equal vectors are searched once, however many.
+    K-means over all vectors makes up to ``max_cells`` cells, and each vector is compared with those of its nearest
+    cells only. An exact search for ``trial_vectors`` of them shows how many cells it takes to find the share ``recall``
+    of all true neighbours; 1 searches every cell. These two limits bound what is collected and broadcast. Similarities
+    are exact. Equal vectors are searched once, however many.
     """
     # Any k + 1 owners of a vector are enough to give everyone k peers, since equal vectors tie.
     owners = _first(items, "vector", [F.col("id")], k + 1)
     points = materialize(owners.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    centres = _cell_centres(points)
+    centres = _cell_centres(points, max_cells)
 
     homes = materialize(points.withColumn("cell", _nearest_cells(points, centres, 1)[0]))
     sizes = dict(homes.groupBy("cell").count().collect())
     # No vector should waste a visit on an empty cell, and even the smallest cells together must offer k peers.
     centres[[cell for cell in range(len(centres)) if cell not in sizes]] = FAR_AWAY
     least_depth = 1 + int(np.searchsorted(np.cumsum(sorted(sizes.values())), k + 1))
-    depth = len(centres) if recall >= 1 else _depth_for_recall(homes, centres, k, recall)
+    depth = len(centres) if recall >= 1 else _depth_for_recall(homes, centres, k, recall, trial_vectors)
     depth = min(len(centres), max(depth, least_depth))
 
     visits = materialize(points.withColumn("cells", _nearest_cells(points, centres, depth)))
@@ -77,14 +78,13 @@ def _closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return vectors @ centres.T - (centres * centres).sum(axis=1) / 2
 
 
-def _cell_centres(points: DataFrame) -> np.ndarray:
+def _cell_centres(points: DataFrame, max_cells: int) -> np.ndarray:
     total = points.count()
-    cells = min(MAX_CELLS, math.isqrt(total), total // MIN_CELL_VECTORS)
+    cells = min(max_cells, math.isqrt(total), total // MIN_CELL_VECTORS)
     if cells < 2:
         return np.array([row.vector for row in points.take(1)] or [[0.0]])
-    training = points.sample(fraction=min(1.0, cells * TRAINING_VECTORS_PER_CELL / total), seed=0)
     k_means = KMeans(k=cells, initMode="random", maxIter=5, seed=0)
-    return np.array(k_means.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
+    return np.array(k_means.fit(points.select(array_to_vector("vector").alias("features"))).clusterCenters())
 
 
 def _nearest_cells(points: DataFrame, centres: np.ndarray, count: int) -> Column:
@@ -92,7 +92,7 @@ def _nearest_cells(points: DataFrame, centres: np.ndarray, count: int) -> Column
 
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        blocks = np.array_split(_matrix(vectors), math.ceil(len(vectors) / TRIAL_VECTORS))
+        blocks = np.array_split(_matrix(vectors), math.ceil(len(vectors) / VECTORS_AT_ONCE))
         cells = np.concatenate([_best_columns(_closeness(block, shared.value), count) for block in blocks])
         offsets = np.arange(len(cells) + 1) * count
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(cells.ravel(), pa.int32()))
@@ -100,11 +100,11 @@ def _nearest_cells(points: DataFrame, centres: np.ndarray, count: int) -> Column
     return nearest("vector")
 
 
-def _depth_for_recall(homes: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+def _depth_for_recall(homes: DataFrame, centres: np.ndarray, k: int, recall: float, trial_vectors: int) -> int:
     """How many of a vector's nearest cells hold the share ``recall`` of its true neighbours."""
     if len(centres) == 1:
         return 1
-    trial = np.array([row.vector for row in homes.orderBy(F.xxhash64("ids")).take(TRIAL_VECTORS)])
+    trial = np.array([row.vector for row in homes.orderBy(F.xxhash64("ids")).take(trial_vectors)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +128,7 @@ def _depth_for_recall(homes: DataFrame, centres: np.ndarray, k: int, recall: flo
 
 def _blocks(vectors: DataFrame, name: str) -> DataFrame:
     """Pack each cell's vectors into blocks; a crowded cell gets more blocks, not larger ones."""
-    # At most MAX_CELLS rows.
+    # One row per cell.
     counts = F.broadcast(vectors.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")))
     return (
         vectors.join(counts, "cell")

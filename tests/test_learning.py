@@ -223,6 +223,10 @@ def test_unusual_days_stand_out_by_level_or_by_combination(spark):
         # Bedtime falls on either side of midnight, which must not look like a double night.
         bed = start + int(dice.normal() * HOUR_MS)
         rows.append(("a", registry.SLEEP_SESSIONS.name, bed, bed + int(hours * HOUR_MS), None, None, None))
+    for day, hours in (310, 7), (320, 1):
+        middle = day * DAY_MS + 14 * HOUR_MS
+        half = hours * HOUR_MS // 2
+        rows.append(("a", registry.SLEEP_SESSIONS.name, middle - half, middle + half, None, None, None))
     schema = (
         "subject_id string, table_name string, start_time long, end_time long, time long, count long, "
         "beats_per_minute long"
@@ -232,12 +236,14 @@ def test_unusual_days_stand_out_by_level_or_by_combination(spark):
         (row.subject_id, (row.day - date(1970, 1, 1)).days): row
         for row in habits.score_unusual_days(records, records.where(is_table(registry.SLEEP_SESSIONS))).collect()
     }
-    assert {day for (_, day), row in scored.items() if row.is_unusual} == {300, 301}
+    assert {day for (who, day), row in scored.items() if row.is_unusual and who == "a"} == {300, 301, 310}
+    assert scored["a", 310].main_measure == "sleep_shift_hours"
+    assert scored["a", 320].score == 0
     assert scored["a", 300].main_measure == "resting_bpm"
     assert scored["a", 303].score < 0.5
-    assert scored["new", 0].score is None
+    assert scored["new", 0].score > 4
 
 
 def test_unusual_day_scores_are_finite(spark, data_dir):
-    scores = [row.score for row in learning.score_unusual_days(spark, data_dir).collect() if row.score is not None]
+    scores = [row.score for row in learning.score_unusual_days(spark, data_dir).collect()]
     assert scores and all(0 <= score < np.inf for score in scores)
