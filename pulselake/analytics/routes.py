@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.analytics.workouts import pulse_during
 from pulselake.functions.geo import great_circle_meters, grid_cell, has_position
 from pulselake.functions.time import SECOND_MS
 from pulselake.operators.grid import connected_areas
-from pulselake.operators.ordered import with_position, with_previous
+from pulselake.operators.ordered import time_slices, with_position, with_preceding, with_previous
 from pulselake.operators.polyline import simplify_lines
 from pulselake.sources.scratch import materialize
 
 ROUTE = ["subject_id", "parent_key"]
 POINT_ORDER = ["timestamp_millis", "latitude", "longitude"]
 CELL = ["cell_x", "cell_y"]
+# Sums of these are exact, so neighbouring legs agree on the distance at which they meet.
+EXACT_METERS = "decimal(27, 9)"
 
 
 def route_points(points: DataFrame) -> DataFrame:
@@ -23,21 +26,80 @@ def route_points(points: DataFrame) -> DataFrame:
     return points.where(usable).select(*ROUTE, *POINT_ORDER).distinct()
 
 
+def _route_slices(points: DataFrame) -> Column:
+    return time_slices(points, ROUTE, "timestamp_millis", F.floor(F.col("latitude") * 10_000))
+
+
+def _leg_meters() -> Column:
+    return great_circle_meters(F.col("previous"), F.struct("latitude", "longitude"))
+
+
 def route_distance(points: DataFrame) -> DataFrame:
     """Length over the ground, duration and mean speed of every route."""
-    leg = great_circle_meters(F.col("previous"), F.struct("latitude", "longitude"))
     return (
-        with_previous(route_points(points), ROUTE, POINT_ORDER)
+        with_previous(route_points(points), ROUTE, POINT_ORDER, _route_slices(points))
         .groupBy(*ROUTE)
         .agg(
             F.count("*").alias("points"),
-            F.coalesce(F.sum(leg), F.lit(0.0)).alias("meters"),
+            F.coalesce(F.sum(_leg_meters()), F.lit(0.0)).alias("meters"),
             ((F.max("timestamp_millis") - F.min("timestamp_millis")) / SECOND_MS).alias("seconds"),
         )
         .withColumn("avg_speed", F.try_divide("meters", "seconds"))
     )
 
 
+def route_splits(points: DataFrame, samples: DataFrame, split_meters: int = 1000) -> DataFrame:
+    """How each route was paced: the ``meters``, ``seconds`` and mean pulse of each ``split``, numbered from 1.
+
+    A split ends when its distance is first reached, at an even speed between two points. The last takes what is left.
+    A pulse sample counts from a split's start up to, but not at, its end.
+    """
+    slices, now, since = _route_slices(points), F.col("timestamp_millis"), F.col("since")
+    legs = with_previous(route_points(points), ROUTE, POINT_ORDER, slices).select(
+        *ROUTE,
+        *POINT_ORDER,
+        F.col("previous.timestamp_millis").alias("since"),
+        _leg_meters().cast(EXACT_METERS).alias("leg"),
+    )
+    legs, leg = materialize(legs.where(since.isNotNull())), F.col("leg")
+    before = F.coalesce("before", F.lit(0)).cast(EXACT_METERS)
+
+    def whole_splits(meters: Column) -> Column:
+        return F.call_function("div", meters, F.lit(split_meters))
+
+    def bound(split: Column, opens=None, closes=None, meters=None) -> Column:
+        values = {"opens": opens, "closes": closes, "meters": meters}
+        fields = (F.lit(value).cast("double").alias(name) for name, value in values.items())
+        return F.struct(split.alias("split"), *fields)
+
+    cut, first_cut, last_cut = F.col("cut"), whole_splits(before) + 1, whole_splits(before + leg)
+    moment = since + (cut * split_meters - before).cast("double") / leg.cast("double") * (now - since)
+    cuts = (
+        with_preceding(legs, ROUTE, POINT_ORDER, slices, before=(F.sum, leg))
+        .withColumn("cut", F.explode(F.when(first_cut <= last_cut, F.sequence(first_cut, last_cut))))
+        .select(*ROUTE, F.inline(F.array(bound(cut, None, moment, split_meters), bound(cut + 1, moment))))
+    )
+    total = F.col("total")
+    count = whole_splits(total) + (total % split_meters > 0).cast("int")
+    outer = bound(F.lit(1), F.col("from_ms")), bound(count, None, F.col("to_ms"), total - (count - 1) * split_meters)
+    ends = (
+        legs.groupBy(*ROUTE)
+        .agg(F.sum(leg).cast(EXACT_METERS).alias("total"), F.min(since).alias("from_ms"), F.max(now).alias("to_ms"))
+        .select(*ROUTE, F.inline(F.array(*outer)))
+    )
+
+    key, opens, closes = [*ROUTE, "split"], F.min("opens"), F.max("closes")
+    splits = cuts.union(ends).groupBy(*ROUTE, F.col("split").cast("int").alias("split")).agg(
+        F.max("meters").alias("meters"),
+        ((closes - opens) / SECOND_MS).alias("seconds"),
+        F.ceil(opens).alias("start_time"),
+        (F.ceil(closes) - 1).alias("end_time"),
+    )
+    splits = materialize(splits.where("seconds IS NOT NULL"))
+    pulses = pulse_during(samples.where("beats_per_minute > 0"), splits, key)
+    return splits.join(pulses, key, "left").select(*key, "meters", "seconds", "avg_bpm")
+
+
 def route_heatmap(points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """How many points, routes and subjects fall in each grid cell."""
     visits = (
@@ -71,5 +133,6 @@ def route_areas(points: DataFrame, cells_per_degree: int = 200) -> DataFrame:
 
 def simplify_routes(points: DataFrame, tolerance_degrees: float = 0.0005) -> DataFrame:
     """The points needed to draw each route on a map, with their ``position`` in the full route."""
-    placed = with_position(route_points(points), ROUTE, POINT_ORDER).select(*ROUTE, "position", *POINT_ORDER)
+    placed = with_position(route_points(points), ROUTE, POINT_ORDER, _route_slices(points))
+    placed = placed.select(*ROUTE, "position", *POINT_ORDER)
     return simplify_lines(placed, ROUTE, "longitude", "latitude", tolerance_degrees)

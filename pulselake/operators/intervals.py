@@ -20,6 +20,8 @@ JOIN_SLOT_MS = 15 * MINUTE_MS
 BROADCAST_SLOTS = 1_000_000
 # Only a wrong clock or a forgotten session lasts longer, and such an interval may span decades.
 LONG_MS = WEEK_MS
+# Long intervals find their occupied slots through cells of this length.
+ERA_MS = 4 * WEEK_MS
 # A subject is crowded if more of its intervals than this touch one hour.
 CROWDED_INTERVALS = 32
 SUMMARY_WIDTHS_MS = (1, SECOND_MS, MINUTE_MS, HOUR_MS, DAY_MS)
@@ -56,9 +58,12 @@ def join_points_to_intervals(points: DataFrame, intervals: DataFrame, time: str)
     slot_count, long_count = intervals.where(duration_ms() >= 0).agg(_slot_count(), F.count_if(is_long)).first()
     if long_count:
         long = intervals.where(is_long)
-        occupied = points.select("subject_id", time_slot(time, JOIN_SLOT_MS).alias("_slot")).distinct()
+        their_points, _ = HotKeys(long.select("subject_id").dropna().distinct()).split(points)
+        slot, era = time_slot(time, JOIN_SLOT_MS).alias("_slot"), time_slot(time, ERA_MS).alias("_era")
+        occupied = their_points.select("subject_id", era, slot).distinct()
         is_spanned = F.col("_slot").between(time_slot("start_time", JOIN_SLOT_MS), time_slot("end_time", JOIN_SLOT_MS))
-        slotted = slotted.unionByName(long.join(occupied, "subject_id").where(is_spanned))
+        spanned = long.withColumn("_era", _slots(ERA_MS)).hint("merge").join(occupied, ["subject_id", "_era"])
+        slotted = slotted.unionByName(spanned.where(is_spanned).drop("_era"))
     return _join_by_slot(points, slotted, time, slot_count)
 
 

@@ -18,6 +18,7 @@ Measure = tuple[Callable[[Column | str], Column], Column]
 
 # Slices for each step of 1 on the logarithmic scale along which ``ranked_values`` cuts values.
 VALUE_SLICES = 256
+CROWDED_ROWS = 1_000_000
 
 
 def combined(measures: dict[str, Measure]) -> list[Column]:
@@ -52,14 +53,33 @@ def with_preceding(
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def time_slices(rows: DataFrame, keys: Sequence[str], time: str, tie_breaker: Column) -> Column:
+    """Slices for rows in order of ``time``: hours, cut further where a first pass finds that one key crowds an hour.
+
+    Those are cut by millisecond and by ``tie_breaker``, a coarse form of the next order column, so that even the rows
+    of a stuck clock spread over many tasks.
+    """
+    hour = time_slot(time, HOUR_MS).alias("hour")
+    crowded = rows.groupBy(*keys, hour).count().where(F.col("count") > CROWDED_ROWS).select("hour").distinct()
+    # At most one number for each hour of the calendar.
+    hours = [number for (number,) in crowded.collect()]
+    return F.struct(hour, F.when(hour.isin(hours), F.struct(time, tie_breaker))) if hours else hour
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column | None = None
+) -> DataFrame:
     """Add ``previous``, a struct of the ``order`` columns of the row before. The first of them is a time in ms."""
-    return with_preceding(rows, keys, order, time_slot(order[0], HOUR_MS), previous=(F.max, F.struct(*order)))
+    slices = time_slot(order[0], HOUR_MS) if slices is None else slices
+    return with_preceding(rows, keys, order, slices, previous=(F.max, F.struct(*order)))
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column | None = None
+) -> DataFrame:
     """Add ``position``, the row's place in its key from 1. The first ``order`` column is a time in ms."""
-    counted = with_preceding(rows, keys, order, time_slot(order[0], HOUR_MS), position=(F.sum, F.lit(1)))
+    slices = time_slot(order[0], HOUR_MS) if slices is None else slices
+    counted = with_preceding(rows, keys, order, slices, position=(F.sum, F.lit(1)))
     return counted.withColumn("position", F.coalesce("position", F.lit(0)) + 1)
 
 

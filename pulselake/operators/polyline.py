@@ -3,27 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.operators.skew import as_lookup
+from pulselake.sources.scratch import Scratch, materialize
+
 STRETCH_POINTS = 100_000
-# On a zigzag, every split peels off a single point. Halving once in this many splits keeps the work near n log n.
-HALVE_EVERY = 64
 
 
 def simplify_lines(
     points: DataFrame, keys: Sequence[str], x: str, y: str, tolerance: float, stretch_points: int = STRETCH_POINTS
 ) -> DataFrame:
-    """Keep the points needed to draw each line within ``tolerance``. ``position`` numbers a line's points from 1.
+    """Keep the points that Douglas-Peucker keeps at ``tolerance``. ``position`` numbers a line's points from 1.
 
-    A line is thinned in stretches of at most ``stretch_points``, in parallel. Every stretch keeps its two ends, so
-    the tolerance holds across them, at the price of a few more points on a line that long.
+    Spark aggregates split a long line at its farthest point until each stretch has at most ``stretch_points``, and
+    single tasks carry on from there. Both follow the same rule, so that number does not change the result. Of equally
+    far points, the one nearest the middle is taken, which keeps zigzags cheap.
     """
     columns = [name for name in points.columns if name not in (*keys, "position")]
-    stretches = points.groupBy(*keys, F.floor((F.col("position") - 1) / stretch_points)).agg(
+    long_lines = points.groupBy(*keys).count().where(F.col("count") > stretch_points).select(*keys)
+    marked = points.withColumn("_start", F.lit(1).cast("long"))
+    if not long_lines.isEmpty():
+        marked, long_lines = materialize(marked), materialize(long_lines)
+        long, short = (marked.join(long_lines, list(keys), how) for how in ("left_semi", "left_anti"))
+        marked = short.unionByName(_split_long(long, keys, x, y, tolerance, stretch_points))
+    stretches = marked.groupBy(*keys, "_start").agg(
         F.sort_array(F.collect_list(F.struct("position", *columns))).alias("points")
     )
 
@@ -35,7 +44,41 @@ def simplify_lines(
         kept_before = np.concatenate([[0], np.cumsum(kept)])
         return pa.ListArray.from_arrays(pa.array(kept_before[bounds], pa.int32()), flat.filter(kept))
 
-    return stretches.select(*keys, F.inline(thin("points"))).select(*points.columns)
+    thinned = stretches.select(*keys, "_start", F.inline(thin("points")))
+    return thinned.where("position = 1 OR position > _start").select(*points.columns)
+
+
+def _split_long(points: DataFrame, keys: Sequence[str], x: str, y: str, tolerance: float, limit: int) -> DataFrame:
+    """Give each point the ``_start`` of its stretch. A corner comes twice: it ends a stretch and starts the next."""
+    stretch, position = [*keys, "_start"], F.col("position")
+    point = F.struct(position, F.col(x).alias("x"), F.col(y).alias("y"))
+    first, last, corner = F.col("_first"), F.col("_last"), F.col("_farthest.point")
+    off_centre = F.abs(2 * position - first["position"] - last["position"])
+    distance = _distance_column(point, first, last).alias("distance")
+    rank = F.struct(distance, -off_centre, -position, point.alias("point"))
+
+    def half(start: Column, end: Column) -> Column:
+        ends = F.struct(start["position"].alias("_start"), start.alias("_first"), end.alias("_last"))
+        return F.when(position.between(start["position"], end["position"]), ends)
+
+    only_ends = F.array(F.when(position.isin(first["position"], last["position"]), half(first, last)))
+    halves = F.when(F.col("_farthest.distance") > tolerance, F.array(half(first, corner), half(corner, last)))
+    is_settled = F.col("_is_straight") | (last["position"] - first["position"] < limit)
+
+    ends = points.groupBy(*stretch).agg(F.min(point).alias("_first"), F.max(point).alias("_last"))
+    with Scratch(points.sparkSession) as scratch:
+        waiting, settled = scratch.keep(points.join(as_lookup(ends), stretch)), []
+        while not waiting.isEmpty():
+            farthest = scratch.keep(waiting.groupBy(*stretch).agg(F.max(rank).alias("_farthest")))
+            divided = waiting.join(farthest, stretch).select(
+                *points.drop("_start").columns,
+                halves.isNull().alias("_is_straight"),
+                F.inline(F.array_compact(F.coalesce(halves, only_ends))),
+            )
+            divided = scratch.keep(divided)
+            waiting = divided.where(~is_settled)
+            settled.append(divided.where(is_settled).select(*points.columns))
+        return materialize(reduce(DataFrame.union, settled))
 
 
 def _douglas_peucker(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
@@ -43,9 +86,8 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance
     first, last = bounds[:-1], bounds[1:] - 1
     kept = np.zeros(len(x), dtype=bool)
     kept[first] = kept[last] = True
-    depth = 0
     while (has_inside := last - first > 1).any():
-        first, last, depth = first[has_inside], last[has_inside], depth + 1
+        first, last = first[has_inside], last[has_inside]
         sizes = last - first - 1
         offsets = np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -53,10 +95,11 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance
 
         distance = _distance_to_segment(x, y, inside, first[owner], last[owner])
         greatest = np.maximum.reduceat(distance, offsets)
-        farthest = np.minimum.reduceat(np.where(distance == greatest[owner], inside, len(x)), offsets)
+        off_centre = np.where(distance == greatest[owner], np.abs(2 * inside - (first + last)[owner]), len(x))
+        farthest = np.minimum.reduceat(off_centre * len(x) + inside, offsets) % len(x)
 
         too_far = greatest > tolerance
-        corners = (farthest if depth % HALVE_EVERY else (first + last) // 2)[too_far]
+        corners = farthest[too_far]
         kept[corners] = True
         first, last = np.concatenate([first[too_far], corners]), np.concatenate([corners, last[too_far]])
     return kept
@@ -67,4 +110,14 @@ def _distance_to_segment(x: np.ndarray, y: np.ndarray, point: np.ndarray, a: np.
     east, north = x[point] - x[a], y[point] - y[a]
     squared_length = run * run + rise * rise
     along = np.clip((east * run + north * rise) / np.where(squared_length > 0, squared_length, 1), 0, 1)
-    return np.hypot(east - along * run, north - along * rise)
+    east, north = east - along * run, north - along * rise
+    return np.sqrt(east * east + north * north)
+
+
+def _distance_column(point: Column, a: Column, b: Column) -> Column:
+    """``_distance_to_segment`` for Spark, step for step, so that both round alike."""
+    run, rise = b["x"] - a["x"], b["y"] - a["y"]
+    east, north = point["x"] - a["x"], point["y"] - a["y"]
+    along = F.least(F.greatest(F.try_divide(east * run + north * rise, run * run + rise * rise), F.lit(0)), F.lit(1))
+    east, north = east - along * run, north - along * rise
+    return F.sqrt(east * east + north * north)

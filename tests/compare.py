@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timezone
+from itertools import repeat
 from pathlib import Path
 
 import duckdb
@@ -18,11 +19,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: float = 1e-9) -> None:
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        assert_same_rows(result, expected.fetchall(), tolerance)
 
 
 def plain_rows(result) -> list[tuple]:
@@ -32,10 +33,10 @@ def plain_rows(result) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in result]
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = (sorted(plain_rows(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
+        assert len(got) == len(wanted) and all(map(_close, got, wanted, repeat(tolerance))), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
@@ -52,7 +53,7 @@ def _sort_key(row: tuple) -> tuple:
     ), [value for value in row if isinstance(value, float)]
 
 
-def _close(got, wanted) -> bool:
+def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=tolerance)
     return type(got) is type(wanted) and got == wanted

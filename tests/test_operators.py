@@ -184,7 +184,12 @@ def test_simplify_lines(spark, stretch_points):
     for name, line in lines.items():
         kept, best = sorted(row.position - 1 for row in result if row.name == name), douglas_peucker(line, 2.0)
         assert_within_tolerance(line, kept, 2.0)
-        assert kept == best if len(line) <= stretch_points else len(kept) <= 1.1 * len(best)
+        assert kept == best
+
+
+def test_a_long_straight_line_keeps_its_two_ends(spark):
+    line = spark.range(250_000).selectExpr("0 AS name", "id + 1 AS position", "id * 1D AS x", "id * 2D AS y")
+    assert sorted(row.position for row in simplify_lines(line, ["name"], "x", "y", 1.0).collect()) == [1, 250_000]
 
 
 def test_a_long_zigzag_keeps_every_corner(spark):

@@ -11,6 +11,8 @@ from tests import awkward
 from tests.compare import assert_matches_sql
 
 PLANS = all_plans()
+# A moment between two points is a double that counts milliseconds from 1970, so it is only this exact, in seconds.
+TOLERANCES = {"kilometre_splits": 1e-5}
 SQL_BY_PLAN = {
     "default_limit": assistant.NEWEST_STEP_RECORDS_SQL,
     "replace_table": ingest.STORED_STEPS_SQL,
@@ -32,7 +34,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", SQL_BY_PLAN)
 def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), SQL_BY_PLAN[name], data_dir)
+    assert_matches_sql(PLANS[name](spark, data_dir), SQL_BY_PLAN[name], data_dir, TOLERANCES.get(name, 1e-9))
 
 
 def test_every_sql_statement_is_compared():

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
+from pulselake.analytics.routes import route_distance, route_splits
 from pulselake.plans import routes
+from pulselake.registry import PULSE_SAMPLES, ROUTE_POINTS
 from tests.compare import assert_same_rows, duck
 from tests.geometry import assert_within_tolerance, douglas_peucker, flood_fill
 
@@ -38,3 +41,32 @@ def test_simplify_routes(spark, data_dir):
     for route, line in lines.items():
         assert_within_tolerance(line, kept[route], 0.0005)
     assert sum(map(len, kept.values())) <= 1.01 * sum(len(douglas_peucker(line, 0.0005)) for line in lines.values())
+
+
+def test_splits_of_a_run_along_a_meridian(spark):
+    def point(route: int, seconds: int, meters: float) -> tuple:
+        return "a", route, 1000 * seconds, 5.0, math.degrees(meters / 6_371_000), None
+
+    run = [point(1, 0, 0), point(1, 200, 800), point(1, 200, 800), point(1, 301, 1100), point(1, 301, 2100)]
+    points = [*run, point(1, 400, 2500), point(2, 0, 7), point(2, 9, 7), point(3, 0, 0)]
+    pulses = [(100, 0), (100, 0), (130, 267_333), (0, 5), (150, 267_334), (190, 400_000)]
+    samples = spark.createDataFrame([("a", None, *pulse) for pulse in pulses] + [("b", 1, 60, 5)], PULSE_SAMPLES.schema)
+    assert_same_rows(
+        route_splits(spark.createDataFrame(points, ROUTE_POINTS.schema), samples),
+        [("a", 1, 1, 1000.0, 802 / 3, 110.0), ("a", 1, 2, 1000.0, 101 / 3, 150.0), ("a", 1, 3, 500.0, 99.0, None)],
+        tolerance=1e-6,
+    )
+
+
+def test_a_stuck_clock_is_sliced_by_latitude(spark, monkeypatch):
+    monkeypatch.setattr("pulselake.operators.ordered.CROWDED_ROWS", 100)
+    points = spark.range(1001).selectExpr(
+        "'a' AS subject_id",
+        "1 AS parent_key",
+        "IF(id < 990, 5, id * 1000000) AS timestamp_millis",
+        "id / 1000 AS latitude",
+        "5D AS longitude",
+    )
+    distances = route_distance(points)
+    assert "FLOOR((latitude" in distances._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(distances.select("points", "meters"), [(1001, 6_371_000 * math.radians(1))])
