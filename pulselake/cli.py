@@ -7,7 +7,7 @@ import inspect
 import pkgutil
 import sys
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.analytics.quality import STALE_AFTER_HOURS
 from pulselake.assistant.answers import answer_questions
 from pulselake.assistant.prompts import sql_prompt
-from pulselake.ingest.loader import ingest_exports
+from pulselake.assistant.results import ROW_LIMIT
+from pulselake.ingest.loader import ingest_exports, stored_snapshots
 from pulselake.ingest.warehouse import Warehouse
 from pulselake.plans import all_plans
 from pulselake.plans.assistant import run_sql
@@ -24,8 +25,8 @@ from pulselake.registry import DEFAULT_DATABASE
 from pulselake.session import build_session
 from pulselake.sources.catalog import register_views
 from pulselake.sources.files import exists
-from pulselake.sources.raw_zone import stream_archives
-from pulselake.streaming.arrivals import ingest_job
+from pulselake.sources.tables import stream_input
+from pulselake.streaming.arrivals import announced_files_job, raw_zone_job
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -68,8 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("parameters", nargs="*", metavar="name=value", help="such as today=2024-02-15 or output_dir=PATH")
 
     ingest = command("ingest", _ingest, "raw_zone", "output_dir")
-    ingest.add_argument("--buckets", type=int, help="partitions of a new table; by default one per four cores")
-    ingest.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often: '1 minute'")
+    follow = command("follow", _follow, "data_dir", "raw_zone", "output_dir")
+    compact = command("compact", _compact, "output_dir")
+    for writer in (ingest, follow, compact):
+        writer.add_argument("--buckets", type=int, help="partitions of a table; by default, as many as suit its size")
+    for loader in (ingest, follow):
+        loader.add_argument("--every", metavar="INTERVAL", help="keep running, and look this often: '1 minute'")
 
     status = command("status", _status, "data_dir")
     status.add_argument("--now", type=datetime.fromisoformat, help="the clock by default")
@@ -81,19 +86,21 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--model", type=pkgutil.resolve_name, required=True, metavar="MODULE:CALLABLE")
     ask.add_argument("--today", type=date.fromisoformat, help="the clock by default")
     ask.add_argument("--calls-per-task", type=int, default=1)
+    ask.add_argument("--row-limit", type=int, default=ROW_LIMIT, help="the most rows in one asker's result")
 
-    for uses_catalog in (ingest, sql, ask):
+    for uses_catalog in (ingest, follow, compact, sql, ask):
         uses_catalog.add_argument("--database", default=DEFAULT_DATABASE)
     return parser
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a ready-made plan over a data folder."""
+    """Run a ready-made plan over a data folder. Its today and now default to the clock."""
     plan = all_plans().get(args.plan)
     if plan is None:
         raise ValueError(f"there is no plan {args.plan!r}; 'list' shows them all")
     defaults = {name: known.default for name, known in list(inspect.signature(plan).parameters.items())[2:]}
-    given = {}
+    now = datetime.now(timezone.utc)
+    given = {name: value for name, value in {"today": now.date(), "now": now}.items() if name in defaults}
     for parameter in args.parameters:
         name, _, text = parameter.partition("=")
         if name not in defaults:
@@ -114,13 +121,30 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the new archives of a raw zone (<subject_id>/<modified_ms>.zip) into a warehouse."""
     if not args.every:
         return ingest_exports(spark, args.raw_zone, args.output_dir, args.database, args.buckets)
-    job = ingest_job(
-        stream_archives(spark, args.raw_zone), Warehouse(spark, args.output_dir, args.database, args.buckets)
-    )
+    job = raw_zone_job(args.raw_zone, _warehouse(spark, args))
+    job.start(args.every).awaitTermination()
+    return job.result()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the archives of a raw zone that the upload notifications in a data folder announce."""
+    notifications = stream_input(spark, args.data_dir, "upload_notifications")
+    job = announced_files_job(notifications, args.raw_zone, _warehouse(spark, args))
     job.start(args.every).awaitTermination()
     return job.result()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a warehouse's small files, and split the buckets of tables that have grown. Stop its loads first."""
+    warehouse = _warehouse(spark, args)
+    warehouse.compact()
+    return stored_snapshots(warehouse).groupBy("table_name").sum("row_count")
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.output_dir, args.database, args.buckets)
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report whether each subject's data is fresh, stale or missing."""
     return freshness_status(spark, args.data_dir, args.now, args.threshold_hours)
@@ -141,4 +165,5 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         database=args.database,
         prompt=sql_prompt(register_views(spark, args.data_dir, args.database), args.database, args.today),
         calls_per_task=args.calls_per_task,
+        row_limit=args.row_limit,
     )

@@ -53,25 +53,29 @@ def load_new_archives(exports: DataFrame, warehouse: Warehouse) -> None:
     next run publishes them again, which gives the same rows.
     """
     spark, ledger = warehouse.spark, warehouse.ledger()
+    warehouse.check_database()
     with Scratch(spark) as scratch:
         buckets = ledger.partitions_of(exports)
         recorded = ledger.read_partitions(buckets)
         pending = _unrecorded(exports, recorded, scratch) if buckets else exports
         checked = scratch.keep(snapshots.check_archives(pending))
+        archives, failures = checked.agg(F.count("*"), F.count("error")).first()
+        if not archives:
+            warehouse.register()
+            return
         loaded = snapshots.table_offers(recorded.join(checked, "subject_id", "left_semi")) if buckets else None
         suppliers = snapshots.latest_snapshot(snapshots.table_offers(checked), loaded, ["subject_id", "table_name"])
-        staged = StagedSnapshot(exports, suppliers, warehouse.bucket(), scratch)
+        staged = StagedSnapshot(exports, suppliers, warehouse, scratch)
 
         def publish(table: SourceTable) -> None:
-            warehouse.replace_table(staged.rows(table), table, staged.subjects(table), table in staged.grouped)
+            rows, subjects = staged.rows(table), staged.subjects(table)
+            warehouse.replace_table(rows, table, subjects, table in staged.grouped, staged.row_counts[table])
 
         run_concurrently(spark, publish, staged.tables)
         warehouse.register()
-        archives, failures = checked.agg(F.count("*"), F.count("error")).first()
         if failures:
             warehouse.quarantine_failures(checked)
-        if archives:
-            warehouse.record(checked)
+        warehouse.record(checked)
 
 
 def _unrecorded(exports: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame:
@@ -81,11 +85,12 @@ def _unrecorded(exports: DataFrame, ledger: DataFrame, scratch: Scratch) -> Data
 
 def convert_to_parquet(exports: DataFrame, warehouse: Warehouse) -> None:
     """Write the current snapshot of all tables in place of the previous copy. This keeps no ledger."""
+    warehouse.check_database()
     with Scratch(warehouse.spark) as scratch:
-        staged = StagedSnapshot(exports, snapshots.current_suppliers(exports), warehouse.bucket(), scratch)
+        staged = StagedSnapshot(exports, snapshots.current_suppliers(exports), warehouse, scratch)
 
         def write(table: SourceTable) -> None:
-            warehouse.table(table).overwrite(staged.rows(table), table in staged.grouped)
+            warehouse.table(table, staged.row_counts.get(table)).overwrite(staged.rows(table), table in staged.grouped)
 
         run_concurrently(warehouse.spark, write, TABLES)
     warehouse.register()
@@ -96,6 +101,7 @@ def reload_table(exports: DataFrame, warehouse: Warehouse, table: SourceTable) -
 
     Returns the stored table, with the ``object_name`` that supplied each row; it is null for rows that were kept.
     """
+    warehouse.check_database([table])
     suppliers = materialize(snapshots.current_suppliers(exports, [table]))
     decoded = snapshots.read_listed(exports, suppliers.withColumn("supplies", F.lit(table.bit)), [table])
     warehouse.replace_table(decoded_rows(decoded, table, "subject_id"), table, suppliers)

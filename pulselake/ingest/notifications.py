@@ -26,7 +26,11 @@ RETENTION_DAYS = 7
 
 
 def validate_envelopes(notifications: DataFrame) -> DataFrame:
-    """Add the envelope's ``message_id`` and ``data``, and the ``reason`` to reject it, if there is one."""
+    """Add the envelope's ``message_id`` and ``data``, and the ``reason`` to reject it, if there is one.
+
+    Of repeated JSON keys the last counts. Spark offers that only as a setting, so this turns it on for the session.
+    """
+    notifications.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     envelope = F.col("_envelope")
     reason = (
         F.when(json_member(envelope, "$.message.data").isNotNull(), None)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.ingest.snapshots import VERSION, reading_list
+from pulselake.ingest.warehouse import Warehouse
 from pulselake.registry import TABLES, SourceTable
 from pulselake.sources.scratch import Scratch
 from pulselake.sources.sqlite import decode_archives, decoded_rows, decoded_table, spread_paths
@@ -19,25 +20,29 @@ ROWS_PER_FILE = 500_000
 class StagedSnapshot:
     """The rows that ``suppliers`` (one archive per subject and table) stand for.
 
-    In a large load, the archives are grouped by their subjects' ``bucket`` before they are opened, with a crowded
+    In a large load, the archives are grouped by their subjects' bucket before they are opened, with a crowded
     bucket spread over several tasks. That shuffles paths or zipped bytes, and spares large tables a shuffle of rows.
 
     Attributes:
         tables: The tables that have rows.
+        row_counts: How many rows each of them has.
         grouped: The large ones among them, whose rows are already grouped by bucket.
     """
 
-    def __init__(self, exports: DataFrame, suppliers: DataFrame, bucket: Column, scratch: Scratch) -> None:
+    def __init__(self, exports: DataFrame, suppliers: DataFrame, warehouse: Warehouse, scratch: Scratch) -> None:
         self._listed = scratch.keep(reading_list(suppliers))
         counts = self._listed.select(F.inline("sizes")).groupBy("table_name").sum("row_count")
         # One row for each of the 19 tables at most.
         sizes = dict(counts.collect())
         tasks = max(exports.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // ROWS_PER_TASK)
         self.tables = [table for table in TABLES if table.name in sizes]
+        self.row_counts = {table: sizes[table.name] for table in self.tables}
         self.grouped = [table for table in self.tables if sizes[table.name] >= tasks * ROWS_PER_FILE]
 
         work, key = self._listed.drop("sizes"), ["subject_id", *VERSION]
         if self.grouped:
+            largest = max(self.grouped, key=self.row_counts.get)
+            bucket = warehouse.table(largest, self.row_counts[largest]).partition
             ranges = work.repartitionByRange(tasks, bucket, *VERSION).withColumn("task", F.spark_partition_id())
             archives = exports.join(scratch.keep(ranges), key).repartitionById(tasks, "task").drop("task")
             # With a folder of its own, a large table does not multiply the tasks that read the small ones.

@@ -5,22 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.ingest.snapshots import VERSION, newest, table_offers
-from pulselake.registry import DEFAULT_DATABASE, PULSE_SAMPLES, TABLES, SourceTable, source_table
-from pulselake.sources.catalog import register_tables
-from pulselake.sources.store import StoredTable, append_new, column_names, scan_parquet
-from pulselake.sources.tables import read_warehouse_files, stack, warehouse_path
+from pulselake.registry import DEFAULT_DATABASE, TABLES, SourceTable, source_table
+from pulselake.session import run_concurrently
+from pulselake.sources.catalog import check_database, register_tables
+from pulselake.sources.store import StoredTable, append_new, buckets_for, column_names, scan_parquet
+from pulselake.sources.tables import read_warehouse_files, stack, wanted_column, warehouse_path
 
 QUARANTINE_SCHEMA = "object_name string, subject_id string, modified_ms bigint, error string"
 LEDGER_SCHEMA = f"{QUARANTINE_SCHEMA}, processed_tables array<string>, row_counts array<bigint>"
 
 
 def project_columns(rows: DataFrame, table: str | SourceTable) -> DataFrame:
-    """Keep ``subject_id`` and those wanted columns that exist, in exact case and in the table's order."""
-    return rows.select("subject_id", *(name for name in source_table(table).columns if name in rows.columns))
+    """Keep ``subject_id`` and those wanted columns that exist, in exact case and in the table's order.
+
+    A column that some phones store under another name is filled from that one.
+    """
+    table = source_table(table)
+    absent = {other: name for name, other in table.other_names.items() if name not in rows.columns}
+    rows = rows.toDF(*(absent.get(name, name) for name in rows.columns))
+    present = [name for name in table.columns if name in rows.columns]
+    return rows.select("subject_id", *(wanted_column(rows, table, name) for name in present))
 
 
 @dataclass(frozen=True)
@@ -33,7 +41,7 @@ class Warehouse:
 
     Attributes:
         database: The catalog database that offers the tables to SQL, or ``None`` for Parquet only.
-        buckets: How many partitions a new table gets. Aim at about 1 GB each for the largest table.
+        buckets: How many partitions a new table gets; by default, as many as suit its first load.
     """
 
     spark: SparkSession
@@ -41,31 +49,42 @@ class Warehouse:
     database: str | None = DEFAULT_DATABASE
     buckets: int | None = None
 
-    def table(self, table: str | SourceTable) -> StoredTable:
+    def table(self, table: str | SourceTable, row_count: int | None = None) -> StoredTable:
+        """A stored table. If it is new, the ``row_count`` that it is about to get decides on its buckets."""
         table = source_table(table)
-        return StoredTable.by_hash(self.spark, warehouse_path(self.root, table), table.schema, buckets=self.buckets)
-
-    def bucket(self) -> Column:
-        """A subject's partition in the largest table."""
-        return self.table(PULSE_SAMPLES).partition
+        path, buckets = warehouse_path(self.root, table), self.buckets or row_count and buckets_for(row_count)
+        return StoredTable.by_hash(self.spark, path, table.schema, buckets=buckets, sort_by=table.time)
 
     def records(self, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
         """The stored rows of several tables, stacked and tagged with ``table_name``."""
         return stack(file.rows for file in read_warehouse_files(self.spark, self.root, tables))
 
     def replace_table(
-        self, rows: DataFrame, table: str | SourceTable, subjects: DataFrame | None = None, grouped: bool = False
+        self,
+        rows: DataFrame,
+        table: str | SourceTable,
+        subjects: DataFrame | None = None,
+        grouped: bool = False,
+        row_count: int | None = None,
     ) -> None:
         """Truncate and reload the subjects in ``rows``; everyone else's rows stay. Missing columns become null.
 
-        A caller that already knows the ``subjects`` saves a pass over the rows, and one whose rows are ``grouped``
-        by bucket saves a shuffle.
+        A caller that already knows the ``subjects`` or the ``row_count`` saves a pass over the rows, and one whose
+        rows are ``grouped`` by bucket saves a shuffle.
         """
         table = source_table(table)
         present = project_columns(rows, table)
         values = {name: F.col(name) if name in present.columns else F.lit(None) for name in table.columns}
         complete = present.withColumns({name: values[name].cast(kind) for name, kind in table.types.items()})
-        self.table(table).replace((rows if subjects is None else subjects).select("subject_id"), complete, grouped)
+        if row_count is None and not self.table(table).partitions():
+            row_count = rows.count()
+        keys = (rows if subjects is None else subjects).select("subject_id")
+        self.table(table, row_count).replace(keys, complete, grouped)
+
+    def check_database(self, tables: Sequence[SourceTable] = TABLES) -> None:
+        """Raise the error that ``register`` would, for a load to call before it writes anything."""
+        if self.database:
+            check_database(self.spark, self.root, self.database, tables)
 
     def register(self, tables: Sequence[SourceTable] = TABLES) -> None:
         """Create the catalog database and its tables if they are missing, and have them see the current files."""
@@ -73,7 +92,13 @@ class Warehouse:
             register_tables(self.spark, self.root, self.database, tables)
 
     def ledger(self) -> StoredTable:
-        return StoredTable.by_hash(self.spark, f"{self.root}/ledger", LEDGER_SCHEMA)
+        return StoredTable.by_hash(self.spark, f"{self.root}/ledger", LEDGER_SCHEMA, buckets=self.buckets)
+
+    def compact(self) -> None:
+        """Merge the small files that loads have appended, and give tables that have grown more buckets."""
+        tables = [self.ledger(), *map(self.table, TABLES)]
+        run_concurrently(self.spark, lambda table: table.compact(self.buckets), tables)
+        self.register()
 
     def suppliers(self) -> DataFrame:
         """As of the last finished load, the archive behind each subject's rows of each table, and their number."""

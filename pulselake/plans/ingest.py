@@ -77,6 +77,7 @@ def replace_subject_rows(
 ) -> DataFrame:
     """Merge exports into the steps loaded earlier: exporting subjects are reloaded, everyone else is left alone."""
     warehouse = open_warehouse(spark, output_dir, database)
+    warehouse.check_database([STEPS])
     if not warehouse.table(STEPS).partitions():
         warehouse.replace_table(read_table(spark, data_dir, STEPS), STEPS)
     return loader.reload_table(read_exports(spark, data_dir), warehouse, STEPS)
@@ -109,8 +110,9 @@ def write_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = PULSE_SAMPLES.name
 ) -> DataFrame:
     """Rewrite a table loaded earlier in the warehouse's ZSTD layout, in place of any copy there, and read it back."""
-    stored = open_warehouse(spark, output_dir).table(table)
-    stored.overwrite(read_table(spark, data_dir, table))
+    rows = read_table(spark, data_dir, table)
+    stored = open_warehouse(spark, output_dir).table(table, rows.count())
+    stored.overwrite(rows)
     return stored.read()
 
 
@@ -128,6 +130,7 @@ def replace_table(
 ) -> DataFrame:
     """Copy a table loaded earlier into a warehouse, which keeps its other subjects, and return the catalog table."""
     warehouse = open_warehouse(spark, output_dir, database)
+    warehouse.check_database([source_table(table)])
     warehouse.replace_table(read_table(spark, data_dir, table), table)
     warehouse.register([source_table(table)])
     return spark.table(quoted(warehouse.database, table))

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.sources.files import TaskFiles, exists, make_folder, qualified
+from pulselake.sources.files import ANY_FILE_AGE, TaskFiles, exists, make_folder, qualified
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+ARCHIVE_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.zip"}
 LANDED_SCHEMA = "object_name string, subject_id string, modified_ms bigint, size_bytes bigint, copied boolean"
 LISTING_SCHEMA = "path string, changed_ms bigint, length bigint, is_file boolean"
+ENTRIES_PER_BATCH = 10_000
+# No file system has longer names, and asking for one is an error on some.
+MAX_PART_BYTES, MAX_NAME_BYTES = 255, 1024
 # Percent-encoding never yields a bare "@", so it can stand for the empty subject id.
 EMPTY_SUBJECT_FOLDER = "@"
 
@@ -61,19 +66,24 @@ def land_archives(archives: DataFrame, raw_root: str) -> DataFrame:
     return files.mapInArrow(land_all, LANDED_SCHEMA)
 
 
-def scan_archives(spark: SparkSession, raw_root: str, glob: str = "*.zip") -> DataFrame:
-    """The raw zone's files with their ``content``, read through Hadoop. Spark's file sources skip empty files."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=glob).load(raw_root)
-    return _identify(files.withColumn("changed_ms", F.unix_millis("modificationTime")), "content")
+def scan_archives(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The raw zone's archives, empty ones included, with their ``content``."""
+    files = spark.read.format("binaryFile").options(**ARCHIVE_FILES).load(raw_root)
+    empty = empty_archives(spark, raw_root).drop("path").withColumn("content", F.lit(b""))
+    return _identify(files.withColumn("changed_ms", F.unix_millis("modificationTime")), "content").union(empty)
 
 
 def stream_archives(spark: SparkSession, raw_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``scan_archives``, as a stream that picks up each file when it lands."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    """The ``path`` of each archive when it lands, however old it is. An empty one starts a batch but gives no row."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ARCHIVE_FILES, **ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.options(recursiveFileLookup="true", pathGlobFilter="*.zip").load(raw_root)
-    return _identify(files.withColumn("changed_ms", F.unix_millis("modificationTime")), "content")
+    return _identify(reader.load(raw_root).withColumn("changed_ms", F.unix_millis("modificationTime")), "path")
+
+
+def empty_archives(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The archives without a byte, which Spark's file sources pass over."""
+    return list_exports(spark, raw_root).where("size_bytes = 0 AND endswith(object_name, '.zip')")
 
 
 def list_exports(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -87,22 +97,14 @@ def list_exports(spark: SparkSession, raw_root: str) -> DataFrame:
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = TaskFiles()
-        for batch in batches:
-            entries = []
-            for folder in batch["path"].to_pylist():
-                file_system, path = files.resolve(folder)
-                entries += [
-                    {
-                        "path": f"{folder}/{entry.base_name}",
-                        "changed_ms": (entry.mtime_ns or 0) // 1_000_000,
-                        "length": entry.size or 0,
-                        "is_file": entry.is_file,
-                    }
-                    for entry in file_system.get_file_info(FileSelector(path))
-                    if not entry.base_name.startswith(".")
-                ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
+
+        def visible(folder: str) -> Iterator[tuple[str, FileInfo]]:
+            file_system, path = files.resolve(folder)
+            entries = file_system.get_file_info(FileSelector(path))
+            return ((f"{folder}/{entry.base_name}", entry) for entry in entries if not entry.base_name.startswith("."))
+
+        folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+        return _listing(entry for folder in folders for entry in visible(folder))
 
     root = spark.range(1, numPartitions=1).select(F.lit(qualified(spark, raw_root)).alias("path"))
     subjects = root.mapInArrow(list_folders, LISTING_SCHEMA).where("NOT is_file")
@@ -110,6 +112,44 @@ def list_exports(spark: SparkSession, raw_root: str) -> DataFrame:
     return _identify(files.where("is_file"), "path")
 
 
+def locate_exports(names: DataFrame, raw_root: str) -> DataFrame:
+    """Like ``list_exports`` for the files called ``object_name``, as far as they exist. Nothing is listed.
+
+    The names are not trusted. One that could lead out of the raw zone is never looked up. A file outside any folder
+    belongs to the subject with the empty id.
+    """
+    spark = names.sparkSession
+    if not exists(spark, raw_root):
+        raise ValueError(f"the raw zone {raw_root} does not exist")
+    root = qualified(spark, raw_root)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, folder = TaskFiles().resolve(root)
+        inside = (name for batch in batches for name in batch["object_name"].to_pylist() if _is_plain_name(name))
+        return _listing((f"{root}/{name}", file_system.get_file_info(f"{folder}/{name}")) for name in inside)
+
+    spread = names.select("object_name").dropna().repartition(spark.sparkContext.defaultParallelism, "object_name")
+    files = _identify(spread.distinct().mapInArrow(look_up, LISTING_SCHEMA).where("is_file"), "path")
+    name = F.substr("path", F.lit(len(root) + 2))
+    subject = F.when(name.contains("/"), F.col("subject_id")).otherwise("")
+    return files.withColumns({"object_name": name, "subject_id": subject})
+
+
+def _is_plain_name(name: str) -> bool:
+    parts = re.split(rb"[/\\]", encoded := name.encode())
+    is_harmless = all(part not in (b"", b".", b"..") and len(part) <= MAX_PART_BYTES for part in parts)
+    return is_harmless and b"\0" not in encoded and len(encoded) <= MAX_NAME_BYTES
+
+
+def _listing(entries: Iterable[tuple[str, FileInfo]]) -> Iterator[pa.RecordBatch]:
+    rows = (
+        {"path": path, "changed_ms": (info.mtime_ns or 0) // 10**6, "length": info.size or 0, "is_file": info.is_file}
+        for path, info in entries
+    )
+    while some := list(islice(rows, ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
 def _identify(files: DataFrame, payload: str) -> DataFrame:
     """Subject and version come from the path. A file that is not named after a time is dated by the file system."""
     parts = F.split("path", "/")

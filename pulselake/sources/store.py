@@ -10,18 +10,21 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import HOUR_MS, time_slot
 from pulselake.operators.skew import as_lookup
+from pulselake.operators.spans import cells_reached, span_cell
 from pulselake.sources.files import child_names, exists, make_folder, remove_own_folder
 
 # Marks inside a staged change: it is complete; it leaves these partitions without rows; a later run has published it.
 READY, EMPTIED, RECOVERED = "_ready", "_emptied", "_recovered"
 WEEK_HOURS = 7 * 24
+# A table with no more rows than this is not worth splitting.
+ONE_BUCKET_ROWS = 10_000
 
 
 def column_names(schema: str) -> list[str]:
@@ -64,15 +67,33 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def buckets_for(rows: int) -> int:
+    """A power of two that grows with the root of the table's size, as then does each bucket.
+
+    That balances the number of files against the cost of rewriting one: 16 for a million rows, 16,384 for a trillion.
+    """
+    return 2 ** math.ceil(math.log2(max(1, rows / ONE_BUCKET_ROWS)) / 2)
+
+
+def _default_hours(spark: SparkSession) -> int:
+    return max(1, WEEK_HOURS * 8 // max(8, spark.sparkContext.defaultParallelism))
+
+
+def _unpublished(spark: SparkSession, path: str) -> list[str]:
+    """The staged changes of a table that are complete but may not have reached it."""
+    staged = (f"{path}/_redo/{name}" for name in child_names(spark, f"{path}/_redo"))
+    return [each for each in staged if exists(spark, f"{each}/{READY}") and not exists(spark, f"{each}/{RECOVERED}")]
+
+
 def _stored_size(spark: SparkSession, path: str, kind: str) -> int | None:
-    """An existing table keeps the partitioning that it was created with, which its folder names spell out."""
-    matches = (re.match(rf"{kind}_of_(\d+)", name) for name in child_names(spark, path))
-    return next((int(match[1]) for match in matches if match), None)
+    """An existing table keeps its partitioning, which its folder names spell out. It can only have become finer."""
+    names = (name for folder in (path, *_unpublished(spark, path)) for name in child_names(spark, folder))
+    return max((int(match[1]) for name in names if (match := re.match(rf"{kind}_of_(\d+)", name))), default=None)
 
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
-    """A partitioned Parquet folder in which a change rewrites only the partitions that it touches."""
+    """A partitioned Parquet folder. New keys are appended; a changed key has its partition rewritten."""
 
     spark: SparkSession
     path: str
@@ -80,18 +101,27 @@ class StoredTable:
     partition_name: str
     partition: Column
     period_ms: int | None = None
+    hash_key: str | None = None
+    sort_by: str | None = None
 
     @classmethod
     def by_hash(
-        cls, spark: SparkSession, path: str, schema: str, key: str = "subject_id", buckets: int | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str = "subject_id",
+        buckets: int | None = None,
+        sort_by: str | None = None,
     ) -> StoredTable:
         """Partitioned by a hash of ``key``, since a folder per subject would mean millions of tiny files.
 
-        A new table gets ``buckets`` partitions, by default one for every four cores.
+        A new table gets ``buckets`` partitions, or if its size is not known, one for every four cores. Files are in
+        the order of ``sort_by``, so that a filter on that column skips most of their pages.
         """
         default = math.ceil(spark.sparkContext.defaultParallelism / 4)
-        buckets = _stored_size(spark, path, "bucket") or buckets or default
-        return cls(spark, path, schema, f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
+        table = cls(spark, path, schema, "", F.lit(0), hash_key=key, sort_by=sort_by)
+        return table._with_buckets(_stored_size(spark, path, "bucket") or buckets or default)
 
     @classmethod
     def by_time(cls, spark: SparkSession, path: str, schema: str, ms: Column, hours: int | None = None) -> StoredTable:
@@ -100,20 +130,24 @@ class StoredTable:
         A new table gets periods of ``hours``. The default shrinks as the cluster grows, from a week on eight cores to
         an hour on a thousand.
         """
-        default = max(1, WEEK_HOURS * 8 // max(8, spark.sparkContext.defaultParallelism))
-        hours = _stored_size(spark, path, "period") or hours or default
+        hours = _stored_size(spark, path, "period") or hours or _default_hours(spark)
         return cls(spark, path, schema, f"period_of_{hours}h", time_slot(ms, hours * HOUR_MS), hours * HOUR_MS)
 
+    @classmethod
+    def by_span(cls, spark: SparkSession, path: str, schema: str, start_ms: str, end_ms: str) -> StoredTable:
+        """Partitioned by the start and the rough length of each row's span, for ``read_near``."""
+        hours = _stored_size(spark, path, "span") or _default_hours(spark)
+        cell = span_cell(start_ms, end_ms, hours * HOUR_MS)
+        return cls(spark, path, schema, f"span_of_{hours}h", cell, hours * HOUR_MS)
+
     def read(self) -> DataFrame:
         return scan_parquet(self.spark, self.path, self.schema)
 
     def partitions(self) -> set[int]:
         """The partitions that exist. Every writer starts here, so this first completes an interrupted change."""
-        for name in child_names(self.spark, self._redo_folder):
-            staged = f"{self._redo_folder}/{name}"
-            if exists(self.spark, f"{staged}/{READY}") and not exists(self.spark, f"{staged}/{RECOVERED}"):
-                self._publish(staged)
-                make_folder(self.spark, f"{staged}/{RECOVERED}")
+        for staged in _unpublished(self.spark, self.path):
+            self._publish(staged)
+            make_folder(self.spark, f"{staged}/{RECOVERED}")
         return self._partitions_in(self.path)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -121,16 +155,22 @@ class StoredTable:
         existing = self.partitions()
         return existing and existing & {number for (number,) in rows.select(self.partition).distinct().collect()}
 
-    def periods_reached(self, rows: DataFrame, start_ms: str, end_ms: str | None = None) -> set[int]:
-        """For a table by time, the existing periods that any row's span reaches into; without an end, it is endless."""
+    def periods_reached(self, rows: DataFrame, start_ms: str, end_ms: str) -> set[int]:
+        """For a table by time, the existing periods that any row's span reaches into."""
         existing, first = self.partitions(), time_slot(start_ms, self.period_ms)
         if not existing:
             return existing
-        last = time_slot(end_ms, self.period_ms) if end_ms else F.lit(max(existing))
         # At most one row for each period of the calendar.
-        ranges = rows.groupBy(first).agg(F.max(last)).collect()
+        ranges = rows.groupBy(first).agg(F.max(time_slot(end_ms, self.period_ms))).collect()
         return {number for number in existing if any(low <= number <= high for low, high in ranges)}
 
+    def read_near(self, ranges: DataFrame) -> DataFrame:
+        """For a table by span, the partitions whose rows can overlap a short range, ``from_ms`` to ``to_ms``."""
+        existing, cells = self.partitions(), F.explode(cells_reached("from_ms", "to_ms", self.period_ms))
+        # A few numbers for each period of the calendar at most.
+        near = existing and existing & {cell for (cell,) in ranges.select(cells).distinct().collect()}
+        return self.read_partitions(near)
+
     def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
         folders = [self._folder(self.path, number) for number in sorted(numbers)]
         if not folders:
@@ -149,38 +189,47 @@ class StoredTable:
     def replace(self, keys: DataFrame, rows: DataFrame, grouped: bool = False) -> None:
         """Remove the stored rows that match ``keys`` and add ``rows``, each of which matches one of the keys.
 
-        Spark swaps a partition by deleting it and moving the new one in. A stop between the two would lose the rows
-        of other keys, which no rerun could bring back. So the merged partitions are saved in full before the swap.
+        Only partitions that hold such a row are rewritten, and the other new rows are appended. They go first, so
+        that a stop in between leaves a row twice rather than not at all, until the change is made again.
         """
-        touched = self.partitions_of(keys)
-        if not touched:
-            self._write(self._arranged(rows, grouped), self.path)
-            return
         same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in keys.columns]
         changed = as_lookup(keys.distinct()).alias("changed")
-        others = self.read_partitions(touched).alias("stored").join(changed, same_key, "left_anti")
 
-        staged = f"{self._redo_folder}/{uuid.uuid4().hex}"
-        self._write(self._arranged(others.unionByName(rows.select(*others.columns)), grouped), staged, "static")
-        for number in touched - self._partitions_in(staged):
-            make_folder(self.spark, self._folder(f"{staged}/{EMPTIED}", number))
-        make_folder(self.spark, f"{staged}/{READY}")
-        self._publish(staged)
-        remove_own_folder(self.spark, f"{staged}/{READY}")
-        remove_own_folder(self.spark, staged)
+        def stored(partitions: set[int], how: str) -> DataFrame:
+            return self.read_partitions(partitions).alias("stored").join(changed, same_key, how)
+
+        candidates = self.partitions_of(keys)
+        touched = candidates and self.partitions_of(stored(candidates, "left_semi"))
+        if not touched:
+            self._append(rows, grouped)
+            return
+        rows, is_merged = rows.select(*column_names(self.schema)), self.partition.isin(*touched)
+        with self._rewriting(stored(touched, "left_anti").union(rows.where(is_merged)), grouped) as staged:
+            self._mark_emptied(staged, touched - self._partitions_in(staged))
+            if not keys.where(~is_merged).isEmpty():
+                self._append(rows.where(~is_merged), grouped)
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite a table by hash with few files, in at least ``buckets`` partitions or as many as suit its size."""
+        before, rows = self.partitions(), self.read()
+        if not before:
+            return
+        current = _stored_size(self.spark, self.path, "bucket")
+        resized = self._with_buckets(max(current, buckets or buckets_for(rows.count())))
+        with resized._rewriting(rows) as staged:
+            self._mark_emptied(staged, before - self._partitions_in(staged))
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key their partition does not hold yet."""
-        new = rows.join(self.read_partitions(self.partitions_of(rows)), list(key), "left_anti")
-        self._arranged(new).write.parquet(self.path, "append", self.partition_name, "zstd")
+        self._append(rows.join(self.read_partitions(self.partitions_of(rows)), list(key), "left_anti"))
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch without rewriting anything else. A replay takes the place of its first attempt."""
         self._write(self._arranged(rows).withColumn("batch", F.lit(batch_id)), self.path)
 
-    @property
-    def _redo_folder(self) -> str:
-        return f"{self.path}/_redo"
+    def _with_buckets(self, buckets: int) -> StoredTable:
+        bucket = F.pmod(F.xxhash64(self.hash_key), F.lit(buckets))
+        return replace(self, partition_name=f"bucket_of_{buckets}", partition=bucket)
 
     def _folder(self, root: str, number: int) -> str:
         return f"{root}/{self.partition_name}={number}"
@@ -192,15 +241,40 @@ class StoredTable:
     def _arranged(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """Rebalancing gives a small partition one file, and spreads a large one over several tasks."""
         numbered = rows.select(*column_names(self.schema)).withColumn(self.partition_name, self.partition)
-        return numbered if grouped else numbered.hint("rebalance", self.partition_name)
+        balanced = numbered if grouped else numbered.hint("rebalance", self.partition_name)
+        return self._sorted(balanced)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.partition_name, self.sort_by) if self.sort_by else rows
+
+    def _append(self, rows: DataFrame, grouped: bool = False) -> None:
+        self._arranged(rows, grouped).write.parquet(self.path, "append", self.partition_name, "zstd")
+
+    @contextmanager
+    def _rewriting(self, rows: DataFrame, grouped: bool = False) -> Iterator[str]:
+        """Stage ``rows``, and on the way out put them in place of their partitions.
+
+        Spark swaps a partition by deleting it and moving the new one in. A stop between the two would lose the rows
+        of other keys, which no rerun could bring back. So the new partitions are saved in full before the swap.
+        """
+        staged = f"{self.path}/_redo/{uuid.uuid4().hex}"
+        self._write(self._arranged(rows, grouped), staged, "static")
+        yield staged
+        make_folder(self.spark, f"{staged}/{READY}")
+        self._publish(staged)
+        remove_own_folder(self.spark, f"{staged}/{READY}")
+        remove_own_folder(self.spark, staged)
+
+    def _mark_emptied(self, staged: str, numbers: Iterable[int]) -> None:
+        for number in numbers:
+            make_folder(self.spark, self._folder(f"{staged}/{EMPTIED}", number))
 
     def _publish(self, staged: str) -> None:
-        self._write(
-            scan_parquet(self.spark, staged, self.schema).withColumn(self.partition_name, self.partition), self.path
-        )
+        rows = scan_parquet(self.spark, staged, self.schema).withColumn(self.partition_name, self.partition)
+        self._write(self._sorted(rows), self.path)
         # A dynamic overwrite passes over partitions for which it has no rows.
-        for number in self._partitions_in(f"{staged}/{EMPTIED}"):
-            write_parquet(empty_frame(self.spark, self.schema), self._folder(self.path, number))
+        for name in child_names(self.spark, f"{staged}/{EMPTIED}"):
+            write_parquet(empty_frame(self.spark, self.schema), f"{self.path}/{name}")
 
     def _write(self, rows: DataFrame, root: str, overwrite_mode: str = "dynamic") -> None:
         folders = [name for name in rows.columns if name not in column_names(self.schema)]

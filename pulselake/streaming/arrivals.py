@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import hour_start
 from pulselake.ingest.loader import load_new_archives, stored_snapshots
-from pulselake.ingest.notifications import decode_notifications, has_failed
+from pulselake.ingest.notifications import RAW_BUCKET, decode_notifications, delivery_outcomes, has_failed
 from pulselake.ingest.receiver import filter_change_events, is_update
-from pulselake.ingest.snapshots import is_archive
+from pulselake.ingest.snapshots import VERSION, is_archive
 from pulselake.ingest.warehouse import Warehouse
 from pulselake.operators.skew import as_lookup
+from pulselake.sources.raw_zone import empty_archives, locate_exports, stream_archives
+from pulselake.sources.scratch import Scratch
 from pulselake.sources.store import StoredTable, cached
 from pulselake.sources.tables import SCHEMAS
 from pulselake.streaming.job import StreamJob
 
+UPLOAD = ["bucket", "object_name"]
+
 
 def ingest_job(exports: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Load exports as they arrive. The warehouse's ledger makes late, repeated and replayed archives harmless."""
@@ -27,6 +31,55 @@ def ingest_job(exports: DataFrame, warehouse: Warehouse) -> StreamJob:
     )
 
 
+def raw_zone_job(raw_root: str, warehouse: Warehouse, files_per_batch: int | None = None) -> StreamJob:
+    """Load the archives of a raw zone as they land. Empty files are quarantined like other broken ones."""
+    spark = warehouse.spark
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with Scratch(spark) as scratch:
+            load_new_archives(scratch.keep(batch.union(empty_archives(spark, raw_root))), warehouse)
+
+    files = stream_archives(spark, raw_root, files_per_batch)
+    return StreamJob(files, apply_batch, lambda: stored_snapshots(warehouse), warehouse.root)
+
+
+def announced_files_job(
+    notifications: DataFrame, raw_root: str, warehouse: Warehouse, bucket: str = RAW_BUCKET
+) -> StreamJob:
+    """Follow upload notifications, and load each archive that they name from the raw zone, which holds ``bucket``.
+
+    No other file is opened. Bad bodies and deliveries of missing or broken files go to ``quarantine/notifications``.
+    The result lists each announced archive with its status, its size, and the stored tables and rows that it supplies.
+    """
+    spark = warehouse.spark
+    schema = "bucket string, object_name string, status string, size_bytes bigint"
+    announced = StoredTable.by_hash(spark, f"{warehouse.root}/announced", schema, "object_name", warehouse.buckets)
+    quarantine = _bad_deliveries(spark, f"{warehouse.root}/quarantine/notifications")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            deliveries = scratch.keep(decode_notifications(batch))
+            files = scratch.keep(locate_exports(deliveries.where(is_archive() & (F.col("bucket") == bucket)), raw_root))
+            load_new_archives(files, warehouse)
+            ledger = warehouse.ledger()
+            checked = files.join(ledger.read_partitions(ledger.partitions_of(files)), ["subject_id", *VERSION])
+            outcomes = scratch.keep(delivery_outcomes(deliveries, checked, bucket))
+            quarantine.add_batch(outcomes.where(has_failed()), batch_id)
+
+            named = outcomes.where(is_archive()).select(*UPLOAD, F.coalesce("reason", "status").alias("status"))
+            sized = named.distinct().join(files.withColumn("bucket", F.lit(bucket)), UPLOAD, "left")
+            announced.upsert(sized.where("size_bytes IS NOT NULL"), UPLOAD)
+            # A file that has been loaded keeps its entry if it is announced again after it has expired.
+            announced.insert_new(sized.where("size_bytes IS NULL"), UPLOAD)
+
+    def result() -> DataFrame:
+        counts = F.count("*").cast("int").alias("stored_tables"), F.sum("row_count").alias("stored_rows")
+        supplied = stored_snapshots(warehouse).groupBy(F.lit(bucket).alias("bucket"), "object_name").agg(*counts)
+        return announced.read().join(supplied, UPLOAD, "left").fillna(0, ["stored_tables", "stored_rows"])
+
+    return StreamJob(notifications, apply_batch, result, warehouse.root)
+
+
 def change_events_job(events: DataFrame, folder: str) -> StreamJob:
     """Pass each update on to ``accepted_events`` once, and keep hourly ``event_counts`` by outcome.
 
@@ -61,29 +114,30 @@ def change_events_job(events: DataFrame, folder: str) -> StreamJob:
 def new_uploads_job(notifications: DataFrame, folder: str) -> StreamJob:
     """Keep the work list ``uploads``, which holds each announced archive once, and put bad bodies in ``quarantine``.
 
-    Both come out of one streaming aggregate, in which a bad delivery is a group of its own, so bodies are decoded once.
+    The list is the only state. A row that is stamped with a replayed batch has already counted that batch.
     """
-    spark, upload = notifications.sparkSession, ["bucket", "object_name"]
-    uploads = StoredTable.by_hash(
-        spark,
-        f"{folder}/uploads",
-        "bucket string, object_name string, first_received_at timestamp, deliveries bigint",
-        "object_name",
-    )
-    quarantine = StoredTable.by_time(
-        spark, f"{folder}/quarantine", f"{SCHEMAS['upload_notifications']}, reason string", F.unix_millis("received_at")
-    )
-    bad_delivery = F.when(has_failed(), F.struct("event_id", "received_at", "body", "reason"))
-    totals = (
-        decode_notifications(notifications)
-        .where(has_failed() | is_archive())
-        .groupBy(*upload, bad_delivery.alias("bad"))
-        .agg(F.min("received_at").alias("first_received_at"), F.count("*").alias("deliveries"))
-    )
-
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            uploads.upsert(changed.where(F.col("bad").isNull()), upload)
-            quarantine.add_batch(changed.where(F.col("bad").isNotNull()).select("bad.*"), batch_id)
-
-    return StreamJob(totals, apply_batch, uploads.read, folder, "update")
+    spark = notifications.sparkSession
+    schema = "bucket string, object_name string, first_received_at timestamp, deliveries bigint, batch_id bigint"
+    uploads = StoredTable.by_hash(spark, f"{folder}/uploads", schema, "object_name")
+    quarantine = _bad_deliveries(spark, f"{folder}/quarantine")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+        with cached(decode_notifications(batch)) as deliveries:
+            quarantine.add_batch(deliveries.where(has_failed()), batch_id)
+            arrived = deliveries.where(is_archive()).select(*UPLOAD, "received_at", F.lit(1), F.lit(None))
+            known = uploads.read_partitions(uploads.partitions_of(arrived)).join(arrived, UPLOAD, "left_semi")
+            already_counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("deliveries")))
+            totals = known.union(arrived).groupBy(*UPLOAD).agg(
+                F.min("first_received_at").alias("first_received_at"),
+                F.coalesce(already_counted, F.sum("deliveries")).alias("deliveries"),
+                stamp,
+            )
+            uploads.upsert(totals, UPLOAD)
+
+    return StreamJob(notifications, apply_batch, lambda: uploads.read().drop("batch_id"), folder)
+
+
+def _bad_deliveries(spark: SparkSession, path: str) -> StoredTable:
+    schema = f"{SCHEMAS['upload_notifications']}, reason string"
+    return StoredTable.by_time(spark, path, schema, F.unix_millis("received_at"))

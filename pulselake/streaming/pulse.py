@@ -15,6 +15,7 @@ from pulselake.analytics.workouts import pulse_during
 from pulselake.functions.time import DAY_MS, MINUTE_MS, duration_ms, hour_start
 from pulselake.operators.sessions import bursts
 from pulselake.operators.skew import as_lookup
+from pulselake.operators.spans import overlapping
 from pulselake.sources.scratch import Scratch
 from pulselake.sources.store import StoredTable
 from pulselake.sources.tables import stack
@@ -67,7 +68,7 @@ def workout_heart_rate_job(samples: DataFrame, workouts: DataFrame, folder: str)
     """Keep ``workout_heart_rate`` current: each workout's mean and peak pulse, whichever of the two arrives first."""
     spark = samples.sparkSession
     log = _sample_log(spark, folder)
-    known = StoredTable.by_time(spark, f"{folder}/workouts", WORKOUT_SCHEMA, F.col("end_time"))
+    known = StoredTable.by_span(spark, f"{folder}/workouts", WORKOUT_SCHEMA, "start_time", "end_time")
     pulses = StoredTable.by_time(
         spark,
         f"{folder}/workout_heart_rate",
@@ -76,11 +77,9 @@ def workout_heart_rate_job(samples: DataFrame, workouts: DataFrame, folder: str)
     )
 
     def workouts_around(new_samples: DataFrame) -> DataFrame:
-        """The known workouts that may hold a new sample. Those that ended in an earlier period are not even read."""
-        candidates = known.read_partitions(known.periods_reached(new_samples, "epoch_millis"))
-        days = bursts(new_samples, "epoch_millis", DAY_MS)
-        overlapping = candidates.join(days, "subject_id").where("first_ms <= end_time AND last_ms >= start_time")
-        return overlapping.select(*WORKOUT)
+        """The known workouts that may hold a new sample. Those far from all new samples are not even read."""
+        days = bursts(new_samples, "epoch_millis", DAY_MS).toDF("subject_id", "from_ms", "to_ms", "samples")
+        return overlapping(known.read_near(days), "start_time", "end_time", days)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_samples = batch.where(F.col("row_id").isNull()).select(*SAMPLE)

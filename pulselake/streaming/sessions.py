@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.operators.sessions import bursts, merge_sessions
+from pulselake.operators.spans import overlapping
 from pulselake.sources.store import StoredTable, cached
 from pulselake.sources.tables import stack
 
 SCHEMA = "subject_id string, first_ms bigint, last_ms bigint, samples bigint, batch_id bigint"
-KEY = ["subject_id", "last_ms"]
+KEY = ["subject_id", "first_ms", "last_ms"]
 
 
 class SessionTable:
     """Each subject's stretches of events with no gap longer than ``max_gap_ms``.
 
     Spark's session windows need a watermark, which would drop late events. Here the stored sessions are the only
-    state: an event is merged with the sessions next to it, and may join two into one. Sessions that ended long before
-    a batch's events are not read.
+    state: an event is merged with the sessions next to it, and may join two into one. Sessions far from a batch's
+    events are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap_ms: int) -> None:
-        self._table = StoredTable.by_time(spark, path, SCHEMA, F.col("last_ms"))
+        self._table = StoredTable.by_span(spark, path, SCHEMA, "first_ms", "last_ms")
         self._max_gap_ms = max_gap_ms
 
     def read(self) -> DataFrame:
@@ -42,13 +43,11 @@ class SessionTable:
 
     def _next_to(self, arrived: DataFrame) -> DataFrame:
         reach = arrived.select(
-            F.col("subject_id").alias("owner"),
+            "subject_id",
             (F.col("first_ms") - self._max_gap_ms).alias("from_ms"),
             (F.col("last_ms") + self._max_gap_ms).alias("to_ms"),
         )
-        recent = self._table.read_partitions(self._table.periods_reached(reach, "from_ms"))
-        is_near = F.expr("subject_id = owner AND last_ms >= from_ms AND first_ms <= to_ms")
-        return recent.join(reach, is_near, "left_semi")
+        return overlapping(self._table.read_near(reach), "first_ms", "last_ms", reach)
 
     def _merged(self, arrived: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
         """A session stamped with this batch comes from an earlier attempt, and has counted the batch's events."""

@@ -209,6 +209,7 @@ def _notifications(dice: random.Random, exports: list[tuple]) -> list[tuple]:
     bodies += [envelope(data, f"data {data}") for data in (None, 5, "", "a", "e30", "!!!!", {"bucket": "b"})]
     bodies += [envelope(encoded(payload), f"payload {at}") for at, payload in enumerate(payloads)]
     bodies += [envelope("a", 17), announcement("gone.zip", "gone"), announcement("résumé 日記.pdf", "pdf")]
+    bodies += [good.replace('{"data"', '{"attributes": {"k": "1", "k": "2"}, "data"')]
     bodies += [announcement(exports[4][0], "elsewhere", "old-exports")]
     bodies += [announcement(name, name) for name, *_ in exports if dice.random() < 0.7]
     week_ago = to_millis(date(2024, 1, 25))

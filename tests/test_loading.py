@@ -12,11 +12,12 @@ from pyspark.errors import AnalysisException
 
 from pulselake.functions.time import DAY_MS
 from pulselake.ingest import changes, loader, staging
-from pulselake.ingest.warehouse import Warehouse
+from pulselake.ingest.warehouse import Warehouse, project_columns
 from pulselake.plans import ingest as plans
 from pulselake.plans import monitoring
+from pulselake.plans.assistant import run_sql
 from pulselake.plans.deliveries import LAND_CHANGED_EXPORTS_SQL
-from pulselake.registry import STEPS, TABLES, WEIGHT, source_table
+from pulselake.registry import ACTIVE_CALORIES, STEPS, TABLES, WEIGHT, source_table
 from pulselake.sources.tables import read_input
 from tests.compare import assert_same_rows, duck
 from tests.exports import export, exports_frame, read_exports, sound_exports, steps_archive, suppliers, table_rows
@@ -74,6 +75,38 @@ def test_a_load_replaces_only_its_own_subjects_and_tables(spark, tmp_path):
     assert spark.table("replaced_subjects.steps_record_table").count() == 3
 
 
+def test_an_update_costs_what_it_changes(spark, tmp_path):
+    def load(subject: str) -> set:
+        loader.load_new_archives(exports_frame(spark, export(subject, 1, steps_archive(5))), warehouse)
+        return files()
+
+    def files() -> set:
+        return {state for path, state in file_states(tmp_path / "parquet").items() if path.suffix == ".parquet"}
+
+    warehouse = Warehouse(spark, str(tmp_path), None)
+    warehouse.replace_table(spark.range(200_000).selectExpr("string(id % 500) subject_id", "-id start_time"), STEPS)
+    before = files()
+    assert len(before) == 8 and before < load("newcomer") and len(before - load("7")) == 1
+    assert warehouse.table(STEPS).read().count() == 200_000 - 400 + 2
+    for path in (tmp_path / "parquet").rglob("*.parquet"):
+        times = pq.ParquetFile(path).read()["start_time"].to_pylist()
+        assert times == sorted(times)
+
+
+def test_a_load_takes_over_from_views_and_checks_before_it_writes(spark, awkward_dir, tmp_path):
+    [[count]] = run_sql(spark, awkward_dir, "SELECT count(*) FROM steps_record_table", "viewed").collect()
+    assert plans.replace_table(spark, awkward_dir, str(tmp_path / "first"), "viewed").count() == count
+    with pytest.raises(ValueError, match="another database"):
+        plans.ingest_exports(spark, awkward_dir, str(tmp_path / "second"), "viewed")
+    assert not (tmp_path / "second").exists()
+
+
+@pytest.mark.parametrize("columns", ["5D AS energy", "5D AS energy, double(NULL) AS active_calories_burned"])
+def test_active_energy_is_kept_under_either_name(spark, columns):
+    projected = project_columns(spark.sql(f"SELECT 'a' AS subject_id, {columns}"), ACTIVE_CALORIES)
+    assert projected.first().asDict() == {"subject_id": "a", "active_calories_burned": 5.0}
+
+
 def test_a_large_load_groups_archives_instead_of_shuffling_rows(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(staging, "ROWS_PER_FILE", 40)
     warehouse = Warehouse(spark, str(tmp_path), None, buckets=5)

@@ -7,11 +7,12 @@ from collections import defaultdict
 from contextlib import suppress
 from datetime import timedelta
 
+from pulselake.ingest.notifications import decode_notifications
 from pulselake.plans.defaults import NOW
 from pulselake.plans.deliveries import dead_letter_notifications
 from pulselake.plans.ingest import process_upload_notifications
 from tests.compare import assert_same_rows
-from tests.exports import read_delivery, read_exports, table_rows
+from tests.exports import encoded, envelope, read_delivery, read_exports, table_rows
 from tests.stored import assert_warehouse_holds, file_states, stored_rows
 
 
@@ -56,3 +57,9 @@ def test_messages_die_at_their_fifth_failure_and_are_kept_for_a_week(spark, data
         assert_same_rows(dead_letter_notifications(spark, data_dir, str(tmp_path)), expected)
         retained = [(message_id, body) for message_id, _, _, body, is_retained in expected if is_retained]
         assert_same_rows(stored_rows(tmp_path / "dead_letters", "message_id", "body"), retained)
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    body = envelope(encoded(b'{"bucket": "b", "name": "first.zip", "name": "last.zip"}'))
+    session = spark.newSession()
+    assert decode_notifications(session.createDataFrame([(body,)], "body string")).first().object_name == "last.zip"

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import WEEK_MS
+from pulselake.operators.spans import overlapping
 from pulselake.sources.scratch import Scratch, shared_folder
 from pulselake.sources.store import StoredTable, append_new
 from tests.compare import assert_same_rows
@@ -68,6 +69,40 @@ def test_a_table_keeps_its_periods_and_finds_those_that_spans_reach(spark, table
         assert reopened.periods_reached(spark.createDataFrame([("a", start, end)], SCHEMA), "ms", "value") == expected
 
 
+def test_new_keys_rewrite_nothing(spark, table, tmp_path):
+    before = {path: state for path, state in file_states(tmp_path).items() if path.suffix == ".parquet"}
+    table.upsert(spark.createDataFrame([("c", 0, 2)], SCHEMA), KEY)
+    assert before.items() < file_states(tmp_path).items() and table.read().count() == 5
+
+
+def test_a_stopped_compaction_is_completed_by_the_next_writer(spark, tmp_path, monkeypatch):
+    def opened() -> StoredTable:
+        return StoredTable.by_hash(spark, str(tmp_path), SCHEMA, buckets=1)
+
+    def stop(*_):
+        raise InterruptedError
+
+    rows = [(str(subject), 0, 1) for subject in range(40)]
+    opened().upsert(spark.createDataFrame(rows, SCHEMA), KEY)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_publish", stop)
+        opened().compact(4)
+    opened().upsert(spark.createDataFrame([("0", 0, 2), ("new", 0, 2)], SCHEMA), KEY)
+    opened().compact()
+    assert_same_rows(opened().read(), [("0", 0, 2), ("new", 0, 2), *rows[1:]])
+    assert len(list(tmp_path.glob("bucket_of_4=*/*.parquet"))) == 4
+
+
+def test_a_lookup_in_1970_reads_only_the_spans_near_it(spark, tmp_path):
+    table = StoredTable.by_span(spark, str(tmp_path), SCHEMA, "ms", "value")
+    near = [("a", -5, 5), ("a", 7, 3000 * WEEK_MS), ("a", 8, 9), ("b", 0, 9)]
+    later = [("a", week * WEEK_MS, week * WEEK_MS + 1) for week in range(2800, 2810)]
+    table.upsert(spark.createDataFrame(near + later, SCHEMA), [*KEY, "value"])
+    ranges = spark.sql("SELECT 'a' AS subject_id, 5L AS from_ms, 7L AS to_ms")
+    assert_same_rows(table.read_near(ranges), near)
+    assert_same_rows(overlapping(table.read(), "ms", "value", ranges), near[:2])
+
+
 def test_append_new_skips_known_keys(spark, tmp_path):
     for rows in ([("a", 0, 1)], [("a", 0, 2), ("b", 0, 2)]):
         append_new(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "log"), KEY)
@@ -83,7 +118,8 @@ def test_scratch_uses_the_shared_folder_and_removes_only_its_own_part(spark):
     assert file_states(shared) == before
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,14 +14,15 @@ from pulselake.functions.time import DAY_MS, EPOCH, HOUR_MS, MINUTE_MS
 from pulselake.ingest.warehouse import Warehouse
 from pulselake.plans import streams
 from pulselake.registry import PULSE_SAMPLES, STEPS, source_table
-from pulselake.sources.raw_zone import land_archives, stream_archives
+from pulselake.sources.raw_zone import land_archives
 from pulselake.sources.tables import select_table, stream_input
-from pulselake.streaming.arrivals import ingest_job
+from pulselake.streaming.arrivals import announced_files_job, raw_zone_job
 from pulselake.streaming.sessions import SessionTable
 from pulselake.streaming.steps import daily_steps_job
 from tests.awkward import write_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.exports import (
+    announcement,
     export,
     exports_frame,
     read_delivery,
@@ -116,7 +119,7 @@ def test_streamed_exports_end_like_one_load(spark, awkward_dir, tmp_path):
 def test_a_running_stream_loads_files_as_they_land(spark, tmp_path):
     raw, warehouse = str(tmp_path / "raw"), Warehouse(spark, str(tmp_path / "out"), "watched")
     land_archives(exports_frame(spark), raw).collect()
-    query = ingest_job(stream_archives(spark, raw), warehouse).start(every="100 milliseconds")
+    query = raw_zone_job(raw, warehouse).start(every="100 milliseconds")
     try:
         for modified_ms, expected in [(20, 20), (30, 30), (10, 30)]:
             land_archives(exports_frame(spark, export("007", modified_ms, steps_archive(modified_ms))), raw).collect()
@@ -126,6 +129,63 @@ def test_a_running_stream_loads_files_as_they_land(spark, tmp_path):
         query.stop()
 
 
+def backdate(path: Path, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def test_a_backfilled_table_file_is_read_however_old(spark, tmp_path):
+    for days in (0, 1, 30):
+        path = tmp_path / "interval_records.parquet" / f"{days}.parquet"
+        write_table(path, "interval_records", [{"subject_id": "a", "table_name": STEPS.name, "start_time": 0}])
+        backdate(path, days)
+        totals = streams.stream_daily_steps(spark, str(tmp_path), str(tmp_path / "out"))
+    assert totals.first().records == 3
+
+
+def test_old_archives_are_loaded_and_empty_ones_quarantined(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out"), None)
+    for subject, content, days in ("new", steps_archive(1), 0), ("old", steps_archive(2), 30), ("empty", b"", 0):
+        land_archives(exports_frame(spark, export(subject, 1, content)), str(tmp_path / "raw")).collect()
+        backdate(tmp_path / "raw" / subject / "1.zip", days)
+        raw_zone_job(str(tmp_path / "raw"), warehouse).start().awaitTermination()
+    assert_same_rows(warehouse.table(STEPS).read().select("subject_id", "count"), [("new", 1), ("old", 2)])
+    assert_same_rows(warehouse.quarantined().select("object_name"), [("empty/1.zip",)])
+
+
+def test_only_announced_files_inside_the_raw_zone_are_loaded(spark, tmp_path):
+    newer, older = steps_archive(1, 2, 3), steps_archive(9, weight_record_table=("weight", [(70.0,)]))
+    files = {"a/2.zip": newer, "a/1.zip": older, "a/3.zip": b"", "a/4.zip": steps_archive(7), "../outside/1.zip": newer}
+    for name, content in files.items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_bytes(content)
+    missing = ["../outside/1.zip", f"{tmp_path}/outside/1.zip", "a/5.zip", "a/2.zip/1.zip", "a/\0.zip", ".zip" * 99]
+    parts = [
+        [*map(announcement, ["a/2.zip", "a/2.zip", "a/3.zip", "a/2.txt"]), "{", announcement("a/4.zip", bucket="b")],
+        list(map(announcement, ["a/1.zip", "a/2.zip", *missing])),
+    ]
+    warehouse = Warehouse(spark, str(tmp_path / "out"), None)
+    for part, bodies in enumerate(parts):
+        rows = [(100 * part + at, EPOCH, body) for at, body in enumerate(bodies)]
+        write_table(tmp_path / "upload_notifications.parquet" / f"{part}.parquet", "upload_notifications", rows)
+        if part:
+            forget_last_commit(tmp_path / "out")
+        notifications = stream_input(spark, str(tmp_path), "upload_notifications")
+        result = announced_files_job(notifications, str(tmp_path / "raw"), warehouse).catch_up()
+
+    assert_same_rows(
+        result,
+        [
+            ("raw-exports", "a/2.zip", "success", len(newer), 1, 3),
+            ("raw-exports", "a/1.zip", "success", len(older), 1, 1),
+            ("raw-exports", "a/3.zip", "bad archive", 0, 0, 0),
+            ("b", "a/4.zip", "not found", None, 0, 0),
+            *(("raw-exports", name, "not found", None, 0, 0) for name in missing),
+        ],
+    )
+    reasons = ["bad archive", "no JSON payload", *["not found"] * (1 + len(missing))]
+    assert_same_rows(stored_rows(tmp_path / "out" / "quarantine" / "notifications", "reason"), zip(reasons))
+
+
 def test_a_late_sample_bridges_two_wear_sessions(spark, tmp_path):
     def deliver(*minutes: int):
         rows = [{"subject_id": "a", "epoch_millis": at * MINUTE_MS} for at in minutes]
