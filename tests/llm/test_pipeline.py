@@ -11,7 +11,7 @@ from pulselake.sources.scratch import materialize
 from tests.llm.samples import documents, odd_rows, prose
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect(spark, tmp_path, scalable_writes):
     clean = [(n, f"{prose(n, 40)}\nSubscribe to our newsletter", "ab"[n % 2]) for n in range(30)]
     rows = [*clean, (30, "too short", "a"), (31, prose(3, 40), "a"), (32, f"{prose(32, 40)} kim@example.org", "a")]
     docs, seen = documents(spark, rows), []
