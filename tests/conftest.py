@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pulselake.session import build_session
 from tests import awkward
@@ -33,6 +35,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def scalable_writes(monkeypatch):
+    """Check the plan behind every table that a job writes on its way, since its result shows none of them."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

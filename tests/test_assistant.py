@@ -156,7 +156,7 @@ def test_the_model_sees_the_askers_first_fifty_rows_in_order(spark, runner, tmp_
     assert {(row.status, row.row_count, row.answer) for row in others} == {("ok", 0, "[]")}
 
 
-def test_a_failure_concerns_one_question_only(spark, runner, tmp_path):
+def test_a_failure_concerns_one_question_only(spark, runner, tmp_path, scalable_writes):
     def moody(system, user, temperature, max_tokens):
         if "refuse" in user:
             raise TimeoutError("rate limit")

@@ -58,7 +58,7 @@ def test_ingest_reports_stores_registers_and_quarantines(spark, data_dir, tmp_pa
     assert file_states(tmp_path) == before
 
 
-def test_a_load_replaces_only_its_own_subjects_and_tables(spark, tmp_path):
+def test_a_load_replaces_only_its_own_subjects_and_tables(spark, tmp_path, scalable_writes):
     warehouse = Warehouse(spark, str(tmp_path), "replaced_subjects", buckets=1)
     first = [export("007", 10, steps_archive(1, 2, 3, **WEIGHED)), export("7", 10, steps_archive(4, 4))]
     loader.load_new_archives(exports_frame(spark, *first), warehouse)

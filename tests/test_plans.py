@@ -43,6 +43,7 @@ def test_every_sql_statement_is_compared():
     assert statements == set(SQL_BY_PLAN.values())
 
 
+@pytest.mark.usefixtures("scalable_writes")
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_gives_no_rows_for_empty_tables_and_never_pairs_all_rows(spark, empty_dir, capsys, name):
     result = PLANS[name](spark, empty_dir)

@@ -34,6 +34,8 @@ from tests.exports import (
 )
 from tests.stored import assert_warehouse_holds, stored_rows
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 DELIVERIES = 3
 
 
