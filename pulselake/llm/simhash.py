@@ -6,6 +6,9 @@ that reach that minimum, and verifies their distance.
 
 The index is sharded by a pair's first shared terms, so that a pair's whole tally is taken in one task and no pair is
 ever shuffled. The more fingerprints there are, the more terms name a shard, which keeps posting lists short.
+
+A large group of near copies overfills its shards, and agrees in so many bytes that the count filter would pass nearly
+every pair. Such shards are cut into tiles for many tasks, which go straight to verifying. No link is lost.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +33,8 @@ SHINGLE_SEED = 42
 POSITIONS = 8
 # About the most fingerprints that are indexed together. A fuller shard is searched in several overlapping tiles.
 TILE_SIZE = 1024
+# Only near copies make a shard this many half tiles large.
+DENSE_BLOCKS = 4
 
 
 def fingerprint(shingle_words: int = 4) -> Column:
@@ -89,10 +95,10 @@ def close_links(fingerprints: DataFrame, max_distance: int, scratch: Scratch) ->
         .withColumn("tile", F.least(own, "partner") * blocks + F.greatest(own, "partner"))
         .repartition(task_count(fingerprints.sparkSession), "mask", "shard", "tile")
         .groupBy("mask", "shard", "tile")
-        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+        .agg(F.collect_list("fingerprint").alias("fingerprints"), F.every(blocks > DENSE_BLOCKS).alias("is_dense"))
         .where(F.size("fingerprints") > 1)
     )
-    return tiles.select("mask", "fingerprints").mapInArrow(partial(_search, max_distance), "left bigint, right bigint")
+    return tiles.mapInArrow(partial(_search, max_distance), "left bigint, right bigint")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -116,17 +122,19 @@ def _fingerprint(shingle_words: int, text: bytes) -> int:
 
 
 def _search(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index as many tiles at once as could together hold the pairs of one full tile."""
     for batch in batches:
-        load = np.cumsum(batch["fingerprints"].value_lengths().to_numpy().astype(np.int64) ** 2) // TILE_SIZE**2
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(load)) + 1, len(batch)]):
-            tiles = batch["fingerprints"][start:end]
-            tile = tiles.value_parent_indices().to_numpy()
-            values = tiles.flatten().to_numpy()
-            masks = batch["mask"][start:end].to_numpy()[tile]
-            first = _first_linked(len(values), *_close_pairs(values.view(np.uint64), tile, masks, max_distance))
-            linked = first != np.arange(len(values))
-            yield pa.record_batch({"left": values[linked], "right": values[first[linked]]})
+        for tile in batch["fingerprints"].filter(batch["is_dense"]):
+            values = tile.values.to_numpy().view(np.uint64)
+            yield _spanning_links(values, *np.nonzero(np.bitwise_count(values[:, None] ^ values) <= max_distance))
+
+        # As many tiles are indexed at once as could together hold the pairs of one full tile.
+        sparse = batch.filter(pc.invert(batch["is_dense"]))
+        load = np.cumsum(sparse["fingerprints"].value_lengths().to_numpy().astype(np.int64) ** 2) // TILE_SIZE**2
+        for start, end in pairwise([*np.flatnonzero(np.diff(load, prepend=-1)), len(sparse)]):
+            tiles = sparse["fingerprints"][start:end]
+            tile, values = tiles.value_parent_indices().to_numpy(), tiles.flatten().to_numpy().view(np.uint64)
+            masks = sparse["mask"][start:end].to_numpy()[tile]
+            yield _spanning_links(values, *_close_pairs(values, tile, masks, max_distance))
 
 
 def _close_pairs(values: np.ndarray, tile: np.ndarray, masks: np.ndarray, max_distance: int) -> tuple[np.ndarray, ...]:
@@ -154,13 +162,14 @@ def _pairs_in_lists(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[first], order[first + step]
 
 
-def _first_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The smallest place that the pairs connect to each place. A dense cloud thus leaves its task as a star."""
-    first = np.arange(count)
+def _spanning_links(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Link each value to the first one that the pairs of places connect it to, so that few links leave the task."""
+    first = np.arange(len(values))
     while len(left):
         np.minimum.at(first, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(first, first[first]):
             first = first[first]
         apart = first[left] != first[right]
         left, right = first[left[apart]], first[right[apart]]
-    return first
+    signed, is_linked = values.view(np.int64), first != np.arange(len(values))
+    return pa.record_batch({"left": signed[is_linked], "right": signed[first[is_linked]]})
