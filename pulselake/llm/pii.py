@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.corpus import per_row, unwrap, whole_text, wrapped
@@ -22,6 +24,7 @@ from pulselake.llm.pii_patterns import Span, fixed_spans, in_order, proposed_spa
 from pulselake.sources.scratch import Scratch
 
 SPANS = "array<struct<start: int, end: int, kind: string>>"
+PATTERN = ["kind", "votes"]
 # Before it sees any data, the label model credits each labeler with this many right and wrong votes.
 PRIOR_RIGHT, PRIOR_WRONG = 18, 2
 # The soft label of a span on which every labeler abstains.
@@ -65,21 +68,23 @@ def fit_span_classifier(docs: DataFrame, examples_per_pattern: int = 200) -> Spa
         return [_describe(Candidate.at(text, span)) for span in proposed_spans(text).union(fixed_spans(text))]
 
     described = per_row(describe_all, "array<struct<kind: string, votes: array<int>, features: array<string>>>")
+    ticket = F.xxhash64("features")
     with Scratch(docs.sparkSession) as scratch:
         spans = docs.select(F.inline(described(whole_text())))
-        spans = scratch.keep(spans.groupBy("kind", "votes", "features").count())
-        patterns = sorted(spans.groupBy("votes").agg(F.sum("count").alias("spans")).collect())
-        place = F.row_number().over(Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features")))
-        sample = spans.withColumn("place", place).where(F.col("place") <= examples_per_pattern)
-        groups = sorted(sample.groupBy("kind", "votes").agg(F.collect_list("features").alias("examples")).collect())
-
-    reliabilities = estimate_reliabilities(_votes(patterns), np.array([row.spans for row in patterns]))
-    labels = np.where(_votes(groups).any(axis=1), soft_labels(_votes(groups), reliabilities), UNVOTED_LABEL)
-    sizes = np.array([len(row.examples) for row in groups], int)
+        spans = scratch.keep(spans.groupBy(*PATTERN, "features").count())
+        totals = F.sum("count").alias("spans"), F.ceil(F.count("*") / examples_per_pattern).alias("stride")
+        patterns = scratch.keep(spans.groupBy(*PATTERN).agg(*totals, F.min(ticket).alias("first")))
+        # One span in every ``stride``, always including the one with the first ticket.
+        is_drawn = F.pmod(ticket, "stride") == F.pmod("first", "stride")
+        sample = spans.join(F.broadcast(patterns), PATTERN).where(is_drawn).select(*PATTERN, "spans", "features")
+        groups = [list(rows)[:examples_per_pattern] for _, rows in groupby(sorted(sample.collect()), itemgetter(0, 1))]
+
+    votes = np.array([rows[0].votes for rows in groups]).reshape(-1, len(LABELERS))
+    reliabilities = estimate_reliabilities(votes, np.array([rows[0].spans for rows in groups]))
+    labels = np.where(votes.any(axis=1), soft_labels(votes, reliabilities), UNVOTED_LABEL)
+    sizes = np.fromiter(map(len, groups), int)
     columns: dict[str, int] = {}
-    examples = [
-        [columns.setdefault(name, len(columns)) for name in names] for row in groups for names in sorted(row.examples)
-    ]
+    examples = [[columns.setdefault(name, len(columns)) for name in row.features] for rows in groups for row in rows]
     weights = fit_logistic(
         SparseMatrix.of_sets(examples, len(columns)), np.repeat(labels, sizes), np.repeat(PATTERN_WEIGHT / sizes, sizes)
     )
@@ -128,10 +133,6 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def _votes(rows: list) -> np.ndarray:
-    return np.array([row.votes for row in rows]).reshape(-1, len(LABELERS))
-
-
 def _describe(candidate: Candidate) -> tuple[str, list[int], list[str]]:
     """A span's kind, votes and features. The features hold its shape, never its value, so a model leaks none."""
     votes = [labeler(candidate) for labeler in LABELERS]
