@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulselake.operators.skew import as_lookup
 from pulselake.registry import TABLES, SourceTable
 from pulselake.sources.scratch import materialize
 from pulselake.sources.sqlite import decode_archives, decoded_table, inspect_archives, spread_paths
@@ -88,9 +89,20 @@ def read_listed(exports: DataFrame, listed: DataFrame, tables: Sequence[SourceTa
 def current_suppliers(exports: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
     """For each subject and table, the newest sound archive that has rows for it.
 
-    This needs only the check of each archive, so superseded rows are never decoded.
+    Each subject's newest archive is checked first. Its older ones are opened only if that leaves a table unsupplied,
+    and superseded rows are never decoded.
     """
-    return newest(table_offers(check_archives(exports)).where(is_table(*tables)), "subject_id", "table_name")
+    key = ["subject_id", *VERSION]
+
+    def offers(wanted: DataFrame) -> DataFrame:
+        return table_offers(check_archives(exports.join(wanted, key, "left_semi"))).where(is_table(*tables))
+
+    names = exports.where(is_archive()).select(*key)
+    latest = materialize(newest(names, "subject_id"))
+    found = materialize(offers(latest))
+    supplied = found.groupBy("subject_id").count().where(F.col("count") == len(tables))
+    older = materialize(names.join(latest, key, "left_anti").join(as_lookup(supplied), "subject_id", "left_anti"))
+    return newest(found.union(offers(older)), "subject_id", "table_name")
 
 
 def current_records(exports: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:

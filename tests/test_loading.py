@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pulselake.functions.time import DAY_MS
-from pulselake.ingest import changes, loader, staging
+from pulselake.ingest import changes, loader, snapshots, staging
 from pulselake.ingest.warehouse import Warehouse, project_columns
 from pulselake.plans import ingest as plans
 from pulselake.plans import monitoring
@@ -156,6 +156,17 @@ def test_recorded_archives_are_not_opened_again(spark, tmp_path):
     assert step_counts(warehouse) == [("a", 1)]
 
 
+def test_older_archives_are_opened_only_for_missing_tables(spark, tmp_path):
+    contents = {"a/1.zip": None, "a/2.zip": steps_archive(1), "b/1.zip": steps_archive(2), "b/2.zip": b"broken"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        if content:
+            (tmp_path / name).write_bytes(content)
+    rows = [(name, name[0], int(name[2]), f"file:{tmp_path}/{name}") for name in contents]
+    exports = spark.createDataFrame(rows, "object_name string, subject_id string, modified_ms bigint, path string")
+    assert_same_rows(snapshots.current_suppliers(exports, [STEPS]).select("object_name"), [("a/2.zip",), ("b/1.zip",)])
+
+
 def test_a_database_of_another_warehouse_is_refused(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "it's one"), "taken").register([STEPS])
     Warehouse(spark, str(tmp_path / "it's one"), "taken").register([STEPS])
