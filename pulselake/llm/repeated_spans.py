@@ -5,8 +5,8 @@ A passage that recurs is a path of repeated edges. The job
 
 1. sets aside the text that cannot recur, by the windows' minimizers. Equal windows have equal minimizers, so this
    loses nothing;
-2. counts the edges of the remaining stretches, and joins each repeated edge to its only successor, which compacts
-   them into non-branching paths;
+2. counts the edges of the remaining stretches, walking equal ones once, and joins each repeated edge to its only
+   successor, which compacts them into non-branching paths;
 3. follows each path's source coordinates back to the words, and lets those decide which walks are really equal.
 """
 
@@ -40,7 +40,9 @@ from pulselake.sources.scratch import Scratch, materialize
 
 # Each task numbers its words from its own multiple of 2**40, which gives every word a unique address.
 ADDRESS_BITS = 40
+DIGEST_BYTES = 16
 EDGES_PER_BATCH = 1 << 17
+STEP_SCHEMA = "stretch bigint, copies bigint, place int, edge bigint, next bigint"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACED_WORD = re.compile(rb"\S+\s*")
 
@@ -56,11 +58,12 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 13) -> DataFrame:
         raise ValueError("window_words must be positive")
     with Scratch(docs.sparkSession) as scratch, _freeing_shuffle_files(docs.sparkSession):
         stretches = scratch.keep(_suspect_stretches(docs, window_words, scratch))
-        steps = stretches.select("stretch", "words").mapInArrow(
-            partial(_walk, window_words), "stretch bigint, place int, edge bigint, next bigint"
-        )
+        kinds = stretches.groupBy("wording").agg(F.min("stretch").alias("stretch"), F.count("*").alias("copies"))
+        distinct = scratch.keep(stretches.select("stretch", "words").join(kinds, "stretch"))
+        steps = distinct.mapInArrow(partial(_walk, window_words), STEP_SCHEMA)
         paths = scratch.keep(compact_paths(scratch.keep(repeated_edges(steps))))
-        spans = materialize(_later_copies(scratch.keep(_spelled_walks(steps, paths, stretches, window_words))))
+        walks = scratch.keep(_spelled_walks(steps, paths, distinct, window_words))
+        spans = materialize(_later_copies(scratch.keep(stretches.drop("words").join(walks, "wording"))))
 
     cut = per_row(_cut, "n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string")
     rows = docs.select(wrapped(), row_key()).join(spans, "key", "left").select("document", "document.text", "spans")
@@ -68,18 +71,14 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 13) -> DataFrame:
 
 
 def repeated_edges(steps: DataFrame) -> DataFrame:
-    """The edges walked more than once, each with its first coordinates and, if all walks agree, the ``next`` edge."""
-    is_unanimous = (F.min("next") == F.max("next")) & (F.count("next") == F.count("*"))
-    return (
-        steps.groupBy("edge")
-        .agg(
-            F.count("*").alias("walks"),
-            F.min("stretch").alias("stretch"),
-            F.min(F.col("stretch") + F.col("place")).alias("address"),
-            F.when(is_unanimous, F.min("next")).alias("next"),
-        )
-        .where("walks > 1")
-    )
+    """The edges walked more than once, each with its first ``address`` and, if all walks agree, the ``next`` edge.
+
+    Where there is no next edge, the complement of the edge's own hash stands in. Unlike null, it spreads in a join.
+    """
+    following = F.when(F.min("next") == F.max("next"), F.min("next")).otherwise(F.bitwise_not("edge"))
+    first = F.min(F.col("stretch") + F.col("place"))
+    edges = steps.groupBy("edge").agg(F.sum("copies").alias("walks"), first.alias("address"), following.alias("next"))
+    return edges.where("walks > 1")
 
 
 def compact_paths(edges: DataFrame) -> DataFrame:
@@ -88,22 +87,16 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     Nothing branches at a node if all walks over the edge before it take the edge after it, and no other walk does.
     A path's edges therefore have consecutive first addresses, and each path's end follows its own start directly.
     """
-    has_next = F.col("next").isNotNull()
-    # An edge without one successor matches no edge, but keeps a key of its own so that such edges spread evenly.
-    before = edges.select(
-        F.coalesce("next", "edge").alias("edge"),
-        F.when(has_next, F.col("walks")).otherwise(0).alias("walks"),
-        F.struct("stretch", "address").alias("last"),
-    )
-    after = edges.select("edge", "walks", F.struct("stretch", "address").alias("first"))
+    before = edges.select(F.col("next").alias("edge"), "walks", F.col("address").alias("last"))
+    after = edges.select("edge", "walks", F.col("address").alias("first"))
     ends = (
         before.join(after, ["edge", "walks"], "full")
         .where("first IS NULL OR last IS NULL")
-        .select("edge", F.isnull("first").alias("closes"), F.coalesce("first", "last").alias("at"))
+        .select("edge", F.isnull("first").alias("closes"), F.coalesce("first", "last").alias("address"))
     )
-    closing = F.lead("at.address").over(Window.partitionBy("at.stretch").orderBy("at.address", "closes"))
-    lengths = ends.withColumn("length", (closing - F.col("at.address") + 1).cast("int"))
-    return lengths.where("NOT closes").select("edge", "length")
+    in_order = Window.partitionBy(F.shiftright("address", ADDRESS_BITS)).orderBy("address", "closes")
+    length = F.lead("address").over(in_order) - F.col("address") + 1
+    return ends.withColumn("length", length).where("NOT closes").select("edge", "length")
 
 
 @contextmanager
@@ -118,7 +111,11 @@ def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
 
 
 def _suspect_stretches(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """The runs of windows whose minimizer another row has too: ``key``, ``start``, ``words`` and first address."""
+    """The runs of windows whose minimizer another row has too.
+
+    Each has its row's ``key``, its ``offset`` there, its ``words``, their digest as ``wording``, and the address of
+    the first as ``stretch``.
+    """
     distinct = per_row(lambda text: np.unique(_minimizers(text.split(), width)), "array<bigint>")
     listed = scratch.keep(docs.select(F.xxhash64(row_key()).alias("row"), distinct(text_bytes()).alias("minimizers")))
     sightings = listed.select("row", F.explode("minimizers").alias("minimizer"))
@@ -126,8 +123,9 @@ def _suspect_stretches(docs: DataFrame, width: int, scratch: Scratch) -> DataFra
     suspects = sightings.join(shared, "minimizer", "left_semi").groupBy("row")
     marks = scratch.keep(suspects.agg(F.collect_set("minimizer").alias("shared")))
     texts = docs.select(row_key(), text_bytes().alias("text")).withColumn("row", F.xxhash64("key"))
-    schema = "key struct<doc_id: bigint, version: bigint>, stretch bigint, start int, words binary"
-    return texts.join(marks, "row").mapInArrow(partial(_stretches, width), schema)
+    schema = "key struct<doc_id: bigint, version: bigint>, stretch bigint, offset int, words binary"
+    stretches = texts.join(marks, "row").mapInArrow(partial(_stretches, width), schema)
+    return stretches.withColumn("wording", F.substring(F.unhex(F.sha2("words", 256)), 1, DIGEST_BYTES))
 
 
 def _minimizers(words: list[bytes], width: int) -> np.ndarray:
@@ -149,48 +147,44 @@ def _stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         if found:
             rows, addresses, starts, texts = zip(*found)
             columns = batch["key"].take(list(rows)), pa.array(addresses), pa.array(starts, pa.int32()), pa.array(texts)
-            yield pa.record_batch(list(columns), names=["key", "stretch", "start", "words"])
+            yield pa.record_batch(list(columns), names=["key", "stretch", "offset", "words"])
 
 
 def _walk(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each step along each stretch: its ``place``, its ``edge`` and the ``next`` edge, if there is one."""
+    """One row for each step along each stretch: its ``place``, its ``edge`` and the ``next`` edge."""
 
-    def steps(stretches: list[int], walks: list[np.ndarray]) -> pa.RecordBatch:
-        edges = np.concatenate(walks)
-        places = np.concatenate([np.arange(len(walk), dtype=np.int32) for walk in walks])
-        following = pa.array(np.roll(edges, -1), mask=np.roll(places, -1) == 0)
-        owners = np.repeat(stretches, list(map(len, walks)))
-        return pa.record_batch({"stretch": owners, "place": places, "edge": edges, "next": following})
+    def steps(walks: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        stretches, copies, edges = zip(*walks)
+        lengths = list(map(len, edges))
+        places, edges = np.concatenate([np.arange(length, dtype=np.int32) for length in lengths]), np.concatenate(edges)
+        following = np.where(np.roll(places, -1) == 0, ~edges, np.roll(edges, -1))
+        columns = [np.repeat(stretches, lengths), np.repeat(copies, lengths), places, edges, following]
+        return pa.record_batch(columns, names=["stretch", "copies", "place", "edge", "next"])
 
-    stretches, walks, pending = [], [], 0
+    walks, pending = [], 0
     for batch in batches:
-        for stretch, words in zip(batch["stretch"].to_pylist(), batch["words"]):
-            stretches.append(stretch)
-            walks.append(window_hashes(word_hashes(words.as_py().split()), width))
-            pending += len(walks[-1])
+        for stretch, copies, words in zip(batch["stretch"].to_pylist(), batch["copies"].to_pylist(), batch["words"]):
+            edges = window_hashes(word_hashes(words.as_py().split()), width)
+            walks.append((stretch, copies, edges))
+            pending += len(edges)
             if pending >= EDGES_PER_BATCH:
-                yield steps(stretches, walks)
-                stretches, walks, pending = [], [], 0
+                yield steps(walks)
+                walks, pending = [], 0
     if walks:
-        yield steps(stretches, walks)
+        yield steps(walks)
 
 
 def _spelled_walks(steps: DataFrame, paths: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
-    """Every walk over a path as a word range of its document, with a digest of the words that really stand there."""
+    """Every walk over a path as a word range of its stretch, with a digest of the words that really stand there."""
 
-    def spell(text: bytes, offset: int, places: list[int], lengths: list[int]) -> list[tuple]:
+    def spell(text: bytes, places: list[int], lengths: list[int]) -> list[tuple]:
         words = text.split()
         ranges = ((place, place + length + width - 1) for place, length in zip(places, lengths))
-        return [
-            (offset + start, offset + end, hashlib.sha256(b" ".join(words[start:end])).digest()[:16])
-            for start, end in ranges
-        ]
+        return [(*ends, hashlib.sha256(b" ".join(words[slice(*ends)])).digest()[:DIGEST_BYTES]) for ends in ranges]
 
     walks = steps.join(paths, "edge").groupBy("stretch").agg(F.collect_list(F.struct("place", "length")).alias("walks"))
     spelled = per_row(spell, "array<struct<start: int, end: int, digest: binary>>")
-    return stretches.join(walks, "stretch").select(
-        "key", F.inline(spelled("words", "start", "walks.place", "walks.length"))
-    )
+    return stretches.join(walks, "stretch").select("wording", F.inline(spelled("words", "walks.place", "walks.length")))
 
 
 def _later_copies(walks: DataFrame) -> DataFrame:
@@ -198,7 +192,8 @@ def _later_copies(walks: DataFrame) -> DataFrame:
     ranked = walks.withColumn("rank", F.coalesce("key.doc_id", F.lit(LARGEST_LONG)))
     owners = ranked.groupBy("digest").agg(F.min("rank").alias("owner"))
     later = ranked.join(as_lookup(owners), "digest").where("rank > owner")
-    return later.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    span = F.array(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
+    return later.groupBy("key").agg(F.collect_set(span).alias("spans"))
 
 
 def _cut(text: bytes, spans: list[list[int]] | None) -> tuple:

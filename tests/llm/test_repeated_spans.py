@@ -8,7 +8,7 @@ import random
 import pytest
 
 from pulselake.llm import queries
-from pulselake.llm.repeated_spans import compact_paths, remove_repeated_spans, repeated_edges
+from pulselake.llm.repeated_spans import STEP_SCHEMA, compact_paths, remove_repeated_spans, repeated_edges
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.samples import documents, odd_rows, prose, words_of
 
@@ -56,10 +56,10 @@ def test_a_passage_is_cut_and_the_layout_stays(spark):
 
 
 def test_paths_end_where_walks_part_or_meet(spark):
-    walks = {0: [1, 2, 3, 4, 5, 6], 100: [1, 2, 3, 4, 5, 7], 200: [8, 4, 5]}
-    steps = [(at, *step) for at, walk in walks.items() for step in zip(range(len(walk)), walk, [*walk[1:], None])]
-    edges = repeated_edges(spark.createDataFrame(steps, "stretch bigint, place int, edge bigint, next bigint"))
-    assert_same_rows(compact_paths(edges), [(1, 3), (4, 2)])
+    walks = {(0, 1): [1, 2, 3, 4, 5, 6], (100, 1): [1, 2, 3, 4, 5, 7], (200, 1): [8, 4, 5], (300, 2): [10, 11]}
+    steps = [(*at, *step) for at, walk in walks.items() for step in zip(range(9), walk, [*walk[1:], ~walk[-1]])]
+    edges = repeated_edges(spark.createDataFrame(steps, STEP_SCHEMA))
+    assert_same_rows(compact_paths(edges), [(1, 3), (4, 2), (10, 2)])
 
 
 def test_empty_table(spark):
