@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import re
+import secrets
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
@@ -54,7 +55,13 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     spark = rows.sparkSession
     if exists(spark, path):
         rows = rows.join(spark.read.schema(rows.schema).parquet(path), list(key), "left_anti")
-    rows.hint("rebalance").write.parquet(path, mode="append", compression="zstd")
+    _append(rows.hint("rebalance"), path)
+
+
+def _append(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Under the usual attempt number, 0, Hadoop would also commit what the tasks of a killed job have left behind."""
+    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.parquet(path, "append", partition_by, "zstd")
 
 
 @contextmanager
@@ -248,7 +255,7 @@ class StoredTable:
         return rows.sortWithinPartitions(self.partition_name, self.sort_by) if self.sort_by else rows
 
     def _append(self, rows: DataFrame, grouped: bool = False) -> None:
-        self._arranged(rows, grouped).write.parquet(self.path, "append", self.partition_name, "zstd")
+        _append(self._arranged(rows, grouped), self.path, self.partition_name)
 
     @contextmanager
     def _rewriting(self, rows: DataFrame, grouped: bool = False) -> Iterator[str]:

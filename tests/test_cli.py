@@ -36,6 +36,7 @@ def test_ingest_then_query(spark, tmp_path, capsys):
     assert "4321" in printed("sql", warehouse, "SELECT sum(count) FROM steps_record_table", "--database", "typed")
     assert "stale" in printed("status", warehouse)
     assert "fresh" in printed("status", warehouse, "--now", "1970-01-05", "--threshold-hours", "100")
+    assert "steps_record_table" in printed("compact", warehouse, "--buckets", "2", "--database", "compacted")
     printed("run", "avg_steps_this_week", warehouse, "today=1970-01-03", "--save", str(tmp_path / "result"))
     assert stored_rows(tmp_path / "result") == [("007", 4321.0, 1)]
 

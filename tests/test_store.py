@@ -75,6 +75,13 @@ def test_new_keys_rewrite_nothing(spark, table, tmp_path):
     assert before.items() < file_states(tmp_path).items() and table.read().count() == 5
 
 
+def test_files_of_a_killed_append_never_reach_the_table(spark, table, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    shutil.copytree(tmp_path / "period_of_168h=1", finished_task / "period_of_168h=2")
+    table.upsert(spark.createDataFrame([("c", 0, 2)], SCHEMA), KEY)
+    assert table.read().count() == 5
+
+
 def test_a_stopped_compaction_is_completed_by_the_next_writer(spark, tmp_path, monkeypatch):
     def opened() -> StoredTable:
         return StoredTable.by_hash(spark, str(tmp_path), SCHEMA, buckets=1)
