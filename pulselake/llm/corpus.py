@@ -70,7 +70,8 @@ def per_row(function: Callable[..., object], result_type: str) -> Callable[...,
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+        # Row by row, so that a batch of texts is not held a second time as Python objects.
+        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
 
     return F.arrow_udf(apply, spark_type)
 

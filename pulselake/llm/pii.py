@@ -116,16 +116,21 @@ def soft_labels(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.7) -> DataFrame:
     """Each row as ``document``, with the ``fixed_spans`` of its text and all its ``spans``, in order of their starts.
 
-    Nothing is shuffled. Odd rows are treated as ``corpus`` describes.
+    ``masked`` is the text with a tag such as ``[EMAIL]`` in place of each span, and null if there is none. Nothing is
+    shuffled. Odd rows are treated as ``corpus`` describes.
     """
-    find = per_row(lambda text: classifier.spans(text, threshold), f"fixed_spans {SPANS}, spans {SPANS}")
-    return docs.select(wrapped(), find(whole_text()).alias("found")).select("document", "found.*")
+
+    def find(text: str) -> tuple:
+        fixed, spans = classifier.spans(text, threshold)
+        return fixed, spans, _masked(text, spans) if spans else None
+
+    found = per_row(find, f"fixed_spans {SPANS}, spans {SPANS}, masked string")(whole_text())
+    return docs.select(wrapped(), found.alias("found")).select("document", "found.*")
 
 
 def mask_personal_data(found: DataFrame) -> DataFrame:
-    """The documents of ``find_personal_data`` with a tag such as ``[EMAIL]`` in place of each span. None is dropped."""
-    rows = found.select("document", "document.text", "spans")
-    return unwrap(rows, per_row(_masked, "string")(F.when(F.size("spans") > 0, whole_text()), "spans"))
+    """All documents of ``find_personal_data``, with their masked texts."""
+    return unwrap(found, F.col("masked"))
 
 
 def span_list(spans: Column) -> Column:
@@ -148,12 +153,10 @@ def _describe(candidate: Candidate) -> tuple[str, list[int], list[str]]:
     return candidate.kind, votes, [candidate.kind, *(f"{candidate.kind}: {trait}" for trait in traits)]
 
 
-def _masked(text: str | None, spans: list[dict]) -> str | None:
-    if text is None:
-        return None
+def _masked(text: str, spans: list[Span]) -> str:
     parts, reach = [], 0
-    for span in spans:
-        if span["end"] > reach:
-            parts += text[reach : span["start"]], f"[{span['kind'].upper()}]"
-            reach = span["end"]
+    for start, end, kind in spans:
+        if end > reach:
+            parts += text[reach:start], f"[{kind.upper()}]"
+            reach = end
     return "".join(parts) + text[reach:]

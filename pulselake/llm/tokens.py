@@ -75,7 +75,9 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarra
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
     numbered = pa.ListArray.from_arrays(split.offsets, words.indices)
+    # The split words and their hash table are several times the size of the batch.
     del split
+    pa.default_memory_pool().release_unused()
     spellings = _encode_words(tokenizer, words.dictionary)
     return (spellings.take(numbers.values).values.to_numpy() for numbers in numbered)
 
