@@ -58,7 +58,7 @@ def announced_files_job(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            deliveries = scratch.keep(decode_notifications(batch))
+            deliveries = scratch.keep(batch)
             files = scratch.keep(locate_exports(deliveries.where(is_archive() & (F.col("bucket") == bucket)), raw_root))
             load_new_archives(files, warehouse)
             ledger = warehouse.ledger()
@@ -77,7 +77,7 @@ def announced_files_job(
         supplied = stored_snapshots(warehouse).groupBy(F.lit(bucket).alias("bucket"), "object_name").agg(*counts)
         return announced.read().join(supplied, UPLOAD, "left").fillna(0, ["stored_tables", "stored_rows"])
 
-    return StreamJob(notifications, apply_batch, result, warehouse.root)
+    return StreamJob(decode_notifications(notifications), apply_batch, result, warehouse.root)
 
 
 def change_events_job(events: DataFrame, folder: str) -> StreamJob:
@@ -123,7 +123,7 @@ def new_uploads_job(notifications: DataFrame, folder: str) -> StreamJob:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = F.lit(batch_id).cast("long").alias("batch_id")
-        with cached(decode_notifications(batch)) as deliveries:
+        with cached(batch) as deliveries:
             quarantine.add_batch(deliveries.where(has_failed()), batch_id)
             arrived = deliveries.where(is_archive()).select(*UPLOAD, "received_at", F.lit(1), F.lit(None))
             known = uploads.read_partitions(uploads.partitions_of(arrived)).join(arrived, UPLOAD, "left_semi")
@@ -135,7 +135,7 @@ def new_uploads_job(notifications: DataFrame, folder: str) -> StreamJob:
             )
             uploads.upsert(totals, UPLOAD)
 
-    return StreamJob(notifications, apply_batch, lambda: uploads.read().drop("batch_id"), folder)
+    return StreamJob(decode_notifications(notifications), apply_batch, lambda: uploads.read().drop("batch_id"), folder)
 
 
 def _bad_deliveries(spark: SparkSession, path: str) -> StoredTable:

@@ -37,6 +37,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def default_json_rules(spark):
+    """Undo what decoding notifications in an earlier test has done to the session."""
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+
+
 @pytest.fixture
 def scalable_writes(monkeypatch):
     """Check the plan behind every table that a job writes on its way, since its result shows none of them."""

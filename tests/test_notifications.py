@@ -59,7 +59,7 @@ def test_messages_die_at_their_fifth_failure_and_are_kept_for_a_week(spark, data
         assert_same_rows(stored_rows(tmp_path / "dead_letters", "message_id", "body"), retained)
 
 
-def test_the_last_of_repeated_keys_counts(spark):
+def test_the_last_of_repeated_keys_counts(spark, default_json_rules):
     body = envelope(encoded(b'{"bucket": "b", "name": "first.zip", "name": "last.zip"}'))
     session = spark.newSession()
     assert decode_notifications(session.createDataFrame([(body,)], "body string")).first().object_name == "last.zip"

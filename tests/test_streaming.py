@@ -34,7 +34,7 @@ from tests.exports import (
 )
 from tests.stored import assert_warehouse_holds, stored_rows
 
-pytestmark = pytest.mark.usefixtures("scalable_writes")
+pytestmark = pytest.mark.usefixtures("default_json_rules", "scalable_writes")
 
 DELIVERIES = 3
 
@@ -163,7 +163,7 @@ def test_only_announced_files_inside_the_raw_zone_are_loaded(spark, tmp_path):
     missing = ["../outside/1.zip", f"{tmp_path}/outside/1.zip", "a/5.zip", "a/2.zip/1.zip", "a/\0.zip", ".zip" * 99]
     parts = [
         [*map(announcement, ["a/2.zip", "a/2.zip", "a/3.zip", "a/2.txt"]), "{", announcement("a/4.zip", bucket="b")],
-        list(map(announcement, ["a/1.zip", "a/2.zip", *missing])),
+        [announcement("a/1.zip").replace("{", '{"data": 0, "data": 1, '), *map(announcement, ["a/2.zip", *missing])],
     ]
     warehouse = Warehouse(spark, str(tmp_path / "out"), None)
     for part, bodies in enumerate(parts):
