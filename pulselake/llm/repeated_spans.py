@@ -71,13 +71,13 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 13) -> DataFrame:
 
 
 def repeated_edges(steps: DataFrame) -> DataFrame:
-    """The edges walked more than once, each with its first ``address`` and, if all walks agree, the ``next`` edge.
+    """The edges walked more than once, each with its first coordinates and, if all walks agree, the ``next`` edge.
 
     Where there is no next edge, the complement of the edge's own hash stands in. Unlike null, it spreads in a join.
     """
     following = F.when(F.min("next") == F.max("next"), F.min("next")).otherwise(F.bitwise_not("edge"))
-    first = F.min(F.col("stretch") + F.col("place"))
-    edges = steps.groupBy("edge").agg(F.sum("copies").alias("walks"), first.alias("address"), following.alias("next"))
+    first = F.struct(F.min("stretch").alias("stretch"), F.min(F.col("stretch") + F.col("place")).alias("address"))
+    edges = steps.groupBy("edge").agg(F.sum("copies").alias("walks"), first.alias("at"), following.alias("next"))
     return edges.where("walks > 1")
 
 
@@ -87,15 +87,15 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     Nothing branches at a node if all walks over the edge before it take the edge after it, and no other walk does.
     A path's edges therefore have consecutive first addresses, and each path's end follows its own start directly.
     """
-    before = edges.select(F.col("next").alias("edge"), "walks", F.col("address").alias("last"))
-    after = edges.select("edge", "walks", F.col("address").alias("first"))
+    before = edges.select(F.col("next").alias("edge"), "walks", F.col("at").alias("last"))
+    after = edges.select("edge", "walks", F.col("at").alias("first"))
     ends = (
         before.join(after, ["edge", "walks"], "full")
         .where("first IS NULL OR last IS NULL")
-        .select("edge", F.isnull("first").alias("closes"), F.coalesce("first", "last").alias("address"))
+        .select("edge", F.isnull("first").alias("closes"), F.coalesce("first", "last").alias("at"))
     )
-    in_order = Window.partitionBy(F.shiftright("address", ADDRESS_BITS)).orderBy("address", "closes")
-    length = F.lead("address").over(in_order) - F.col("address") + 1
+    in_order = Window.partitionBy("at.stretch").orderBy("at.address", "closes")
+    length = F.lead("at.address").over(in_order) - F.col("at.address") + 1
     return ends.withColumn("length", length).where("NOT closes").select("edge", "length")
 
 
