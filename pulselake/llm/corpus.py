@@ -26,6 +26,8 @@ from pyspark.sql.types import DataType
 LARGEST_LONG = 2**63 - 1
 # An odd multiplier, 2**64 divided by the golden ratio, that folds word hashes into window hashes.
 WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Python objects take many times the room of Arrow values, so only this many rows of a batch are converted at once.
+CONVERTED_ROWS = 64
 
 
 def whole_text() -> Column:
@@ -70,7 +72,11 @@ def per_row(function: Callable[..., object], result_type: str) -> Callable[...,
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+        results = [pa.array([], arrow_type)]
+        for start in range(0, len(columns[0]), CONVERTED_ROWS):
+            values = (column.slice(start, CONVERTED_ROWS).to_pylist() for column in columns)
+            results.append(pa.array(list(map(function, *values)), arrow_type))
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, spark_type)
 
