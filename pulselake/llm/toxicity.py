@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ ONLY_MARKS = bytes(byte if byte in PUNCTUATION else ord(" ") for byte in range(2
 MIN_EVIDENCE = 15.0
 # A large constant feature, so that the penalty hardly touches the intercept.
 INTERCEPT = 10.0
+# A task hands its term counts on to Spark as soon as it holds this many.
+HELD_COUNTS = 200_000
 
 
 @dataclass(frozen=True)
@@ -39,11 +44,10 @@ class ClassifierChain:
     coefficients: list[np.ndarray | None]
 
     def probabilities(self, text: str) -> list[float]:
-        own = text_terms(text)
-        known, value = sorted(self.terms[term] for term in self.terms.keys() & own), _term_value(len(own))
-        dense = [INTERCEPT, math.log1p(len(own))]
+        length, known = _features(self.terms, text)
+        dense, value = [INTERCEPT, math.log1p(length)], _term_value(length)
         for link in self.coefficients:
-            is_mute = link is None or not own
+            is_mute = link is None or not length
             dense.append(0.0 if is_mute else float(sigmoid(value * link[known].sum() + link[-len(dense) :] @ dense)))
         return dense[2:]
 
@@ -75,17 +79,17 @@ def fit_chain(
     labelled = labels.groupBy("doc_id").agg(*flags).dropna("all", subset=names)
     sample = labelled.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    terms = per_row(lambda text: list(text_terms(text)), "array<binary>")
 
     with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.keep(texts.select(F.xxhash64("text").alias("example"), terms("text").alias("terms"), *names))
-        merged = rows.groupBy("example").agg(*(F.max(name).alias(name) for name in names))
+        # Stored with a number, by which one of several equal texts is picked without shuffling any of them.
+        rows = scratch.keep(texts.withColumns({"example": F.xxhash64("text"), "row": F.monotonically_increasing_id()}))
+        merged = rows.groupBy("example").agg(*(F.max(name).alias(name) for name in ["row", *names]))
         chosen = scratch.keep(merged.orderBy("example").limit(max_examples))
-        examples = rows.select("example", "terms").join(F.broadcast(chosen), "example").dropDuplicates(["example"])
+        examples = rows.select("row", "text").join(F.broadcast(chosen), "row")
         vocabulary = {term: place for place, term in enumerate(_shortlist(examples, chosen, names, max_terms, scratch))}
-        places = per_row(lambda own: sorted(vocabulary[term] for term in vocabulary.keys() & own), "array<int>")
-        reduced = rows.select("example", F.size("terms").alias("length"), places("terms").alias("places")).distinct()
-        table = reduced.join(F.broadcast(chosen), "example").toArrow().sort_by("example")
+        features = per_row(partial(_features, vocabulary), "length int, places array<int>")
+        reduced = examples.withColumn("features", features("text")).select("example", "features.*", *names)
+        table = reduced.toArrow().sort_by("example")
 
     presence, lengths = SparseMatrix.of_sets(table["places"].to_numpy(), len(vocabulary)), table["length"].to_numpy()
     presence = presence._replace(values=_term_value(lengths)[presence.rows])
@@ -120,6 +124,12 @@ def score_documents(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     return scored.select("doc_id", F.struct(*fields).alias("probability"))
 
 
+def _features(vocabulary: dict[bytes, int], text: str) -> tuple[int, list[int]]:
+    """How many distinct terms the text has, and the places of those that are in the vocabulary."""
+    own = text_terms(text)
+    return len(own), sorted(vocabulary[term] for term in vocabulary.keys() & own)
+
+
 def _term_value(distinct_terms: np.ndarray | int) -> np.ndarray:
     """A term counts for less in a long text, which holds more of them by chance."""
     return 50 / np.sqrt(distinct_terms + 30)
@@ -127,19 +137,20 @@ def _term_value(distinct_terms: np.ndarray | int) -> np.ndarray:
 
 def _shortlist(examples: DataFrame, labels: DataFrame, names: list[str], limit: int, scratch: Scratch) -> list[bytes]:
     """The terms with at least half the needed evidence. Each fit then picks from them by its own labels only."""
-    counts = [F.struct(F.count(name).alias("seen"), F.sum(name).alias("hits")).alias(name) for name in names]
-    by_term = examples.select(F.explode("terms").alias("term"), *names).groupBy("term").agg(*counts)
+    schema = ", ".join(["term binary", "texts bigint", *(f"{name} int" for name in names)])
+    counts = examples.select("text", *names).mapInArrow(partial(_count_terms, names, HELD_COUNTS), schema)
 
     def evidence(name: str, rate: float | None) -> Column:
         if not rate or rate == 1:
             return F.lit(0.0)
-        seen, hits = F.col(name)["seen"], F.col(name)["hits"]
+        label, texts = F.col(name), F.col("texts")
+        seen, hits = F.sum(F.when(label.isNotNull(), texts)), F.sum(label * texts)
         parts = (hits, rate), (seen - hits, 1 - rate)
         statistic = 2 * sum(count * F.log(F.greatest(count, F.lit(1)) / (seen * share)) for count, share in parts)
         return F.when(hits > seen * rate, statistic).otherwise(0.0)
 
     rates = labels.agg(*map(F.avg, names)).first()
-    scored = by_term.select("term", F.array(*map(evidence, names, rates)).alias("evidence"))
+    scored = counts.groupBy("term").agg(F.array(*map(evidence, names, rates)).alias("evidence"))
     telling = scratch.keep(scored.where(F.array_max("evidence") >= MIN_EVIDENCE / 2))
     terms = set()
     for own in map(F.col("evidence").getItem, range(len(names))):
@@ -147,6 +158,25 @@ def _shortlist(examples: DataFrame, labels: DataFrame, names: list[str], limit:
     return sorted(terms)
 
 
+def _count_terms(names: list[str], most_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the ``texts`` that have each ``term``, for each combination of labels."""
+    held: dict[tuple, Counter] = defaultdict(Counter)
+
+    def release() -> Iterator[pa.RecordBatch]:
+        while held:
+            labels, counts = held.popitem()
+            terms, texts = pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())
+            flags = [pa.repeat(pa.scalar(label, pa.int32()), len(counts)) for label in labels]
+            yield pa.record_batch([terms, texts, *flags], ["term", "texts", *names])
+
+    for batch in batches:
+        for text, labels in zip(batch["text"], zip(*(batch[name].to_pylist() for name in names))):
+            held[labels].update(text_terms(text.as_py()))
+            if sum(map(len, held.values())) >= most_held:
+                yield from release()
+    yield from release()
+
+
 def _fit_link(presence: SparseMatrix, dense: np.ndarray, targets: np.ndarray) -> np.ndarray | None:
     """One category's model, from the examples whose target is not NaN.
 

@@ -52,6 +52,17 @@ def test_a_later_link_learns_from_an_earlier_one(spark):
     assert all((row.probability.toxic > 0.5) == (row.doc_id % 3 == 0) for row in scores)
 
 
+def test_copies_partitions_and_early_release_of_counts_leave_the_chain_alone(spark, monkeypatch):
+    rows = [(n, f"{prose(n, 12)} {'azzq' if n % 3 == 0 else 'kind'}") for n in range(300)]
+    flags = [(n, int(n % 3 == 0), int(n % 6 == 0) if n % 5 else None) for n in range(300)]
+    labels = spark.createDataFrame(flags, LABELS)
+    plain = fit_chain(documents(spark, rows), labels, ["insult", "toxic"])
+    monkeypatch.setattr("pulselake.llm.toxicity.HELD_COUNTS", 20)
+    other = fit_chain(documents(spark, rows + rows[:1] * 150).repartition(7), labels, ["insult", "toxic"])
+    assert b"azzq" in plain.terms and other.terms == plain.terms
+    assert all(map(np.array_equal, other.coefficients, plain.coefficients))
+
+
 def test_no_label_reaches_the_predictions_of_its_own_fold():
     draw = np.random.default_rng(0)
     targets, fold = (draw.random(200) < 0.3).astype(float), np.arange(200) % 4
