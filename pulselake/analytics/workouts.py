@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulselake.analytics.joins import RECORD_KEY, samples_in_workouts
 from pulselake.functions.time import HOUR_MS, MINUTE_MS, duration_hours, millis_to_day, time_slot
-from pulselake.operators.intervals import aggregate_in_intervals
+from pulselake.operators.intervals import Crowding, aggregate_in_intervals, measure_crowding
 from pulselake.operators.ordered import with_preceding
 from pulselake.sources.scratch import materialize
 
@@ -17,7 +17,9 @@ from pulselake.sources.scratch import materialize
 ZONE_FLOORS_BPM = (100, 120, 140, 160)
 
 
-def pulse_during(samples: DataFrame, intervals: DataFrame, keys: Sequence[str] = tuple(RECORD_KEY)) -> DataFrame:
+def pulse_during(
+    samples: DataFrame, intervals: DataFrame, keys: Sequence[str] = tuple(RECORD_KEY), crowding: Crowding | None = None
+) -> DataFrame:
     """``samples``, ``avg_bpm`` and ``peak_bpm`` of each interval that holds a pulse."""
     pulse = F.col("beats_per_minute")
     totals = aggregate_in_intervals(
@@ -25,6 +27,7 @@ def pulse_during(samples: DataFrame, intervals: DataFrame, keys: Sequence[str] =
         intervals,
         "epoch_millis",
         keys,
+        crowding=crowding,
         samples=(F.sum, F.lit(1)),
         total_bpm=(F.sum, pulse),
         peak_bpm=(F.max, pulse),
@@ -32,10 +35,12 @@ def pulse_during(samples: DataFrame, intervals: DataFrame, keys: Sequence[str] =
     return totals.select(*keys, "samples", (F.col("total_bpm") / F.col("samples")).alias("avg_bpm"), "peak_bpm")
 
 
-def energy_during(active_calories: DataFrame, workouts: DataFrame) -> DataFrame:
+def energy_during(active_calories: DataFrame, workouts: DataFrame, crowding: Crowding | None = None) -> DataFrame:
     """``active_kcal`` of each workout, from the energy records that start inside it."""
     energy = (F.sum, F.col("active_calories_burned"))
-    return aggregate_in_intervals(active_calories, workouts, "start_time", RECORD_KEY, active_kcal=energy)
+    return aggregate_in_intervals(
+        active_calories, workouts, "start_time", RECORD_KEY, crowding=crowding, active_kcal=energy
+    )
 
 
 def children_per_workout(children: DataFrame, name: str) -> DataFrame:
@@ -50,9 +55,10 @@ def workout_summary(
     Every input is reduced to one row per workout first, so the joins share one partitioning and cannot be skewed.
     """
     summary = workouts.select(*RECORD_KEY, "exercise_type", duration_hours().alias("hours"))
+    crowding = measure_crowding(workouts)
     for part in (
-        pulse_during(samples, workouts),
-        energy_during(active_calories, workouts),
+        pulse_during(samples, workouts, crowding=crowding),
+        energy_during(active_calories, workouts, crowding),
         children_per_workout(points, "route_points"),
         children_per_workout(segments, "segments"),
     ):

@@ -16,6 +16,7 @@ from pulselake.analytics.routes import route_distance
 from pulselake.analytics.workouts import children_per_workout, energy_during, pulse_during
 from pulselake.functions.time import HOUR_MS, duration_hours, duration_ms, to_millis
 from pulselake.learning.supervised import classify, feature_vector, in_fixed_order, is_real_pulse
+from pulselake.operators.intervals import measure_crowding
 from pulselake.operators.ordered import as_of_join
 from pulselake.operators.skew import as_lookup
 from pulselake.sources.scratch import materialize
@@ -65,10 +66,11 @@ def estimate_workout_calories(
     workouts = workouts.where(duration_ms().between(1, MAX_WORKOUT_MS))
     starts = workouts.select("subject_id", "start_time").distinct()
     weighed = as_of_join(starts, plausible_weights(weights), ["subject_id"], "start_time", ["time", "weight"])
+    crowding = measure_crowding(workouts)
     examples = materialize(
         workouts.join(weighed, starts.columns)
-        .join(pulse_during(samples.where(is_real_pulse()), workouts), RECORD_KEY, "left")
-        .join(energy_during(active_calories, workouts), RECORD_KEY, "left")
+        .join(pulse_during(samples.where(is_real_pulse()), workouts, crowding=crowding), RECORD_KEY, "left")
+        .join(energy_during(active_calories, workouts, crowding), RECORD_KEY, "left")
         .select(
             *RECORD_KEY,
             "active_kcal",

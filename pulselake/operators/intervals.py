@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, WEEK_MS, duration_ms, time_slot
+from pulselake.operators import skew
 from pulselake.operators.ordered import Measure, combined, with_preceding
-from pulselake.operators.skew import HotKeys
 
 JOIN_SLOT_MS = 15 * MINUTE_MS
 BROADCAST_SLOTS = 1_000_000
@@ -27,13 +28,20 @@ CROWDED_INTERVALS = 32
 SUMMARY_WIDTHS_MS = (1, SECOND_MS, MINUTE_MS, HOUR_MS, DAY_MS)
 
 
+class Crowding(NamedTuple):
+    """The ``subjects`` whose intervals are long or overlap deeply, and how many slots all other intervals span."""
+
+    subjects: skew.HotKeys
+    other_slots: int
+
+
 def _slots(width_ms: int) -> Column:
     return F.explode(F.sequence(time_slot("start_time", width_ms), time_slot("end_time", width_ms)))
 
 
 def _slot_count() -> Column:
-    """Aggregate: how many rows the intervals become when each is copied to its slots."""
-    return F.coalesce(F.sum(time_slot("end_time", JOIN_SLOT_MS) - time_slot("start_time", JOIN_SLOT_MS) + 1), F.lit(0))
+    """How many rows an interval becomes when it is copied to its slots."""
+    return time_slot("end_time", JOIN_SLOT_MS) - time_slot("start_time", JOIN_SLOT_MS) + 1
 
 
 def _join_by_slot(points: DataFrame, slotted_intervals: DataFrame, time: str, slot_count: int) -> DataFrame:
@@ -55,10 +63,11 @@ def join_points_to_intervals(points: DataFrame, intervals: DataFrame, time: str)
     """
     slotted = intervals.where(duration_ms().between(0, LONG_MS)).withColumn("_slot", _slots(JOIN_SLOT_MS))
     is_long = duration_ms() > LONG_MS
-    slot_count, long_count = intervals.where(duration_ms() >= 0).agg(_slot_count(), F.count_if(is_long)).first()
+    totals = F.zeroifnull(F.sum(_slot_count())), F.count_if(is_long)
+    slot_count, long_count = intervals.where(duration_ms() >= 0).agg(*totals).first()
     if long_count:
         long = intervals.where(is_long)
-        their_points, _ = HotKeys(long.select("subject_id").dropna().distinct()).split(points)
+        their_points, _ = skew.HotKeys(long.select("subject_id").dropna().distinct()).split(points)
         slot, era = time_slot(time, JOIN_SLOT_MS).alias("_slot"), time_slot(time, ERA_MS).alias("_era")
         occupied = their_points.select("subject_id", era, slot).distinct()
         is_spanned = F.col("_slot").between(time_slot("start_time", JOIN_SLOT_MS), time_slot("end_time", JOIN_SLOT_MS))
@@ -82,27 +91,33 @@ def _uncovered_parts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def aggregate_in_intervals(
-    points: DataFrame, intervals: DataFrame, time: str, keys: Sequence[str], once: bool = False, **measures: Measure
+    points: DataFrame,
+    intervals: DataFrame,
+    time: str,
+    keys: Sequence[str],
+    once: bool = False,
+    crowding: Crowding | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Aggregate the points inside intervals, giving one row for each value of the intervals' ``keys`` that has any.
 
     A point counts for every interval around it, or with ``once`` a single time for each value of ``keys``.
 
-    A first pass over ``intervals`` finds the crowded subjects, whose intervals are long or overlap deeply. For all
-    others, a join by time slot meets each point a bounded number of times. Crowded subjects are answered from
-    summaries of their points instead, so the work stays linear for them too. Both ways are exact.
+    A first pass over ``intervals`` finds the crowded subjects, unless their ``crowding`` is given. For all others, a
+    join by time slot meets each point a bounded number of times. Crowded subjects are answered from summaries of
+    their points instead, so the work stays linear for them too. Both ways are exact.
     """
     values = points.where(F.col(time).isNotNull()).select(
         "subject_id", F.col(time).alias("_at"), *(value.alias(name) for name, (_, value) in measures.items())
     )
     spans = intervals.where(duration_ms() >= 0)
 
+    crowded, slot_count = crowding or measure_crowding(intervals)
     matches = []
-    if crowded := HotKeys(_crowded_subjects(spans)):
+    if crowded:
         (their_values, values), (their_spans, spans) = crowded.split(values), crowded.split(spans)
         their_spans = without_overlap(their_spans, keys) if once else their_spans
         matches.append(_summaries_inside(their_values, their_spans, measures))
-    [slot_count] = spans.agg(_slot_count()).first()
     if once:
         # These subjects have a bounded number of intervals per hour, so the calendar bounds the window.
         earlier = Window.partitionBy(*keys).orderBy("start_time").rowsBetween(Window.unboundedPreceding, -1)
@@ -112,20 +127,30 @@ def aggregate_in_intervals(
     return matched.groupBy(*keys).agg(*combined(measures))
 
 
-def _crowded_subjects(spans: DataFrame) -> DataFrame:
+def measure_crowding(intervals: DataFrame) -> Crowding:
+    """What ``aggregate_in_intervals`` has to know, from one pass. Aggregates over the same intervals can share it."""
     is_long = duration_ms() > LONG_MS
-    weighted = spans.withColumns(
-        {
-            "weight": F.when(is_long, CROWDED_INTERVALS + 1).otherwise(1),
-            "end_time": F.when(is_long, F.col("start_time")).otherwise(F.col("end_time")),
-        }
+    weighted = intervals.where(duration_ms() >= 0).select(
+        "subject_id",
+        "start_time",
+        _slot_count().alias("slots"),
+        F.when(is_long, CROWDED_INTERVALS + 1).otherwise(1).alias("weight"),
+        F.when(is_long, F.col("start_time")).otherwise(F.col("end_time")).alias("end_time"),
     )
-    hours = (
+    slots_once = F.when(F.col("hour") == time_slot("start_time", HOUR_MS), F.col("slots"))
+    # Each crowded subject keeps a row. All others share one without a subject, which sorts first.
+    groups = (
         weighted.withColumn("hour", _slots(HOUR_MS))
         .groupBy("subject_id", "hour")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.sum(slots_once).alias("slots"))
+        .groupBy("subject_id")
+        .agg(F.max("weight").alias("weight"), F.sum("slots").alias("slots"))
+        .groupBy(F.when(F.col("weight") > CROWDED_INTERVALS, F.col("subject_id")).alias("subject_id"))
+        .sum("slots")
     )
-    return hours.where(F.col("weight") > CROWDED_INTERVALS).select("subject_id").distinct()
+    slots = dict(groups.orderBy("subject_id").take(skew.NAMED_KEYS + 2))
+    other_slots = slots.pop(None, 0)
+    return Crowding(skew.HotKeys(groups.select("subject_id").dropna(), list(slots)), other_slots)
 
 
 def _summaries_inside(values: DataFrame, spans: DataFrame, measures: dict[str, Measure]) -> DataFrame:

@@ -23,11 +23,12 @@ class HotKeys:
     """Keys that need a treatment of their own, found once from a frame with one column of distinct, non-null values.
 
     Up to ``NAMED_KEYS`` of them are named in a filter, which reaches the scans. More than that become a table to join.
+    A caller that has ``fetched`` all the keys already, or more than ``NAMED_KEYS`` of them, saves a pass.
     """
 
-    def __init__(self, keys: DataFrame) -> None:
+    def __init__(self, keys: DataFrame, fetched: list | None = None) -> None:
         [self._column] = keys.columns
-        self._named = [key for (key,) in keys.take(NAMED_KEYS + 1)]
+        self._named = [key for (key,) in keys.take(NAMED_KEYS + 1)] if fetched is None else fetched
         self._table = materialize(keys) if len(self._named) > NAMED_KEYS else None
 
     def __bool__(self) -> bool:

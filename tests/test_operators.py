@@ -86,6 +86,18 @@ def test_aggregate_in_intervals(spark, timeline, monkeypatch, crowded, once):
     assert_same_rows(result, [(*key, len(found), sum(found), min(found)) for key, found in values.items()])
 
 
+def test_crowding_counts_only_the_slots_of_uncrowded_subjects(spark):
+    quarter = intervals.JOIN_SLOT_MS
+    spans = [("calm", 1, 3 * quarter, 9 * quarter), ("calm", 2, 5, 5), ("calm", 3, 9, 5), ("calm", 4, None, 5)]
+    spans += [("long", 1, 0, intervals.LONG_MS + 1), ("long", 2, 0, quarter)]
+    spans += [("deep", number, 0, quarter) for number in range(intervals.CROWDED_INTERVALS + 1)]
+    frame = spark.createDataFrame(spans, INTERVALS)
+    crowded, other_slots = intervals.measure_crowding(frame)
+    assert {row.subject_id for row in crowded.split(frame)[0].collect()} == {"long", "deep"}
+    assert other_slots == 7 + 1
+    assert not any(intervals.measure_crowding(frame.limit(0)))
+
+
 def test_without_overlap_covers_each_moment_once(spark):
     dice = random.Random(1)
     spans = [
