@@ -2,6 +2,9 @@
 
 A source is first taken as many whole times as its target allows. For the rest, its documents are counted by exact
 length, and a subset-sum fit decides how many of each length to take once more. A seeded lottery says which.
+
+Only the tickets are ranked. That leaves the last winning ticket of each source and length, a small table against which
+the documents are held without being sorted.
 """
 
 from __future__ import annotations
@@ -18,9 +21,9 @@ from pulselake.sources.scratch import Scratch, materialize
 
 # The least part of a budget that is left to the knapsack. What comes before is shared among lengths in proportion.
 KNAPSACK_BUDGET = 1 << 16
-# Documents of one source and length are ranked in 2**8 slices of the lottery, so that copies do not crowd one task.
-SLICE_BITS = 8
-CELL = ["source", "size", "slice"]
+# The tickets of one source and length are counted in 2**10 slices. Only the slice in which the quota ends is ranked.
+SLICE_BITS = 10
+LENGTH = ["source", "size"]
 
 
 def mix_sources(
@@ -47,26 +50,31 @@ def mix_sources(
         _source_key(),
         F.greatest((word_count() if size is None else size).cast("long"), F.lit(0)).alias("size"),
         ticket.alias("ticket"),
-    ).withColumn("slice", F.shiftright("ticket", 64 - SLICE_BITS))
+    )
 
     with Scratch(docs.sparkSession) as scratch:
-        cells = scratch.keep(rows.groupBy(*CELL).count())
-        sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+        tickets = scratch.keep(rows.drop("document"))
+        lengths = tickets.groupBy(*LENGTH).count()
+        sizes = tickets.groupBy("source").agg(F.sum("size").alias("source_size"))
         shares = weights.groupBy(_source_key()).agg(F.sum("weight").alias("weight")).where("weight > 0")
         targets = _targets(scratch.keep(sizes.join(shares, "source", "left").fillna(0)), budget_share, max_passes)
 
         # A source of n tokens has fewer than sqrt(2n) + 1 different lengths, so its histogram fits one task.
-        histograms = cells.groupBy("source", "size").agg(F.sum("count").alias("count")).join(targets, "source")
-        quotas = histograms.groupBy("source").applyInPandas(
-            lambda histogram: _quotas(histogram, seed),
-            "source string, size bigint, source_size bigint, target double, passes bigint, quota bigint",
-        )
-        earlier = F.sum("count").over(Window.partitionBy("source", "size").orderBy("slice")) - F.col("count")
-        plan = materialize(cells.join(quotas, ["source", "size"]).withColumn("quota", F.col("quota") - earlier))
+        histograms = lengths.join(targets, "source").groupBy("source")
+        schema = "source string, size bigint, source_size bigint, target double, passes bigint, quota bigint"
+        quotas = scratch.keep(histograms.applyInPandas(lambda histogram: _quotas(histogram, seed), schema))
+        plan = materialize(quotas.drop("quota").join(_last_winners(tickets, quotas, scratch), LENGTH, "left"))
+
+    def counted(planned: DataFrame, is_drawn: Column) -> DataFrame:
+        copies = F.col("passes") + F.when(is_drawn, 1).otherwise(0)
+        return planned.select("document", "size", "source_size", "target", copies.alias("copies"))
 
-    is_drawn = F.row_number().over(Window.partitionBy(*CELL).orderBy("ticket")) <= F.col("quota")
-    copies = F.col("passes") + is_drawn.cast("long")
-    return rows.join(plan, CELL).select("document", "size", "source_size", "target", copies.alias("copies"))
+    rows, wins = rows.join(plan, LENGTH), F.col("ticket") <= F.col("last_ticket")
+    if plan.where("tied_winners > 0").isEmpty():
+        return counted(rows, wins)
+    is_tied = F.col("ticket").eqNullSafe(F.col("last_ticket")) & (F.col("tied_winners") > 0)
+    place = F.row_number().over(Window.partitionBy(*LENGTH).orderBy(F.xxhash64(F.col("document").cast("string"))))
+    return counted(rows.where(~is_tied), wins).union(counted(rows.where(is_tied), place <= F.col("tied_winners")))
 
 
 def take_copies(mix: DataFrame) -> DataFrame:
@@ -143,6 +151,20 @@ def _targets(sources: DataFrame, budget_share: float, max_passes: int) -> DataFr
         level = raised
 
 
+def _last_winners(tickets: DataFrame, quotas: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``last_ticket`` within each quota. If the quota ends among repeats that share it, ``tied_winners`` win."""
+
+    def quota_end(counts: DataFrame, order: str) -> DataFrame:
+        earlier = F.sum("count").over(Window.partitionBy(*LENGTH).orderBy(order)) - F.col("count")
+        return counts.withColumn("quota", F.col("quota") - earlier).where("quota BETWEEN 1 AND count")
+
+    sliced, cell = tickets.withColumn("slice", F.shiftright("ticket", 64 - SLICE_BITS)), [*LENGTH, "slice"]
+    slices = quota_end(sliced.groupBy(*cell).count().join(quotas.where("quota > 0"), LENGTH), "slice")
+    finalists = sliced.join(scratch.keep(slices.select(*cell, "quota")), cell)
+    last = quota_end(finalists.groupBy(*LENGTH, "quota", "ticket").count(), "ticket")
+    return last.selectExpr(*LENGTH, "ticket AS last_ticket", "quota % count AS tied_winners")
+
+
 def _quotas(histogram: pd.DataFrame, seed: int) -> pd.DataFrame:
     """For each length of one source: the whole ``passes``, and the ``quota`` of documents that are taken once more."""
     histogram = histogram.sort_values("size").assign(passes=0, quota=0)

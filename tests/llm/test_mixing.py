@@ -77,6 +77,20 @@ def test_the_seed_alone_chooses_among_copies(spark):
     assert first == drawn(docs.repartition(3), 1) != drawn(docs, 2)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.37, 1.99])
+def test_a_quota_may_end_among_repeated_rows(spark, share):
+    docs = documents(spark, [(n % 4, prose(n % 4, 10)) for n in range(100)], clashing=True)
+    mix = mix_sources(docs, spark.createDataFrame([("web", 1.0)], "source string, weight double"), share)
+    copies = [row.copies for row in mix.collect()]
+    assert len(copies) == 100 and sum(copies) == round(100 * share) and max(copies) - min(copies) == 1
+
+
+def test_distinct_documents_are_neither_ranked_nor_shuffled(spark, sample_dir):
+    mixed = take_copies(queries.training_mix(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 40), st.integers(0, 5), max_size=4), st.integers(0, 200))
 def test_the_knapsack_finds_the_nearest_sum(stock, budget):
