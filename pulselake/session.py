@@ -38,6 +38,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the caller's settings and ``settings`` on top. The caller's session stays as it is."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value and spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark job per item, several at a time, so that small jobs fill the gaps that large ones leave.
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
+from pyspark.sql import DataFrameWriter
 
 from pulselake.functions.time import to_millis
 from pulselake.ingest.cleaning import EARLIEST, clean_tables
 from pulselake.ingest.warehouse import Warehouse
 from pulselake.plans.cleaning import clean_health_tables
 from pulselake.plans.defaults import NOW
-from pulselake.registry import SLEEP_SESSIONS, SLEEP_STAGES
+from pulselake.registry import DISTANCE, ROUTE_POINTS, SLEEP_SESSIONS, SLEEP_STAGES, WORKOUTS
 from pulselake.sources.tables import LOADED_FILES
 from tests.compare import assert_same_rows
 from tests.exports import table_rows
@@ -73,3 +76,68 @@ def test_children_follow_a_repeated_parent_and_a_rerun_adds_nothing(spark, tmp_p
             ("a", 1, 5, None, 0, "no time"),
         ],
     )
+
+
+def clean_rows(spark, folder: Path, tables: dict) -> None:
+    frames = {table: spark.createDataFrame(rows, table.schema) for table, rows in tables.items()}
+    clean_tables(frames, Warehouse(spark, str(folder), None), latest=NOW)
+
+
+def test_kept_rows_are_shuffled_once(spark, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explained_write(writer, path, *arguments, **options):
+        if "/quarantine/" not in path:
+            writer._df.explain("formatted")
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    workouts = [(f"s{at % 7}", at, FIRST + at, LAST, 1) for at in range(11_000)]
+    points = [(f"s{at % 7}", at, FIRST + at, 1.0, 2.0, None) for at in range(11_000)]
+    clean_rows(spark, tmp_path, {WORKOUTS: workouts, ROUTE_POINTS: points})
+
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert [sum(name in columns for columns in shuffled) for name in ("exercise_type", "longitude")] == [1, 1]
+    assert_same_rows(stored_rows(tmp_path / "parquet"), workouts + points)
+
+
+def test_neither_copies_nor_a_stuck_clock_overload_a_task(spark, tmp_path, monkeypatch):
+    write, sorted_rows = DataFrameWriter.parquet, []
+
+    def counted_write(writer, path, *arguments, **options):
+        write(writer, path, *arguments, **options)
+        for file in Path(path).rglob("*.parquet"):
+            rows = parquet.ParquetFile(file).read().to_pylist()
+            if any(row.get("outcome") == "kept" and row.get("row_id", 0) >= 1000 for row in rows):
+                sorted_rows.append(len(rows))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    monkeypatch.setattr("pulselake.ingest.cleaning.ROWS_PER_TASK", 200)
+    copies = [("a", at, FIRST, None, None) for at in range(1000)]
+    stuck = [("a", at, FIRST, None, float(at)) for at in range(1000, 2000)]
+    zeros = [("a", 2000, FIRST, None, 0.0), ("a", 2001, FIRST, None, -0.0)]
+    clean_rows(spark, tmp_path, {DISTANCE: copies + stuck + zeros})
+
+    assert max(sorted_rows) <= 200
+    assert_same_rows(stored_rows(tmp_path / "parquet"), [copies[0], *stuck, zeros[0]])
+    assert_same_rows(
+        stored_rows(tmp_path / "quarantine", "row_id", "outcome"), [(at, "repeat") for at in [*range(1, 1000), 2001]]
+    )
+
+
+def test_crowds_of_children_follow_a_crowd_of_parents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pulselake.ingest.cleaning.ROWS_PER_TASK", 20)
+    monkeypatch.setattr("pulselake.ingest.cleaning.COPIES_PER_ARRAY", 7)
+    sessions = [("a", at, FIRST, None) for at in range(50)]
+    stages = [*(("a", at, 5, FIRST, LAST) for at in [*range(50), 99, 99, None]), ("a", 7, 4, FIRST, LAST)]
+    clean_rows(spark, tmp_path, {SLEEP_SESSIONS: sessions, SLEEP_STAGES: stages})
+
+    assert_same_rows(stored_rows(tmp_path / "parquet"), [sessions[0], stages[0], ("a", 0, 4, FIRST, LAST)])
+    assert_same_rows(
+        stored_rows(tmp_path / "quarantine"),
+        [
+            *((*session, "repeat") for session in sessions[1:]),
+            *[(*stages[0], "repeat")] * 49,
+            *((*stage, "orphan") for stage in stages[50:53]),
+        ],
+    )
