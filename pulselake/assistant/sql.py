@@ -7,6 +7,7 @@ from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.registry import DEFAULT_DATABASE, TABLES
+from pulselake.session import session_with
 from pulselake.sources.catalog import quoted
 
 SESSION_SETTINGS = {
@@ -15,6 +16,22 @@ SESSION_SETTINGS = {
     "spark.sql.variable.substitute": "false",
     "spark.sql.runSQLOnFiles": "false",
 }
+# Statements run as they are written, and most join by subject, so it is left to Spark to split a very busy subject.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Otherwise a join is never split if its rows are then grouped by the same key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+# Spark sizes tasks by compressed bytes, and narrow rows take about ten times as much memory when they are sorted.
+TASK_BYTES = 16 << 20
+TASK_SIZE_SETTINGS = (
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    # What one task has read of a subject cannot be split afterwards.
+    "spark.sql.files.maxPartitionBytes",
+)
 # Built-in functions that call arbitrary Java methods.
 REFLECTING_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 # SQLSTATE classes of errors that a statement or its data cause: unsupported feature, cardinality, data, constraint,
@@ -39,11 +56,7 @@ class ReadOnlySql:
 
     def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
         self._database = database
-        self._session = spark.newSession()
-        defaults = self._session.conf.getAll
-        for name, value in {**spark.conf.getAll, **SESSION_SETTINGS}.items():
-            if defaults.get(name) != value and spark.conf.isModifiable(name):
-                self._session.conf.set(name, value)
+        self._session = session_with(spark, {**SESSION_SETTINGS, **SKEW_SETTINGS, **_task_sizes(spark)})
         self._session.catalog.setCurrentDatabase(quoted(database))
         for name in REFLECTING_FUNCTIONS:
             # A namesake hides the built-in. These are the session's only Python functions.
@@ -98,6 +111,12 @@ class ReadOnlySql:
             raise RefusedSql(f"only the health tables of {self._database} may be read")
 
 
+def _task_sizes(spark: SparkSession) -> dict[str, str]:
+    """``TASK_BYTES`` for each size, unless the caller has chosen less."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {name: str(min(TASK_BYTES, as_bytes(spark.conf.get(name)))) for name in TASK_SIZE_SETTINGS}
+
+
 def _refuse_call(*_: object) -> str:
     raise PermissionError("Java calls are not allowed")
 

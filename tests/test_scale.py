@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.analytics import joins
+from pulselake.assistant import statements
+from pulselake.assistant.sql import TASK_BYTES, TASK_SIZE_SETTINGS, run_sql
 from pulselake.operators.skew import as_lookup
 from pulselake.plans import all_plans
+from pulselake.sources.tables import SCHEMAS, input_path
 from tests.compare import assert_same_rows
 
 PLANS = all_plans()
@@ -21,6 +24,11 @@ LARGE_DATA = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "64",
 }
+PEAK_PULSE = """
+SELECT s.subject_id, max(beats_per_minute) AS peak
+FROM heart_rate_record_series_table s JOIN exercise_session_record_table w
+ON w.subject_id = s.subject_id AND epoch_millis BETWEEN start_time AND end_time GROUP BY 1
+"""
 
 
 @pytest.fixture
@@ -131,3 +139,51 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(as_if_large, expl
     joined = skewed_children.join(sizes, "parent_key").agg(F.max("count"), F.max("payload"))
     assert joined.collect()[0][0] == 30_000
     assert "skew=true" in explain(joined)
+
+
+@pytest.fixture
+def busy_subject_dir(spark, tmp_path) -> str:
+    """Half of the pulse samples are those of subject 0. The questions and the model's replies are made up."""
+    samples = spark.range(90_000, numPartitions=12).selectExpr(
+        "string(IF(id % 2 = 0, 0, id % 1000)) AS subject_id", "id AS beats_per_minute", "id AS epoch_millis"
+    )
+    workouts = spark.range(1000).selectExpr(
+        "string(id) AS subject_id",
+        "'exercise_session_record_table' AS table_name",
+        "0L AS start_time",
+        "80000L AS end_time",
+    )
+    asked = [(at, None, str(at), "How high did my pulse go?", PEAK_PULSE, None) for at in range(2)]
+    samples.write.parquet(input_path(tmp_path, "heart_rate_record_series_table"))
+    workouts.write.parquet(input_path(tmp_path, "session_records"))
+    spark.createDataFrame(asked, SCHEMAS["chat_questions"]).write.parquet(input_path(tmp_path, "chat_questions"))
+    return str(tmp_path)
+
+
+def test_a_statement_that_joins_and_groups_by_subject_splits_a_busy_one(spark, as_if_large, explain, busy_subject_dir):
+    peaks = PLANS["run_sql"](spark, busy_subject_dir, PEAK_PULSE, "busy")
+    assert dict(peaks.collect()) == {"0": 80_000, **{str(at): 79_000 + at for at in range(1, 1000, 2)}}
+    assert "skew=true" in explain(peaks)
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
+def test_statements_run_in_small_tasks_and_leave_the_callers_alone(spark):
+    own = run_sql(spark, "SELECT 1", "default").sparkSession
+    for name in TASK_SIZE_SETTINGS:
+        assert own.conf.get(name) == str(TASK_BYTES) != spark.conf.get(name)
+
+
+@pytest.mark.parametrize("name", ["answer_questions"])
+def test_a_busy_askers_rows_are_joined_in_parts(spark, as_if_large, explain, busy_subject_dir, monkeypatch, name):
+    sample, final_plans = statements.sample_per_asker, []
+
+    def explained_sample(*arguments):
+        rows = sample(*arguments)
+        rows.collect()
+        final_plans.append(explain(rows))
+        return rows
+
+    monkeypatch.setattr(statements, "sample_per_asker", explained_sample)
+    answers = [row.answer.partition(".")[0] for row in sorted(PLANS[name](spark, busy_subject_dir).collect())]
+    assert answers == ["Your peak is 80,000", "Your peak is 79,001"]
+    assert ["skew=true" in plan for plan in final_plans] == [True]
