@@ -173,7 +173,7 @@ def test_statements_run_in_small_tasks_and_leave_the_callers_alone(spark):
         assert own.conf.get(name) == str(TASK_BYTES) != spark.conf.get(name)
 
 
-@pytest.mark.parametrize("name", ["answer_questions"])
+@pytest.mark.parametrize("name", ["answer_questions", "generate_answer"])
 def test_a_busy_askers_rows_are_joined_in_parts(spark, as_if_large, explain, busy_subject_dir, monkeypatch, name):
     sample, final_plans = statements.sample_per_asker, []
 
