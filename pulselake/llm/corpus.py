@@ -105,11 +105,6 @@ def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(opened[:length]) > 0
 
 
-def true_runs(flags: np.ndarray) -> list[list[int]]:
-    """The start and the exclusive end of each run of true values."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
-
-
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step that computes much on few bytes, which adaptive execution would squeeze into few tasks."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -65,7 +65,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that earlier ones have, and a digest of the words that stay."""
     cut = repeated_spans.remove_repeated_spans(read_corpus_table(spark, data_dir), window_words=13)
-    spaced = F.trim(F.regexp_replace("text", r"[\t-\r]\s*| \s+", " "))
+    # Any white space but a lone blank. Starting with one class spares the matcher an alternation at every letter.
+    spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
     return cut.select("document.doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 

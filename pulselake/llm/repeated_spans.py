@@ -13,38 +13,31 @@ A passage that recurs is a path of repeated edges. The job
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulselake.llm.corpus import (
-    LARGEST_LONG,
-    covered,
-    per_row,
-    row_key,
-    text_bytes,
-    true_runs,
-    window_hashes,
-    word_hashes,
-    wrapped,
-)
+from pulselake.llm.corpus import LARGEST_LONG, row_key, text_bytes, window_hashes, wrapped
+from pulselake.llm.word_ranges import Words, word_slices
 from pulselake.operators.skew import as_lookup
 from pulselake.sources.scratch import Scratch, materialize
 
 # Each task numbers its words from its own multiple of 2**40, which gives every word a unique address.
 ADDRESS_BITS = 40
 DIGEST_BYTES = 16
-EDGES_PER_BATCH = 1 << 17
+# Leaves room in a long for the number of a row within its slice.
+MINIMIZER_BITS = 48
+MINIMIZER_MASK = (1 << MINIMIZER_BITS) - 1
 STEP_SCHEMA = "stretch bigint, copies bigint, place int, edge bigint, next bigint"
+CUT_SCHEMA = "n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-SPACED_WORD = re.compile(rb"\S+\s*")
 
 
 def remove_repeated_spans(docs: DataFrame, window_words: int = 13) -> DataFrame:
@@ -65,7 +58,7 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 13) -> DataFrame:
         walks = scratch.keep(_spelled_walks(steps, paths, distinct, window_words))
         spans = materialize(_later_copies(scratch.keep(stretches.drop("words").join(walks, "wording"))))
 
-    cut = per_row(_cut, "n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string")
+    cut = F.arrow_udf(_cut, CUT_SCHEMA)
     rows = docs.select(wrapped(), row_key()).join(spans, "key", "left").select("document", "document.text", "spans")
     return rows.select("document", cut(text_bytes(), "spans").alias("cut")).select("document", "cut.*")
 
@@ -116,7 +109,11 @@ def _suspect_stretches(docs: DataFrame, width: int, scratch: Scratch) -> DataFra
     Each has its row's ``key``, its ``offset`` there, its ``words``, their digest as ``wording``, and the address of
     the first as ``stretch``.
     """
-    distinct = per_row(lambda text: np.unique(_minimizers(text.split(), width)), "array<bigint>")
+
+    @F.arrow_udf("array<bigint>")
+    def distinct(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_distinct_minimizers(words, width) for _, words in word_slices(texts)])
+
     listed = scratch.keep(docs.select(F.xxhash64(row_key()).alias("row"), distinct(text_bytes()).alias("minimizers")))
     sightings = listed.select("row", F.explode("minimizers").alias("minimizer"))
     shared = scratch.keep(sightings.groupBy("minimizer").count().where("count > 1").select("minimizer"))
@@ -128,63 +125,69 @@ def _suspect_stretches(docs: DataFrame, width: int, scratch: Scratch) -> DataFra
     return stretches.withColumn("wording", F.substring(F.unhex(F.sha2("words", 256)), 1, DIGEST_BYTES))
 
 
-def _minimizers(words: list[bytes], width: int) -> np.ndarray:
-    """For each window, the smallest hash among the half-length phrases inside it."""
+def _minimizers(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window: its row, its place there, and the smallest hash among the half-length phrases inside it."""
     phrase = max(1, width // 2)
-    hashes, count = window_hashes(word_hashes(words), phrase), max(0, len(words) - width + 1)
-    return reduce(np.minimum, (hashes[shift : shift + count] for shift in range(width - phrase + 1)))
+    hashes, count = window_hashes(words.hashes(), phrase), max(0, len(words.starts) - width + 1)
+    smallest = reduce(np.minimum, (hashes[shift : shift + count] for shift in range(width - phrase + 1)))
+    rows, places = words.windows(width)
+    return rows, places, smallest[words.first[rows] + places] & MINIMIZER_MASK
+
+
+def _distinct_minimizers(words: Words, width: int) -> pa.Array:
+    rows, _, minimizers = _minimizers(words, width)
+    tagged = rows << MINIMIZER_BITS | minimizers
+    tagged = np.sort(tagged[_run_starts(tagged)])
+    tagged = tagged[_run_starts(tagged)]
+    return _lists(words, tagged >> MINIMIZER_BITS, pa.array(tagged & MINIMIZER_MASK))
 
 
 def _stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     address = TaskContext.get().partitionId() << ADDRESS_BITS
-    for batch in batches:
-        found = []
-        for row, (text, shared) in enumerate(zip(batch["text"], batch["shared"])):
-            words = text.as_py().split()
-            for start, end in true_runs(np.isin(_minimizers(words, width), shared.values.to_numpy())):
-                found.append((row, address, start, b" ".join(words[start : end + width - 1])))
-                address += end - start
-        if found:
-            rows, addresses, starts, texts = zip(*found)
-            columns = batch["key"].take(list(rows)), pa.array(addresses), pa.array(starts, pa.int32()), pa.array(texts)
-            yield pa.record_batch(list(columns), names=["key", "stretch", "offset", "words"])
+    for batch, words in _with_words(batches, "text"):
+        rows, places, minimizers = _minimizers(words, width)
+        # A minimizer that is shared is so for every row that has it.
+        suspects = pc.indices_nonzero(pc.is_in(minimizers, batch["shared"].flatten())).to_numpy()
+        rows, places = rows[suspects], places[suspects]
+        at = words.first[rows] + places
+        # This stays the same just as long as the windows follow each other in one row.
+        opens = _run_starts(at + rows - np.arange(len(at)))
+        if len(opens):
+            closes = np.append(opens[1:], len(at)) - 1
+            ranges = zip(words.starts[at[opens]].tolist(), words.ends[at[closes] + width - 1].tolist())
+            texts = pa.array([b" ".join(words.data[start:end].split()) for start, end in ranges], pa.binary())
+            columns = [batch["key"].take(rows[opens]), address + opens, places[opens].astype(np.int32), texts]
+            yield pa.record_batch(columns, names=["key", "stretch", "offset", "words"])
+        address += len(at)
 
 
 def _walk(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each step along each stretch: its ``place``, its ``edge`` and the ``next`` edge."""
-
-    def steps(walks: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-        stretches, copies, edges = zip(*walks)
-        lengths = list(map(len, edges))
-        places, edges = np.concatenate([np.arange(length, dtype=np.int32) for length in lengths]), np.concatenate(edges)
+    for batch, words in _with_words(batches, "words"):
+        rows, places = words.windows(width)
+        edges = window_hashes(words.hashes(), width)[words.first[rows] + places]
         following = np.where(np.roll(places, -1) == 0, ~edges, np.roll(edges, -1))
-        columns = [np.repeat(stretches, lengths), np.repeat(copies, lengths), places, edges, following]
-        return pa.record_batch(columns, names=["stretch", "copies", "place", "edge", "next"])
-
-    walks, pending = [], 0
-    for batch in batches:
-        for stretch, copies, words in zip(batch["stretch"].to_pylist(), batch["copies"].to_pylist(), batch["words"]):
-            edges = window_hashes(word_hashes(words.as_py().split()), width)
-            walks.append((stretch, copies, edges))
-            pending += len(edges)
-            if pending >= EDGES_PER_BATCH:
-                yield steps(walks)
-                walks, pending = [], 0
-    if walks:
-        yield steps(walks)
+        columns = [batch["stretch"].take(rows), batch["copies"].take(rows), places.astype(np.int32), edges, following]
+        yield pa.record_batch(columns, names=["stretch", "copies", "place", "edge", "next"])
 
 
 def _spelled_walks(steps: DataFrame, paths: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
     """Every walk over a path as a word range of its stretch, with a digest of the words that really stand there."""
+    walks = steps.join(paths, "edge").groupBy("stretch").agg(F.collect_list(F.struct("place", "length")).alias("walks"))
+    walked = stretches.join(walks, "stretch").select("wording", "words", "walks")
+    return walked.mapInArrow(partial(_spell, width), "wording binary, start int, end int, digest binary")
 
-    def spell(text: bytes, places: list[int], lengths: list[int]) -> list[tuple]:
-        words = text.split()
-        ranges = ((place, place + length + width - 1) for place, length in zip(places, lengths))
-        return [(*ends, hashlib.sha256(b" ".join(words[slice(*ends)])).digest()[:DIGEST_BYTES]) for ends in ranges]
 
-    walks = steps.join(paths, "edge").groupBy("stretch").agg(F.collect_list(F.struct("place", "length")).alias("walks"))
-    spelled = per_row(spell, "array<struct<start: int, end: int, digest: binary>>")
-    return stretches.join(walks, "stretch").select("wording", F.inline(spelled("words", "walks.place", "walks.length")))
+def _spell(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, words in _with_words(batches, "words"):
+        rows, walks = pc.list_parent_indices(batch["walks"]).to_numpy(), batch["walks"].flatten()
+        starts = walks.field("place").to_numpy()
+        ends = starts + walks.field("length").to_numpy() + width - 1
+        first = words.first[rows]
+        ranges = zip(words.starts[first + starts].tolist(), words.ends[first + ends - 1].tolist())
+        digests = [hashlib.sha256(words.data[start:end]).digest()[:DIGEST_BYTES] for start, end in ranges]
+        columns = [batch["wording"].take(rows), starts, ends.astype(np.int32), pa.array(digests, pa.binary())]
+        yield pa.record_batch(columns, names=["wording", "start", "end", "digest"])
 
 
 def _later_copies(walks: DataFrame) -> DataFrame:
@@ -196,11 +199,52 @@ def _later_copies(walks: DataFrame) -> DataFrame:
     return later.groupBy("key").agg(F.collect_set(span).alias("spans"))
 
 
-def _cut(text: bytes, spans: list[list[int]] | None) -> tuple:
-    if not spans:
-        return len(text.split()), 0, [], text
-    words = SPACED_WORD.findall(text)
-    is_removed = covered(len(words), *np.array(spans).T)
-    indent = text[: len(text) - len(text.lstrip())]
-    kept = b"".join(b"".join(words[start:end]) for start, end in true_runs(~is_removed))
-    return len(words), int(is_removed.sum()), list(map(tuple, true_runs(is_removed))), indent + kept
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_cut_slice(words, spans[rows]) for rows, words in word_slices(texts)])
+
+
+def _cut_slice(words: Words, spans: pa.Array) -> pa.Array:
+    """Take the ``spans`` out of the texts, each word with the white space that follows it."""
+    rows, starts, ends = _merged(words, spans)
+    first, origins = words.first[rows], words.text_starts[rows]
+    # After a text's last word, this points beyond the text's end.
+    word_starts = np.append(words.starts, len(words.data))
+    lows, highs = word_starts[first + starts] - origins, word_starts[first + ends] - origins
+    kept_bounds: dict[int, list[int]] = {}
+    for row, low, high in zip(rows.tolist(), lows.tolist(), highs.tolist()):
+        kept_bounds.setdefault(row, [0]).extend((low, high))
+    texts = list(words.texts)
+    for row, bounds in kept_bounds.items():
+        texts[row] = b"".join(texts[row][low:high] for low, high in zip(bounds[::2], [*bounds[1::2], None]))
+
+    n_removed = np.bincount(rows, ends - starts, len(texts)).astype(np.int64)
+    removed = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+    columns = [np.diff(words.first), n_removed, _lists(words, rows, removed), pa.array(texts, pa.string())]
+    return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "removed", "text"])
+
+
+def _merged(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each longest range of words that ``spans`` cover, in order."""
+    rows = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0).to_numpy())
+    # All rows go on one axis, with a gap after each so that spans of different rows never touch.
+    bases = words.first[rows] + rows
+    starts, ends = spans.flatten().flatten().to_numpy().reshape(-1, 2).T + bases
+    starts, ends = np.sort(starts), np.sort(ends)
+    opens = starts > np.append(-1, ends)[:-1]
+    return rows[opens], (starts - bases)[opens], (ends - bases)[np.roll(opens, -1)]
+
+
+def _with_words(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    return ((batch[rows], words) for batch in batches for rows, words in word_slices(batch[column]))
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_new)
+
+
+def _lists(words: Words, rows: np.ndarray, values: pa.Array) -> pa.Array:
+    """One list for each text, given the ascending ``rows`` that the ``values`` belong to."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(words.texts) + 1)).astype(np.int32), values)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import cProfile
+import hashlib
 import math
+import pstats
 import random
 
+import pyarrow as pa
 import pytest
 
-from pulselake.llm import queries
+from pulselake.llm import queries, repeated_spans
 from pulselake.llm.repeated_spans import STEP_SCHEMA, compact_paths, remove_repeated_spans, repeated_edges
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.samples import documents, odd_rows, prose, words_of
@@ -64,3 +68,34 @@ def test_paths_end_where_walks_part_or_meet(spark):
 
 def test_empty_table(spark):
     assert outcome(documents(spark, []), 13) == []
+
+
+def test_spans_and_white_space_at_the_ends_of_neighbouring_texts(spark):
+    rows = [(1, "a b c d"), (2, "x\ta b \n"), (3, "\nc d y a b c d z "), (4, "a"), (5, "b"), (6, " a b")]
+    cut = remove_repeated_spans(documents(spark, rows).coalesce(1), 2).orderBy("document.doc_id").collect()
+    assert [(row.text, row.removed) for row in cut] == [
+        ("a b c d", []),
+        ("x\t", [(1, 3)]),
+        ("\ny z ", [(0, 2), (3, 7)]),
+        ("a", []),
+        ("b", []),
+        (" ", [(0, 2)]),
+    ]
+
+
+def test_the_digest_ignores_every_kind_of_white_space(spark, tmp_path):
+    gaps = [first + second for first in " \t\n\x0b\x0c\r" for second in ("", " ", "\n", " \t ")]
+    rows = [(n, f"{gap}a{gap}b\xa0c{gap}") for n, gap in enumerate(gaps)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    digests = [row.kept_sha256 for row in queries.repeated_passages(spark, str(tmp_path)).collect()]
+    assert digests == [hashlib.sha256("a b\xa0c".encode()).hexdigest()] * len(rows)
+
+
+def test_walking_makes_no_python_call_per_stretch():
+    count = 2000
+    texts = [prose(n, 20).encode() for n in range(count)]
+    batch = pa.record_batch({"stretch": range(0, 8 * count, 8), "copies": [1] * count, "words": texts})
+    with cProfile.Profile() as profile:
+        steps = list(repeated_spans._walk(13, iter([batch])))
+    assert len(pa.Table.from_batches(steps)["edge"].unique()) == 8 * count
+    assert pstats.Stats(profile).total_calls < count
